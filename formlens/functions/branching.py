@@ -1,0 +1,43 @@
+"""Sending rows down binary trees of threshold tests."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from formlens.functions.literals import constant_array
+
+
+class Branching:
+    """Trees that are built up split by split. Nodes are numbers, and the roots come first."""
+
+    def __init__(self, n_roots: int = 1) -> None:
+        self._nodes: list[dict] = []
+        self._depths: list[int] = []
+        for _ in range(n_roots):
+            self._add_leaf(0)
+
+    def __len__(self) -> int:
+        return len(self._nodes)
+
+    def _add_leaf(self, depth: int) -> int:
+        node = len(self._nodes)
+        self._nodes.append({"place": 0, "threshold": 0.0, "low": node, "high": node})
+        self._depths.append(depth)
+        return node
+
+    def split(self, node: int, place: int, threshold: float) -> tuple[int, int]:
+        """Turn a leaf into the test ``values[place] <= threshold``. Returns the leaves for yes and no."""
+        low, high = self._add_leaf(self._depths[node] + 1), self._add_leaf(self._depths[node] + 1)
+        self._nodes[node] = {"place": int(place), "threshold": float(threshold), "low": low, "high": high}
+        return low, high
+
+    def leaf(self, values: str, root: Column | None = None) -> Column:
+        """The leaf at which a row's array of ``values`` ends up, starting from ``root`` or node 0."""
+        nodes = constant_array(self._nodes, "struct<place:int, threshold:double, low:int, high:int>")
+
+        def step(at: Column, _: Column) -> Column:
+            node = nodes[at]
+            return F.when(F.col(values)[node["place"]] <= node["threshold"], node["low"]).otherwise(node["high"])
+
+        return F.aggregate(F.array_repeat(F.lit(0), max(self._depths)), F.lit(0) if root is None else root, step)

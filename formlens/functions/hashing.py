@@ -1,0 +1,17 @@
+"""Repeatable pseudo-random numbers, which do not change with partitioning or task retries."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+DEFAULT_SEED = 42
+HASH_DIGITS = 15
+HASH_RANGE = 16**HASH_DIGITS
+
+
+def seeded_hash(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """The leading hex digits of ``md5('seed:key')`` as a number in ``[0, HASH_RANGE)``.
+
+    MD5 is available in every SQL engine, so a split can be reproduced outside Spark.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, HASH_DIGITS), 16, 10).cast("bigint")

@@ -1,0 +1,27 @@
+"""Model parameters as constants of a query plan."""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array that Catalyst folds into one literal, however long it is. Structs are given as dicts."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def pick(array: Column, positions: Column) -> Column:
+    """The elements of ``array`` at each of ``positions``, counted from 0."""
+    return F.transform(positions, lambda position: array[position])
+
+
+def double_sql(value: float | None) -> str:
+    """SQL text that reads back as exactly this double."""
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"

@@ -1,0 +1,34 @@
+"""From class scores and votes to predictions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Scores are compared at this many decimals, so that the order of a floating-point sum decides no rank.
+RANKING_DECIMALS = 9
+
+
+def comparable(score: str) -> Column:
+    """A score as it is used for ranking."""
+    return F.round(score, RANKING_DECIMALS)
+
+
+def best_class(scores: Column, classes: Column) -> Column:
+    """The class with the highest score, the first on ties. Null scores never win."""
+    return F.get(classes, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+
+
+def softmax(scores: Column, n_classes: int) -> Column:
+    """Class probabilities from scores, safe from overflow."""
+    highest = F.array_max(scores)
+    odds = [F.exp(scores[position] - highest) for position in range(n_classes)]
+    total = sum(odds[1:], odds[0])
+    return F.array(*[odd / total for odd in odds])
+
+
+def majority(labels: Column) -> Column:
+    """The commonest element of a short array, the lowest on ties; null if it is empty."""
+
+    def standing(label: Column) -> Column:
+        return F.struct(F.size(F.array_remove(labels, label)).alias("against"), label.alias("label"))
+
+    return F.array_min(F.transform(F.array_distinct(labels), standing))["label"]

@@ -1,0 +1,40 @@
+"""Tokens and word n-grams of free text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A token is a run of two or more letters, numbers or underscores. Java's \w would match ASCII only.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+
+
+def tokens(text: str) -> Column:
+    """The lower-cased tokens of a text, in order; empty for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def ngrams(words: Column, length: int) -> Column:
+    """Every ``length`` consecutive words, joined by single spaces."""
+    last_words = F.slice(words, length, F.size(words))
+    return F.transform(
+        last_words,
+        lambda last, start: F.concat_ws(" ", *[words[start + step] for step in range(length - 1)], last),
+    )
+
+
+def terms(text: str, ngram_max: int = 1) -> Column:
+    """A text's tokens, followed by its n-grams of up to ``ngram_max`` words."""
+    if ngram_max == 1:
+        return tokens(text)
+
+    def with_ngrams(words: Column) -> Column:
+        return F.concat(words, *[ngrams(words, length) for length in range(2, ngram_max + 1)])
+
+    # Binding the tokens to a lambda variable tokenises the text once instead of once per n-gram.
+    return F.transform(F.array(tokens(text)), with_ngrams)[0]
+
+
+def word_count(term: str) -> Column:
+    """The number of words in a term."""
+    return F.length(term) - F.length(F.replace(term, F.lit(" "))) + 1

@@ -1,0 +1,101 @@
+"""Neighbour search on dense vectors, with the cells of a k-d partition as buckets."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlens.functions.branching import Branching
+from formlens.kernels.distances import COSINE, cells_in_reach, dense, nearest_dense, power_of
+from formlens.operators.neighbours import Meeting, with_neighbours
+from formlens.runtime import checkpoint
+
+EUCLIDEAN = "euclidean"
+
+# The boxes of all cells are sent to every task, so their number is bounded. Cells that outgrow a task are
+# cut into tiles.
+MAX_CELLS = 4_096
+SAMPLED_PER_CELL = 24
+
+
+def _partition(sample: np.ndarray) -> Branching:
+    """Halve the sample along its widest dimension, again and again. This affects the speed, not the result."""
+    branching = Branching()
+    pending = [(0, sample)]
+    while pending:
+        node, points = pending.pop()
+        if len(points) <= 1.5 * SAMPLED_PER_CELL:
+            continue
+        place = points.var(axis=0).argmax()
+        values, counts = np.unique(points[:, place], return_counts=True)
+        if len(values) > 1:
+            threshold = values[np.abs(2 * counts.cumsum()[:-1] - len(points)).argmin()]
+            is_low = points[:, place] <= threshold
+            pending += zip(branching.split(node, place, threshold), (points[is_low], points[~is_low]))
+    return branching
+
+
+class CellIndex:
+    """Cells drawn from a sample of the candidates, each with the exact bounding box of its members."""
+
+    kernel = staticmethod(nearest_dense)
+
+    def __init__(self, points: DataFrame, with_cosine: bool, slack: float) -> None:
+        n_cells = min(MAX_CELLS, math.isqrt(points.count()) // 4 + 1)
+        sample = points.orderBy(F.xxhash64("point")).select("vector").limit(n_cells * SAMPLED_PER_CELL).toArrow()
+        self._cell = (_partition(dense(sample["vector"])) if len(sample) else Branching()).leaf("vector")
+        self._points = points.withColumn("bucket", self._cell)
+        self._slack = slack
+
+        bounded = F.col("vector")
+        if with_cosine:
+            length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
+            bounded = F.concat(bounded, F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, length))))
+        sides = (
+            self._points.select("bucket", F.posexplode(bounded).alias("place", "value"))
+            .groupBy("bucket", "place")
+            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .toArrow()
+            .sort_by([("place", "ascending"), ("bucket", "ascending")])
+        )
+        self._sizes = dict(zip(sides["bucket"].to_pylist(), sides["size"].to_pylist()))
+        self._boxes = [sides[side].to_numpy().reshape(-1, len(self._sizes) or 1) for side in ("low", "high")]
+
+    def likely(self, queries: DataFrame) -> Meeting:
+        """The cell that a query itself falls into."""
+        return Meeting(queries.withColumn("bucket", self._cell), self._points, self._sizes)
+
+    def within_radius(self, queries: DataFrame) -> Meeting:
+        """A query's own cell, and all others whose box comes within its radius."""
+        if len(self._sizes) <= 1:
+            return self.likely(queries)
+        directory = (np.array(list(self._sizes), np.int32), *self._boxes, self._slack)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("cells", cells_in_reach(batch, *directory))
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
+        routed = checkpoint(routed.withColumn("cells", F.array_union("cells", F.array(self._cell))))
+        return Meeting(routed.withColumn("bucket", F.explode("cells")).drop("cells"), self._points, self._sizes)
+
+
+def nearest_rows(
+    queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,), slack: float = 0.0
+) -> DataFrame:
+    """``with_neighbours`` for vectors that are arrays of doubles.
+
+    A metric is 'euclidean', 'manhattan', 'chebyshev', 'cosine' or 'minkowski' followed by its power. With
+    ``slack``, far fewer cells are searched, and a neighbour may be up to ``1 + slack`` times as far away as
+    the true one of its rank.
+    """
+    for metric in set(metrics) - {COSINE}:
+        power_of(metric)
+    index = partial(CellIndex, with_cosine=COSINE in metrics, slack=slack)
+    return with_neighbours(queries, candidates, k, metrics, index)

@@ -1,0 +1,80 @@
+"""Choosing the next weights of one model from its loss and gradient, one Spark pass at a time.
+
+This is orthant-wise L-BFGS (Andrew and Gao, 2007), which is plain L-BFGS when there is no L1 penalty. It
+asks for evaluations instead of making them, so that many models can share each pass over the data.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+
+import numpy as np
+
+MEMORY = 10
+SUFFICIENT_DECREASE = 1e-4
+SMALLEST_STEP = 1e-6
+
+# Progress is judged over this many accepted steps, because a single one can be short by chance.
+PATIENCE = 5
+
+
+class Descent:
+    """Minimises ``smooth(x) + sum(l1 * abs(x))``. Call ``observe`` with the values at ``proposal`` until ``done``."""
+
+    def __init__(self, start: np.ndarray, l1: np.ndarray, tolerance: float) -> None:
+        self.point = self.proposal = start
+        self.done = False
+        self._l1, self._tolerance = l1, tolerance
+        self._values: list[float] = []
+        self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=MEMORY)
+        self._gradient = self._slope = self._direction = np.zeros_like(start)
+        self._step = 1.0
+
+    @property
+    def value(self) -> float:
+        """The objective at ``point``, the best one so far."""
+        return self._values[-1]
+
+    def observe(self, smooth: float, gradient: np.ndarray) -> None:
+        value = smooth + self._l1 @ np.abs(self.proposal)
+        move = self.proposal - self.point
+        promised = self._slope @ move
+        if not self._values or value <= self.value + SUFFICIENT_DECREASE * min(promised, 0):
+            self._history.append((move, gradient - self._gradient))
+            self._accept(value, gradient)
+        else:
+            # Step back to the minimum of the parabola through what was promised and what was found.
+            excess = value - self.value - promised
+            self._step *= np.clip(-promised / (2 * excess), 0.1, 0.5) if excess > 0 else 0.1
+            self.done = self._step < SMALLEST_STEP
+        self.proposal = self.point if self.done else self._step_within_orthant()
+
+    def _accept(self, value: float, gradient: np.ndarray) -> None:
+        self.point, self._gradient, self._step = self.proposal, gradient, 1.0
+        self._values.append(value)
+        at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - self._l1, 0)
+        self._slope = np.where(self.point == 0, at_zero, gradient + self._l1 * np.sign(self.point))
+        self._direction = self._newton_direction(free=(self.point != 0) | (self._slope != 0))
+        stalled = len(self._values) > PATIENCE and self._values[-1 - PATIENCE] - value <= self._tolerance * value
+        self.done = stalled or not self._slope.any()
+
+    def _newton_direction(self, free: np.ndarray) -> np.ndarray:
+        """The two-loop recursion, over the weights that the L1 penalty does not hold at zero."""
+        pairs = [(move * free, change * free) for move, change in self._history]
+        pairs = [(move, change, curvature) for move, change in pairs if (curvature := move @ change) > 0]
+        direction, factors = -self._slope, []
+        for move, change, curvature in reversed(pairs):
+            factors.append(move @ direction / curvature)
+            direction -= factors[-1] * change
+        if pairs:
+            _, change, curvature = pairs[-1]
+            direction *= curvature / (change @ change)
+        for (move, change, curvature), factor in zip(pairs, reversed(factors)):
+            direction += (factor - change @ direction / curvature) * move
+        return direction
+
+    def _step_within_orthant(self) -> np.ndarray:
+        """A penalised weight stops at zero rather than change its sign."""
+        target = self.point + self._step * self._direction
+        side = np.where(self.point == 0, -self._slope, self.point)
+        return np.where((self._l1 > 0) & (target * side <= 0), 0.0, target)

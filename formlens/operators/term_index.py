@@ -1,0 +1,67 @@
+"""Cosine neighbour search on TF-IDF vectors, with the terms as buckets.
+
+Terms are ordered from rare to common, and two texts are compared in the bucket of the rarest term that they
+share. All their other shared terms come later, so only the two tails from that term on are needed there,
+and the product of the tails' lengths bounds the similarity (as in L2AP, Anastasiu and Karypis, 2014). The
+tails at common terms are short, so those crowded buckets are seldom visited.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlens.kernels.distances import COSINE, TIE_WIDTH, nearest_sparse
+from formlens.operators.features import FeatureSet, numbered
+from formlens.operators.neighbours import Meeting, with_neighbours
+from formlens.operators.tiles import bucket_sizes
+from formlens.runtime import checkpoint
+
+# The first search pairs texts that share one of their rarest few terms.
+RAREST_TERMS = 4
+
+
+def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
+    """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
+    terms = F.col("vector.indices") if n_terms is None else F.slice("vector.indices", 1, n_terms)
+    others = [column for column in points.columns if column != "vector"]
+    return (
+        points.select("*", F.posexplode(terms).alias("start", "bucket"))
+        .select(*others, "bucket", F.slice("vector", F.col("start") + 1, F.size("vector")).alias("vector"))
+        .withColumn("length", F.expr("sqrt(aggregate(vector.values, 0D, (total, value) -> total + value * value))"))
+    )
+
+
+class TermIndex:
+    """Posting lists of unit vectors. The distance between two vectors is minus their dot product."""
+
+    kernel = staticmethod(nearest_sparse)
+
+    def __init__(self, points: DataFrame) -> None:
+        self._points = points
+
+    def likely(self, queries: DataFrame) -> Meeting:
+        candidates = _postings(self._points, RAREST_TERMS)
+        return Meeting(_postings(queries, RAREST_TERMS), candidates, bucket_sizes(candidates))
+
+    def within_radius(self, queries: DataFrame) -> Meeting:
+        """The terms at which a query's tail is still long enough to reach the similarity that it has to beat."""
+        candidates = _postings(self._points)
+        visits = _postings(checkpoint(queries)).where(-F.col("length") <= F.col("radius") + 2 * TIE_WIDTH)
+        return Meeting(visits, candidates, bucket_sizes(candidates))
+
+
+def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureSet, k: int) -> DataFrame:
+    """``with_neighbours`` by the texts' term features. A neighbour's ``distance`` is minus its cosine similarity.
+
+    Rows that share no term are not neighbours.
+    """
+    rarest_first = FeatureSet(numbered(sorted(terms.features, key=lambda feature: -feature.idf)))
+
+    def with_unit_vector(rows: DataFrame) -> DataFrame:
+        length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
+        scaled = F.zip_with("values", F.array_repeat(length, F.size("values")), lambda value, by: value / by)
+        encoded = rarest_first.with_sparse(rows).withColumn("values", scaled)
+        return encoded.select(*rows.columns, F.sort_array(F.arrays_zip("indices", "values")).alias("vector"))
+
+    return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], TermIndex)

@@ -1,0 +1,62 @@
+"""Bringing the queries and candidates of each bucket together in tiles of bounded size."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from formlens.functions.literals import constant_array
+from formlens.runtime import collect_bounded, shuffle_width
+
+# The expected rows of each side in a tile, however large its bucket is.
+TILE_QUERIES = 8_000
+TILE_CANDIDATES = 32_000
+
+TILES_PER_TASK = 64
+
+
+def bucket_sizes(rows: DataFrame) -> dict[int, int]:
+    """Rows per ``bucket``. The buckets are those of a model, such as its cells or terms."""
+    return dict(collect_bounded(rows.groupBy("bucket").count(), "the bucket sizes"))
+
+
+def apply_to_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    candidate_sizes: Mapping[int, int],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Run ``kernel(queries, candidates)`` so that each query meets each candidate of its ``bucket`` once.
+
+    Both sides of a crowded bucket are cut into slices by a hash of ``point``, and every two slices form
+    a tile. Candidates in buckets that no query visits are dropped before the shuffle.
+    """
+    slices = {
+        bucket: (math.ceil(size / TILE_QUERIES), math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES))
+        for bucket, size in bucket_sizes(queries).items()
+        if bucket in candidate_sizes
+    }
+    layout = constant_array(map(slices.get, range(max(slices, default=0) + 1)), "array<int>")
+    counts = F.get(layout, F.col("bucket"))
+    n_tiles = sum(n_queries * n_candidates for n_queries, n_candidates in slices.values())
+    n_tasks = max(2 * shuffle_width(queries.sparkSession), n_tiles // TILES_PER_TASK)
+    tile = ["bucket", "query_slice", "candidate_slice"]
+
+    def one_of(count: Column) -> Column:
+        return F.pmod(F.xxhash64("point"), count).cast("int")
+
+    def each_of(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    def grouped(rows: DataFrame, query_slice: Column, candidate_slice: Column):
+        sliced = rows.select("*", query_slice.alias(tile[1]), candidate_slice.alias(tile[2]))
+        return sliced.repartition(n_tasks, *tile).groupBy(*tile)
+
+    query_tiles = grouped(queries, one_of(counts[0]), each_of(counts[1]))
+    candidate_tiles = grouped(candidates, each_of(counts[0]), one_of(counts[1]))
+    return query_tiles.cogroup(candidate_tiles).applyInArrow(kernel, schema)

@@ -1,0 +1,68 @@
+"""Getting to know the data before modelling."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.operators import profiling
+from formlens.operators.cleaning import drop_incomplete
+from formlens.sources.catalog import Catalog, Source
+
+__all__ = [
+    "class_balance",
+    "discover_options",
+    "missing_profile",
+    "rating_correlations",
+    "rating_distributions",
+    "rating_summary",
+    "respondent_audit",
+]
+
+
+def class_balance(spark: SparkSession, data: Source) -> DataFrame:
+    """Show how rows and students are spread over the labels in the training and the held-out file."""
+    catalog = Catalog(spark, data)
+    training, held_out = (
+        catalog.responses(name).select(F.lit(name).alias("source"), "label", "student_id")
+        for name in ("responses", "test_responses")
+    )
+    return profiling.label_shares(training.union(held_out), catalog.form.classes, by="source")
+
+
+def rating_distributions(spark: SparkSession, data: Source) -> DataFrame:
+    """Count the complete responses at each level of each rating, with the captions for a chart."""
+    catalog = Catalog(spark, data)
+    complete = drop_incomplete(catalog.responses(), ["label", *catalog.form.answers])
+    return profiling.rating_histogram(complete, catalog.form.ratings, catalog.table("rating_levels"))
+
+
+def missing_profile(spark: SparkSession, data: Source) -> DataFrame:
+    """Count the missing, corrupt and unreadable cells of each question, and the students they affect."""
+    catalog = Catalog(spark, data)
+    return profiling.cell_defects(catalog.responses(), catalog.form)
+
+
+def rating_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Give the exact mean, median and mode of each rating, overall and per class."""
+    catalog = Catalog(spark, data)
+    return profiling.rating_averages(catalog.responses(), catalog.form)
+
+
+def rating_correlations(spark: SparkSession, data: Source) -> DataFrame:
+    """Correlate the ratings within each class, to see how far naive Bayes is from the truth."""
+    catalog = Catalog(spark, data)
+    return profiling.rating_pair_correlations(catalog.labelled(), catalog.form)
+
+
+def respondent_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """List the students who did not hand in exactly one form for each class."""
+    catalog = Catalog(spark, data)
+    return profiling.irregular_students(catalog.responses(), catalog.form)
+
+
+def discover_options(spark: SparkSession, data: Source) -> DataFrame:
+    """List what the multi-select answers really contain, to find write-ins that the option list misses."""
+    catalog = Catalog(spark, data)
+    known = [option.text for option in catalog.options]
+    return profiling.option_pieces(catalog.responses(), catalog.form.multi_selects, known)

@@ -1,0 +1,33 @@
+"""Loading raw CSV exports."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.exports import accepted_records, check_headers, parse_exports, validate_records
+from formlens.sources.folders import Folder
+
+__all__ = ["export_header_check", "ingest_survey_exports"]
+
+
+def validated_exports(catalog: Catalog, files: DataFrame) -> DataFrame:
+    """Every line of ``files`` with its outcome."""
+    return validate_records(parse_exports(files, catalog.headers, catalog.markers), catalog.form.answers)
+
+
+def ingest_survey_exports(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
+    """Load the exports into one typed table, matching columns by their header.
+
+    A single write replaces ``lines/outcome=accepted``, which is returned, together with
+    ``lines/outcome=quarantined``, which holds rejected files and records with their raw text and a reason.
+    """
+    catalog = Catalog(spark, data)
+    lines = validated_exports(catalog, catalog.export_files())
+    return accepted_records(Folder.for_job(spark, output).write_table("lines", lines, partition_by=["outcome"]))
+
+
+def export_header_check(spark: SparkSession, data: Source) -> DataFrame:
+    """Say which questions each export lacks, and whether it can serve for training or only for scoring."""
+    catalog = Catalog(spark, data)
+    return check_headers(catalog.export_files(), catalog.headers, catalog.form.answers)

@@ -1,0 +1,54 @@
+"""Looking after the tables of saved models."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.operators.linear import check_models, extreme_weights
+from formlens.runtime import concurrently
+from formlens.sources.bayes_store import flatten_parameters, parse_documents
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+from formlens.sources.linear_store import FEATURES, WEIGHTS
+
+__all__ = ["nb_model_import", "saved_model_check", "top_coefficients"]
+
+# The names under which the models in use are saved.
+BAYES_MODEL = "current"
+BASE_MODEL = "base"
+POLY_MODEL = "poly"
+TEXT_MODEL = "tfidf"
+LINEAR_MODELS = (BASE_MODEL, POLY_MODEL, TEXT_MODEL, "bigram")
+
+TOP_K = 10
+
+
+def nb_model_import(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
+    """Turn the saved naive Bayes documents into the table ``parameters``; unreadable ones go to ``quarantine``."""
+    folder = Folder.for_job(spark, output)
+    parsed = parse_documents(Catalog(spark, data).table("nb_models"))
+    unreadable = parsed.where("reason IS NOT NULL").drop("model", "manifest")
+    parameters, _ = concurrently(
+        spark,
+        [
+            lambda: folder.write_table("parameters", flatten_parameters(parsed)),
+            lambda: folder.write_table("quarantine", unreadable),
+        ],
+    )
+    return parameters
+
+
+def saved_model_check(spark: SparkSession, data: Source) -> DataFrame:
+    """Check every saved linear model's weights against its feature list before anyone scores with it."""
+    catalog = Catalog(spark, data)
+    return check_models(catalog.table(FEATURES), catalog.table(WEIGHTS), catalog.form.classes)
+
+
+def top_coefficients(spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS, k: int = TOP_K) -> DataFrame:
+    """Name the highest and the lowest weights of each class in saved linear models."""
+    catalog = Catalog(spark, data)
+    features, weights = (catalog.table(name).where(F.col("model_name").isin(*models)) for name in (FEATURES, WEIGHTS))
+    return extreme_weights(features, weights, k)

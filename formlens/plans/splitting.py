@@ -1,0 +1,91 @@
+"""Holdout splits and cross-validation folds."""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.functions.hashing import DEFAULT_SEED
+from formlens.operators import splits
+from formlens.operators.splits import N_FOLDS, TEST, TEST_SHARE, TRAIN, TRAIN_VALIDATION_TEST
+from formlens.runtime import concurrently
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.csv_tables import read_csv, write_csv
+from formlens.sources.folders import Folder
+
+__all__ = [
+    "approx_student_split",
+    "balanced_group_folds",
+    "group_kfold",
+    "ordered_split",
+    "split_by_student",
+    "split_leakage_summary",
+]
+
+
+def split_by_student(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Hold out a share of the students, and write ``train.csv`` and ``test.csv``, which have none in common.
+
+    Returns the rows as read back from the files. ``sides.csv`` has the rows and students of each side.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    rows = splits.hold_out_students(catalog.responses(), test_share, seed)
+    headers = catalog.headers
+
+    def write_side(side: str) -> DataFrame:
+        path = write_csv(folder, f"{side}.csv", splits.part(rows, side).select("row_id", *headers), headers)
+        return read_csv(spark, path, headers).withColumn("split", F.lit(side))
+
+    sizes = rows.groupBy("split").agg(F.count("*").alias("n_rows"), F.count_distinct("student_id").alias("n_students"))
+    training, held_out, _ = concurrently(
+        spark, [partial(write_side, TRAIN), partial(write_side, TEST), partial(folder.write_report, "sides", sizes)]
+    )
+    return training.union(held_out).select("row_id", "student_id", "split", "label", *catalog.form.answers)
+
+
+def approx_student_split(
+    spark: SparkSession, data: Source, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Hold out about a share of the students, such that nobody changes sides when more data arrives."""
+    rows = splits.hold_out_stably(Catalog(spark, data).responses(), test_share, seed)
+    return rows.select("row_id", "student_id", "split")
+
+
+def ordered_split(spark: SparkSession, data: Source) -> DataFrame:
+    """Number the responses in file order and cut them 70/15/15, whoever wrote them."""
+    return splits.number_and_split(Catalog(spark, data).responses().select("row_id"), TRAIN_VALIDATION_TEST)
+
+
+def group_kfold(spark: SparkSession, data: Source, n_folds: int = N_FOLDS) -> DataFrame:
+    """Assign each response to a repeatable cross-validation fold, keeping every student in one."""
+    return splits.deal_folds(Catalog(spark, data).responses(), n_folds).select("row_id", "student_id", "fold")
+
+
+def balanced_group_folds(spark: SparkSession, data: Source, n_folds: int = N_FOLDS) -> DataFrame:
+    """Assign students to folds of nearly equal row counts, even if one login holds many of the rows."""
+    return splits.balance_folds(Catalog(spark, data).responses(), n_folds)
+
+
+def split_leakage_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Compare splitting by student, by position and by file: how many students end up on several sides?"""
+    catalog = Catalog(spark, data)
+    rows = catalog.responses()
+    by_student, ordered = concurrently(
+        spark, [lambda: splits.hold_out_students(rows), lambda: splits.split_by_position(rows, TRAIN_VALIDATION_TEST)]
+    )
+    placements = [
+        ("by_student", by_student),
+        ("ordered", ordered),
+        ("files", rows.withColumn("split", F.lit(TRAIN))),
+        ("files", catalog.responses("test_responses").withColumn("split", F.lit(TEST))),
+    ]
+    placed = [frame.select(F.lit(scheme).alias("scheme"), "student_id", "split") for scheme, frame in placements]
+    return splits.summarise_splits(reduce(DataFrame.union, placed), by=["scheme"])

@@ -1,0 +1,80 @@
+"""A stored table that grows batch by batch, for incremental and streaming jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from formlens.runtime import small_table
+from formlens.sources.folders import Folder
+
+BATCH = "batch"
+SNAPSHOT = "snapshot"
+
+
+def _name(kind: str, number: int) -> str:
+    return f"{kind}-{number:09d}"
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("-")[2])
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """Each batch is a Parquet folder of its own, which counts only once Spark has committed it.
+
+    A stop at any moment therefore leaves the previous table readable, and a batch costs its own size
+    rather than the table's. ``merge`` reduces rows with the same key to the current one and must give
+    the same result however rows are grouped into batches. It is applied on reading, and its result is
+    stored as a snapshot after every ``snapshot_every`` batches. Without it, rows are only appended.
+    """
+
+    folder: Folder
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: Sequence[str] = ()
+    snapshot_every: int = 16
+
+    def commit(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
+        """Add a batch, by default under the next number, and return it as stored.
+
+        A number that is already committed is a replay and leaves the table as it is.
+        """
+        if batch_no is None:
+            batch_no = max(map(_number, self._current()), default=-1) + 1
+        name = _name(BATCH, batch_no)
+        if self.folder.has(name):
+            # A stateful stream saves its state only when the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.folder.write_table(name, rows, self.partition_by)
+        if self.merge and sum(part.startswith(BATCH) for part in self._current()) >= self.snapshot_every:
+            self.folder.write_table(_name(SNAPSHOT, batch_no), self.read(), self.partition_by)
+        return self._scan([name])
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        rows = self._scan(self._current())
+        return self.merge(rows) if self.merge else rows
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        spark = self.folder.spark
+        if not names:
+            return small_table(spark, [], self.schema)
+        reader = spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*[(self.folder / name).path for name in names]).select(*self.schema.names)
+
+    def _current(self) -> list[str]:
+        """The newest committed snapshot and the committed batches after it."""
+        names = [name for name in self.folder.names() if name.startswith((BATCH, SNAPSHOT))]
+        current = []
+        for name in sorted(names, key=lambda name: (_number(name), name), reverse=True):
+            if self.folder.has(name):
+                current.append(name)
+                if name.startswith(SNAPSHOT):
+                    break
+        return current

@@ -1,0 +1,146 @@
+"""Naive Bayes models as two JSON documents: the parameters, and a manifest that names the features."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from formlens.errors import ModelError
+from formlens.operators.features import OPTION, RATING, Feature
+from formlens.operators.naive_bayes import PRIOR, NaiveBayesModel
+from formlens.questionnaire import Questionnaire, option_prefix
+from formlens.runtime import collect_bounded, small_table
+from formlens.sources.catalog import SCHEMAS, Catalog
+from formlens.sources.folders import Folder, is_location
+
+MODEL_FILE = "model.json"
+MANIFEST_FILE = "manifest.json"
+MODEL_SCHEMA = (
+    "alpha double, classes array<string>, class_priors map<string, double>, "
+    "feature_likelihoods map<string, map<string, map<string, double>>>, "
+    "numerical_params map<string, map<string, map<string, double>>>"
+)
+MANIFEST_SCHEMA = "feature_names array<string>, feature_types map<string, string>, best_alpha double"
+MAX_MODELS = 1_000
+
+
+def manifest_json(features: Sequence[Feature], **extra: float) -> str:
+    """The names and kinds of features by index."""
+    names = [feature.feature_name for feature in features]
+    kinds = {str(feature.idx): feature.scale for feature in features}
+    return json.dumps({"feature_names": names, "feature_types": kinds, **extra}, indent=2, ensure_ascii=False)
+
+
+def save_bayes(model: NaiveBayesModel, folder: Folder) -> None:
+    """Write both documents into ``folder``."""
+    document = {
+        "alpha": float(model.alpha),
+        "classes": model.classes,
+        "class_priors": {label: model.priors[label] for label in model.classes},
+        "feature_likelihoods": {label: model.likelihoods[label] for label in model.classes},
+        "numerical_params": {
+            label: {idx: {"mean": mean, "std": std} for idx, (mean, std) in model.normals[label].items()}
+            for label in model.classes
+        },
+    }
+    folder.write_text(MODEL_FILE, json.dumps(document, indent=2, ensure_ascii=False))
+    folder.write_text(MANIFEST_FILE, manifest_json(model.features, best_alpha=float(model.alpha)))
+    folder.mark_complete()
+
+
+def _parsed(document: str, schema: str) -> Column:
+    """The document as a struct; null unless it is exactly one strict JSON object of that schema."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+    # from_json stops after the first value. Inside brackets, anything that follows it shows.
+    is_single = F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1
+    candidates = F.array(F.from_json(document, f"{schema}, corrupt string", strict))
+    return F.get(F.filter(candidates, lambda value: is_single & value["corrupt"].isNull()), 0)
+
+
+def parse_documents(documents: DataFrame) -> DataFrame:
+    """Add the typed ``model`` and ``manifest``, and a ``reason`` if one of them cannot be read."""
+    reason = F.when(F.isnull("model"), "model_json is not a valid model document").when(
+        F.isnull("manifest"), "manifest_json is not a valid manifest document"
+    )
+    typed = {"model": _parsed("model_json", MODEL_SCHEMA), "manifest": _parsed("manifest_json", MANIFEST_SCHEMA)}
+    return documents.withColumns(typed).withColumn("reason", reason)
+
+
+def flatten_parameters(parsed: DataFrame) -> DataFrame:
+    """One row per readable model, class, feature and parameter."""
+    models = parsed.where("reason IS NULL").select("model_name", "manifest.feature_names", "model.*")
+    priors = F.expr(f"transform_values(class_priors, (label, prior) -> map('{PRIOR}', map('prior', prior)))")
+    idx = F.col("key").try_cast("int")
+    return (
+        models.withColumn("section", F.explode(F.array(priors, "numerical_params", "feature_likelihoods")))
+        .select("*", F.explode("section").alias("label", "features"))
+        .select("*", F.explode("features").alias("key", "parameters"))
+        .select("*", F.explode("parameters").alias("parameter", "value"))
+        .select(
+            "model_name",
+            "label",
+            idx.alias("idx"),
+            "parameter",
+            F.when(idx == PRIOR, "").otherwise(F.get("feature_names", idx)).alias("feature_name"),
+            "value",
+            "alpha",
+        )
+    )
+
+
+def _named_feature(idx: int, name: str, form: Questionnaire) -> Feature:
+    if name in form.ratings:
+        return Feature(idx, name, RATING, name)
+    for question in sorted(form.multi_selects, key=lambda question: -len(option_prefix(question))):
+        if name.startswith(option_prefix(question)):
+            return Feature(idx, name, OPTION, question, name.removeprefix(option_prefix(question)))
+    raise ModelError(f"The manifest names a feature that is neither a rating nor an option: {name!r}")
+
+
+def _as_model(row: Row, form: Questionnaire) -> NaiveBayesModel:
+    saved = row.model
+    if not saved.class_priors or row.manifest.feature_names is None:
+        raise ModelError(f"Naive Bayes model {row.model_name!r} lacks its class priors or its feature names")
+
+    def by_index(section: dict | None, label: str) -> dict:
+        return {int(idx): parameters for idx, parameters in (section or {}).get(label, {}).items()}
+
+    normals = {
+        label: {idx: (normal["mean"], normal["std"]) for idx, normal in by_index(saved.numerical_params, label).items()}
+        for label in saved.class_priors
+    }
+    likelihoods = {label: by_index(saved.feature_likelihoods, label) for label in saved.class_priors}
+    features = tuple(_named_feature(idx, name, form) for idx, name in enumerate(row.manifest.feature_names))
+    return NaiveBayesModel(saved.alpha, features, saved.class_priors, normals, likelihoods)
+
+
+def _read(documents: DataFrame) -> list[Row]:
+    return collect_bounded(parse_documents(documents).drop("model_json", "manifest_json"), "nb_models", MAX_MODELS)
+
+
+def load_bayes(catalog: Catalog, model: str) -> NaiveBayesModel:
+    """Load by name from the ``nb_models`` table, or from the location that ``save_bayes`` wrote to."""
+    if is_location(model):
+        folder = Folder(catalog.spark, model)
+        try:
+            texts = (model, folder.read_text(MODEL_FILE), folder.read_text(MANIFEST_FILE))
+        except FileNotFoundError as absent:
+            raise ModelError(f"Naive Bayes model file is missing: {absent}") from absent
+        documents = small_table(catalog.spark, [texts], SCHEMAS["nb_models"])
+    else:
+        documents = catalog.table("nb_models").where(F.col("model_name") == model)
+    found = _read(documents)
+    if not found:
+        raise ModelError(f"There is no naive Bayes model named {model!r}")
+    if found[0].reason:
+        raise ModelError(f"Naive Bayes model {model!r} is unreadable: {found[0].reason}")
+    return _as_model(found[0], catalog.form)
+
+
+def load_readable_bayes(catalog: Catalog) -> dict[str, NaiveBayesModel]:
+    """Every model of the ``nb_models`` table whose documents can be read."""
+    readable = [row for row in _read(catalog.table("nb_models")) if not row.reason]
+    return {row.model_name: _as_model(row, catalog.form) for row in readable}

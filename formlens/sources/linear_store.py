@@ -1,0 +1,110 @@
+"""Feature lists and linear models, stored in the layout of the ``model_features`` and ``model_weights`` tables."""
+
+from __future__ import annotations
+
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.errors import ModelError
+from formlens.operators.features import OPTION, PRODUCT, RATING, TERM, Feature, FeatureSet
+from formlens.operators.linear import INTERCEPT, LinearModel
+from formlens.runtime import collect_bounded, concurrently, small_table
+from formlens.sources.catalog import SCHEMAS, Catalog
+from formlens.sources.folders import Folder, is_location
+
+FEATURES = "model_features"
+WEIGHTS = "model_weights"
+
+
+def feature_table(spark: SparkSession, features: FeatureSet, name: str) -> DataFrame:
+    return small_table(spark, [(name, *feature) for feature in features.features], SCHEMAS[FEATURES])
+
+
+def weight_table(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:
+    rows = [(name, label, idx, weight) for label in model.classes for idx, weight in model.weights[label].items()]
+    return small_table(spark, rows, SCHEMAS[WEIGHTS])
+
+
+def save_features(features: FeatureSet, folder: Folder, name: str) -> None:
+    """Store a fitted feature list: its scaling, vocabularies and idf."""
+    folder.write_table(f"{FEATURES}.parquet", feature_table(folder.spark, features, name).coalesce(1))
+
+
+def save_linear(model: LinearModel, folder: Folder, name: str) -> None:
+    """Store a model's feature list and weights together."""
+    weights = weight_table(folder.spark, model, name).coalesce(1)
+    concurrently(
+        folder.spark,
+        [lambda: save_features(model.features, folder, name), lambda: folder.write_table(f"{WEIGHTS}.parquet", weights)],
+    )
+    folder.mark_complete()
+
+
+def _saved_rows(catalog: Catalog, table: str, models: Sequence[str]) -> dict[str, list[Row]]:
+    """The rows of each model, which is a name in the catalog's table or the location of its own."""
+    saved = defaultdict(list)
+    if names := [model for model in models if not is_location(model)]:
+        for row in collect_bounded(catalog.table(table).where(F.col("model_name").isin(names)), table):
+            saved[row.model_name].append(row)
+    for location in filter(is_location, models):
+        if Folder(catalog.spark, location).has(f"{table}.parquet"):
+            saved[location] = collect_bounded(Catalog(catalog.spark, location).table(table), table)
+    return saved
+
+
+def _as_features(model: str, rows: Sequence[Row]) -> FeatureSet:
+    if not rows:
+        raise ModelError(f"Model {model!r} has no feature list")
+    features = FeatureSet(tuple(sorted(Feature(*row[1:]) for row in rows)))
+    if unknown := {feature.kind for feature in features.features} - {RATING, OPTION, PRODUCT, TERM}:
+        raise ModelError(f"Model {model!r} has features of unknown kinds: {sorted(unknown)}")
+    factors = {idx for product in features.products for idx in (product.left_idx, product.right_idx)}
+    if not factors <= {feature.idx for feature in features.plain}:
+        raise ModelError(f"Model {model!r} has products of features that are not among its ratings and options")
+    return features
+
+
+def _as_model(model: str, features: FeatureSet, rows: Sequence[Row], classes: Sequence[str]) -> LinearModel:
+    weights = {label: {} for label in classes}
+    positions = {INTERCEPT, *(feature.idx for feature in features.features)}
+    n_unexpected = 0
+    for _, label, idx, weight in rows:
+        if label not in weights or idx not in positions:
+            n_unexpected += 1
+        elif math.isfinite(weight):
+            weights[label][idx] = weight
+    n_missing = sum(len(positions) - len(found) for found in weights.values())
+    if n_missing or n_unexpected:
+        raise ModelError(
+            f"The weights of model {model!r} do not match its {len(features)} features and {len(classes)} classes: "
+            f"{n_missing} missing, {n_unexpected} unexpected"
+        )
+    return LinearModel(features, weights)
+
+
+def load_features(catalog: Catalog, model: str) -> FeatureSet:
+    return _as_features(model, _saved_rows(catalog, FEATURES, [model])[model])
+
+
+def load_weights(catalog: Catalog, model: str, features: FeatureSet) -> LinearModel:
+    """A model saved as weights alone, checked against the features that the caller will compute."""
+    return _as_model(model, features, _saved_rows(catalog, WEIGHTS, [model])[model], catalog.form.classes)
+
+
+def load_linear_models(catalog: Catalog, models: Sequence[str]) -> dict[str, LinearModel]:
+    """Load models by name or location, and fail unless each one's weights match its feature list."""
+    features, weights = concurrently(
+        catalog.spark, [lambda: _saved_rows(catalog, FEATURES, models), lambda: _saved_rows(catalog, WEIGHTS, models)]
+    )
+    return {
+        model: _as_model(model, _as_features(model, features[model]), weights[model], catalog.form.classes)
+        for model in models
+    }
+
+
+def load_linear(catalog: Catalog, model: str) -> LinearModel:
+    return load_linear_models(catalog, [model])[model]

@@ -1,0 +1,46 @@
+"""What the streaming jobs share: how a query is run, and how repeated deliveries are dropped.
+
+Each job keeps its progress in ``output/checkpoint``, so a run on the same ``output`` takes up where the last
+one stopped. By default a run ends when it has read all files that are there; with ``every``, such as
+'1 minute', it keeps looking for new ones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlens.sources.folders import Folder
+
+FILES_PER_BATCH = 1_000
+
+
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: Folder, every: str | None, mode: str = "update"
+) -> None:
+    """Call ``handle(rows, batch_no)`` for each batch. After a stop, the last batch may be handled again."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each ``row_id`` once, in the batch that first brings it, however much later it comes again.
+
+    ``dropDuplicates`` on a stream sends all copies of a row to one task. An aggregation merges them before
+    the shuffle, and a row is new while the first and the last batch that brought it are the same.
+    """
+    fields = [F.first(column).alias(column) for column in stream.columns if column != "row_id"]
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy("row_id")
+        .agg(*fields, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select(*stream.columns)
+    )

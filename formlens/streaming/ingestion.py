@@ -1,0 +1,38 @@
+"""Ingesting exports as they land."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formlens.plans.ingestion import validated_exports
+from formlens.sources.batch_table import BatchTable
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.exports import file_ledger
+from formlens.sources.folders import Folder
+from formlens.streaming.feeds import FILES_PER_BATCH, run_stream
+
+__all__ = ["stream_ingest_exports"]
+
+
+def stream_ingest_exports(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Append accepted and quarantined records to ``lines``, and return the ``ledger`` of what each file gave.
+
+    The ledger is counted from the records as stored, so the two cannot disagree.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    answers = catalog.form.answers
+    stream = validated_exports(catalog, catalog.stream("export_files", files_per_batch))
+    lines = BatchTable(folder / "lines", stream.schema, partition_by=["outcome"])
+    ledger = BatchTable(folder / "ledger", file_ledger(stream, answers).schema)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        ledger.commit(file_ledger(lines.commit(batch, batch_no), answers), batch_no)
+
+    run_stream(stream, store, folder, every)
+    return ledger.read()

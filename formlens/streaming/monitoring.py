@@ -1,0 +1,69 @@
+"""Daily figures about models and answers. There is no watermark: a late row corrects its own day."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.functions.answers import rating_bucket, utc_day
+from formlens.operators.cleaning import keep_classes
+from formlens.operators.metrics import macro_metrics
+from formlens.operators.scoring import predict
+from formlens.plans.saved_models import BASE_MODEL
+from formlens.sources.batch_table import BatchTable
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+from formlens.sources.linear_store import load_linear
+from formlens.streaming.feeds import FILES_PER_BATCH, first_deliveries, run_stream
+
+__all__ = ["stream_daily_metrics", "stream_daily_ratings"]
+
+
+def _with_day(stream: DataFrame) -> DataFrame:
+    return stream.where("submitted_at IS NOT NULL").withColumn("day", utc_day("submitted_at"))
+
+
+def _keep_counts(stream: DataFrame, keys: Sequence[str], folder: Folder, every: str | None) -> DataFrame:
+    """Add each batch's rows per key to the table ``daily_counts``, and return that table."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+
+    ones = stream.select(*keys, F.lit(1).cast("bigint").alias("n_rows"))
+    counts = BatchTable(folder / "daily_counts", ones.schema, merge=add_up)
+    run_stream(ones, lambda batch, batch_no: counts.commit(add_up(batch), batch_no), folder, every)
+    return counts.read()
+
+
+def stream_daily_metrics(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    model: str = BASE_MODEL,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep a saved linear model's daily confusion counts, and return its accuracy and macro F1 per day."""
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    classes, classifier = catalog.form.classes, load_linear(catalog, model)
+    scored = predict(_with_day(keep_classes(catalog.stream("responses", files_per_batch), classes)), classifier)
+    confusion = _keep_counts(scored, ["day", "label", "prediction"], folder, every)
+    return macro_metrics(confusion, classes, ["day"], "n_rows").drop("precision", "recall")
+
+
+def stream_daily_ratings(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep daily counts of the feed's rating levels and of its unusable ratings, counting each submission once."""
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    ratings = list(catalog.form.ratings)
+    feed = _with_day(catalog.stream("new_responses", files_per_batch))
+    submissions = first_deliveries(feed.select("row_id", "day", *[rating_bucket(name).alias(name) for name in ratings]))
+    buckets = submissions.unpivot("day", ratings, "question", "bucket")
+    return _keep_counts(buckets, ["day", "question", "bucket"], folder, every)

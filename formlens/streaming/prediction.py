@@ -1,0 +1,56 @@
+"""Classifying the unlabelled feed as it arrives."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formlens.operators.ranking import latest_per_key
+from formlens.operators.scoring import predict, predict_with_confidence
+from formlens.plans.saved_models import BAYES_MODEL, TEXT_MODEL
+from formlens.sources.batch_table import BatchTable
+from formlens.sources.bayes_store import load_bayes
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+from formlens.sources.linear_store import load_linear
+from formlens.streaming.feeds import FILES_PER_BATCH, first_deliveries, run_stream
+
+__all__ = ["stream_predict", "stream_upsert_predictions"]
+
+
+def stream_predict(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    model: str = BAYES_MODEL,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Append a naive Bayes prediction to ``predictions`` for each submission, once however often it is delivered."""
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    classifier = load_bayes(catalog, model)
+    scored = predict(catalog.stream("new_responses", files_per_batch), classifier)
+    stream = first_deliveries(scored.select("row_id", "form_id", "student_id", "submitted_at", "prediction"))
+    predictions = BatchTable(folder / "predictions", stream.schema)
+    run_stream(stream, predictions.commit, folder, every)
+    return predictions.read()
+
+
+def stream_upsert_predictions(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    model: str = TEXT_MODEL,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the table ``current`` with a linear model's prediction for the latest version of each form."""
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    classifier = load_linear(catalog, model)
+    scored = predict_with_confidence(catalog.stream("new_responses", files_per_batch), classifier)
+    stream = scored.select("form_id", "row_id", "submitted_at", "prediction", "confidence")
+    latest = partial(latest_per_key, keys=["form_id"])
+    current = BatchTable(folder / "current", stream.schema, merge=latest)
+    run_stream(stream, lambda batch, batch_no: current.commit(latest(batch), batch_no), folder, every)
+    return current.read()

@@ -1,0 +1,55 @@
+"""Keeping a model up to date as labelled responses arrive."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.operators import naive_bayes
+from formlens.operators.cleaning import drop_incomplete, keep_classes
+from formlens.plans.bayes import CHOSEN_ALPHA
+from formlens.runtime import collect_bounded, small_table
+from formlens.sources.bayes_store import load_bayes, save_bayes
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+from formlens.streaming.feeds import FILES_PER_BATCH, run_stream
+
+__all__ = ["stream_nb_parameters"]
+
+CLASS_ROWS_FILE = "class_rows.json"
+
+
+def stream_nb_parameters(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    alpha: float = CHOSEN_ALPHA,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Publish a naive Bayes model of all rows so far after each batch, and return the latest one's parameters.
+
+    The stream's state is the model's statistics, so no row is read twice. Each model gets a numbered folder
+    under ``models``, which the scoring jobs can load.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    form, features, models = catalog.form, catalog.core_features, folder / "models"
+    rows = drop_incomplete(keep_classes(catalog.stream("responses", files_per_batch), form.classes), form.answers)
+
+    def publish(statistics: DataFrame, batch_no: int) -> None:
+        counted = collect_bounded(statistics, "the naive Bayes statistics")
+        version = f"{batch_no:09d}"
+        if counted and not models.has(version):
+            class_rows = {row.label: row.n for row in counted if row.idx == naive_bayes.PRIOR}
+            (models / version).write_text(CLASS_ROWS_FILE, json.dumps(class_rows))
+            save_bayes(naive_bayes.estimate(counted, features, alpha), models / version)
+
+    run_stream(naive_bayes.statistics(rows, features), publish, folder, every, mode="complete")
+
+    latest = next((models / version for version in reversed(models.names()) if models.has(version)), None)
+    if latest is None:
+        return small_table(spark, [], f"{naive_bayes.PARAMETER_SCHEMA}, n_class_rows bigint")
+    class_rows = F.from_json(F.lit(latest.read_text(CLASS_ROWS_FILE)), "map<string, bigint>")
+    return load_bayes(catalog, latest.location).parameter_table(spark).withColumn("n_class_rows", class_rows[F.col("label")])
