@@ -15,6 +15,7 @@ from typing import Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formlens.functions.literals import constant_array
 from formlens.functions.scores import comparable, majority
@@ -57,13 +58,12 @@ def _distinct_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
 def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
     """The ``k`` nearest rows that each query meets, with their ``rank``."""
-    members = meeting.candidates.schema["members"].dataType.simpleString()
     per_tile = apply_to_tiles(
         meeting.visits,
         meeting.candidates,
         meeting.candidate_sizes,
         lambda visits, candidates: kernel(visits, candidates, k),
-        f"point bigint, metric string, distance double, members {members}",
+        StructType.fromDDL("point bigint, metric string, distance double").add(meeting.candidates.schema["members"]),
     )
     met = (
         per_tile.repartition("point", "metric")

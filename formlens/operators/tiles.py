@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formlens.functions.literals import constant_array
 from formlens.runtime import collect_bounded, shuffle_width
@@ -29,7 +30,7 @@ def apply_to_tiles(
     candidates: DataFrame,
     candidate_sizes: Mapping[int, int],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType,
 ) -> DataFrame:
     """Run ``kernel(queries, candidates)`` so that each query meets each candidate of its ``bucket`` once.
 

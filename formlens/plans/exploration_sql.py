@@ -1,0 +1,53 @@
+"""What the exploration jobs return, in DuckDB SQL."""
+
+from formlens.plans.common_sql import ANSWERED, ANSWERS, CLASSES, FORM, cells, rating
+
+_RATINGS = f"(SELECT *, {rating('cell')} AS value FROM {cells('responses', FORM.ratings)})"
+
+CLASS_BALANCE = f"""
+    SELECT source, label, count(*) AS n_rows, count(DISTINCT student_id) AS n_students,
+        count(*) / sum(count(*)) OVER (PARTITION BY source) AS share, coalesce(label IN {FORM.classes}, false) AS is_class
+    FROM (SELECT 'responses' AS source, * FROM responses UNION ALL SELECT 'test_responses', * FROM test_responses)
+    GROUP BY source, label"""
+
+RATING_DISTRIBUTIONS = f"""
+    SELECT l.question, l.rating, l.caption, count(r.value) AS n_rows
+    FROM rating_levels l LEFT JOIN (FROM {_RATINGS} WHERE label IS NOT NULL AND {ANSWERED}) r
+        ON r.question = l.question AND r.value = l.rating
+    GROUP BY ALL"""
+
+MISSING_PROFILE = f"""
+    SELECT question, count(*) AS n_rows, count(*) FILTER (cell IS NULL) AS n_missing,
+        count(*) FILTER (cell = '#NAME?') AS n_corrupt, count(*) FILTER (is_unreadable) AS n_unreadable,
+        count(DISTINCT student_id) FILTER (cell IS NULL OR cell = '#NAME?' OR is_unreadable) AS n_students
+    FROM (
+        SELECT *, question IN {FORM.ratings} AND NOT regexp_matches(cell, '^[0-9]') AS is_unreadable
+        FROM {cells("responses", FORM.answers)})
+    GROUP BY question"""
+
+RATING_SUMMARY = f"""
+    SELECT question, scope, count(x) AS n_values, avg(x) AS mean, median(x) AS median, mode(x ORDER BY x) AS mode
+    FROM (
+        SELECT question, scope, if(scope IN ('all', label), value, NULL) AS x
+        FROM {_RATINGS}, unnest(['all'] || {CLASSES}) scopes(scope))
+    GROUP BY ALL"""
+
+RATING_CORRELATIONS = f"""
+    SELECT class AS label, a.question AS question_a, b.question AS question_b,
+        count(a.value + b.value) FILTER (a.label = class) AS n_pairs,
+        nullif(corr(a.value, b.value) FILTER (a.label = class), 'NaN') AS correlation
+    FROM {_RATINGS} a JOIN {_RATINGS} b USING (row_id), unnest({CLASSES}) classes(class)
+    WHERE list_position({list(FORM.ratings)}, a.question) < list_position({list(FORM.ratings)}, b.question)
+    GROUP BY ALL"""
+
+IRREGULAR_STUDENTS = f"""
+    SELECT student_id, count(*) FILTER (label = 'Avrel') AS n_avrel, count(*) FILTER (label = 'Bemlo') AS n_bemlo,
+        count(*) FILTER (label = 'Cindra') AS n_cindra, count(*) - n_avrel - n_bemlo - n_cindra AS n_other,
+        count(*) - count(DISTINCT [label, {ANSWERS}]) AS n_copies
+    FROM responses GROUP BY student_id HAVING [n_avrel, n_bemlo, n_cindra, n_other] != [1, 1, 1, 0]"""
+
+OPTION_PIECES = f"""
+    SELECT question, piece, count(DISTINCT row_id) AS n_rows, count(DISTINCT student_id) AS n_students,
+        piece IN (SELECT match_text FROM task_options) AS is_known
+    FROM (SELECT *, trim(unnest(string_split(cell, ',')), ' ') AS piece FROM {cells("responses", FORM.multi_selects)})
+    WHERE piece != '' GROUP BY question, piece"""

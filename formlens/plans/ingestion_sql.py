@@ -1,0 +1,55 @@
+"""What the ingestion jobs return, in DuckDB SQL."""
+
+from formlens.plans.common_sql import ANSWERS, FORM
+
+_FIELDS = r"""(
+    WITH lines AS (
+        SELECT file_id, list_filter(
+            regexp_extract_all(regexp_replace(csv_text, '^\x{FEFF}', ''), '(?:"[^"]*(?:"|$)|[^"\n])+'),
+            lambda line: line != chr(13)) AS lines
+        FROM export_files
+    ), records AS (
+        SELECT file_id, generate_subscripts(lines, 1) - 1 AS record_no, regexp_replace(unnest(lines), '\r$', '') AS record
+        FROM lines
+    ), fields AS (
+        SELECT *, len(regexp_extract_all(record, '"')) % 2 = 1 AS is_unclosed,
+            regexp_extract_all(',' || record, ',((?:"[^"]*"|[^",])*)', 1) AS fields
+        FROM records
+    )
+    SELECT file_id, record_no, is_unclosed, len(fields) AS n_fields, generate_subscripts(fields, 1) AS place,
+        replace(regexp_replace(unnest(fields), '^"(.*)"$', '\1', 's'), '""', '"') AS cell
+    FROM fields)"""
+
+HEADER_FIELDS = f"""(
+    SELECT file_id, place, n_fields AS width, question
+    FROM {_FIELDS} LEFT JOIN questions ON cell = header_text WHERE record_no = 0 AND NOT is_unclosed)"""
+
+_COLUMNS = ", ".join(
+    f"max(cell) FILTER (question = '{column}' AND marker IS NULL) AS {column}"
+    for column in ("student_id", "label", *FORM.answers)
+)
+
+RECORDS = f"""(
+    WITH header AS MATERIALIZED (FROM {HEADER_FIELDS})
+    SELECT file_id, record_no, is_unclosed OR n_fields > width AS is_malformed, {_COLUMNS}
+    FROM {_FIELDS}
+    JOIN (SELECT DISTINCT file_id, width FROM header) USING (file_id)
+    LEFT JOIN (SELECT file_id, question, min(place) AS place FROM header GROUP BY ALL) USING (file_id, place)
+    LEFT JOIN missing_markers ON cell = marker
+    WHERE record_no > 0 GROUP BY ALL)"""
+
+ACCEPTED_RECORDS = f"""
+    SELECT file_id, record_no, student_id::BIGINT AS student_id, label, {ANSWERS}
+    FROM {RECORDS} WHERE NOT is_malformed AND regexp_full_match(student_id, '[0-9]{{1,18}}')"""
+
+HEADER_CHECK = f"""
+    WITH header AS MATERIALIZED (FROM {HEADER_FIELDS}),
+    absent AS (
+        SELECT file_id, string_agg(question, ',' ORDER BY question_no) AS missing,
+            bool_or(kind NOT IN ('student', 'label')) AS lacks_answer
+        FROM (FROM export_files, questions) ANTI JOIN header USING (file_id, question) GROUP BY file_id
+    )
+    SELECT file_id, count(place)::INT AS n_columns, (count(place) - count(question))::INT AS n_unknown,
+        coalesce(missing, '') AS missing,
+        CASE WHEN missing IS NULL THEN 'labelled' WHEN lacks_answer THEN 'incomplete' ELSE 'answers_only' END AS status
+    FROM export_files LEFT JOIN header USING (file_id) LEFT JOIN absent USING (file_id) GROUP BY ALL"""

@@ -1,0 +1,41 @@
+"""What the jobs on saved models return, in DuckDB SQL."""
+
+from formlens.plans.common_sql import CLASSES
+from formlens.plans.saved_models import LINEAR_MODELS
+
+BAYES_PARAMETERS = """
+    WITH readable AS MATERIALIZED (FROM nb_models WHERE json_valid(model_json) AND json_valid(manifest_json)),
+    entries AS (
+        SELECT model_name, prior.key AS label, -1 AS idx, 'prior' AS parameter, prior.value::DOUBLE AS value
+        FROM readable, json_each(model_json, '$.class_priors') prior
+        UNION ALL
+        SELECT model_name, class.key, feature.key::INT, entry.key, entry.value::DOUBLE
+        FROM readable, unnest(['numerical_params', 'feature_likelihoods']) sections(section),
+            json_each(json_extract(model_json, section)) class, json_each(class.value) feature, json_each(feature.value) entry
+    )
+    SELECT model_name, label, idx, parameter,
+        if(idx < 0, '', json_extract_string(manifest_json, '$.feature_names[*]')[idx + 1]) AS feature_name,
+        value, json_extract(model_json, 'alpha')::DOUBLE AS alpha
+    FROM entries JOIN readable USING (model_name)"""
+
+MODEL_CHECK = f"""
+    WITH models AS (SELECT model_name FROM model_features UNION SELECT model_name FROM model_weights),
+    needed AS (
+        SELECT *, true AS is_needed
+        FROM (SELECT model_name, idx FROM model_features UNION SELECT model_name, -1 FROM models),
+            unnest({CLASSES}) classes(label)
+    ),
+    sizes AS (SELECT model_name, count(idx) AS n_features FROM models LEFT JOIN model_features USING (model_name) GROUP BY ALL)
+    SELECT model_name, n_features, count(weight) AS n_weights,
+        count(*) FILTER (is_needed AND NOT coalesce(isfinite(weight), false)) AS n_missing,
+        count(*) FILTER (is_needed IS NULL) AS n_unexpected, n_features > 0 AND n_missing + n_unexpected = 0 AS is_usable
+    FROM needed FULL JOIN model_weights USING (model_name, idx, label) JOIN sizes USING (model_name)
+    GROUP BY model_name, n_features"""
+
+EXTREME_WEIGHTS = f"""
+    SELECT model_name, label, direction,
+        row_number() OVER (PARTITION BY model_name, label, direction ORDER BY sign * weight, idx)::INT AS rank,
+        idx, feature_name, weight
+    FROM model_weights JOIN model_features USING (model_name, idx),
+        (VALUES ('highest', -1), ('lowest', 1)) directions(direction, sign)
+    WHERE model_name IN {LINEAR_MODELS} QUALIFY rank <= 10"""

@@ -1,0 +1,24 @@
+"""What the splitting jobs return, in DuckDB SQL."""
+
+from formlens.plans.common_sql import FORM, with_folds, with_positional_split, with_student_split
+
+STUDENT_SPLIT = f"""
+    SELECT row_id, student_id, split, {", ".join(f"nullif({name}, '') AS {name}" for name in ("label", *FORM.answers))}
+    FROM {with_student_split("responses")}"""
+
+ORDERED_SPLIT = f"SELECT row_id, row_no, split FROM {with_positional_split('responses', 0.7, 0.85)}"
+
+DEALT_FOLDS = f"SELECT row_id, student_id, fold FROM {with_folds('responses')}"
+
+LEAKAGE_SUMMARY = f"""
+    WITH placed AS (
+        SELECT 'by_student' AS scheme, student_id, split FROM {with_student_split("responses")}
+        UNION ALL SELECT 'ordered', student_id, split FROM {with_positional_split("responses", 0.7, 0.85)}
+        UNION ALL SELECT 'files', student_id, 'train' FROM responses
+        UNION ALL SELECT 'files', student_id, 'test' FROM test_responses
+    )
+    SELECT scheme, split, count(*) AS n_rows, count(DISTINCT student_id) AS n_students,
+        count(DISTINCT student_id) FILTER (n_splits > 1) AS n_leaked_students,
+        count(*) FILTER (n_splits > 1) AS n_leaked_rows
+    FROM (SELECT *, count(DISTINCT split) OVER (PARTITION BY scheme, student_id) AS n_splits FROM placed)
+    GROUP BY ALL"""
