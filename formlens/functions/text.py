@@ -14,25 +14,14 @@ def tokens(text: str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
-def ngrams(words: Column, length: int) -> Column:
-    """Every ``length`` consecutive words, joined by single spaces."""
-    last_words = F.slice(words, length, F.size(words))
-    return F.transform(
-        last_words,
-        lambda last, start: F.concat_ws(" ", *[words[start + step] for step in range(length - 1)], last),
-    )
-
-
-def terms(text: str, ngram_max: int = 1) -> Column:
-    """A text's tokens, followed by its n-grams of up to ``ngram_max`` words."""
-    if ngram_max == 1:
-        return tokens(text)
-
-    def with_ngrams(words: Column) -> Column:
-        return F.concat(words, *[ngrams(words, length) for length in range(2, ngram_max + 1)])
-
-    # Binding the tokens to a lambda variable tokenises the text once instead of once per n-gram.
-    return F.transform(F.array(tokens(text)), with_ngrams)[0]
+def terms(words: str, ngram_max: int) -> Column:
+    """An array of words, followed by every 2 to ``ngram_max`` consecutive ones joined by single spaces."""
+    by_length = [F.col(words)]
+    for length in range(2, ngram_max + 1):
+        count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+        heads, last_words = F.slice(by_length[-1], 1, count), F.slice(words, length, count)
+        by_length.append(F.zip_with(heads, last_words, lambda head, last: F.concat(head, F.lit(" "), last)))
+    return F.concat(*by_length)
 
 
 def word_count(term: str) -> Column:

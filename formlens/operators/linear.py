@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array, double_sql
+from formlens.functions.literals import array_sql, double_sql
 from formlens.operators.features import FeatureSet, with_answers
 from formlens.operators.ranking import top_per_group
 from formlens.operators.vocabulary import sparse_parts
@@ -36,10 +36,8 @@ class LinearModel:
         encoded = encoded.withColumns({vector: F.arrays_zip(*sparse_parts(vector)) for vector in vectors})
 
         def score(weights: Mapping[int, float]) -> Column:
-            total = F.expr(self._dense_sql(weights))
-            for entries, features in vectors.items():
-                total = _add_terms(total, entries, [weights[feature.idx] for feature in features])
-            return total
+            texts = [_dot(entries, [weights[term.idx] for term in terms]) for entries, terms in vectors.items()]
+            return sum(texts, F.expr(self._dense_sql(weights)))
 
         return encoded.select(*parsed.columns, F.array(*[score(self.weights[c]) for c in self.classes]).alias(name))
 
@@ -56,9 +54,10 @@ class LinearModel:
         return " + ".join([double_sql(weights[INTERCEPT]), *summands])
 
 
-def _add_terms(start: Column, entries: str, weights: Sequence[float]) -> Column:
-    lookup = constant_array(weights, "double")
-    return F.aggregate(entries, start, lambda total, entry: total + lookup[entry["indices"]] * entry["values"])
+def _dot(entries: str, weights: Sequence[float]) -> Column:
+    """The dot product of a sparse vector's (indices, values) entries with constant weights."""
+    lookup = array_sql(weights, "double")
+    return F.expr(f"aggregate({entries}, 0D, (total, entry) -> total + {lookup}[entry.indices] * entry.values)")
 
 
 def check_models(features: DataFrame, weights: DataFrame, classes: Sequence[str]) -> DataFrame:

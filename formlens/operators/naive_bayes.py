@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formlens.errors import InputError
 from formlens.functions.literals import constant_array, double_sql
@@ -21,7 +22,7 @@ from formlens.functions.scores import best_class
 from formlens.operators.features import CATEGORY, NUMBER, OPTION, Feature, numbered, with_answers
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.moments import Moments, moment_columns
-from formlens.runtime import checkpoint, collect_bounded, small_table
+from formlens.runtime import checkpoint, collect_bounded, shuffle_width, small_table
 
 # Added to every standard deviation, and to every probability before its logarithm is taken.
 DEVIATION_FLOOR = 1e-6
@@ -52,7 +53,9 @@ class NaiveBayesModel:
 
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's joint log score. Features without a value are skipped."""
-        return with_answers(rows, self.features).withColumn(name, _log_scores([self], self.classes))
+        columns = _columns([self])
+        constants = {name: double_sql(value) for name, value in self.constants(self.classes, columns).items()}
+        return with_answers(rows, self.features).withColumn(name, _log_scores(len(self.classes), columns, constants))
 
     def parameter_table(self, spark: SparkSession) -> DataFrame:
         """The model as rows of label, feature_name, parameter and value."""
@@ -66,40 +69,47 @@ class NaiveBayesModel:
                 rows += [(label, names[idx], value, likelihood) for value, likelihood in values.items()]
         return small_table(spark, rows, PARAMETER_SCHEMA)
 
-    def _idx(self, column: str) -> int | None:
-        return next((feature.idx for feature in self.features if feature.column == column), None)
+    def constants(self, classes: Sequence[str], columns: Mapping[str, Feature]) -> dict[str, float | None]:
+        """The numbers that ``_log_scores`` needs. Classes that the model lacks score null; such features add 0."""
+        own = {feature.column: feature.idx for feature in self.features}
+        numbers = {}
+        for c, label in enumerate(classes):
+            numbers[f"prior_{c}"] = self.priors.get(label)
+            for f, (column, feature) in enumerate(columns.items()):
+                if feature.is_categorical:
+                    saved = self.likelihoods.get(label, {}).get(own.get(column))
+                    numbers[f"ticked_{c}_{f}"] = _log_likelihood(saved, TICKED)
+                    numbers[f"unticked_{c}_{f}"] = _log_likelihood(saved, UNTICKED)
+                else:
+                    mean, std = self.normals.get(label, {}).get(own.get(column), (None, None))
+                    numbers[f"mean_{c}_{f}"], numbers[f"inverse_std_{c}_{f}"] = mean, 1 / std if std else None
+        return numbers
 
-    def _normal(self, label: str, column: str) -> tuple[float | None, float | None]:
-        return self.normals.get(label, {}).get(self._idx(column), (None, None))
 
-    def _log_likelihood(self, label: str, column: str, value: str) -> float:
-        values = self.likelihoods.get(label, {}).get(self._idx(column))
-        return 0.0 if values is None else math.log(values.get(value, 1 / (len(values) + 1)) + PROBABILITY_FLOOR)
+def _log_likelihood(saved: Mapping[str, float] | None, value: str) -> float:
+    return 0.0 if saved is None else math.log(saved.get(value, 1 / (len(saved) + 1)) + PROBABILITY_FLOOR)
 
 
-def _log_scores(models: Sequence[NaiveBayesModel], classes: Sequence[str]) -> Column:
-    """One generated-code expression with the parameters as constants. Column ``model_no`` picks the model."""
+def _columns(models: Iterable[NaiveBayesModel]) -> dict[str, Feature]:
+    return {feature.column: feature for model in models for feature in model.features}
 
-    def parameter(values: Iterable[float | None]) -> str:
-        choices = [double_sql(value) for value in values]
-        return choices[0] if len(set(choices)) == 1 else f"array({', '.join(choices)})[model_no]"
 
-    def summand(label: str, column: str, is_categorical: bool) -> str:
-        if is_categorical:
-            ticked = parameter(model._log_likelihood(label, column, TICKED) for model in models)
-            unticked = parameter(model._log_likelihood(label, column, UNTICKED) for model in models)
-            return f"if(`{column}` = 1, {ticked}, {unticked})"
-        mean, std = map(parameter, zip(*[model._normal(label, column) for model in models]))
-        density = f"exp(-0.5D * pow((`{column}` - {mean}) / {std}, 2)) / ({std} * sqrt(2 * pi()))"
-        return f"coalesce(ln({density} + {double_sql(PROBABILITY_FLOOR)}), 0D)"
+def _log_scores(n_classes: int, columns: Mapping[str, Feature], constants: Mapping[str, str]) -> Column:
+    """The array of class scores, given SQL for each of a model's ``constants``."""
 
-    columns = {feature.column: feature.is_categorical for model in models for feature in model.features}
+    def summand(at: str, feature: Feature) -> str:
+        if feature.is_categorical:
+            return f"if(`{feature.column}` = 1, {constants[f'ticked_{at}']}, {constants[f'unticked_{at}']})"
+        mean, inverse_std = constants[f"mean_{at}"], constants[f"inverse_std_{at}"]
+        bell = f"exp(-0.5D * pow((`{feature.column}` - {mean}) * {inverse_std}, 2))"
+        density = f"{bell} * {inverse_std} * {double_sql(1 / math.sqrt(math.tau))}"
+        return f"coalesce(ln({density} + {double_sql(PROBABILITY_FLOOR)}), 0D)"
 
-    def score(label: str) -> str:
-        prior = f"ln({parameter(model.priors.get(label) for model in models)})"
-        return " + ".join([prior, *[summand(label, *column) for column in columns.items()]])
+    def score(c: int) -> str:
+        summands = [summand(f"{c}_{f}", feature) for f, feature in enumerate(columns.values())]
+        return " + ".join([f"ln({constants[f'prior_{c}']})", *summands])
 
-    return F.expr(f"array({', '.join(map(score, classes))})")
+    return F.expr(f"array({', '.join(map(score, range(n_classes)))})")
 
 
 def statistics(rows: DataFrame, features: Sequence[Feature], by: Sequence[str] = ()) -> DataFrame:
@@ -166,11 +176,20 @@ class PartCounts:
         return estimate((row for row in self._counted if row.part in parts), self._features, alpha)
 
 
-def predict_by_model(rows: DataFrame, models: Sequence[NaiveBayesModel]) -> DataFrame:
-    """Add ``prediction`` and its ``log_score`` from the model that each row's ``model_no`` points to."""
-    classes = sorted({label for model in models for label in model.classes})
-    parsed = with_answers(rows, {feature for model in models for feature in model.features})
-    return _decide(parsed.withColumn("scores", _log_scores(models, classes)), classes, rows.columns)
+def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequence[NaiveBayesModel]]) -> DataFrame:
+    """Score the rows of each ``by`` value with each of its models, adding ``alpha``, ``prediction`` and ``log_score``."""
+    every = [(part, model) for part, own in models.items() for model in own]
+    classes = sorted({label for _, model in every for label in model.classes})
+    columns = _columns(model for _, model in every)
+    names = list(every[0][1].constants(classes, columns))
+    one_row_per_model = small_table(
+        rows.sparkSession,
+        [(part, float(model.alpha), *model.constants(classes, columns).values()) for part, model in every],
+        StructType([rows.schema[by], *[StructField(name, DoubleType()) for name in ("alpha", *names)]]),
+    )
+    paired = with_answers(rows, columns.values()).join(F.broadcast(one_row_per_model), by)
+    scores = _log_scores(len(classes), columns, {name: name for name in names})
+    return _decide(paired.withColumn("scores", scores), classes, [*rows.columns, "alpha"])
 
 
 def _decide(scored: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -185,15 +204,9 @@ def confusion_by_alpha(
 
     Rows with equal answers are counted first, so the scoring is bounded by the ways to fill in the form.
     """
-    every = [(part, model) for part, candidates in models.items() for model in candidates]
-    features = {feature.column: feature for _, model in every for feature in model.features}
-    routes = small_table(
-        rows.sparkSession,
-        [(part, number, float(model.alpha)) for number, (part, model) in enumerate(every)],
-        f"{by} {rows.schema[by].dataType.simpleString()}, model_no int, alpha double",
-    )
-    patterns = with_answers(rows, features.values()).groupBy(by, "label", *features).agg(F.count("*").alias("n_rows"))
-    scored = predict_by_model(patterns.join(F.broadcast(routes), by), [model for _, model in every])
+    columns = _columns(model for own in models.values() for model in own)
+    patterns = with_answers(rows, columns.values()).groupBy(by, "label", *columns).agg(F.count("*").alias("n_rows"))
+    scored = predict_by_part(patterns.repartition(shuffle_width(rows.sparkSession)), by, models)
     return scored.groupBy(by, "alpha", "label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
 
 

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.text import terms, tokens
+from formlens.functions.text import tokens
 from formlens.operators.ranking import top_per_group
-from formlens.operators.vocabulary import TextSetting, rank_terms, text_cells
+from formlens.operators.vocabulary import TextSetting, rank_terms, text_cells, with_terms
 from formlens.runtime import collect_bounded, small_table
 
 # A frequent-items sketch that tracks m items is off by at most FREQUENT_ITEMS_ERROR / m of all occurrences.
@@ -36,9 +36,10 @@ def frequent_terms(
     size = setting.max_features
     tracked = max(math.ceil(FREQUENT_ITEMS_ERROR / error), 2 * size)
     estimates = (
-        text_cells(rows, texts)
+        with_terms(text_cells(rows, texts), "cell", setting.ngram_max, "terms")
         .withColumn("merge_no", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .select("question", "merge_no", F.explode(terms("cell", setting.ngram_max)).alias("term"))
+        .select("question", "merge_no", F.explode_outer("terms").alias("term"))
+        .where("term IS NOT NULL")
         .groupBy("question", "merge_no")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
         .groupBy("question")

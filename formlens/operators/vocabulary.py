@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.literals import constant_array, pick
-from formlens.functions.text import terms, word_count
+from formlens.functions.text import terms, tokens, word_count
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import top_per_group
 from formlens.operators.splits import NO_FOLD
@@ -43,7 +43,7 @@ class Vocabulary:
         """Add a sparse vector that counts each term in the text."""
         ngram_max = max(term.count(" ") for term in self.terms) + 1
         counter = CountVectorizerModel.from_vocabulary(list(self.terms), "_terms", name)
-        return counter.transform(rows.withColumn("_terms", terms(self.question, ngram_max))).drop("_terms")
+        return counter.transform(with_terms(rows, self.question, ngram_max, "_terms")).drop("_terms")
 
     def weigh(self, rows: DataFrame, counts: str, name: str) -> DataFrame:
         """Add the vector ``counts`` times idf at unit length. A text without known terms stays zero."""
@@ -55,6 +55,12 @@ class Vocabulary:
         return self.weigh(self.with_counts(rows, "_counts"), "_counts", name).drop("_counts")
 
 
+def with_terms(rows: DataFrame, text: str, ngram_max: int, name: str) -> DataFrame:
+    """Add the array of a text's tokens and its n-grams of up to ``ngram_max`` words."""
+    tokenised = rows.withColumn(name, tokens(text))
+    return tokenised if ngram_max == 1 else tokenised.withColumn(name, terms(name, ngram_max))
+
+
 def sparse_parts(vector: str) -> tuple[Column, Column]:
     """The positions and the values of a sparse MLlib vector, as arrays."""
     fields = F.unwrap_udt(vector)
@@ -69,12 +75,12 @@ def text_cells(rows: DataFrame, texts: Sequence[str], keep: Sequence[str] = ())
 def count_terms(rows: DataFrame, texts: Sequence[str], ngram_max: int, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell and distinct ``term`` with its ``term_count``, counted in place without a shuffle."""
     ordered, starts = F.col("ordered"), F.col("starts")
-    run_starts = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at - 1)), at))
+    run_starts = F.expr("filter(sequence(0, size(ordered) - 1), at -> NOT get(ordered, at) <=> get(ordered, at - 1))")
     run_end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(ordered))
     return (
-        text_cells(rows, texts, keep)
-        .withColumn("ordered", F.sort_array(terms("cell", ngram_max)))
-        .withColumn("starts", F.array_compact(run_starts))
+        with_terms(text_cells(rows, texts, keep), "cell", ngram_max, "terms")
+        .withColumn("ordered", F.sort_array("terms"))
+        .withColumn("starts", run_starts)
         # An inner explode would make Catalyst test for empty arrays first, and so tokenise again.
         .select("*", F.posexplode_outer(starts).alias("run", "start"))
         .where("start IS NOT NULL")

@@ -19,8 +19,8 @@ from formlens.runtime import shuffle_width
 # All repetition is possessive, so matching takes linear time and no stack, however long a cell is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_RECORD = rf"(?:{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _STUDENT_ID = r"\A[0-9]{1,18}\z"
 
 # What becomes of a line of an export.
@@ -36,10 +36,6 @@ TOO_MANY_FIELDS = "too_many_fields"
 BAD_STUDENT_ID = "bad_student_id"
 
 
-def _text() -> Column:
-    return F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
-
-
 def _raw_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
@@ -63,7 +59,8 @@ def check_headers(files: DataFrame, headers: Mapping[str, str], answers: Sequenc
     """Compare each file's header with ``headers``, which maps column names to header texts."""
     fields = F.col("fields")
     absent = [F.when(~F.array_contains(fields, text), column) for column, text in headers.items()]
-    compared = files.select("file_id", _header_fields(F.regexp_extract(_text(), _RECORD, 0)).alias("fields")).select(
+    first_lines = files.select("file_id", F.regexp_extract("csv_text", _RECORD, 1).alias("header"))
+    compared = first_lines.withColumn("fields", _header_fields(F.col("header"))).select(
         "file_id",
         F.size(fields).alias("n_columns"),
         F.size(F.filter(fields, lambda field: ~field.isin(*headers.values()))).alias("n_unknown"),
@@ -86,7 +83,7 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str], markers: Sequenc
     """
     places = F.array(*[F.array_position("header", text).cast("int") - 1 for text in headers.values()])
     records = (
-        files.select("file_id", F.regexp_extract_all(_text(), F.lit(_RECORD), 0).alias("lines"))
+        files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("lines"))
         .withColumn("header", _header_fields(F.get("lines", 0)))
         .withColumns({"places": places, "width": F.size("header")})
         .select("file_id", "places", "width", F.posexplode_outer("lines").alias("record_no", "record"))
