@@ -181,11 +181,14 @@ def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequenc
     every = [(part, model) for part, own in models.items() for model in own]
     classes = sorted({label for _, model in every for label in model.classes})
     columns = _columns(model for _, model in every)
-    names = list(every[0][1].constants(classes, columns))
+    constants = [{"alpha": float(model.alpha), **model.constants(classes, columns)} for _, model in every]
+    names = list(constants[0])
+    # Leaving out needless null checks keeps the generated method small enough for the JVM to compile.
+    fields = [StructField(name, DoubleType(), any(own[name] is None for own in constants)) for name in names]
     one_row_per_model = small_table(
         rows.sparkSession,
-        [(part, float(model.alpha), *model.constants(classes, columns).values()) for part, model in every],
-        StructType([rows.schema[by], *[StructField(name, DoubleType()) for name in ("alpha", *names)]]),
+        [(part, *own.values()) for (part, _), own in zip(every, constants)],
+        StructType([rows.schema[by], *fields]),
     )
     paired = with_answers(rows, columns.values()).join(F.broadcast(one_row_per_model), by)
     scores = _log_scores(len(classes), columns, {name: name for name in names})

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formlens.functions.literals import constant_array
-from formlens.functions.scores import comparable, majority
-from formlens.operators.joins import NARROW_ROW_BYTES, attach
+from formlens.functions.scores import majority
+from formlens.operators.joins import attach
 from formlens.operators.ranking import top_per_group
 from formlens.operators.tiles import apply_to_tiles
 from formlens.runtime import checkpoint, concurrently, shuffle_width
@@ -49,29 +49,38 @@ class Index(Protocol):
         """All buckets that can hold a candidate within a query's ``radius``."""
 
 
+def _with_point(rows: DataFrame) -> DataFrame:
+    """Add ``point``, a 128-bit fingerprint that stands for the vector in every sort and join."""
+    return rows.withColumn("point", F.expr("concat(hex(xxhash64(vector)), ':', hex(xxhash64(1, vector)))"))
+
+
 def _distinct_candidates(candidates: DataFrame, k: int) -> DataFrame:
-    """One ``point`` per vector. Ties go to the lower id, so only its ``k`` lowest rows can be neighbours."""
+    """One row per vector. Ties go to the lower id, so only its ``k`` lowest rows are kept as ``members``."""
     member = F.struct(F.col("row_id").alias("neighbour_id"), F.col("label").alias("neighbour_label"))
-    lowest = top_per_group(candidates.select("row_id", "label", "vector"), ["vector"], ["row_id"], k)
-    return lowest.groupBy("vector").agg(F.min("row_id").alias("point"), F.collect_list(member).alias("members"))
+    lowest = top_per_group(_with_point(candidates.select("row_id", "label", "vector")), ["point"], ["row_id"], k)
+    return lowest.groupBy("point").agg(
+        F.first("vector").alias("vector"), F.min("row_id").alias("lowest_id"), F.collect_list(member).alias("members")
+    )
 
 
 def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
     """The ``k`` nearest rows that each query meets, with their ``rank``."""
+    pair = StructType.fromDDL("point string, metric string, distance double, rounded double")
     per_tile = apply_to_tiles(
         meeting.visits,
         meeting.candidates,
         meeting.candidate_sizes,
         lambda visits, candidates: kernel(visits, candidates, k),
-        StructType.fromDDL("point bigint, metric string, distance double").add(meeting.candidates.schema["members"]),
+        pair.add(meeting.candidates.schema["members"]),
     )
+    # A pair that meets in several buckets counts once, with its lowest distance.
     met = (
         per_tile.repartition("point", "metric")
-        .select("point", "metric", "distance", F.inline("members"))
+        .select("*", F.inline("members"))
         .groupBy("point", "metric", "neighbour_id", "neighbour_label")
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min("distance").alias("distance"), F.min("rounded").alias("rounded"))
     )
-    return top_per_group(met, ["point", "metric"], [comparable("distance"), "neighbour_id"], k)
+    return top_per_group(met, ["point", "metric"], ["rounded", "neighbour_id"], k)
 
 
 def with_neighbours(
@@ -85,12 +94,14 @@ def with_neighbours(
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}")
     spark = queries.sparkSession
-    distinct_queries = queries.groupBy("vector").agg(F.min("row_id").cast("bigint").alias("point"))
-    points, searched = concurrently(
-        spark, [lambda: checkpoint(distinct_queries), lambda: checkpoint(_distinct_candidates(candidates, k))]
+    keyed = _with_point(queries)
+    points, index = concurrently(
+        spark,
+        [
+            lambda: checkpoint(keyed.select("point", "vector").dropDuplicates(["point"])),
+            lambda: build_index(checkpoint(_distinct_candidates(candidates, k))),
+        ],
     )
-    result_bytes = F.sum(NARROW_ROW_BYTES * F.size("vector") + k * NEIGHBOUR_BYTES) * len(metrics)
-    index, [n_bytes] = concurrently(spark, [lambda: build_index(searched), points.agg(result_bytes).first])
 
     asked = points.withColumn("metric", F.explode(constant_array(metrics, "string")))
     first_look = _search(index.likely(asked.withColumn("radius", F.lit(math.inf))), index.kernel, k)
@@ -99,8 +110,9 @@ def with_neighbours(
     nearest = _search(index.within_radius(bounded.repartition(shuffle_width(spark), "point")), index.kernel, k)
 
     neighbours = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "neighbour_label", "distance")))
-    found = nearest.groupBy("point", "metric").agg(neighbours.alias("neighbours")).join(points, "point").drop("point")
-    return attach(queries, checkpoint(found), "vector", n_bytes or 0).where("neighbours IS NOT NULL")
+    found = checkpoint(nearest.groupBy("point", "metric").agg(neighbours.alias("neighbours")))
+    n_bytes = found.count() * (k + 1) * NEIGHBOUR_BYTES
+    return attach(keyed, found, "point", n_bytes).where("neighbours IS NOT NULL").drop("point")
 
 
 def vote(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import HIGHEST_RATING, LOWEST_RATING, comma_pieces, is_class, is_corrupt, rating
 from formlens.functions.literals import constant_array
 from formlens.questionnaire import Questionnaire
-from formlens.runtime import small_table
+from formlens.runtime import with_placeholders
 
 ALL_ROWS = "all"
 
@@ -86,7 +86,7 @@ def rating_averages(rows: DataFrame, form: Questionnaire) -> DataFrame:
     )
     placeholders = [(*line, None, 0) for line in product(form.ratings, (ALL_ROWS, *form.classes))]
     line = Window.partitionBy("question", "scope")
-    running = histogram.union(small_table(rows.sparkSession, placeholders, histogram.schema)).withColumns(
+    running = with_placeholders(histogram, placeholders).withColumns(
         {"reached": F.sum("n").over(line.orderBy("value")), "total": F.sum("n").over(line)}
     )
     lower_middle = F.min(F.when(F.expr("2 * reached >= total"), F.col("value")))
@@ -112,7 +112,7 @@ def rating_pair_correlations(rows: DataFrame, form: Questionnaire) -> DataFrame:
     correlation = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
     names = constant_array(form.ratings, "string")
     return (
-        observed.union(small_table(rows.sparkSession, placeholders, observed.schema))
+        with_placeholders(observed, placeholders)
         .groupBy("label", "a", "b")
         .agg(F.regr_count("y", "x").alias("n_pairs"), correlation.alias("correlation"))
         .withColumns({"question_a": names[F.col("a")], "question_b": names[F.col("b")]})

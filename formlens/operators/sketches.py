@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formlens.functions.text import tokens
 from formlens.operators.ranking import top_per_group
 from formlens.operators.vocabulary import TextSetting, rank_terms, text_cells, with_terms
-from formlens.runtime import collect_bounded, small_table
+from formlens.runtime import collect_bounded, small_table, with_placeholders
 
 # A frequent-items sketch that tracks m items is off by at most FREQUENT_ITEMS_ERROR / m of all occurrences.
 FREQUENT_ITEMS_ERROR = 2.625
@@ -60,9 +60,8 @@ def frequent_terms(
 def text_profile(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     """Per question: exact numbers of texts and tokens, estimated distinct counts, and length quantiles."""
     cells = text_cells(rows, texts, keep=["student_id"])
-    placeholders = small_table(rows.sparkSession, [(None, question, None) for question in texts], cells.schema)
     words = (
-        cells.union(placeholders)
+        with_placeholders(cells, [(None, question, None) for question in texts])
         .select("question", "student_id", F.isnotnull("cell").alias("answered"), tokens("cell").alias("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
     )

@@ -6,18 +6,17 @@ import math
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import StructType
 
-from formlens.functions.literals import constant_array
+from formlens.functions.literals import array_sql
 from formlens.runtime import collect_bounded, shuffle_width
 
 # The expected rows of each side in a tile, however large its bucket is.
 TILE_QUERIES = 8_000
 TILE_CANDIDATES = 32_000
 
-TILES_PER_TASK = 64
+PAIRS_PER_TASK = 4_000_000_000
 
 
 def bucket_sizes(rows: DataFrame) -> dict[int, int]:
@@ -37,27 +36,27 @@ def apply_to_tiles(
     Both sides of a crowded bucket are cut into slices by a hash of ``point``, and every two slices form
     a tile. Candidates in buckets that no query visits are dropped before the shuffle.
     """
-    slices = {
-        bucket: (math.ceil(size / TILE_QUERIES), math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES))
-        for bucket, size in bucket_sizes(queries).items()
-        if bucket in candidate_sizes
-    }
-    layout = constant_array(map(slices.get, range(max(slices, default=0) + 1)), "array<int>")
-    counts = F.get(layout, F.col("bucket"))
-    n_tiles = sum(n_queries * n_candidates for n_queries, n_candidates in slices.values())
-    n_tasks = max(2 * shuffle_width(queries.sparkSession), n_tiles // TILES_PER_TASK)
-    tile = ["bucket", "query_slice", "candidate_slice"]
-
-    def one_of(count: Column) -> Column:
-        return F.pmod(F.xxhash64("point"), count).cast("int")
-
-    def each_of(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    def grouped(rows: DataFrame, query_slice: Column, candidate_slice: Column):
-        sliced = rows.select("*", query_slice.alias(tile[1]), candidate_slice.alias(tile[2]))
-        return sliced.repartition(n_tasks, *tile).groupBy(*tile)
-
-    query_tiles = grouped(queries, one_of(counts[0]), each_of(counts[1]))
-    candidate_tiles = grouped(candidates, each_of(counts[0]), one_of(counts[1]))
+    query_sizes = bucket_sizes(queries)
+
+    def tile_cost(bucket: int) -> int:
+        return min(query_sizes[bucket], TILE_QUERIES) * min(candidate_sizes[bucket], TILE_CANDIDATES)
+
+    # Tiles are numbered from costly to cheap and dealt to the tasks in turn, which evens out their work.
+    grids, n_tiles = {}, 0
+    for bucket in sorted(query_sizes.keys() & candidate_sizes.keys(), key=tile_cost, reverse=True):
+        height, width = math.ceil(query_sizes[bucket] / TILE_QUERIES), math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
+        grids[bucket] = {"start": n_tiles, "height": height, "width": width}
+        n_tiles += height * width
+    layout = array_sql(map(grids.get, range(max(grids, default=0) + 1)), "struct<start:int, height:int, width:int>")
+    n_pairs = sum(query_sizes[bucket] * candidate_sizes[bucket] for bucket in grids)
+    n_tasks = max(shuffle_width(queries.sparkSession), n_pairs // PAIRS_PER_TASK)
+
+    def tiled(rows: DataFrame, query_slice: str, candidate_slice: str) -> GroupedData:
+        sliced = rows.selectExpr("*", f"get({layout}, bucket) AS grid")
+        sliced = sliced.selectExpr("*", f"{query_slice} AS down", f"{candidate_slice} AS across")
+        numbered = sliced.selectExpr(*rows.columns, "grid.start + down * grid.width + across AS tile")
+        return numbered.repartitionById(n_tasks, "tile").groupBy("tile")
+
+    query_tiles = tiled(queries, "pmod(hash(point), grid.height)", "explode(sequence(0, grid.width - 1))")
+    candidate_tiles = tiled(candidates, "explode(sequence(0, grid.height - 1))", "pmod(hash(point), grid.width)")
     return query_tiles.cogroup(candidate_tiles).applyInArrow(kernel, schema)

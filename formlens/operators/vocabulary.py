@@ -17,7 +17,7 @@ from formlens.functions.text import terms, tokens, word_count
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import top_per_group
 from formlens.operators.splits import NO_FOLD
-from formlens.runtime import collect_bounded, small_table
+from formlens.runtime import collect_bounded, small_table, with_placeholders
 
 
 @dataclass(frozen=True)
@@ -197,7 +197,7 @@ def coverage(
     )
     placeholders = [(*line, 0, 0) for line in product(texts, ngram_maxes, sizes)]
     return (
-        per_cell.union(small_table(spark, placeholders, per_cell.schema))
+        with_placeholders(per_cell, placeholders)
         .groupBy("question", "ngram_max", "max_features")
         .agg(
             F.sum("n_occurrences").alias("n_occurrences"),

@@ -17,7 +17,7 @@ from formlens.operators.ranking import leaderboard
 from formlens.operators.scoring import predict, predict_each, predict_with_confidence
 from formlens.operators.splits import deal_folds
 from formlens.plans.saved_models import BAYES_MODEL, LINEAR_MODELS, POLY_MODEL, TEXT_MODEL, TOP_K
-from formlens.runtime import checkpoint, concurrently, small_table
+from formlens.runtime import checkpoint, concurrently, with_placeholders
 from formlens.sources.bayes_store import load_bayes, load_readable_bayes
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
@@ -74,8 +74,7 @@ def confusion_matrices(spark: SparkSession, data: Source, models: Sequence[str]
     catalog = Catalog(spark, data)
     scored = predict_each(_held_out(catalog), load_linear_models(catalog, models))
     counts = scored.select("model_name", "label", "prediction", F.lit(1).alias("n_rows"))
-    # A row of weight 0 gives each model its matrix even if there is nothing to score.
-    counts = counts.union(small_table(spark, [(model, None, None, 0) for model in models], counts.schema))
+    counts = with_placeholders(counts, [(model, None, None, 0) for model in models])
     return metrics.confusion_matrix(counts, catalog.form.classes, ["model_name"], "n_rows")
 
 

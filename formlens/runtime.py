@@ -86,11 +86,16 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few tuples as a table of known size, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_placeholders(rows: DataFrame, placeholders: Iterable[Sequence]) -> DataFrame:
+    """Append rows that count for nothing, so that a later aggregation has their groups even without data."""
+    return rows.union(small_table(rows.sparkSession, placeholders, rows.schema.toNullable()).coalesce(1))
+
+
 def settle(result: DataFrame, what: str = "a summary") -> DataFrame:
     """Compute a small result now, so that using it several times does not repeat the work behind it."""
     return small_table(result.sparkSession, collect_bounded(result, what), result.schema)
