@@ -107,7 +107,7 @@ def deal_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     return attach(rows, folds, "student_id", total * NARROW_ROW_BYTES)
 
 
-def _fill_lightest(loads: Sequence[int], size: int, count: int) -> list[int]:
+def fill_lightest(loads: Sequence[int], size: int, count: int) -> list[int]:
     """How many of ``count`` students with ``size`` rows each fold gets if each joins the lightest fold."""
 
     def needed_to_reach(level: int) -> list[int]:
@@ -134,7 +134,7 @@ def balance_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     histogram = collect_bounded(students.groupBy("n_rows").count(), "the histogram of student sizes")
     loads, placed, quotas = [0] * n_folds, 0, []
     for size, count in sorted(histogram, reverse=True):
-        taken = _fill_lightest(loads, size, count)
+        taken = fill_lightest(loads, size, count)
         loads = [load + size * more for load, more in zip(loads, taken)]
         quotas.append((size, [placed + end for end in accumulate(taken)]))
         placed += count

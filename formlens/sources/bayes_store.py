@@ -54,8 +54,9 @@ def save_bayes(model: NaiveBayesModel, folder: Folder) -> None:
 def _parsed(document: str, schema: str) -> Column:
     """The document as a struct; null unless it is exactly one strict JSON object of that schema."""
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-    # from_json stops after the first value. Inside brackets, anything that follows it shows.
-    is_single = F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1
+    # from_json stops after the first value. Text that follows it changes the length of an array around it.
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), document, F.lit(end))) for end in ("]", ", 0]"))
+    is_single = (alone == 1) & (followed == 2)
     candidates = F.array(F.from_json(document, f"{schema}, corrupt string", strict))
     return F.get(F.filter(candidates, lambda value: is_single & value["corrupt"].isNull()), 0)
 

@@ -99,7 +99,7 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str], markers: Sequenc
         .withColumns({"values": values, "defect": defect})
         .select(
             "file_id",
-            F.col("record_no").cast("bigint"),
+            F.zeroifnull("record_no").cast("bigint").alias("record_no"),
             "record",
             "defect",
             (F.col("places")[list(headers).index("student_id")] >= 0).alias("has_student_column"),

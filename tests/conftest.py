@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from formlens import Inputs
 from formlens.session import build_session
 from formlens.sources.catalog import Catalog
+from tests.support import messy_responses, sample_table, with_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,21 @@ def data() -> str:
 @pytest.fixture(scope="session")
 def catalog(spark, data) -> Catalog:
     return Catalog(spark, data)
+
+
+@pytest.fixture(scope="session")
+def messy(data, tmp_path_factory) -> Inputs:
+    """The sample tables with made-up responses in which odd rows are common."""
+    feed = messy_responses(120, seed=3)
+    return with_tables(
+        data,
+        tmp_path_factory.mktemp("messy"),
+        responses=messy_responses(400, seed=1),
+        test_responses=messy_responses(120, seed=2),
+        new_responses=feed + feed[:20] + [feed[0]] * 60,
+    )
+
+
+@pytest.fixture(scope="session")
+def options(data) -> list[str]:
+    return sample_table(data, "task_options").sort_by("option_no")["match_text"].to_pylist()
