@@ -47,8 +47,9 @@ class CellIndex:
     kernel = staticmethod(nearest_dense)
 
     def __init__(self, points: DataFrame, with_cosine: bool, slack: float) -> None:
-        n_cells = min(MAX_CELLS, math.isqrt(points.count()) // 4 + 1)
-        sample = points.orderBy(F.xxhash64("point")).select("vector").limit(n_cells * SAMPLED_PER_CELL).toArrow()
+        n_points = points.count()
+        n_sampled = min(MAX_CELLS, math.isqrt(n_points) // 4 + 1) * SAMPLED_PER_CELL
+        sample = points.select("vector").sample(n_sampled / max(n_points, n_sampled), seed=0).toArrow()
         self._cell = (_partition(dense(sample["vector"])) if len(sample) else Branching()).leaf("vector")
         self._points = points.withColumn("bucket", self._cell)
         self._slack = slack

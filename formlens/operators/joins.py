@@ -15,8 +15,8 @@ BROADCAST_BYTES = 64 * 2**20
 # The size of a lookup row that holds up to three numbers.
 NARROW_ROW_BYTES = 32
 
-# Keys with at least this share of the rows are hot. There can be no more than its inverse of them.
-HOT_KEY_SHARE = 0.001
+# This many of the commonest keys are treated as hot, so no other key holds even a thousandth of the rows.
+N_HOT_KEYS = 1_000
 
 
 def attach(
@@ -31,8 +31,9 @@ def attach(
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, "left")
 
-    frequent = rows.select(F.xxhash64(key).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    n_salts = F.when(F.xxhash64(key).isin(frequent), shuffle_width(rows.sparkSession)).otherwise(1)
+    commonest = rows.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).limit(N_HOT_KEYS).collect()
+    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{digest}L' for digest, _ in commonest) or 'NULL'})")
+    n_salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(F.xxhash64(*row_key)), n_salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup.hint("merge"), [key, "_salt"], "left").drop("_salt")

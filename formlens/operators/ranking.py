@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from formlens.functions.literals import constant_array
-from formlens.runtime import checkpoint, shuffle_width, small_table
+from formlens.runtime import cached, checkpoint, collect_bounded, shuffle_width, small_table
 
 # monotonically_increasing_id holds the row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
 
-# The quantile grid that brackets a rank. Its sketch is ten times finer than its steps, so the three
-# steps around a rank are certain to hold it.
-GRID_STEPS = 1_000
-GRID_ACCURACY = 10 * GRID_STEPS
-MAX_BRACKET_ROWS = 100_000
+# A pass narrows the range around a rank to one of this many buckets, until it holds few enough rows to sort.
+N_BUCKETS = 1_024
+MAX_BRACKET_ROWS = 10_000
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
@@ -38,41 +36,59 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> tuple[
     return numbered.withColumn(name, position), sum(sizes.values())
 
 
+@dataclass(frozen=True)
+class _Bracket:
+    """The ``size`` rows whose leading key lies from ``low`` to ``high``; the wanted one is at ``place`` among them."""
+
+    low: int
+    high: int
+    size: int
+    place: int
+
+    def holds_sql(self, lead: str) -> str:
+        return f"`{lead}` BETWEEN {self.low} AND {self.high}"
+
+
+def _narrow(rows: DataFrame, lead: str, brackets: Mapping[int, _Bracket]) -> dict[int, _Bracket]:
+    """Shrink each bracket to the bucket that holds its wanted row, in one pass for all."""
+    buckets = []
+    for rank, bracket in brackets.items():
+        shift = ((bracket.high - bracket.low) // N_BUCKETS).bit_length()
+        buckets.append(f"{rank}L, if({bracket.holds_sql(lead)}, shiftright(`{lead}`, {shift}), NULL)")
+    histogram = (
+        rows.selectExpr(f"`{lead}` AS lead", f"stack({len(buckets)}, {', '.join(buckets)}) AS (rank, bucket)")
+        .where("bucket IS NOT NULL")
+        .groupBy("rank", "bucket")
+        .agg(F.min("lead"), F.max("lead"), F.count("*"))
+    )
+    narrowed, places = {}, {rank: bracket.place for rank, bracket in brackets.items()}
+    for rank, _, low, high, size in sorted(histogram.collect()):
+        if 0 < places[rank] <= size:
+            narrowed[rank] = _Bracket(low, high, size, places[rank])
+        places[rank] -= size
+    return narrowed
+
+
 def keys_at_ranks(
     rows: DataFrame, keys: Sequence[str], ranks_for: Callable[[int], Sequence[int]]
 ) -> list[tuple | None]:
     """The exact ``keys`` at some ranks (from 1) of their ascending order, found without sorting the table.
 
-    ``ranks_for`` turns the row count into the wanted ranks; rank 0 gives None. The first key must be
-    numeric and nearly unique. A quantile sketch brackets each rank, and the bracket is narrowed until it
-    is small enough to sort.
+    ``ranks_for`` turns the row count into the wanted ranks; rank 0 gives None. The first key must be a nearly
+    unique integer. Only histograms of it are shuffled, and a few passes suffice for any spread of 64-bit keys.
     """
-    lead = F.col(keys[0]).cast("double")
-    steps = constant_array((step / GRID_STEPS for step in range(GRID_STEPS + 1)), "double")
-    total, grid = rows.agg(F.count("*"), F.percentile_approx(lead, steps, GRID_ACCURACY)).first()
-    ranks = ranks_for(total)
-    if not any(ranks):
-        return [None] * len(ranks)
-
-    edges = [-math.inf, *grid, math.inf, math.inf]
-    fits = 3 * total / GRID_STEPS <= MAX_BRACKET_ROWS
-    brackets, summaries = [], []
-    for rank in ranks:
-        step = rank * GRID_STEPS // total
-        brackets.append(lead.between(edges[step], edges[step + 3]))
-        members = F.sort_array(F.collect_list(F.when(brackets[-1], F.struct(*keys)))) if fits else F.lit(None)
-        summaries.append(F.struct(F.count_if(lead < edges[step]), members))
-
-    found = []
-    for rank, bracket, (n_below, members) in zip(ranks, brackets, rows.agg(*summaries).first()):
-        place = rank - n_below
-        if rank == 0:
-            found.append(None)
-        elif fits:
-            found.append(tuple(members[place - 1]))
-        else:
-            found += keys_at_ranks(rows.where(bracket), keys, lambda _, place=place: [place])
-    return found
+    lead = keys[0]
+    with cached(rows.select(*keys)) as only_keys:
+        low, high, total = only_keys.agg(F.min(lead), F.max(lead), F.count("*")).first()
+        ranks = ranks_for(total)
+        brackets = {rank: _Bracket(low, high, total, rank) for rank in ranks if rank}
+        few = min(MAX_BRACKET_ROWS, total // 2)
+        while any(bracket.size > few and bracket.low < bracket.high for bracket in brackets.values()):
+            brackets = _narrow(only_keys, lead, brackets)
+        inside = " OR ".join(bracket.holds_sql(lead) for bracket in brackets.values()) or "false"
+        members = sorted(map(tuple, collect_bounded(only_keys.where(inside), "the rows around a cut")))
+    found = {rank: [key for key in members if key[0] >= bracket.low][bracket.place - 1] for rank, bracket in brackets.items()}
+    return [found.get(rank) for rank in ranks]
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.text import tokens
@@ -24,6 +24,13 @@ SKETCHES_PER_MERGE = 256
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
+# The size of the quantile sketch, at which ranks are off by about 0.1%.
+KLL_SIZE = 2_000
+
+
+def _merge_no() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_no")
+
 
 def frequent_terms(
     rows: DataFrame, texts: Sequence[str], setting: TextSetting, error: float = COUNT_ERROR
@@ -37,8 +44,7 @@ def frequent_terms(
     tracked = max(math.ceil(FREQUENT_ITEMS_ERROR / error), 2 * size)
     estimates = (
         with_terms(text_cells(rows, texts), "cell", setting.ngram_max, "terms")
-        .withColumn("merge_no", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .select("question", "merge_no", F.explode_outer("terms").alias("term"))
+        .select("question", _merge_no(), F.explode_outer("terms").alias("term"))
         .where("term IS NOT NULL")
         .groupBy("question", "merge_no")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
@@ -63,20 +69,27 @@ def text_profile(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
     words = (
         with_placeholders(cells, [(None, question, None) for question in texts])
         .select("question", "student_id", F.isnotnull("cell").alias("answered"), tokens("cell").alias("words"))
-        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .select("*", _merge_no(), F.posexplode_outer("words").alias("at", "word"))
     )
     once_per_text = F.col("answered") & (F.coalesce("at", F.lit(0)) == 0)
     pair = F.concat("word", F.lit(" "), F.get("words", F.col("at") + 1))
     length = F.when(once_per_text, F.size("words").cast("bigint"))
     distinct = {"est_students": F.when(once_per_text, F.col("student_id")), "est_words": "word", "est_pairs": pair}
-    quantiles = F.percentile_approx(length, [0.5, 0.95])
-    return words.groupBy("question").agg(
+    partial_profiles = words.groupBy("question", "merge_no").agg(
         F.count_if(once_per_text).alias("n_texts"),
         F.count("word").alias("n_tokens"),
-        *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LOG_REGISTERS)).alias(name)
-            for name, value in distinct.items()
-        ],
-        quantiles[0].alias("median_tokens"),
-        quantiles[1].alias("p95_tokens"),
+        *[F.hll_sketch_agg(value, HLL_LOG_REGISTERS).alias(name) for name, value in distinct.items()],
+        F.kll_sketch_agg_bigint(length, KLL_SIZE).alias("lengths"),
+    )
+
+    def quantile(share: float) -> Column:
+        lengths = F.kll_merge_agg_bigint("lengths", KLL_SIZE)
+        return F.when(F.sum("n_texts") > 0, F.kll_sketch_get_quantile_bigint(lengths, F.lit(share)))
+
+    return partial_profiles.groupBy("question").agg(
+        F.sum("n_texts").alias("n_texts"),
+        F.sum("n_tokens").alias("n_tokens"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct],
+        quantile(0.5).alias("median_tokens"),
+        quantile(0.95).alias("p95_tokens"),
     )

@@ -17,7 +17,7 @@ from formlens.functions.hashing import DEFAULT_SEED, HASH_RANGE, seeded_hash
 from formlens.operators.cleaning import require_columns
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import keys_at_ranks, with_position
-from formlens.runtime import cached, collect_bounded, small_table
+from formlens.runtime import collect_bounded, small_table
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -49,7 +49,7 @@ def _cut(rows: DataFrame, key: str, last_keys: Mapping[str, int | None]) -> Data
 
 
 def split_by_position(rows: DataFrame, ends: Mapping[str, float], key: str = "row_id") -> DataFrame:
-    """Add ``split`` by cutting the order of a unique numeric ``key``. The rows are not shuffled."""
+    """Add ``split`` by cutting the order of a unique integer ``key``. The rows are not shuffled."""
     last_keys = keys_at_ranks(rows, [key], lambda total: [int(end * total) for end in ends.values()])
     return _cut(rows, key, {name: last and last[0] for name, last in zip(ends, last_keys)})
 
@@ -74,8 +74,8 @@ def hold_out_students(rows: DataFrame, test_share: float = TEST_SHARE, seed: int
     require_columns(rows, ["student_id"])
     _check_share(test_share)
     draw = seeded_hash("student_id", seed)
-    with cached(rows.select("student_id").distinct().withColumn("draw", draw)) as students:
-        [last] = keys_at_ranks(students, ["draw", "student_id"], lambda total: [math.ceil(test_share * total)])
+    students = rows.select("student_id").distinct().withColumn("draw", draw)
+    [last] = keys_at_ranks(students, ["draw", "student_id"], lambda total: [math.ceil(test_share * total)])
     last_draw, last_student = last or (None, None)
     held_out = (draw < F.lit(last_draw)) | ((draw == F.lit(last_draw)) & (F.col("student_id") <= F.lit(last_student)))
     return rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
