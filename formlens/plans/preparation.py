@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import is_class
-from formlens.operators.cleaning import KEPT, drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
+from formlens.operators.cleaning import drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
 from formlens.operators.ranking import latest_per_key
 from formlens.operators.splits import TEST, part, split_by_position
 from formlens.questionnaire import Questionnaire
