@@ -55,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         about = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, parents=[shared], description=about, help=about.split("\n")[0].replace("%", "%%"))
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], description=about, help=summary)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in SHARED_PARAMETERS:

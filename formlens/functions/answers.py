@@ -64,6 +64,12 @@ def class_index(label: str, classes: Sequence[str]) -> Column:
     return F.when(position > 0, position - 1).cast("int")
 
 
+def mllib_label(label: str, classes: Sequence[str], name: str) -> Column:
+    """The class index as MLlib's classifiers take it. All classes are declared, whether or not they occur."""
+    declared = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    return class_index(label, classes).cast("double").alias(name, metadata=declared)
+
+
 def utc_day(time: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     micros_per_day = 86_400_000_000

@@ -58,7 +58,8 @@ def flag_corrupt_students(rows: DataFrame, answers: Sequence[str], row_key: Sequ
     """Add ``n_corrupt``, a row's spreadsheet errors, and ``status``: 'corrupt', 'same_student' or 'kept'."""
     require_columns(rows, ["student_id", *answers])
     counted = rows.withColumn("n_corrupt", sum(is_corrupt(answer).cast("int") for answer in answers))
-    affected = checkpoint(counted.where("n_corrupt > 0").select("student_id", F.lit(True).alias("_affected")).distinct())
+    corrupt = counted.where("n_corrupt > 0")
+    affected = checkpoint(corrupt.select("student_id", F.lit(True).alias("_affected")).distinct())
     status = F.when(F.col("n_corrupt") > 0, "corrupt").when(F.col("_affected"), "same_student").otherwise(KEPT)
     flagged = attach(counted, affected, "student_id", affected.count() * NARROW_ROW_BYTES, row_key)
     return flagged.select(*counted.columns, status.alias("status"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import NEUTRAL_RATING, mentions, rating
 from formlens.functions.literals import constant_array, double_sql, pick
 from formlens.operators.vocabulary import Vocabulary, sparse_parts
-from formlens.questionnaire import Option, Questionnaire, option_prefix
+from formlens.questionnaire import Questionnaire, option_prefix
 
 # Kinds of feature. The last two take a column of any table as it is.
 RATING = "rating"
@@ -78,11 +78,11 @@ def numbered(features: Iterable[Feature]) -> tuple[Feature, ...]:
     return tuple(feature._replace(idx=idx) for idx, feature in enumerate(features))
 
 
-def plain_features(form: Questionnaire, options: Sequence[Option]) -> tuple[Feature, ...]:
+def plain_features(form: Questionnaire, options: Sequence[str]) -> tuple[Feature, ...]:
     """The ratings, then a 0/1 feature for each option of each multi-select."""
     ratings = [Feature(0, question, RATING, question) for question in form.ratings]
     ticks = [
-        Feature(0, option_prefix(question) + option.text, OPTION, question, option.text)
+        Feature(0, option_prefix(question) + option, OPTION, question, option)
         for question in form.multi_selects
         for option in options
     ]
@@ -106,7 +106,9 @@ def monomials(n_values: int, degree: int, *, interaction_only: bool = False) ->
     return [factors for size in range(1, degree + 1) for factors in choose(range(n_values), size)]
 
 
-def polynomial_terms(rows: DataFrame, features: FeatureSet, degree: int, *, interaction_only: bool = False) -> DataFrame:
+def polynomial_terms(
+    rows: DataFrame, features: FeatureSet, degree: int, *, interaction_only: bool = False
+) -> DataFrame:
     """One row per response and polynomial term of the features; ``powers`` lists its exponents as digits."""
     width = len(features.plain)
     layout = [

@@ -31,8 +31,8 @@ class LinearModel:
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's intercept plus its sum of weight times feature, with the weights as constants."""
         parsed = with_answers(rows, self.features.plain)
-        scaled = parsed.selectExpr("*", *[f"{feature.scaled_sql} AS _x{feature.idx}" for feature in self.features.plain])
-        encoded, vectors = self.features.with_text_vectors(scaled)
+        scaled = [f"{feature.scaled_sql} AS _x{feature.idx}" for feature in self.features.plain]
+        encoded, vectors = self.features.with_text_vectors(parsed.selectExpr("*", *scaled))
         encoded = encoded.withColumns({vector: F.arrays_zip(*sparse_parts(vector)) for vector in vectors})
 
         def score(weights: Mapping[int, float]) -> Column:

@@ -149,4 +149,5 @@ def cross_validated(
     confusion: DataFrame, classes: Sequence[str], settings: Sequence[str], *, every_class: bool = False
 ) -> DataFrame:
     """From held-out confusion counts by ``settings`` and ``fold`` to each configuration's mean metrics."""
-    return fold_means(macro_metrics(confusion, classes, [*settings, "fold"], "n_rows", every_class=every_class), settings)
+    per_fold = macro_metrics(confusion, classes, [*settings, "fold"], "n_rows", every_class=every_class)
+    return fold_means(per_fold, settings)

@@ -120,8 +120,8 @@ def statistics(rows: DataFrame, features: Sequence[Feature], by: Sequence[str] =
 
     entries = [entry(PRIOR, value="''")]
     for feature in features:
-        column = f"`{feature.column}`"
-        entries.append(entry(feature.idx, value=column) if feature.is_categorical else entry(feature.idx, number=column))
+        role = "value" if feature.is_categorical else "number"
+        entries.append(entry(feature.idx, **{role: f"`{feature.column}`"}))
     return (
         with_answers(rows, features)
         .select(*by, "label", F.inline(F.expr(f"array({', '.join(entries)})")))
@@ -177,7 +177,10 @@ class PartCounts:
 
 
 def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequence[NaiveBayesModel]]) -> DataFrame:
-    """Score the rows of each ``by`` value with each of its models, adding ``alpha``, ``prediction`` and ``log_score``."""
+    """Score the rows of each ``by`` value with each of its models.
+
+    Adds ``alpha``, ``prediction`` and ``log_score``. What is broadcast has one short row per model.
+    """
     every = [(part, model) for part, own in models.items() for model in own]
     classes = sorted({label for _, model in every for label in model.classes})
     columns = _columns(model for _, model in every)

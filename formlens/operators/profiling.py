@@ -77,7 +77,7 @@ def cell_defects(rows: DataFrame, form: Questionnaire) -> DataFrame:
 
 def rating_averages(rows: DataFrame, form: Questionnaire) -> DataFrame:
     """Exact mean, median and mode of each rating, overall and per class, read off its histogram."""
-    scopes = F.when(is_class("label", form.classes), F.array(F.lit(ALL_ROWS), "label")).otherwise(F.array(F.lit(ALL_ROWS)))
+    scopes = F.array_compact(F.array(F.lit(ALL_ROWS), F.when(is_class("label", form.classes), F.col("label"))))
     histogram = (
         _rating_values(rows, form.ratings, keep=["label"])
         .select("question", F.explode(scopes).alias("scope"), "value")

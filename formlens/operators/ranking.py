@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -87,7 +88,7 @@ def keys_at_ranks(
             brackets = _narrow(only_keys, lead, brackets)
         inside = " OR ".join(bracket.holds_sql(lead) for bracket in brackets.values()) or "false"
         members = sorted(map(tuple, collect_bounded(only_keys.where(inside), "the rows around a cut")))
-    found = {rank: [key for key in members if key[0] >= bracket.low][bracket.place - 1] for rank, bracket in brackets.items()}
+    found = {rank: members[bisect_left(members, (b.low,)) + b.place - 1] for rank, b in brackets.items()}
     return [found.get(rank) for rank in ranks]
 
 

@@ -30,7 +30,8 @@ def predict_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame
     scored, results = rows, []
     for number, (name, model) in enumerate(models.items()):
         scored = model.with_scores(scored, f"_scores_{number}")
-        results.append(F.struct(F.lit(name), constant_array(model.classes, "string"), f"_scores_{number}").cast(_RESULT))
+        classes = constant_array(model.classes, "string")
+        results.append(F.struct(F.lit(name), classes, f"_scores_{number}").cast(_RESULT))
     # A filter on a generated column stays above the generator, so the scores are never computed twice.
     each = F.inline(F.array(*results).cast(f"array<{_RESULT}>"))
     return scored.select(*rows.columns, each).withColumn("prediction", best_class(F.col("scores"), F.col("classes")))

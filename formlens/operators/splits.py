@@ -140,7 +140,9 @@ def balance_folds(rows: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
         placed += count
     last_positions = small_table(rows.sparkSession, quotas, "n_rows bigint, last_positions array<bigint>")
     fold = F.size(F.filter("last_positions", lambda last: last < F.col("position")))
-    return students.join(F.broadcast(last_positions), "n_rows").select("student_id", "n_rows", fold.alias("fold"))
+    n_bytes = len(quotas) * (NARROW_ROW_BYTES + 8 * n_folds)
+    joined = attach(students, last_positions, "n_rows", n_bytes, row_key=["student_id"])
+    return joined.select("student_id", "n_rows", fold.alias("fold"))
 
 
 def summarise_splits(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,8 @@ def apply_to_tiles(
     # Tiles are numbered from costly to cheap and dealt to the tasks in turn, which evens out their work.
     grids, n_tiles = {}, 0
     for bucket in sorted(query_sizes.keys() & candidate_sizes.keys(), key=tile_cost, reverse=True):
-        height, width = math.ceil(query_sizes[bucket] / TILE_QUERIES), math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
+        height = math.ceil(query_sizes[bucket] / TILE_QUERIES)
+        width = math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
         grids[bucket] = {"start": n_tiles, "height": height, "width": width}
         n_tiles += height * width
     layout = array_sql(map(grids.get, range(max(grids, default=0) + 1)), "struct<start:int, height:int, width:int>")

@@ -180,12 +180,12 @@ def coverage(
     lookup_bytes = sum(len(entry.encode()) + 2 * NARROW_ROW_BYTES for entry in ranks)
 
     occurrences = count_terms(held_out, texts, max(ngram_maxes), keep=["row_id"])
-    occurrences = occurrences.withColumns({"entry": F.concat_ws(":", "question", "term"), "n_words": word_count("term")})
+    occurrences = occurrences.withColumn("entry", F.concat_ws(":", "question", "term"))
     known = [f"sum(if(ranks[setting] <= {size}, term_count, 0))" for size in sizes]
     per_cell = (
         attach(occurrences, lookup, "entry", lookup_bytes)
         .select("*", F.posexplode(constant_array(ngram_maxes, "int")).alias("setting", "ngram_max"))
-        .where("n_words <= ngram_max")
+        .where(word_count("term") <= F.col("ngram_max"))
         .groupBy("row_id", "question", "ngram_max")
         .agg(F.sum("term_count").alias("n_occurrences"), F.expr(f"array({', '.join(known)})").alias("known"))
         .select(

@@ -43,8 +43,10 @@ TEST_METRICS = f"""
     WITH {_ORDERED},
     best AS MATERIALIZED (SELECT alpha FROM ({HOLDOUT_RESULTS}) ORDER BY val_accuracy DESC, alpha LIMIT 1),
     figures AS MATERIALIZED (FROM {class_figures(_TESTED)})
-    SELECT coalesce(each_class, 'macro') AS label, avg("precision") AS "precision", avg(recall) AS recall, avg(f1) AS f1,
-        sum(support)::BIGINT AS support, (FROM best) AS best_alpha, (SELECT sum(hits) / sum(support) FROM figures) AS accuracy
+    SELECT coalesce(each_class, 'macro') AS label,
+        avg("precision") AS "precision", avg(recall) AS recall, avg(f1) AS f1,
+        sum(support)::BIGINT AS support, (FROM best) AS best_alpha,
+            (SELECT sum(hits) / sum(support) FROM figures) AS accuracy
     FROM figures GROUP BY ROLLUP (each_class)"""
 
 CROSS_VALIDATION_RESULTS = f"""
@@ -73,7 +75,9 @@ ORDER_STATUS_PREDICTIONS = f"""
             avg(o_totalprice) AS mean, stddev_pop(o_totalprice) + 1e-6 AS std
         FROM ordered WHERE split = 'train' GROUP BY label
     ),
-    counts AS (SELECT label AS class, feature, value, count(*) AS hits FROM categories WHERE split = 'train' GROUP BY ALL),
+    counts AS (
+        SELECT label AS class, feature, value, count(*) AS hits FROM categories WHERE split = 'train' GROUP BY ALL
+    ),
     evidence AS (
         SELECT o_orderkey, class,
             sum(ln(1e-10 + if(is_seen, (coalesce(hits, 0) + 1) / (n + n_values), 1 / (n_values + 1)))) AS total

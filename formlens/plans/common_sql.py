@@ -81,7 +81,8 @@ def term_counts(rows: str, ngram_max: int, texts: Sequence[str] = FORM.texts) ->
     """(row_id, question, term, n_words, term_count)."""
     return rf"""(
         WITH split AS (
-            SELECT row_id, question, regexp_extract_all(lower(cell), '[\pL\pN_]{{2,}}') AS words FROM {cells(rows, texts)}
+            SELECT row_id, question, regexp_extract_all(lower(cell), '[\pL\pN_]{{2,}}') AS words
+            FROM {cells(rows, texts)}
         ), occurrences AS (
             SELECT row_id, question, unnest(words) AS term, 1 AS n_words FROM split
             UNION ALL
@@ -117,7 +118,9 @@ def bayes_fit(training: str) -> str:
             FROM training JOIN {plain_values(f"(SELECT DISTINCT row_id, {ANSWERS} FROM training)")} USING (row_id)
             WHERE is_core AND raw IS NOT NULL
         ),
-        counts AS (SELECT model, alpha, label, feature_name, raw, count(*) AS hits FROM answers WHERE is_option GROUP BY ALL),
+        counts AS (
+            SELECT model, alpha, label, feature_name, raw, count(*) AS hits FROM answers WHERE is_option GROUP BY ALL
+        ),
         seen AS (
             SELECT model, alpha, feature_name, raw, count(*) OVER feature AS n_values
             FROM counts GROUP BY model, alpha, feature_name, raw
@@ -162,7 +165,8 @@ def linear_scores(rows: str, models: Sequence[str]) -> str:
         WITH listed AS (FROM model_features WHERE model_name IN {list(models)}),
         scaled AS MATERIALIZED (
             SELECT model_name, row_id, idx,
-                (if(kind = 'rating', coalesce({rating("cell")}, 3), {ticked("cell", "term")}) - center) / spread AS value
+                (if(kind = 'rating', coalesce({rating("cell")}, 3), {ticked("cell", "term")}) - center)
+                    / spread AS value
             FROM {cells(rows, FORM.ratings + FORM.multi_selects)} JOIN listed USING (question)
         ), features AS (
             FROM scaled
@@ -204,7 +208,8 @@ def class_figures(scored: str, by: str = "'all'") -> str:
 def macro_figures(scored: str, by: str, *, every_class: bool = False) -> str:
     """For each ``by`` group: n_rows, n_correct, accuracy and the class means of precision, recall and f1."""
     return f"""(
-        SELECT {by}, sum(support)::BIGINT AS n_rows, sum(hits)::BIGINT AS n_correct, sum(hits) / sum(support) AS accuracy,
+        SELECT {by}, sum(support)::BIGINT AS n_rows, sum(hits)::BIGINT AS n_correct,
+            sum(hits) / sum(support) AS accuracy,
             avg("precision") AS "precision", avg(recall) AS recall, avg(f1) AS f1
         FROM {class_figures(scored, by)} WHERE {every_class} OR support + predicted > 0 GROUP BY ALL)"""
 

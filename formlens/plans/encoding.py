@@ -32,9 +32,8 @@ __all__ = [
 def multiselect_lists(spark: SparkSession, data: Source) -> DataFrame:
     """Turn each multi-select answer into the list of core options that it mentions, in the form's order."""
     catalog = Catalog(spark, data)
-    options = [option.text for option in sorted(catalog.core_options, key=lambda option: option.list_no)]
     lists = [
-        mentioned_options(question, options).alias(f"{option_prefix(question)}list")
+        mentioned_options(question, catalog.core_options).alias(f"{option_prefix(question)}list")
         for question in catalog.form.multi_selects
     ]
     return catalog.responses().select("row_id", *lists)

@@ -22,7 +22,9 @@ def _tested(*models: str) -> str:
 
 
 BAYES_METRICS = f"""
-    WITH tested AS MATERIALIZED (FROM {predicted(complete("test_responses"), bayes_scores(CURRENT_BAYES, "test_responses"))}),
+    WITH tested AS MATERIALIZED (
+        FROM {predicted(complete("test_responses"), bayes_scores(CURRENT_BAYES, "test_responses"))}
+    ),
     confusion AS (
         SELECT label AS each_class, count_if(prediction = 'Avrel') AS a, count_if(prediction = 'Bemlo') AS b,
             count_if(prediction = 'Cindra') AS c
@@ -65,7 +67,8 @@ MODEL_RANKING = f"""
         SELECT 'linear' AS family, model_name, fold, label, prediction
         FROM {predicted("dealt", linear_scores("dealt", LINEAR_MODELS))}
         UNION ALL
-        SELECT 'naive_bayes', model, fold, label, prediction FROM {predicted("dealt", bayes_scores(SAVED_BAYES, "dealt"))}
+        SELECT 'naive_bayes', model, fold, label, prediction
+        FROM {predicted("dealt", bayes_scores(SAVED_BAYES, "dealt"))}
     )
     SELECT *, row_number() OVER (ORDER BY round(f1, 9) DESC, family, model_name)::INT AS rank
     FROM (

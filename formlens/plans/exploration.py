@@ -64,5 +64,4 @@ def respondent_audit(spark: SparkSession, data: Source) -> DataFrame:
 def discover_options(spark: SparkSession, data: Source) -> DataFrame:
     """List what the multi-select answers really contain, to find write-ins that the option list misses."""
     catalog = Catalog(spark, data)
-    known = [option.text for option in catalog.options]
-    return profiling.option_pieces(catalog.responses(), catalog.form.multi_selects, known)
+    return profiling.option_pieces(catalog.responses(), catalog.form.multi_selects, catalog.options)

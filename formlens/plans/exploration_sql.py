@@ -6,7 +6,8 @@ _RATINGS = f"(SELECT *, {rating('cell')} AS value FROM {cells('responses', FORM.
 
 CLASS_BALANCE = f"""
     SELECT source, label, count(*) AS n_rows, count(DISTINCT student_id) AS n_students,
-        count(*) / sum(count(*)) OVER (PARTITION BY source) AS share, coalesce(label IN {FORM.classes}, false) AS is_class
+        count(*) / sum(count(*)) OVER (PARTITION BY source) AS share,
+        coalesce(label IN {FORM.classes}, false) AS is_class
     FROM (SELECT 'responses' AS source, * FROM responses UNION ALL SELECT 'test_responses', * FROM test_responses)
     GROUP BY source, label"""
 

@@ -9,7 +9,8 @@ _FIELDS = r"""(
             lambda line: line != chr(13)) AS lines
         FROM export_files
     ), records AS (
-        SELECT file_id, generate_subscripts(lines, 1) - 1 AS record_no, regexp_replace(unnest(lines), '\r$', '') AS record
+        SELECT file_id, generate_subscripts(lines, 1) - 1 AS record_no,
+            regexp_replace(unnest(lines), '\r$', '') AS record
         FROM lines
     ), fields AS (
         SELECT *, len(regexp_extract_all(record, '"')) % 2 = 1 AS is_unclosed,

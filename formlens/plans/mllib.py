@@ -1,0 +1,48 @@
+"""Handing a model over to systems that serve MLlib models."""
+
+from __future__ import annotations
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IndexToString
+from pyspark.sql import DataFrame, SparkSession
+
+from formlens.errors import InputError
+from formlens.ml import LABEL_INDEX, ResponseEncoder
+from formlens.operators.metrics import classification_report
+from formlens.plans.logistic import TEXT_PENALTY
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+
+__all__ = ["train_mllib_model"]
+
+
+def train_mllib_model(
+    spark: SparkSession, data: Source, output: str | None = None, feature_set: str = "text", c: float = TEXT_PENALTY.c
+) -> DataFrame:
+    """Save features and an L2 logistic model as one MLlib model, and report on the held-out file with it reloaded.
+
+    ``PipelineModel.load`` reads it from the folder ``mllib_model``, which must not exist yet.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    classes, rows = catalog.form.classes, catalog.labelled(spread=True)
+    n_rows = catalog.labelled().count()
+    if not n_rows:
+        raise InputError("There are no rows to fit logistic regression on")
+    # MLlib minimises the mean loss, and by default penalises standardised weights instead of the real ones.
+    regression = LogisticRegression(
+        labelCol=LABEL_INDEX,
+        predictionCol="predicted_index",
+        family="multinomial",
+        regParam=1 / (c * n_rows),
+        standardization=False,
+    )
+    stages = [
+        ResponseEncoder(catalog.form, featureSet=feature_set, options=catalog.options),
+        regression,
+        IndexToString(inputCol="predicted_index", outputCol="prediction", labels=list(classes)),
+    ]
+    location = (folder / "mllib_model").path
+    Pipeline(stages=stages).fit(rows).save(location)
+    scored = PipelineModel.load(location).transform(catalog.labelled("test_responses", spread=True))
+    return classification_report(scored, classes)

@@ -23,8 +23,10 @@ _DISTANCES = {
 
 
 def _with_vectors(rows: str, features: str = "true") -> str:
-    vectors = f"(SELECT row_id, list(value ORDER BY idx) AS vector FROM {plain_values(rows)} WHERE {features} GROUP BY row_id)"
-    return f"(FROM {rows} JOIN {vectors} USING (row_id))"
+    return f"""(
+        FROM {rows} JOIN (
+            SELECT row_id, list(value ORDER BY idx) AS vector FROM {plain_values(rows)} WHERE {features} GROUP BY row_id
+        ) USING (row_id))"""
 
 
 def _baseline_points(train_end: float, validation_end: float) -> str:
@@ -54,7 +56,9 @@ BASELINE_ACCURACY = f"""
     FROM points JOIN {_votes(_nearest("points", _TRAINING, 3))} USING (row_id) GROUP BY split"""
 
 NEAREST_ROWS = f"""
-    WITH nearest AS MATERIALIZED (FROM {_nearest(_with_vectors("test_responses"), _with_vectors(labelled("responses")), 3)})
+    WITH nearest AS MATERIALIZED (
+        FROM {_nearest(_with_vectors("test_responses"), _with_vectors(labelled("responses")), 3)}
+    )
     SELECT row_id, rank, neighbour_id, neighbour_label, distance, prediction
     FROM nearest JOIN {_votes("nearest")} USING (row_id)"""
 
@@ -69,10 +73,14 @@ SWEEP_RESULTS = f"""
     SELECT metric, k, n_rows, n_correct, accuracy, f1 FROM {macro_figures("voted", "metric, k", every_class=True)}"""
 
 SWEEP_SENSITIVITY = f"""
-    WITH results AS MATERIALIZED (SELECT *, list_position({list(_DISTANCES)}, metric)::INT AS place FROM ({SWEEP_RESULTS})),
+    WITH results AS MATERIALIZED (
+        SELECT *, list_position({list(_DISTANCES)}, metric)::INT AS place FROM ({SWEEP_RESULTS})
+    ),
     best AS (SELECT metric AS best_metric, k AS best_k FROM results ORDER BY round(f1, 9) DESC, place, k LIMIT 1)
-    SELECT varied, if(varied = 'k', k, place) AS step, metric, k, accuracy, f1, metric = best_metric AND k = best_k AS is_best
-    FROM results, best, unnest(['k', 'metric']) series(varied) WHERE if(varied = 'k', metric = best_metric, k = best_k)"""
+    SELECT varied, if(varied = 'k', k, place) AS step, metric, k, accuracy, f1,
+        metric = best_metric AND k = best_k AS is_best
+    FROM results, best, unnest(['k', 'metric']) series(varied)
+    WHERE if(varied = 'k', metric = best_metric, k = best_k)"""
 
 MOST_SIMILAR_TEXTS = f"""
     WITH kept AS MATERIALIZED (FROM {vocabulary("responses", 300, 1)}),

@@ -35,14 +35,18 @@ def _store(predictions: DataFrame, output: str | None) -> DataFrame:
     return Folder.for_job(predictions.sparkSession, output).write_table("predictions", predictions)
 
 
-def predict_naive_bayes(spark: SparkSession, data: Source, output: str | None = None, model: str = BAYES_MODEL) -> DataFrame:
+def predict_naive_bayes(
+    spark: SparkSession, data: Source, output: str | None = None, model: str = BAYES_MODEL
+) -> DataFrame:
     """Give every row of the unlabelled feed a class with a saved naive Bayes model."""
     catalog = Catalog(spark, data)
     scored = predict(catalog.responses("new_responses"), load_bayes(catalog, model))
     return _store(scored.select("row_id", "prediction"), output)
 
 
-def predict_logreg_base(spark: SparkSession, data: Source, output: str | None = None, model: str = BASE_MODEL) -> DataFrame:
+def predict_logreg_base(
+    spark: SparkSession, data: Source, output: str | None = None, model: str = BASE_MODEL
+) -> DataFrame:
     """Give every row of the unlabelled feed a class from saved weights for the plain features."""
     catalog = Catalog(spark, data)
     scored = predict(catalog.responses("new_responses"), load_weights(catalog, model, catalog.plain_features))
@@ -58,7 +62,9 @@ def predict_random_baseline(
     return _store(scored.select("row_id", "prediction"), output)
 
 
-def predict_logreg_tfidf(spark: SparkSession, data: Source, output: str | None = None, model: str = TEXT_MODEL) -> DataFrame:
+def predict_logreg_tfidf(
+    spark: SparkSession, data: Source, output: str | None = None, model: str = TEXT_MODEL
+) -> DataFrame:
     """Give each submission of the feed a class and a confidence with a saved linear model, and count its deliveries."""
     catalog = Catalog(spark, data)
     scored = predict_with_confidence(catalog.responses("new_responses", spread=True), load_linear(catalog, model))
@@ -69,7 +75,9 @@ def predict_logreg_tfidf(spark: SparkSession, data: Source, output: str | None =
     return _store(submissions.select("row_id", "n_deliveries", "prediction", "confidence"), output)
 
 
-def score_export_files(spark: SparkSession, data: Source, output: str | None = None, model: str = BAYES_MODEL) -> DataFrame:
+def score_export_files(
+    spark: SparkSession, data: Source, output: str | None = None, model: str = BAYES_MODEL
+) -> DataFrame:
     """Classify each record of the raw exports with naive Bayes; ``file_id`` and ``record_no`` restore their order."""
     catalog = Catalog(spark, data)
     classifier = load_bayes(catalog, model)

@@ -9,7 +9,8 @@ SUBMISSIONS = "(SELECT DISTINCT * FROM new_responses)"
 SAVED_BAYES = f"(SELECT model_name AS model, * FROM ({BAYES_PARAMETERS}))"
 CURRENT_BAYES = f"(FROM {SAVED_BAYES} WHERE model = 'current')"
 
-BAYES_PREDICTIONS = f"SELECT row_id, prediction FROM {predicted('new_responses', bayes_scores(CURRENT_BAYES, SUBMISSIONS))}"
+BAYES_PREDICTIONS = f"""
+    SELECT row_id, prediction FROM {predicted("new_responses", bayes_scores(CURRENT_BAYES, SUBMISSIONS))}"""
 
 BASE_PREDICTIONS = f"SELECT row_id, prediction FROM {predicted('new_responses', linear_scores(SUBMISSIONS, ['base']))}"
 

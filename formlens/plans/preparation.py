@@ -29,7 +29,8 @@ def drop_incomplete_rows(spark: SparkSession, data: Source) -> DataFrame:
     required = ["label", *catalog.form.answers]
     rows = catalog.responses()
     complete = drop_incomplete(rows, required)
-    log.info("%d responses, of which %d are complete", *rows.agg(F.count("*"), F.count_if(is_complete(required))).first())
+    n_before, n_after = rows.agg(F.count("*"), F.count_if(is_complete(required))).first()
+    log.info("%d responses, of which %d are complete", n_before, n_after)
     return complete.select("row_id", "student_id", *required)
 
 
@@ -63,7 +64,8 @@ def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder) -> Data
     )
     current = BatchTable(folder / "current", forms.schema, merge=partial(latest_per_key, keys=key))
     quarantine = BatchTable(folder / "quarantine", rejected.schema, merge=partial(latest_per_key, keys=["row_id"]))
-    concurrently(folder.spark, [lambda: current.commit(latest_per_key(forms, key)), lambda: quarantine.commit(rejected)])
+    winners = latest_per_key(forms, key)
+    concurrently(folder.spark, [partial(current.commit, winners), partial(quarantine.commit, rejected)])
     return current.read()
 
 

@@ -47,7 +47,9 @@ def saved_model_check(spark: SparkSession, data: Source) -> DataFrame:
     return check_models(catalog.table(FEATURES), catalog.table(WEIGHTS), catalog.form.classes)
 
 
-def top_coefficients(spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS, k: int = TOP_K) -> DataFrame:
+def top_coefficients(
+    spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS, k: int = TOP_K
+) -> DataFrame:
     """Name the highest and the lowest weights of each class in saved linear models."""
     catalog = Catalog(spark, data)
     features, weights = (catalog.table(name).where(F.col("model_name").isin(*models)) for name in (FEATURES, WEIGHTS))

@@ -11,7 +11,8 @@ BAYES_PARAMETERS = """
         UNION ALL
         SELECT model_name, class.key, feature.key::INT, entry.key, entry.value::DOUBLE
         FROM readable, unnest(['numerical_params', 'feature_likelihoods']) sections(section),
-            json_each(json_extract(model_json, section)) class, json_each(class.value) feature, json_each(feature.value) entry
+            json_each(json_extract(model_json, section)) class,
+            json_each(class.value) feature, json_each(feature.value) entry
     )
     SELECT model_name, label, idx, parameter,
         if(idx < 0, '', json_extract_string(manifest_json, '$.feature_names[*]')[idx + 1]) AS feature_name,
@@ -25,10 +26,13 @@ MODEL_CHECK = f"""
         FROM (SELECT model_name, idx FROM model_features UNION SELECT model_name, -1 FROM models),
             unnest({CLASSES}) classes(label)
     ),
-    sizes AS (SELECT model_name, count(idx) AS n_features FROM models LEFT JOIN model_features USING (model_name) GROUP BY ALL)
+    sizes AS (
+        SELECT model_name, count(idx) AS n_features FROM models LEFT JOIN model_features USING (model_name) GROUP BY ALL
+    )
     SELECT model_name, n_features, count(weight) AS n_weights,
         count(*) FILTER (is_needed AND NOT coalesce(isfinite(weight), false)) AS n_missing,
-        count(*) FILTER (is_needed IS NULL) AS n_unexpected, n_features > 0 AND n_missing + n_unexpected = 0 AS is_usable
+        count(*) FILTER (is_needed IS NULL) AS n_unexpected,
+        n_features > 0 AND n_missing + n_unexpected = 0 AS is_usable
     FROM needed FULL JOIN model_weights USING (model_name, idx, label) JOIN sizes USING (model_name)
     GROUP BY model_name, n_features"""
 

@@ -7,5 +7,7 @@ from formlens.plans.ingestion_sql import ACCEPTED_RECORDS
 UNSEEN_STUDENT_REPORT = f"""
     WITH accepted AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({ACCEPTED_RECORDS})),
     sound AS (FROM accepted ANTI JOIN (FROM accepted WHERE '#NAME?' IN ({ANSWERS})) USING (student_id)),
-    sides AS MATERIALIZED (FROM {with_student_split(complete("sound"))})
-    FROM {report(fitted_and_applied("(FROM sides WHERE split = 'train')", CHOSEN_ALPHA, "(FROM sides WHERE split = 'test')"))}"""
+    sides AS MATERIALIZED (FROM {with_student_split(complete("sound"))}),
+    seen_students AS (FROM sides WHERE split = 'train'),
+    unseen_students AS (FROM sides WHERE split = 'test')
+    FROM {report(fitted_and_applied("seen_students", CHOSEN_ALPHA, "unseen_students"))}"""

@@ -24,7 +24,8 @@ FOLD_VOCABULARIES = f"""
         FROM {with_folds(labelled("responses"))} dealt, range(5) folds(held_out) WHERE dealt.fold != held_out
     )
     SELECT fold, ngram_max, question, term,
-        row_number() OVER (PARTITION BY fold, ngram_max, question ORDER BY sum(counts.term_count) DESC, term)::INT AS rank,
+        row_number() OVER (PARTITION BY fold, ngram_max, question ORDER BY sum(counts.term_count) DESC, term)::INT
+            AS rank,
         sum(counts.term_count)::BIGINT AS term_count, count(*) AS doc_count, ln((1 + n) / (1 + count(*))) + 1 AS idf
     FROM {term_counts("responses", 2)} counts JOIN training USING (row_id), unnest([1, 2]) settings(ngram_max)
     WHERE n_words <= ngram_max GROUP BY fold, n, ngram_max, question, term QUALIFY rank <= 700"""

@@ -7,7 +7,8 @@ SPLIT_GAINS = f"""
         SELECT idx, value, label FROM {plain_values("responses")} JOIN {labelled("responses")} USING (row_id)
     ),
     thresholds AS (
-        SELECT idx, value AS threshold FROM answers GROUP BY idx, value QUALIFY value < max(value) OVER (PARTITION BY idx)
+        SELECT idx, value AS threshold FROM answers GROUP BY idx, value
+        QUALIFY value < max(value) OVER (PARTITION BY idx)
     ),
     shares AS (
         SELECT idx, threshold, value <= threshold AS is_left, count(*) AS n,
@@ -19,6 +20,7 @@ SPLIT_GAINS = f"""
             1 - sum(p * p) AS gini, -sum(p * log2(p)) AS entropy
         FROM shares GROUP BY idx, threshold, is_left
     )
-    SELECT idx, threshold, (max(size) FILTER (is_left))::BIGINT AS n_left, (max(size) FILTER (NOT is_left))::BIGINT AS n_right,
+    SELECT idx, threshold, (max(size) FILTER (is_left))::BIGINT AS n_left,
+        (max(size) FILTER (NOT is_left))::BIGINT AS n_right,
         sum(signed_size * gini) / max(size) AS gini_gain, sum(signed_size * entropy) / max(size) AS entropy_gain
     FROM sides GROUP BY idx, threshold"""

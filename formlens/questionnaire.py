@@ -6,15 +6,6 @@ import json
 from dataclasses import dataclass
 
 
-@dataclass(frozen=True)
-class Option:
-    """A string searched for in multi-select answers, and the place of its option on the form."""
-
-    text: str
-    list_no: int
-    is_core: bool
-
-
 @dataclass(frozen=True)
 class Questionnaire:
     """Which columns hold which kind of answer, and which labels are classes.

@@ -6,14 +6,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlens import runtime
 from formlens.operators.cleaning import drop_incomplete, keep_classes, require_columns
 from formlens.operators.features import Feature, FeatureSet, plain_features
 from formlens.operators.ranking import with_position
-from formlens.questionnaire import Option, Questionnaire
+from formlens.questionnaire import Questionnaire
 from formlens.sources.csv_tables import read_csv
 from formlens.sources.exports import parse_exports
 from formlens.sources.folders import Folder
@@ -105,14 +105,18 @@ class Catalog:
         return reader.schema(SCHEMAS[name]).parquet(path)
 
     @cached_property
-    def options(self) -> list[Option]:
-        """The multi-select match strings in feature order."""
-        rows = sorted(self._lookup("task_options"), key=lambda row: row.option_no)
-        return [Option(row.match_text, row.list_no, row.is_core) for row in rows]
+    def _option_rows(self) -> list[Row]:
+        return sorted(self._lookup("task_options"), key=lambda row: row.option_no)
 
     @property
-    def core_options(self) -> list[Option]:
-        return [option for option in self.options if option.is_core]
+    def options(self) -> list[str]:
+        """The strings searched for in multi-select answers, in feature order."""
+        return [row.match_text for row in self._option_rows]
+
+    @property
+    def core_options(self) -> list[str]:
+        """The few options that the simpler models use, in the order of the form."""
+        return [row.match_text for row in sorted(self._option_rows, key=lambda row: row.list_no) if row.is_core]
 
     @property
     def plain_features(self) -> FeatureSet:
@@ -122,7 +126,7 @@ class Catalog:
     @property
     def core_features(self) -> tuple[Feature, ...]:
         """The ratings and the core options, the latter in code-point order."""
-        return plain_features(self.form, sorted(self.core_options, key=lambda option: option.text))
+        return plain_features(self.form, sorted(self.core_options))
 
     @cached_property
     def headers(self) -> dict[str, str]:
@@ -135,7 +139,7 @@ class Catalog:
         """The CSV cells that mean "missing"."""
         return [row.marker for row in self._lookup("missing_markers")]
 
-    def _lookup(self, name: str) -> list:
+    def _lookup(self, name: str) -> list[Row]:
         return runtime.collect_bounded(self.table(name), name)
 
     def _is_csv(self, name: str) -> bool:
@@ -151,7 +155,10 @@ class Catalog:
         complaint = F.concat_ws(" ", F.lit("Malformed CSV record:"), "defect", "file_id", "record_no")
         records = lines.where("record_no > 0").where(F.assert_true(F.isnull("defect"), complaint).isNull())
         numbered, _ = with_position(records, [F.col("file_id"), F.col("record_no")], "row_id")
-        return numbered.select("row_id", *self.headers).withColumn("student_id", F.col("student_id").cast("bigint"))
+        responses = numbered.select("row_id", *self.headers)
+        if numbered.where("NOT has_student_column").isEmpty():
+            return responses.withColumn("student_id", F.col("student_id").cast("bigint"))
+        return responses.drop("student_id")
 
 
 def _as_export_files(texts: DataFrame) -> DataFrame:

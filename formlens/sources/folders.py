@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from formlens.errors import InputError
 from formlens.runtime import collect_bounded, scratch_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -100,6 +102,15 @@ class Folder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet((self / name).path)
 
+    def claim(self, **settings: object) -> None:
+        """Record what a resumable run depends on, and refuse to resume one that was started otherwise."""
+        document = json.dumps(settings, indent=2, sort_keys=True)
+        if not self.has("run"):
+            (self / "run").write_text("settings.json", document)
+            (self / "run").mark_complete()
+        elif json.loads((self / "run").read_text("settings.json")) != json.loads(document):
+            raise InputError(f"{self.path} holds a run with other inputs or settings; use a new output folder")
+
     def stage(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The table ``name``, built and stored unless an earlier run has finished it."""
         if self.has(name):

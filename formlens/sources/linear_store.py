@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,8 @@ def save_features(features: FeatureSet, folder: Folder, name: str) -> None:
 def save_linear(model: LinearModel, folder: Folder, name: str) -> None:
     """Store a model's feature list and weights together."""
     weights = weight_table(folder.spark, model, name).coalesce(1)
-    concurrently(
-        folder.spark,
-        [lambda: save_features(model.features, folder, name), lambda: folder.write_table(f"{WEIGHTS}.parquet", weights)],
-    )
+    write_weights = partial(folder.write_table, f"{WEIGHTS}.parquet", weights)
+    concurrently(folder.spark, [partial(save_features, model.features, folder, name), write_weights])
     folder.mark_complete()
 
 

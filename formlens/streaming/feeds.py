@@ -18,7 +18,11 @@ FILES_PER_BATCH = 1_000
 
 
 def run_stream(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], folder: Folder, every: str | None, mode: str = "update"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    folder: Folder,
+    every: str | None,
+    mode: str = "update",
 ) -> None:
     """Call ``handle(rows, batch_no)`` for each batch. After a stop, the last batch may be handled again."""
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -32,7 +32,8 @@ FILE_LEDGER = rf"""
         coalesce(n, 0) AS n_accepted, if(has_student, coalesce(n_records, 0) - n_accepted, 0) AS n_rejected,
         coalesce(n_null, 0)::BIGINT AS n_missing_answers
     FROM export_files
-    LEFT JOIN (SELECT DISTINCT file_id, true AS has_student FROM {HEADER_FIELDS} WHERE question = 'student_id') USING (file_id)
+    LEFT JOIN (SELECT DISTINCT file_id, true AS has_student FROM {HEADER_FIELDS} WHERE question = 'student_id')
+        USING (file_id)
     LEFT JOIN (SELECT file_id, count(*) AS n_records FROM {RECORDS} GROUP BY file_id) USING (file_id)
     LEFT JOIN accepted USING (file_id)"""
 
@@ -46,7 +47,8 @@ CURRENT_PREDICTIONS = f"""
     QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY submitted_at DESC NULLS LAST, row_id DESC) = 1"""
 
 LATEST_PARAMETERS = f"""
-    FROM ({PARAMETERS}) JOIN (SELECT label, count(*) AS n_class_rows FROM {complete("responses")} GROUP BY label) USING (label)"""
+    FROM ({PARAMETERS})
+    JOIN (SELECT label, count(*) AS n_class_rows FROM {complete("responses")} GROUP BY label) USING (label)"""
 
 DAILY_METRICS = f"""
     SELECT day, n_rows, n_correct, accuracy, f1

@@ -52,4 +52,5 @@ def stream_nb_parameters(
     if latest is None:
         return small_table(spark, [], f"{naive_bayes.PARAMETER_SCHEMA}, n_class_rows bigint")
     class_rows = F.from_json(F.lit(latest.read_text(CLASS_ROWS_FILE)), "map<string, bigint>")
-    return load_bayes(catalog, latest.location).parameter_table(spark).withColumn("n_class_rows", class_rows[F.col("label")])
+    parameters = load_bayes(catalog, latest.location).parameter_table(spark)
+    return parameters.withColumn("n_class_rows", class_rows[F.col("label")])

@@ -42,6 +42,10 @@ def plain_matrix(rows: list[dict], options: list[str]) -> np.ndarray:
     )
 
 
+def base_matrix(_training: list[dict], rows: list[dict], options: list[str]) -> np.ndarray:
+    return plain_matrix(rows, options)
+
+
 def _standardised(training: list[dict], rows: list[dict], options: list[str]) -> np.ndarray:
     known = plain_matrix(training, options)
     return (plain_matrix(rows, options) - known.mean(axis=0)) / np.where(known.std(axis=0) > 0, known.std(axis=0), 1)
@@ -67,8 +71,9 @@ def text_matrix(
         holders = Counter(term for cell in known for term in set(cell))
         kept = sorted(sorted(totals, key=lambda term: (-totals[term], term))[:max_features])
         idf = np.array([math.log((1 + len(known)) / (1 + holders[term])) + 1 for term in kept])
-        block = np.array([[cell[term] for term in kept] for cell in (Counter(terms(row[name], ngram_max)) for row in rows)])
-        blocks.append(block * idf / np.maximum(np.linalg.norm(block * idf, axis=1, keepdims=True), 1e-300))
+        cells = [Counter(terms(row[name], ngram_max)) for row in rows]
+        block = np.array([[cell[term] for term in kept] for cell in cells]) * idf
+        blocks.append(block / np.maximum(np.linalg.norm(block, axis=1, keepdims=True), 1e-300))
     return np.hstack(blocks)
 
 
@@ -125,7 +130,7 @@ def tree_nodes(x: np.ndarray, y: np.ndarray, rules, path: str = "T") -> dict[str
             for threshold in np.unique(x[:, idx]):
                 low = x[:, idx] <= threshold
                 if rules.min_leaf <= low.sum() <= len(y) - rules.min_leaf:
-                    gains[idx, threshold] = impurity(y) - low.mean() * impurity(y[low]) - (~low).mean() * impurity(y[~low])
+                    gains[idx, threshold] = impurity(y) - sum(side.mean() * impurity(y[side]) for side in (low, ~low))
     best = max(gains.values(), default=0)
     summary = (len(y), FORM.classes[np.bincount(y).argmax()])
     if best <= 1e-12:

@@ -25,12 +25,14 @@ def test_a_bad_model_ends_with_a_message(spark, data, capsys):
     assert "'cut_off' is unreadable" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("train", "predict"), [("train_naive_bayes", "predict_naive_bayes"), ("train_logreg_tfidf", "predict_logreg_tfidf")])
-def test_another_questionnaire_can_be_trained_on_and_scored(spark, data, tmp_path, train, predict):
+@pytest.mark.parametrize("family", ["naive_bayes", "logreg_tfidf"])
+def test_another_questionnaire_can_be_trained_on_and_scored(spark, data, tmp_path, family):
+    train, predict = f"train_{family}", f"predict_{family}"
     form = {"classes": ["bus", "train"], "ratings": ["comfort"], "multi_selects": [], "texts": ["remark"]}
     labels = [form["classes"][number % 2] for number in range(60)]
-    rows = {"row_id": range(60), "student_id": range(60), "label": labels, "remark": [f"the {label} ride" for label in labels]}
-    path = write_rows(tmp_path / "rides.parquet", pa.table({**rows, "comfort": ["1", "4", "2", "5"] * 15}))
+    answers = {"comfort": ["1", "4", "2", "5"] * 15, "remark": [f"the {label} ride" for label in labels]}
+    rides = pa.table({"row_id": range(60), "student_id": range(60), "label": labels, **answers})
+    path = write_rows(tmp_path / "rides.parquet", rides)
     (tmp_path / "form.json").write_text(json.dumps(form))
     shared = ["--data", data, "--questionnaire", str(tmp_path / "form.json")]
     model, scored = str(tmp_path / "model"), str(tmp_path / "scored")

@@ -6,12 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from formlens import Inputs
+from formlens.errors import InputError
 from formlens.plans.ingestion import export_header_check, ingest_survey_exports
 from formlens.plans.prediction import predict_naive_bayes, score_export_files
+from formlens.plans.splitting import split_by_student
 from tests.support import FORM, export_table, with_tables
 
 # Cells made up for the tests, to be hard on a CSV parser.
-CELLS = ["plain", " padded ", "a,b", '"', 'say ""hi""', "back\\", '\\"', "two\nlines", "a\r\n\r\nb", "数学🙂", "N/A", "", "none"]
+QUOTED_CELLS = ["a,b", '"', 'say ""hi""', '\\"', "two\nlines", "a\r\n\r\nb"]
+CELLS = ["plain", " padded ", "back\\", "数学🙂", "N/A", "", "none", *QUOTED_CELLS]
 
 
 def as_csv(rows, **dialect) -> str:
@@ -25,7 +28,7 @@ def test_files_of_any_dialect_and_column_order_read_back(spark, data, catalog, t
     for file_id in range(40):
         columns = ["student_id", "unknown", *draw.sample(["label", *FORM.answers], draw.randint(0, 10))]
         draw.shuffle(columns)
-        records = [{**{name: draw.choice(CELLS) for name in columns}, "student_id": n} for n in range(draw.randint(0, 6))]
+        records = [{name: draw.choice(CELLS) for name in columns} | {"student_id": n} for n in range(file_id % 7)]
         end = draw.choice(["\n", "\r\n"])
         quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         lines = [[catalog.headers.get(name, name) for name in columns], *(record.values() for record in records)]
@@ -46,7 +49,8 @@ def broken(data, tmp_path) -> Inputs:
         "﻿\r\n\n",
         "label\nAvrel\n",
         "student_id,label",
-        'student_id,label,label\n1,first,second\n2\n3,a,b,c\n-4,x\n"5\n",x\n1234567890123456789,x\n007,5" disk\n8,"cut\n9,x\n',
+        'student_id,label,label\n1,first,second\n2\n3,a,b,c\n-4,x\n"5\n",x\n'
+        '1234567890123456789,x\n007,5" disk\n8,"cut\n9,x\n',
         'student_id,"label\n1,Avrel\n',
     ]
     return with_tables(data, tmp_path, export_files=export_table(texts))
@@ -102,3 +106,9 @@ def test_csv_files_on_disk_can_be_ingested_and_scored(spark, data, catalog, tmp_
     records = ingest_survey_exports(spark, inputs).select("student_id", "r_academic")
     assert sorted(records.collect()) == [(1, "5 - top"), (2, None), (3, "1 - low")]
     assert sorted(row.row_id for row in predict_naive_bayes(spark, inputs).collect()) == [1, 2, 3]
+
+
+def test_a_csv_file_without_students_cannot_be_split(spark, data, tmp_path):
+    (tmp_path / "responses.csv").write_text("label\nAvrel\n")
+    with pytest.raises(InputError, match="student_id"):
+        split_by_student(spark, Inputs(data, {"responses": str(tmp_path / "responses.csv")}))

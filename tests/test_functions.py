@@ -1,4 +1,4 @@
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def test_rating_bucket_says_why_there_is_no_level(evaluate):
 
 def test_options_match_as_literal_substrings(evaluate):
     option = "notes (e.g., memos)"
-    assert evaluate(mentions("x", option), [f"Maths,{option}", option.upper(), "notes (exg., memos)", None]) == [1, 0, 0, 0]
+    cells = [f"Maths,{option}", option.upper(), "notes (exg., memos)", None]
+    assert evaluate(mentions("x", option), cells) == [1, 0, 0, 0]
 
 
 def test_comma_pieces_trim_only_spaces(evaluate):
@@ -48,7 +49,7 @@ def test_class_index_is_null_for_other_labels(evaluate):
 
 
 def test_utc_day_ignores_the_session_time_zone(spark, evaluate):
-    instants = [datetime(2025, 9, 1, 23, 59, 59, 999_999, timezone.utc), datetime(1969, 12, 31, 12, tzinfo=timezone.utc)]
+    instants = map(datetime.fromisoformat, ["2025-09-01 23:59:59.999999+00:00", "1969-12-31 12:00+00:00"])
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
         assert evaluate(utc_day("x"), instants, "timestamp") == [date(2025, 9, 1), date(1969, 12, 31)]

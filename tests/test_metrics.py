@@ -15,7 +15,8 @@ def test_report_worked_example(spark):
     f1 = {row.line: row.f1 for row in metrics.classification_report(rows, CLASSES).collect()}
     expected = {"A": 2 / 3, "B": 0.4, "C": 0, "accuracy": 0.5, "macro avg": 0.355556, "weighted avg": 0.466667}
     assert f1 == pytest.approx(expected, abs=1e-6)
-    assert [row.n_rows for row in sorted(metrics.confusion_matrix(rows, CLASSES).collect())] == [2, 1, 0, 1, 1, 0, 0, 1, 0]
+    cells = sorted(metrics.confusion_matrix(rows, CLASSES).collect())
+    assert [cell.n_rows for cell in cells] == [2, 1, 0, 1, 1, 0, 0, 1, 0]
 
 
 def test_counts_give_the_same_metrics_as_rows(spark):
@@ -48,6 +49,13 @@ def test_the_first_configuration_of_the_grid_wins_a_tie(spark):
     ]
 
 
+def test_each_value_can_be_shown_at_its_own_best(spark):
+    rows = [(1, "l2", 0.9), (1, "l1", 0.1), (2, "l2", 0.2), (2, "l1", 0.8)]
+    results = small_table(spark, rows, "c int, penalty string, f1 double")
+    series = selection.best_per_value(results, {"c": (1, 2), "penalty": ("l2", "l1")})
+    assert [row.f1 for row in series.collect()] == [0.9, 0.8, 0.9, 0.8]
+
+
 @pytest.mark.parametrize("overrides", [{"solver": ["any"]}, {"c": []}])
 def test_a_malformed_grid_is_refused(overrides):
     with pytest.raises(ValueError, match="grid"):

@@ -96,7 +96,8 @@ def test_approximate_neighbours_keep_their_guarantee(spark, data, options):
 
 
 def test_text_neighbours_are_exact_when_posting_lists_are_cut_into_tiles(spark, data, tiny_tiles):
-    assert_same_rows(neighbours.knn_text_neighbours(spark, data).toArrow(), run_sql(neighbours_sql.MOST_SIMILAR_TEXTS, data))
+    found = neighbours.knn_text_neighbours(spark, data)
+    assert_same_rows(found.toArrow(), run_sql(neighbours_sql.MOST_SIMILAR_TEXTS, data))
 
 
 def test_texts_that_share_no_term_are_not_neighbours(spark, data, tmp_path):
@@ -105,15 +106,18 @@ def test_texts_that_share_no_term_are_not_neighbours(spark, data, tmp_path):
 
     training = [saying(1, "red apple"), saying(2, "green pear")]
     held_out = [saying(3, "RED"), saying(4, "unheard of"), saying(5, None)]
-    found = neighbours.knn_text_neighbours(spark, with_tables(data, tmp_path, responses=training, test_responses=held_out))
+    inputs = with_tables(data, tmp_path, responses=training, test_responses=held_out)
+    found = neighbours.knn_text_neighbours(spark, inputs)
     assert found.collect() == [(3, 1, 1, pytest.approx(math.sqrt(0.5)), "Avrel")]
 
 
 def test_unusable_embeddings_are_left_out(spark, data, tmp_path):
     sample = sample_table(data, "embeddings")
     rows = sample.to_pylist()[:60]
-    for row, embedding in zip(rows[::8], [None, [], [0.0] * 63, *([0.0] * 63 + [odd] for odd in (None, math.nan, math.inf))]):
+    unusable = [None, [], [0.0] * 63, *([0.0] * 63 + [odd] for odd in (None, math.nan, math.inf))]
+    for row, embedding in zip(rows[::8], unusable):
         row["embedding"] = embedding
     rows[-1]["label"] = None
     inputs = with_tables(data, tmp_path, embeddings=pa.Table.from_pylist(rows, sample.schema))
-    assert_same_rows(neighbours.knn_dense_vectors(spark, inputs).toArrow(), run_sql(neighbours_sql.NEAREST_EMBEDDINGS, inputs))
+    found = neighbours.knn_dense_vectors(spark, inputs)
+    assert_same_rows(found.toArrow(), run_sql(neighbours_sql.NEAREST_EMBEDDINGS, inputs))

@@ -80,6 +80,14 @@ def test_batches_count_once_across_snapshots_and_replays(spark, folder):
     }
 
 
+def test_appended_batches_read_back_with_their_partitions(spark, folder):
+    batch = small_table(spark, [("a", 1), ("b", 2)], COUNTS)
+    table = BatchTable(folder, batch.schema, partition_by=["key"])
+    for rows in (batch, batch.limit(0), batch):
+        table.commit(rows)
+    assert sorted(table.read().collect()) == sorted(batch.collect() * 2)
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, folder):
     table = counter(spark, folder)
     table.commit(small_table(spark, [("a", 1)], COUNTS))
