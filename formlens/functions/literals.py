@@ -30,8 +30,3 @@ def array_sql(values: Iterable, element_type: str) -> str:
 
 def constant_array(values: Iterable, element_type: str) -> Column:
     return F.expr(array_sql(values, element_type))
-
-
-def pick(array: Column, positions: Column) -> Column:
-    """The elements of ``array`` at each of ``positions``, counted from 0."""
-    return F.transform(positions, lambda position: array[position])

@@ -1,0 +1,26 @@
+"""Vectors as arrays of doubles, and the insides of MLlib's sparse vectors."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def euclidean_length(values: str) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+
+
+def unit_length(values: str) -> Column:
+    """The vector divided by its length; a zero vector stays as it is."""
+    # Inside the lambda, the length would be computed again for every element.
+    lengths = F.array_repeat(euclidean_length(values), F.size(values))
+    return F.zip_with(values, lengths, lambda value, length: F.zeroifnull(F.try_divide(value, length)))
+
+
+def pick(array: Column, positions: Column) -> Column:
+    """The elements of ``array`` at each of ``positions``, counted from 0."""
+    return F.transform(positions, lambda position: array[position])
+
+
+def sparse_parts(vector: str) -> tuple[Column, Column]:
+    """The positions and the values of a sparse MLlib vector, as arrays."""
+    fields = F.unwrap_udt(vector)
+    return fields["indices"], fields["values"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.branching import Branching
+from formlens.functions.vectors import unit_length
 from formlens.kernels.distances import COSINE, cells_in_reach, dense, nearest_dense, power_of
 from formlens.operators.neighbours import Meeting, with_neighbours
 from formlens.runtime import checkpoint
@@ -54,10 +55,7 @@ class CellIndex:
         self._points = points.withColumn("bucket", self._cell)
         self._slack = slack
 
-        bounded = F.col("vector")
-        if with_cosine:
-            length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-            bounded = F.concat(bounded, F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, length))))
+        bounded = F.concat("vector", unit_length("vector")) if with_cosine else F.col("vector")
         sides = (
             self._points.select("bucket", F.posexplode(bounded).alias("place", "value"))
             .groupBy("bucket", "place")

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import NEUTRAL_RATING, mentions, rating
-from formlens.functions.literals import constant_array, double_sql, pick
-from formlens.operators.vocabulary import Vocabulary, sparse_parts
+from formlens.functions.literals import constant_array, double_sql
+from formlens.functions.vectors import pick, sparse_parts
+from formlens.operators.vocabulary import Vocabulary
 from formlens.questionnaire import Questionnaire, option_prefix
 
 # Kinds of feature. The last two take a column of any table as it is.

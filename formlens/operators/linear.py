@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.literals import array_sql, double_sql
+from formlens.functions.vectors import sparse_parts
 from formlens.operators.features import FeatureSet, with_answers
 from formlens.operators.ranking import top_per_group
-from formlens.operators.vocabulary import sparse_parts
 
 INTERCEPT = -1
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formlens.functions.vectors import euclidean_length, unit_length
 from formlens.kernels.distances import COSINE, TIE_WIDTH, nearest_sparse
 from formlens.operators.features import FeatureSet, numbered
 from formlens.operators.neighbours import Meeting, with_neighbours
@@ -25,10 +26,11 @@ def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
     """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
     terms = F.col("vector.indices") if n_terms is None else F.slice("vector.indices", 1, n_terms)
     others = [column for column in points.columns if column != "vector"]
+    tail = [f"slice(vector.{field}, start + 1, size(vector.{field})) AS {field}" for field in ("indices", "values")]
     return (
         points.select("*", F.posexplode(terms).alias("start", "bucket"))
-        .select(*others, "bucket", F.slice("vector", F.col("start") + 1, F.size("vector")).alias("vector"))
-        .withColumn("length", F.expr("sqrt(aggregate(vector.values, 0D, (total, value) -> total + value * value))"))
+        .selectExpr(*others, "bucket", *tail)
+        .withColumn("length", euclidean_length("values"))
     )
 
 
@@ -59,9 +61,8 @@ def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureS
     rarest_first = FeatureSet(numbered(sorted(terms.features, key=lambda feature: -feature.idf)))
 
     def with_unit_vector(rows: DataFrame) -> DataFrame:
-        length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, value: total + value * value))
-        scaled = F.zip_with("values", F.array_repeat(length, F.size("values")), lambda value, by: value / by)
-        encoded = rarest_first.with_sparse(rows).withColumn("values", scaled)
-        return encoded.select(*rows.columns, F.sort_array(F.arrays_zip("indices", "values")).alias("vector"))
+        entries = F.sort_array(F.arrays_zip("indices", unit_length("values").alias("values")))
+        encoded = rarest_first.with_sparse(rows).withColumn("entries", entries)
+        return encoded.selectExpr(*rows.columns, "(entries.indices AS indices, entries.values AS values) AS vector")
 
     return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], TermIndex)

@@ -9,11 +9,12 @@ from itertools import product
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array, pick
+from formlens.functions.literals import constant_array
 from formlens.functions.text import terms, tokens, word_count
+from formlens.functions.vectors import pick, sparse_parts
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import top_per_group
 from formlens.operators.splits import NO_FOLD
@@ -61,12 +62,6 @@ def with_terms(rows: DataFrame, text: str, ngram_max: int, name: str) -> DataFra
     return tokenised if ngram_max == 1 else tokenised.withColumn(name, terms(name, ngram_max))
 
 
-def sparse_parts(vector: str) -> tuple[Column, Column]:
-    """The positions and the values of a sparse MLlib vector, as arrays."""
-    fields = F.unwrap_udt(vector)
-    return fields["indices"], fields["values"]
-
-
 def text_cells(rows: DataFrame, texts: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per response and text column: ``question`` names the column and ``cell`` holds the text."""
     return rows.unpivot(list(keep), list(texts), "question", "cell")

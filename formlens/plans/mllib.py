@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formlens.errors import InputError
 from formlens.ml import LABEL_INDEX, ResponseEncoder
+from formlens.operators.logistic import MAX_PASSES
 from formlens.operators.metrics import classification_report
-from formlens.plans.logistic import TEXT_PENALTY
+from formlens.plans.logistic import BASE_PENALTY
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
 
@@ -18,11 +19,12 @@ __all__ = ["train_mllib_model"]
 
 
 def train_mllib_model(
-    spark: SparkSession, data: Source, output: str | None = None, feature_set: str = "text", c: float = TEXT_PENALTY.c
+    spark: SparkSession, data: Source, output: str | None = None, feature_set: str = "plain", c: float = BASE_PENALTY.c
 ) -> DataFrame:
     """Save features and an L2 logistic model as one MLlib model, and report on the held-out file with it reloaded.
 
-    ``PipelineModel.load`` reads it from the folder ``mllib_model``, which must not exist yet.
+    ``PipelineModel.load`` reads it from the folder ``mllib_model``, which must not exist yet. The feature
+    sets 'interactions' and 'text' work too, but MLlib needs many more passes for them than the other training jobs.
     """
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     classes, rows = catalog.form.classes, catalog.labelled(spread=True)
@@ -36,6 +38,7 @@ def train_mllib_model(
         family="multinomial",
         regParam=1 / (c * n_rows),
         standardization=False,
+        maxIter=MAX_PASSES,
     )
     stages = [
         ResponseEncoder(catalog.form, featureSet=feature_set, options=catalog.options),
