@@ -2,7 +2,7 @@
 
 MLlib's version takes one family of features per model and smooths the priors, so it gives other results.
 Here a single aggregation yields the sufficient statistics. They merge across folds and do not depend on
-the smoothing, so all models of a cross-validated search come from one pass and are scored in another.
+the smoothing, so a whole cross-validated search needs one pass over the responses.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +113,8 @@ def _log_scores(n_classes: int, columns: Mapping[str, Feature], constants: Mappi
     return F.expr(f"array({', '.join(map(score, range(n_classes)))})")
 
 
-def statistics(rows: DataFrame, features: Sequence[Feature], by: Sequence[str] = ()) -> DataFrame:
-    """Per label and feature ``idx``: a row per categorical ``value``, or one with a number's moments."""
+def _observations(rows: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
+    """A row for each response's class and for each feature ``idx`` that has a ``value`` or a ``number``."""
 
     def entry(idx: int, value: str = "NULL", number: str = "NULL") -> str:
         return f"named_struct('idx', {idx}, 'value', CAST({value} AS STRING), 'number', CAST({number} AS DOUBLE))"
@@ -122,13 +123,13 @@ def statistics(rows: DataFrame, features: Sequence[Feature], by: Sequence[str] =
     for feature in features:
         role = "value" if feature.is_categorical else "number"
         entries.append(entry(feature.idx, **{role: f"`{feature.column}`"}))
-    return (
-        with_answers(rows, features)
-        .select(*by, "label", F.inline(F.expr(f"array({', '.join(entries)})")))
-        .where("value IS NOT NULL OR number IS NOT NULL")
-        .groupBy(*by, "label", "idx", "value")
-        .agg(*moment_columns("number"))
-    )
+    listed = with_answers(rows, features).select(*keep, F.inline(F.expr(f"array({', '.join(entries)})")))
+    return listed.where("value IS NOT NULL OR number IS NOT NULL")
+
+
+def statistics(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Per label and feature ``idx``: a row per categorical ``value``, or one with a number's moments."""
+    return _observations(rows, features, ["label"]).groupBy("label", "idx", "value").agg(*moment_columns("number"))
 
 
 def estimate(counted: Iterable[Row], features: Sequence[Feature], alpha: float) -> NaiveBayesModel:
@@ -161,21 +162,6 @@ def fit(rows: DataFrame, features: Sequence[Feature], alpha: float) -> NaiveBaye
     return estimate(collect_bounded(statistics(rows, features), "the naive Bayes statistics"), features, alpha)
 
 
-class PartCounts:
-    """The statistics of each part of the rows, such as each fold, from which any union of parts can be fitted."""
-
-    def __init__(self, rows: DataFrame, features: Sequence[Feature], by: str) -> None:
-        self._features = features
-        counted = statistics(rows, features, [by]).withColumnRenamed(by, "part")
-        self._counted = sorted(collect_bounded(counted, "the naive Bayes statistics"))
-
-    def n_rows(self, part: int | str) -> int:
-        return sum(row.n for row in self._counted if row.part == part and row.idx == PRIOR)
-
-    def fit(self, parts: Sequence[int | str], alpha: float) -> NaiveBayesModel:
-        return estimate((row for row in self._counted if row.part in parts), self._features, alpha)
-
-
 def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequence[NaiveBayesModel]]) -> DataFrame:
     """Score the rows of each ``by`` value with each of its models.
 
@@ -203,17 +189,39 @@ def _decide(scored: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> D
     return scored.select(*keep, prediction.alias("prediction"), F.array_max("scores").alias("log_score"))
 
 
-def confusion_by_alpha(
-    rows: DataFrame, by: str, models: Mapping[int | str, Sequence[NaiveBayesModel]]
-) -> DataFrame:
-    """Predict the rows of each ``by`` value with each of its models: (by, alpha, label, prediction, n_rows).
+class AnswerCounts:
+    """How often each way to fill in the ratings and options occurs, per label and per part, such as a fold.
 
-    Rows with equal answers are counted first, so the scoring is bounded by the ways to fill in the form.
+    The responses are read once. Any number of models can then be fitted on some parts and judged on others,
+    at a cost that is bounded by the form and not by the data.
     """
-    columns = _columns(model for own in models.values() for model in own)
-    patterns = with_answers(rows, columns.values()).groupBy(by, "label", *columns).agg(F.count("*").alias("n_rows"))
-    scored = predict_by_part(patterns.repartition(shuffle_width(rows.sparkSession)), by, models)
-    return scored.groupBy(by, "alpha", "label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
+
+    def __init__(self, rows: DataFrame, features: Sequence[Feature], by: str) -> None:
+        self._features, self._by = features, by
+        answers = with_answers(rows, features).groupBy(by, "label", *[feature.column for feature in features])
+        counts = answers.agg(F.count("*").alias("n_rows"))
+        self._counts = checkpoint(counts.repartition(shuffle_width(rows.sparkSession)))
+
+    @cached_property
+    def _statistics(self) -> list[Row]:
+        """As ``statistics`` by ``part``, with a row for each level of a rating."""
+        levels = (
+            _observations(self._counts, self._features, [self._by, "label", "n_rows"])
+            .groupBy(F.col(self._by).alias("part"), "label", "idx", "value", F.col("number").alias("mean"))
+            .agg(F.sum("n_rows").alias("n"), F.lit(0.0).alias("variance"))
+        )
+        return sorted(collect_bounded(levels, "the naive Bayes statistics"))
+
+    def n_rows(self, part: int | str) -> int:
+        return sum(row.n for row in self._statistics if row.part == part and row.idx == PRIOR)
+
+    def fit(self, parts: Sequence[int | str], alpha: float) -> NaiveBayesModel:
+        return estimate((row for row in self._statistics if row.part in parts), self._features, alpha)
+
+    def confusion(self, models: Mapping[int | str, Sequence[NaiveBayesModel]]) -> DataFrame:
+        """Predict each part with each of its models: (part, alpha, label, prediction, n_rows)."""
+        scored = predict_by_part(self._counts, self._by, models)
+        return scored.groupBy(self._by, "alpha", "label", "prediction").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def classify_with_large_domains(

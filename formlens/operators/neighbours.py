@@ -88,7 +88,7 @@ def with_neighbours(
 ) -> DataFrame:
     """One row per query and ``metric`` with ``neighbours``, nearest first. Queries without any are left out.
 
-    Both sides need a numeric ``row_id`` and a ``vector``, and the candidates a ``label``. A neighbour has
+    Both sides need a ``vector``, and the candidates a numeric ``row_id`` and a ``label``. A neighbour has
     the fields rank, neighbour_id, neighbour_label and distance.
     """
     if k < 1:
