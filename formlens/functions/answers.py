@@ -53,6 +53,11 @@ def is_corrupt(question: str) -> Column:
     return F.col(question).eqNullSafe(SPREADSHEET_ERROR)
 
 
+def corrupt_cells(questions: Sequence[str]) -> Column:
+    """How many of a response's answers are the spreadsheet error."""
+    return sum(is_corrupt(question).cast("int") for question in questions)
+
+
 def is_class(label: str, classes: Sequence[str]) -> Column:
     """Whether a label is exactly one of ``classes``; never null."""
     return F.isnotnull(label) & F.col(label).isin(*classes)

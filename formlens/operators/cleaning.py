@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.errors import InputError
-from formlens.functions.answers import NEUTRAL_RATING, class_index, is_class, is_corrupt, rating
+from formlens.functions.answers import NEUTRAL_RATING, class_index, corrupt_cells, is_class, rating
 from formlens.operators.joins import NARROW_ROW_BYTES, ROW_KEY, attach
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import checkpoint
@@ -57,7 +57,7 @@ def impute(rows: DataFrame, form: Questionnaire) -> DataFrame:
 def flag_corrupt_students(rows: DataFrame, answers: Sequence[str], row_key: Sequence[str] = ROW_KEY) -> DataFrame:
     """Add ``n_corrupt``, a row's spreadsheet errors, and ``status``: 'corrupt', 'same_student' or 'kept'."""
     require_columns(rows, ["student_id", *answers])
-    counted = rows.withColumn("n_corrupt", sum(is_corrupt(answer).cast("int") for answer in answers))
+    counted = rows.withColumn("n_corrupt", corrupt_cells(answers))
     corrupt = counted.where("n_corrupt > 0")
     affected = checkpoint(corrupt.select("student_id", F.lit(True).alias("_affected")).distinct())
     status = F.when(F.col("n_corrupt") > 0, "corrupt").when(F.col("_affected"), "same_student").otherwise(KEPT)

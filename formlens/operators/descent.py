@@ -7,6 +7,7 @@ asks for evaluations instead of making them, so that many models can share each
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Callable
 
 import numpy as np
 
@@ -19,12 +20,17 @@ PATIENCE = 5
 
 
 class Descent:
-    """Minimises ``smooth(x) + sum(l1 * abs(x))``. Call ``observe`` with the values at ``proposal`` until ``done``."""
+    """Minimises ``smooth(x) + sum(l1 * abs(x))``. Call ``observe`` with the values at ``proposal`` until ``done``.
 
-    def __init__(self, start: np.ndarray, l1: np.ndarray, tolerance: float) -> None:
+    ``shortcut`` may move a point to one with the same smooth value and a lower penalty.
+    """
+
+    def __init__(
+        self, start: np.ndarray, l1: np.ndarray, tolerance: float, shortcut: Callable[[np.ndarray], np.ndarray]
+    ) -> None:
         self.point = self.proposal = start
         self.done = False
-        self._l1, self._tolerance = l1, tolerance
+        self._l1, self._tolerance, self._shortcut = l1, tolerance, shortcut
         self._values: list[float] = []
         self._history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=MEMORY)
         self._gradient = self._slope = self._direction = np.zeros_like(start)
@@ -47,7 +53,7 @@ class Descent:
             excess = value - self.value - promised
             self._step *= np.clip(-promised / (2 * excess), 0.1, 0.5) if excess > 0 else 0.1
             self.done = self._step < SMALLEST_STEP
-        self.proposal = self.point if self.done else self._step_within_orthant()
+        self.proposal = self.point if self.done else self._shortcut(self._step_within_orthant())
 
     def _accept(self, value: float, gradient: np.ndarray) -> None:
         self.point, self._gradient, self._step = self.proposal, gradient, 1.0

@@ -71,11 +71,12 @@ class NaiveBayesModel:
         return small_table(spark, rows, PARAMETER_SCHEMA)
 
     def constants(self, classes: Sequence[str], columns: Mapping[str, Feature]) -> dict[str, float | None]:
-        """The numbers that ``_log_scores`` needs. Classes that the model lacks score null; such features add 0."""
+        """The numbers that ``_log_scores`` needs. A class that the model lacks never wins; a feature adds 0."""
         own = {feature.column: feature.idx for feature in self.features}
         numbers = {}
         for c, label in enumerate(classes):
-            numbers[f"prior_{c}"] = self.priors.get(label)
+            prior = self.priors.get(label)
+            numbers[f"log_prior_{c}"] = math.log(prior) if prior else -math.inf
             for f, (column, feature) in enumerate(columns.items()):
                 if feature.is_categorical:
                     saved = self.likelihoods.get(label, {}).get(own.get(column))
@@ -108,7 +109,7 @@ def _log_scores(n_classes: int, columns: Mapping[str, Feature], constants: Mappi
 
     def score(c: int) -> str:
         summands = [summand(f"{c}_{f}", feature) for f, feature in enumerate(columns.values())]
-        return " + ".join([f"ln({constants[f'prior_{c}']})", *summands])
+        return " + ".join([constants[f"log_prior_{c}"], *summands])
 
     return F.expr(f"array({', '.join(map(score, range(n_classes)))})")
 

@@ -27,6 +27,8 @@ from formlens.runtime import checkpoint, concurrently, shuffle_width
 # A generous size for one neighbour's id, label and distance.
 NEIGHBOUR_BYTES = 64
 
+_PAIR = "point string, metric string, radius double, last_id bigint, distance double, rounded double"
+
 
 @dataclass(frozen=True)
 class Meeting:
@@ -64,19 +66,22 @@ def _distinct_candidates(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
-    """The ``k`` nearest rows that each query meets, with their ``rank``."""
-    pair = StructType.fromDDL("point string, metric string, distance double, rounded double")
+    """The ``k`` nearest rows that each query meets, with their ``rank``.
+
+    A query comes with the ``radius`` and ``last_id`` of the k-th nearest row known so far, which others must beat.
+    """
     per_tile = apply_to_tiles(
         meeting.visits,
         meeting.candidates,
         meeting.candidate_sizes,
         lambda visits, candidates: kernel(visits, candidates, k),
-        pair.add(meeting.candidates.schema["members"]),
+        StructType.fromDDL(_PAIR).add(meeting.candidates.schema["members"]),
     )
     # A pair that meets in several buckets counts once, with its lowest distance.
     met = (
         per_tile.repartition("point", "metric")
         .select("*", F.inline("members"))
+        .where("rounded != radius OR neighbour_id <= last_id")
         .groupBy("point", "metric", "neighbour_id", "neighbour_label")
         .agg(F.min("distance").alias("distance"), F.min("rounded").alias("rounded"))
     )
@@ -104,8 +109,9 @@ def with_neighbours(
     )
 
     asked = points.withColumn("metric", F.explode(constant_array(metrics, "string")))
-    first_look = _search(index.likely(asked.withColumn("radius", F.lit(math.inf))), index.kernel, k)
-    radii = first_look.where(F.col("rank") == k).select("point", "metric", F.col("distance").alias("radius"))
+    unbounded = asked.withColumns({"radius": F.lit(math.inf), "last_id": F.lit(None).cast("bigint")})
+    kth = _search(index.likely(unbounded), index.kernel, k).where(F.col("rank") == k)
+    radii = kth.selectExpr("point", "metric", "rounded AS radius", "CAST(neighbour_id AS BIGINT) AS last_id")
     bounded = asked.join(radii, ["point", "metric"], "left").fillna(math.inf, "radius")
     nearest = _search(index.within_radius(bounded.repartition(shuffle_width(spark), "point")), index.kernel, k)
 

@@ -40,12 +40,6 @@ class Vocabulary:
     terms: tuple[str, ...]
     idf: tuple[float, ...]
 
-    def with_counts(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add a sparse vector that counts each term in the text."""
-        ngram_max = max(term.count(" ") for term in self.terms) + 1
-        counter = CountVectorizerModel.from_vocabulary(list(self.terms), "_terms", name)
-        return counter.transform(with_terms(rows, self.question, ngram_max, "_terms")).drop("_terms")
-
     def weigh(self, rows: DataFrame, counts: str, name: str) -> DataFrame:
         """Add the vector ``counts`` times idf at unit length. A text without known terms stays zero."""
         scaler = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol=counts, outputCol="_scaled")
@@ -53,7 +47,8 @@ class Vocabulary:
 
     def with_weights(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the text's sparse TF-IDF vector."""
-        return self.weigh(self.with_counts(rows, "_counts"), "_counts", name).drop("_counts")
+        counted = with_term_counts(rows, self.question, self.terms, "_counts")
+        return self.weigh(counted, "_counts", name).drop("_counts")
 
 
 def with_terms(rows: DataFrame, text: str, ngram_max: int, name: str) -> DataFrame:
@@ -62,6 +57,13 @@ def with_terms(rows: DataFrame, text: str, ngram_max: int, name: str) -> DataFra
     return tokenised if ngram_max == 1 else tokenised.withColumn(name, terms(name, ngram_max))
 
 
+def with_term_counts(rows: DataFrame, text: str, known: Sequence[str], name: str) -> DataFrame:
+    """Add a sparse vector that counts each of the ``known`` terms in a text."""
+    ngram_max = max(term.count(" ") for term in known) + 1
+    counter = CountVectorizerModel.from_vocabulary(list(known), "_terms", name)
+    return counter.transform(with_terms(rows, text, ngram_max, "_terms")).drop("_terms")
+
+
 def text_cells(rows: DataFrame, texts: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per response and text column: ``question`` names the column and ``cell`` holds the text."""
     return rows.unpivot(list(keep), list(texts), "question", "cell")
@@ -151,7 +153,7 @@ def term_weights(rows: DataFrame, key: str, texts: Sequence[str], setting: TextS
     cells = []
     for vocabulary in fit_vocabularies(rows, texts, [setting])[NO_FOLD, setting]:
         counts, weights = f"_counts_{vocabulary.question}", f"_weights_{vocabulary.question}"
-        rows = vocabulary.weigh(vocabulary.with_counts(rows, counts), counts, weights)
+        rows = vocabulary.weigh(with_term_counts(rows, vocabulary.question, vocabulary.terms, counts), counts, weights)
         positions, values = sparse_parts(weights)
         names = pick(constant_array(vocabulary.terms, "string"), positions)
         cells.append(F.struct(F.lit(vocabulary.question), names, sparse_parts(counts)[1], values).cast(cell_type))

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.functions.answers import is_class
-from formlens.operators.cleaning import drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
+from formlens.functions.answers import corrupt_cells, is_class
+from formlens.operators.cleaning import KEPT, drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
 from formlens.operators.ranking import latest_per_key
 from formlens.operators.splits import TEST, part, split_by_position
 from formlens.questionnaire import Questionnaire
@@ -41,9 +41,11 @@ def drop_sentinel_students(spark: SparkSession, data: Source, output: str | None
     ``status=corrupt`` and ``status=same_student``.
     """
     catalog = Catalog(spark, data)
-    flagged = flag_corrupt_students(catalog.responses(), catalog.form.answers)
+    flagged = flag_corrupt_students(catalog.responses(), catalog.form.answers).drop("n_corrupt")
     stored = Folder.for_job(spark, output).write_table("responses", flagged, partition_by=["status"])
-    return stored.select("row_id", "student_id", "n_corrupt", "status")
+    kept = stored.where(F.col("status") == KEPT).withColumn("n_corrupt", F.lit(0))
+    removed = stored.where(F.col("status") != KEPT).withColumn("n_corrupt", corrupt_cells(catalog.form.answers))
+    return kept.union(removed).select("row_id", "student_id", "n_corrupt", "status")
 
 
 def impute_answers(spark: SparkSession, data: Source) -> DataFrame:

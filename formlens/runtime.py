@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,7 +57,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside a ``with`` block."""
+    """Cache ``rows`` for the actions inside a ``with`` block. What the caller has cached already stays cached."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -66,8 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """Partitions for shuffles whose cost is computation, which adaptive execution would merge by size."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Partitions for shuffles whose cost is computation, which adaptive execution would merge by size.
+
+    There is one per core, or as many as the session was configured to use.
+    """
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    return max(spark.sparkContext.defaultParallelism, *[int(spark.conf.get(setting, "1")) for setting in settings])
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -16,6 +17,8 @@ from formlens.runtime import collect_bounded, small_table
 from formlens.sources.catalog import SCHEMAS, Catalog
 from formlens.sources.folders import Folder, is_location
 
+log = logging.getLogger(__name__)
+
 MODEL_FILE = "model.json"
 MANIFEST_FILE = "manifest.json"
 MODEL_SCHEMA = (
@@ -102,6 +105,8 @@ def _named_feature(idx: int, name: str, form: Questionnaire) -> Feature:
 
 
 def _as_model(row: Row, form: Questionnaire) -> NaiveBayesModel:
+    if row.reason:
+        raise ModelError(f"Naive Bayes model {row.model_name!r} is unreadable: {row.reason}")
     saved = row.model
     if not saved.class_priors or row.manifest.feature_names is None:
         raise ModelError(f"Naive Bayes model {row.model_name!r} lacks its class priors or its feature names")
@@ -136,12 +141,15 @@ def load_bayes(catalog: Catalog, model: str) -> NaiveBayesModel:
     found = _read(documents)
     if not found:
         raise ModelError(f"There is no naive Bayes model named {model!r}")
-    if found[0].reason:
-        raise ModelError(f"Naive Bayes model {model!r} is unreadable: {found[0].reason}")
     return _as_model(found[0], catalog.form)
 
 
 def load_readable_bayes(catalog: Catalog) -> dict[str, NaiveBayesModel]:
     """Every model of the ``nb_models`` table whose documents can be read."""
-    readable = [row for row in _read(catalog.table("nb_models")) if not row.reason]
-    return {row.model_name: _as_model(row, catalog.form) for row in readable}
+    models = {}
+    for row in _read(catalog.table("nb_models")):
+        try:
+            models[row.model_name] = _as_model(row, catalog.form)
+        except ModelError as error:
+            log.info("Leaving out a model: %s", error)
+    return models

@@ -64,6 +64,8 @@ def _as_features(model: str, rows: Sequence[Row]) -> FeatureSet:
     factors = {idx for product in features.products for idx in (product.left_idx, product.right_idx)}
     if not factors <= {feature.idx for feature in features.plain}:
         raise ModelError(f"Model {model!r} has products of features that are not among its ratings and options")
+    if any(len({feature.term for feature in terms}) < len(terms) for terms in features.terms.values()):
+        raise ModelError(f"Model {model!r} has a term twice in one vocabulary")
     return features
 
 
