@@ -55,7 +55,7 @@ class NaiveBayesModel:
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's joint log score. Features without a value are skipped."""
         columns = _columns([self])
-        constants = {name: double_sql(value) for name, value in self.constants(self.classes, columns).items()}
+        constants = {key: double_sql(value) for key, value in self.constants(self.classes, columns).items()}
         return with_answers(rows, self.features).withColumn(name, _log_scores(len(self.classes), columns, constants))
 
     def parameter_table(self, spark: SparkSession) -> DataFrame:

@@ -40,18 +40,18 @@ def part(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(F.col("split").isin(*names))
 
 
-def _cut(rows: DataFrame, key: str, last_keys: Mapping[str, int | None]) -> DataFrame:
-    split = F.lit(TEST)
+def _cut(rows: DataFrame, key: str, last_keys: Mapping[str, int | None], rest: str = TEST) -> DataFrame:
+    split = F.lit(rest)
     for name, last in reversed(last_keys.items()):
         if last is not None:
             split = F.when(F.col(key) <= last, name).otherwise(split)
     return rows.withColumn("split", split)
 
 
-def split_by_position(rows: DataFrame, ends: Mapping[str, float], key: str = "row_id") -> DataFrame:
+def split_by_position(rows: DataFrame, ends: Mapping[str, float], key: str = "row_id", rest: str = TEST) -> DataFrame:
     """Add ``split`` by cutting the order of a unique integer ``key``. The rows are not shuffled."""
     last_keys = keys_at_ranks(rows, [key], lambda total: [int(end * total) for end in ends.values()])
-    return _cut(rows, key, {name: last and last[0] for name, last in zip(ends, last_keys)})
+    return _cut(rows, key, {name: last and last[0] for name, last in zip(ends, last_keys)}, rest)
 
 
 def number_and_split(rows: DataFrame, ends: Mapping[str, float], key: str = "row_id") -> DataFrame:

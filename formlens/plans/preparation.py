@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import corrupt_cells, is_class
 from formlens.operators.cleaning import KEPT, drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
 from formlens.operators.ranking import latest_per_key
-from formlens.operators.splits import TEST, part, split_by_position
+from formlens.operators.splits import part, split_by_position
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import concurrently
 from formlens.sources.batch_table import BatchTable
@@ -78,7 +78,7 @@ def merge_latest_answers(spark: SparkSession, data: Source, output: str | None =
     """
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     ends = {f"batch {number}": number / n_batches for number in range(1, n_batches)}
-    rows = split_by_position(catalog.responses(), ends)
-    for name in [*ends, TEST]:
+    rows = split_by_position(catalog.responses(), ends, rest="last batch")
+    for name in [*ends, "last batch"]:
         current = merge_answers(part(rows, name).drop("split"), catalog.form, folder)
     return current

@@ -52,8 +52,9 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
         else:
             self.folder.write_table(name, rows, self.partition_by)
-        if self.merge and sum(part.startswith(BATCH) for part in self._current()) >= self.snapshot_every:
-            self.folder.write_table(_name(SNAPSHOT, batch_no), self.read(), self.partition_by)
+        unmerged = [part for part in self._current() if part.startswith(BATCH)] if self.merge else []
+        if len(unmerged) >= self.snapshot_every:
+            self.folder.write_table(_name(SNAPSHOT, max(map(_number, unmerged))), self.read(), self.partition_by)
         return self._scan([name])
 
     def read(self) -> DataFrame:
