@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 # Scores are compared at this many decimals, so that the order of a floating-point sum decides no rank.
 RANKING_DECIMALS = 9
 
+# Saved weights have few decimals, so class scores can be truly equal and yet differ by about this much.
+SCORE_NOISE = 1e-13
+
 
 def comparable(score: str) -> Column:
     """A score as it is used for ranking."""
     return F.round(score, RANKING_DECIMALS)
 
 
-def best_class(scores: Column, classes: Column) -> Column:
-    """The class with the highest score, the first on ties. Null scores never win."""
-    return F.get(classes, F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+def best_class(scores: str, classes: str, n_classes: int) -> Column:
+    """The class with the highest score, the first on ties, given SQL for two arrays of up to ``n_classes``."""
+    highest = f"array_max({scores})"
+    tied = f"{highest} - {SCORE_NOISE}D * (1 + abs({highest}))"
+    choices = [f"WHEN get({scores}, {place}) >= {tied} THEN get({classes}, {place})" for place in range(n_classes)]
+    return F.expr(f"CASE {' '.join(choices)} ELSE get({classes}, array_position({scores}, {highest})::INT - 1) END")
 
 
 def softmax(scores: Column, n_classes: int) -> Column:

@@ -71,7 +71,8 @@ class Feature(NamedTuple):
             value = f"coalesce({value}, {double_sql(NEUTRAL_RATING)})"
         if (self.center, self.spread) == (0, 1):
             return value
-        return f"(({value} - {double_sql(self.center)}) / {double_sql(self.spread)})"
+        # Catalyst takes any quotient to be nullable, and would test for that wherever the value is used.
+        return f"coalesce(({value} - {double_sql(self.center)}) / {double_sql(self.spread)}, 0D)"
 
 
 def numbered(features: Iterable[Feature]) -> tuple[Feature, ...]:

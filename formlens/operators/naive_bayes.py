@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formlens.errors import InputError
-from formlens.functions.literals import constant_array, double_sql
+from formlens.functions.literals import array_sql, double_sql
 from formlens.functions.scores import best_class
 from formlens.operators.features import CATEGORY, NUMBER, OPTION, Feature, numbered, with_answers
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
@@ -186,7 +186,7 @@ def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequenc
 
 
 def _decide(scored: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    prediction = best_class(F.col("scores"), constant_array(classes, "string"))
+    prediction = best_class("scores", array_sql(classes, "string"), len(classes))
     return scored.select(*keep, prediction.alias("prediction"), F.array_max("scores").alias("log_score"))
 
 

@@ -34,7 +34,8 @@ def predict_each(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame
         results.append(F.struct(F.lit(name), classes, f"_scores_{number}").cast(_RESULT))
     # A filter on a generated column stays above the generator, so the scores are never computed twice.
     each = F.inline(F.array(*results).cast(f"array<{_RESULT}>"))
-    return scored.select(*rows.columns, each).withColumn("prediction", best_class(F.col("scores"), F.col("classes")))
+    n_classes = max((len(model.classes) for model in models.values()), default=1)
+    return scored.select(*rows.columns, each).withColumn("prediction", best_class("scores", "classes", n_classes))
 
 
 def predict(rows: DataFrame, model: Classifier) -> DataFrame:

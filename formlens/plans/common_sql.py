@@ -184,7 +184,8 @@ def linear_scores(rows: str, models: Sequence[str]) -> str:
             FROM features JOIN model_weights USING (model_name, idx) GROUP BY ALL
         )
         SELECT *, exp(score) / sum(exp(score)) OVER (PARTITION BY model_name, row_id) AS probability,
-            row_number() OVER (PARTITION BY model_name, row_id ORDER BY score DESC, class) = 1 AS is_predicted
+            row_number() OVER (PARTITION BY model_name, row_id ORDER BY round(score, 12) DESC, class) = 1
+                AS is_predicted
         FROM scores)"""
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import functools
 import re
 import tempfile
@@ -27,8 +28,11 @@ T = TypeVar("T")
 
 
 @functools.cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="formlens-", ignore_cleanup_errors=True)
+def _local_scratch() -> str:
+    """A temporary folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="formlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -38,7 +42,7 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = _local_scratch().name
+        root = _local_scratch()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

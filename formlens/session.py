@@ -12,7 +12,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column operation triples the time to build a plan.
+    # The JVM never compiles longer methods, and scoring several models at once generates such ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every Column operation slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

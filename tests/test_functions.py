@@ -73,8 +73,14 @@ def test_seeded_hash_is_the_start_of_an_md5(evaluate):
 
 
 def test_first_highest_score_wins_and_null_never_does(evaluate):
-    winner = best_class(F.col("x"), constant_array("ABC", "string"))
-    assert evaluate(winner, [[1.0, 2.0, 2.0], [None, -9.0, -3.0]], "array<double>") == ["B", "C"]
+    winner = best_class("x", "array('A', 'B', 'C')", 3)
+    scores = [[1.0, 2.0, 2.0], [None, -9.0, -3.0], [0.0, float("inf"), 1.0], [float("-inf"), -1.0]]
+    assert evaluate(winner, scores, "array<double>") == ["B", "C", "B", "B"]
+
+
+def test_the_order_of_a_sum_does_not_break_a_tie(evaluate):
+    winner = best_class("x", "array('A', 'B')", 2)
+    assert evaluate(winner, [[0.3, 0.1 + 0.2], [0.3, 0.3 + 1e-10]], "array<double>") == ["A", "B"]
 
 
 def test_softmax_survives_huge_scores(evaluate):

@@ -1,5 +1,8 @@
 """Streams end in the table that SQL states, whatever the batches, restarts and replays on the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -65,3 +68,22 @@ def test_csv_files_can_be_streamed_from_a_folder(spark, data, tmp_path):
     (tmp_path / "export.csv").write_text("student_id,label\n1,Avrel\nnobody,Bemlo\n")
     [entry] = ingestion.stream_ingest_exports(spark, Inputs(data, {"export_files": f"{tmp_path}/*.csv"})).collect()
     assert entry[1:] == ("loaded", 1, 1, 9)
+
+
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, data, tmp_path):
+    inputs, output = Inputs(data, {"new_responses": str(tmp_path / "landing")}), tmp_path / "out"
+    (tmp_path / "landing").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(prediction.stream_predict, spark, inputs, str(output), every="200 milliseconds")
+        try:
+            for number in range(2):
+                staged = write_rows(tmp_path / f"{number}.parquet", [response(0), response(number + 1)])
+                (tmp_path / "landing" / f"{number}.parquet").hardlink_to(staged)
+                deadline = time.monotonic() + 120
+                while not (output / "checkpoint" / "commits" / str(number)).exists():
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.row_id for row in running.result().collect()) == [0, 1, 2]
