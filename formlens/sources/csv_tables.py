@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from formlens.sources.folders import Folder
 
 # Doubled quotes instead of backslash escapes, and no trimming. The fixed line separator keeps Spark from
-# normalising line breaks inside cells.
+# normalising line breaks inside cells, and naming the second escape keeps it from taking NUL for one.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -36,7 +36,7 @@ OPTIONS = [
 ]
 ODD_RATINGS = [None, "", " 4", "-1", "03", "4.5", "0", "10 - off the scale", "five", "٣", "17"]
 ODD_SELECTIONS = [None, "", ",, ,", "solving numeric problems", "Making hard", "memos,memos"]
-ODD_TEXTS = [None, "", " ", "x", 'say "hi"\\', "two\nlines\r\nthree", "数学 题 𠮷田 🙂", "ÉTÉ été été", "N/A"]
+ODD_TEXTS = [None, "", " ", "x", 'say "hi"\\', "two\nlines\r\nthree", "数学 题 𠮷田 🙂", "ÉTÉ été e\u0301te\u0301", "N/A"]
 WORDS = "code proof essay check source slow wrong good notes draft table graph".split()
 
 

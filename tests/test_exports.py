@@ -33,7 +33,7 @@ def test_files_of_any_dialect_and_column_order_read_back(spark, data, catalog, t
         quoting = draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         lines = [[catalog.headers.get(name, name) for name in columns], *(record.values() for record in records)]
         text = "".join(end * draw.randint(0, 2) + as_csv([line], lineterminator=end, quoting=quoting) for line in lines)
-        texts.append(draw.choice(["", "﻿"]) + text.removesuffix(draw.choice(["", end])))
+        texts.append(draw.choice(["", "\ufeff"]) + text.removesuffix(draw.choice(["", end])))
         for record_no, record in enumerate(records, 1):
             cells = [record.get(name, "") for name in ("student_id", "label", *FORM.answers)]
             expected.add((file_id, record_no, *(None if cell in catalog.markers else cell for cell in cells)))
@@ -46,7 +46,7 @@ def broken(data, tmp_path) -> Inputs:
     # Deliberately damaged exports, made up for the tests.
     texts = [
         None,
-        "﻿\r\n\n",
+        "\ufeff\r\n\n",
         "label\nAvrel\n",
         "student_id,label",
         'student_id,label,label\n1,first,second\n2\n3,a,b,c\n-4,x\n"5\n",x\n'

@@ -58,7 +58,7 @@ def test_utc_day_ignores_the_session_time_zone(spark, evaluate):
 
 
 def test_tokens_are_unicode_word_runs(evaluate):
-    texts = ["Résumé, a B2_b; x² 数学", "cafés ΟΔΟΣ", "", None]
+    texts = ["Résumé, a B2_b; x² 数学", "cafe\u0301s ΟΔΟΣ", "", None]
     assert evaluate(tokens("x"), texts) == [["résumé", "b2_b", "x²", "数学"], ["cafe", "οδος"], [], []]
 
 

@@ -26,7 +26,7 @@ def folder(spark, tmp_path) -> Folder:
 def test_csv_keeps_every_text_but_the_empty_one(spark, folder):
     draw = random.Random(0)
     # Random strings of the characters that CSV readers treat specially.
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "﻿", "é", "🙂", "null", "'"]
+    alphabet = [*"\",\\\n\r \t#'é🙂\0\x1a\x85 ﻿", "null"]
     texts = [None, "", *("".join(draw.choices(alphabet, k=draw.randint(1, 6))) for _ in range(2000))]
     rows = [(number, text, texts[-number]) for number, text in enumerate(texts)]
     headers = {"a": 'A "question", e.g. this', "b": "Another."}
