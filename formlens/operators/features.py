@@ -163,9 +163,13 @@ class FeatureSet:
         encoded = with_answers(rows, self.plain).select(*rows.columns, plain.alias(name))
         if not self.products:
             return encoded
-        values = F.col(name)
-        products = F.transform(constant_array(self.factors, "array<int>"), lambda at: values[at[0]] * values[at[1]])
-        return encoded.withColumn(name, F.concat(values, products))
+
+        def with_products(values: Column) -> Column:
+            factors = constant_array(self.factors, "array<int>")
+            return F.concat(values, F.transform(factors, lambda pair: values[pair[0]] * values[pair[1]]))
+
+        # As a lambda variable the array is built once; as a column, Catalyst would copy it into every factor.
+        return encoded.withColumn(name, F.transform(F.array(name), with_products)[0])
 
     def with_text_vectors(self, rows: DataFrame) -> tuple[DataFrame, dict[str, list[Feature]]]:
         """Add a TF-IDF vector per text. Also returns each new column's name with the features it holds."""

@@ -35,6 +35,10 @@ def test_scoring_is_one_projection_that_tokenises_each_text_once(catalog, plan):
     assert text.count("regexp_extract_all") == len(FORM.texts)
 
 
+def test_products_do_not_parse_their_factors_again(spark, data, plan):
+    assert plan(encoding.features_poly(spark, data)).count("regexp_extract(") == len(FORM.ratings)
+
+
 def test_terms_are_counted_per_cell_without_a_shuffle(catalog, plan):
     text = plan(count_terms(catalog.responses(), FORM.texts, 2, keep=["row_id"]))
     assert "Exchange" not in text and text.count("regexp_extract_all") == 1
