@@ -1,0 +1,104 @@
+"""A cuckoo filter (Fan et al., 2014) that stores each key beside its fingerprint, and so answers exactly."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from formlens.llm.arrays import mix
+
+SLOTS_PER_BUCKET = 4
+MAX_KICKS = 200
+KEY_WORDS = 4
+EMPTY = 0
+
+
+class CuckooFilter:
+    """A set of 256-bit digests, given as rows of four 64-bit words.
+
+    A key's 16-bit fingerprint lies in one of two buckets, each of which can be found from the other and the
+    fingerprint alone. Only a slot with the right fingerprint has its stored key read and compared.
+    """
+
+    def __init__(self, n_buckets: int = 16):
+        self._allocate(n_buckets)
+
+    def _allocate(self, n_buckets: int) -> None:
+        if n_buckets < 1 or n_buckets & (n_buckets - 1):
+            raise ValueError("n_buckets must be a power of two")
+        self.fingerprints = np.zeros((n_buckets, SLOTS_PER_BUCKET), "<u2")
+        self.keys = np.zeros((n_buckets, SLOTS_PER_BUCKET, KEY_WORDS), "<u8")
+
+    @classmethod
+    def from_bytes(cls, fingerprints: bytes, keys: bytes) -> CuckooFilter:
+        restored = cls(len(fingerprints) // (2 * SLOTS_PER_BUCKET))
+        restored.fingerprints.ravel()[:] = np.frombuffer(fingerprints, "<u2")
+        restored.keys.ravel()[:] = np.frombuffer(keys, "<u8")
+        return restored
+
+    def live_keys(self) -> np.ndarray:
+        return self.keys[self.fingerprints != EMPTY]
+
+    @staticmethod
+    def _fingerprint(keys: np.ndarray) -> np.ndarray:
+        return (keys[:, 1] % 0xFFFF + 1).astype(np.uint16)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys[:, 0] % len(self.fingerprints)).astype(np.int64)
+
+    def _other(self, buckets: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        return buckets ^ (mix(fingerprints) % len(self.fingerprints)).astype(np.int64)
+
+    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which keys are live, with their buckets and slots."""
+        fingerprints, home = self._fingerprint(keys), self._home(keys)
+        buckets = np.stack([home, self._other(home, fingerprints)], axis=1)
+        hit, side, slot = np.nonzero(self.fingerprints[buckets] == fingerprints[:, None, None])
+        bucket = buckets[hit, side]
+        verified = (self.keys[bucket, slot] == keys[hit]).all(axis=1)
+        return hit[verified], bucket[verified], slot[verified]
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        is_live = np.zeros(len(keys), bool)
+        is_live[self._locate(keys)[0]] = True
+        return is_live
+
+    def delete(self, keys: np.ndarray) -> np.ndarray:
+        """Remove keys, and tell which were live. Removing an absent key never harms another."""
+        was_live = np.zeros(len(keys), bool)
+        found, bucket, slot = self._locate(keys)
+        was_live[found], self.fingerprints[bucket, slot], self.keys[bucket, slot] = True, EMPTY, 0
+        return was_live
+
+    def insert(self, keys: np.ndarray) -> np.ndarray:
+        """Add keys as if one after another, and tell which were live already."""
+        was_live, waiting = np.ones(len(keys), bool), np.arange(len(keys))
+        while len(waiting := waiting[~self.contains(keys[waiting])]):
+            # Equal keys have the same home, so admitting one key per home lets the others meet it as a hit.
+            _, admitted = np.unique(self._home(keys[waiting]), return_index=True)
+            self._store(keys[waiting[admitted]])
+            was_live[waiting[admitted]] = False
+            waiting = np.delete(waiting, admitted)
+        return was_live
+
+    def _store(self, keys: np.ndarray) -> None:
+        """Place new keys. On overflow the table doubles and is filled again from the stored keys."""
+        while len(homeless := self._kick_in(keys)):
+            keys = np.concatenate([self.live_keys(), homeless])
+            self._allocate(2 * len(self.fingerprints))
+
+    def _kick_in(self, keys: np.ndarray) -> np.ndarray:
+        """Put keys into their buckets, evicting others to their second bucket. Returns those left without a slot."""
+        keys, buckets, draw = keys.copy(), self._home(keys), np.random.default_rng(0)
+        for _ in range(MAX_KICKS):
+            if not len(keys):
+                break
+            bucket, turn = np.unique(buckets, return_index=True)
+            is_free = self.fingerprints[bucket] == EMPTY
+            has_room = is_free.any(axis=1)
+            slot = np.where(has_room, is_free.argmax(axis=1), draw.integers(SLOTS_PER_BUCKET, size=len(turn)))
+            evicted = self.keys[bucket, slot]
+            buckets[turn] = self._other(bucket, self.fingerprints[bucket, slot])
+            self.fingerprints[bucket, slot], self.keys[bucket, slot] = self._fingerprint(keys[turn]), keys[turn]
+            keys[turn] = evicted
+            keys, buckets = np.delete(keys, turn[has_room], axis=0), np.delete(buckets, turn[has_room])
+        return keys

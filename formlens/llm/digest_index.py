@@ -1,0 +1,111 @@
+"""An index of live SHA-256 digests, spread over the cluster as one cuckoo filter per shard."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.llm.arrays import binary_array, raw_bytes
+from formlens.llm.cuckoo import KEY_WORDS, CuckooFilter
+from formlens.llm.tables import bucket_count
+from formlens.runtime import checkpoint
+
+DIGESTS_PER_SHARD = 100_000
+SHARDS = "shard int, n_live long, fingerprints binary, keys binary, hits array<binary>"
+
+Operation = Callable[[CuckooFilter, np.ndarray], np.ndarray]
+
+
+def _keys(digests: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return raw_bytes(digests)[0].view("<u8").reshape(len(digests), KEY_WORDS)
+
+
+def _digests(keys: np.ndarray) -> pa.Array:
+    return binary_array(keys.ravel(), np.arange(len(keys) + 1) * KEY_WORDS)
+
+
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a task's digests before the shuffle. Two of a kind are enough to make a hit."""
+    once, twice, n_read = CuckooFilter(), CuckooFilter(), 0
+    for batch in batches:
+        keys = _keys(batch["digest"])
+        is_spare = once.insert(keys)
+        is_spare[is_spare] = twice.insert(keys[is_spare])
+        yield batch.filter(~is_spare)
+        if (n_read := n_read + len(keys)) > DIGESTS_PER_SHARD:
+            once, twice, n_read = CuckooFilter(), CuckooFilter(), 0
+
+
+@dataclass(frozen=True)
+class DigestIndex:
+    """The methods take tables with a binary column ``digest``, ignore nulls, and leave this index unchanged.
+
+    Each also returns its hits: the distinct digests that it found live.
+    """
+
+    shards: DataFrame
+    n_shards: int
+
+    @classmethod
+    def empty(cls, spark: SparkSession, n_expected: int) -> DigestIndex:
+        """``n_expected`` sets the number of shards. Their filters start small and grow when they overflow."""
+        n_shards = bucket_count(spark, n_expected, DIGESTS_PER_SHARD)
+        fresh = CuckooFilter(1)
+        state = {"n_live": F.lit(0).cast("long"), "fingerprints": F.lit(fresh.fingerprints.tobytes())}
+        shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
+        return cls(shards.withColumns({**state, "keys": F.lit(fresh.keys.tobytes())}), n_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DigestIndex:
+        shards = spark.read.parquet(path)
+        return cls(shards, shards.count())
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        self.shards.write.parquet(path)
+
+    def count(self) -> int:
+        return self.shards.agg(F.sum("n_live")).first()[0]
+
+    def insert(self, digests: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        """The index with these digests live. A digest that is given twice hits itself."""
+        return self._change(digests, CuckooFilter.insert)
+
+    def delete(self, digests: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        """The index without these digests, so that their texts count as new again."""
+        return self._change(digests, CuckooFilter.delete)
+
+    def look_up(self, digests: DataFrame) -> DataFrame:
+        return self._hits(self._apply(digests, CuckooFilter.contains))
+
+    @staticmethod
+    def _hits(shards: DataFrame) -> DataFrame:
+        return shards.select(F.explode("hits").alias("digest"))
+
+    def _change(self, digests: DataFrame, operation: Operation) -> tuple[DigestIndex, DataFrame]:
+        shards = checkpoint(self._apply(digests, operation))
+        return DigestIndex(shards.drop("hits"), self.n_shards), self._hits(shards)
+
+    def _apply(self, digests: DataFrame, operation: Operation) -> DataFrame:
+        def apply(stored: pa.Table, requests: pa.Table) -> pa.Table:
+            shard = CuckooFilter.from_bytes(stored["fingerprints"][0].as_py(), stored["keys"][0].as_py())
+            keys = _keys(requests["digest"])
+            hits = _digests(np.unique(keys[operation(shard, keys)], axis=0))
+            return pa.table(
+                {
+                    "shard": stored["shard"],
+                    "n_live": [np.count_nonzero(shard.fingerprints)],
+                    "fingerprints": [shard.fingerprints.tobytes()],
+                    "keys": [shard.keys.tobytes()],
+                    "hits": pa.ListArray.from_arrays([0, len(hits)], hits),
+                }
+            )
+
+        requests = digests.select("digest").dropna().mapInArrow(_at_most_twice, "digest binary")
+        requests = requests.withColumn("shard", F.pmod(F.hash("digest"), F.lit(self.n_shards)))
+        return self.shards.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(apply, SHARDS)
