@@ -1,0 +1,105 @@
+"""Keys that send equal windows of text to the same place, while neighbouring windows travel together.
+
+A window's anchor is its substring of a third of its length with the least hash (its minimizer). The anchor
+depends on the window's bytes alone, and stays the same over a run of consecutive windows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from formlens.llm.arrays import GOLDEN, binary_array, column, mix, offsets_of, ranges, raw_bytes, run_bounds, stretches
+
+# Windows are hashed in blocks that fit the processor's cache.
+BLOCK_WINDOWS = 2**14
+
+
+def _doublings(width: int) -> Iterator[int]:
+    """Shifts by which a window of one item is joined with itself until it has ``width`` items."""
+    covered = 1
+    while covered < width:
+        yield min(covered, width - covered)
+        covered *= 2
+
+
+def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    hashes = data * np.uint64(GOLDEN)
+    for shift in _doublings(width):
+        hashes = hashes[:-shift] * np.uint64(pow(GOLDEN, shift, 2**64)) + hashes[shift:]
+    return hashes
+
+
+def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with one anchor: its first window, the anchor's position and the anchor's hash."""
+    anchor = max(1, window // 3)
+    place_mask = np.uint64(2 ** (BLOCK_WINDOWS + window).bit_length() - 1)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for block in range(0, len(data) - window + 1, BLOCK_WINDOWS):
+        hashes = _window_hashes(data[block : block + BLOCK_WINDOWS + window - 1], anchor)
+        # With the place in the low bits, the minimum also tells where it is, and the leftmost wins a tie.
+        least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
+        for shift in _doublings(window - anchor + 1):
+            least = np.minimum(least[:-shift], least[shift:])
+        firsts = run_bounds(least)[:-1]
+        places = (least[firsts] & place_mask).astype(np.int64)
+        found.append((block + firsts, block + places, hashes[places]))
+    firsts, positions, hashes = map(np.concatenate, zip(*found))
+    is_new = run_bounds(positions)[:-1]
+    return firsts[is_new], positions[is_new], hashes[is_new]
+
+
+@dataclass(frozen=True)
+class Runs:
+    """All windows of a batch of documents, in runs that share a key. The windows of one run all differ."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    doc_ids: np.ndarray
+    row: np.ndarray
+    position: np.ndarray
+    length: np.ndarray
+    key: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> Runs:
+        """Windows whose anchor's key is among the ``crowded`` stand alone, keyed by all their bytes."""
+        data, offsets = raw_bytes(batch["text"])
+        firsts, anchors, hashes = _anchor_runs(data, window)
+        row = np.searchsorted(offsets, anchors, side="right") - 1
+        stops = np.minimum(np.append(firsts, len(data))[1:] + window - 1, offsets[row + 1])
+        firsts = np.maximum(firsts, offsets[row])
+        key, length = mix(hashes), stops - firsts
+
+        is_crowded = np.searchsorted(crowded, key, side="right") > np.searchsorted(crowded, key)
+        n_parts = np.where(length < window, 0, np.where(is_crowded, length - window + 1, 1))
+        position = ranges(firsts, n_parts)
+        part_keys, part_offsets = np.repeat(key, n_parts), offsets_of(n_parts)
+        split = np.flatnonzero(is_crowded & (n_parts > 0))
+        for start, stop in stretches(length[split], BLOCK_WINDOWS):
+            runs = split[start:stop]
+            whole = _window_hashes(data[ranges(firsts[runs], length[runs])], window)
+            inside = ranges(offsets_of(length[runs])[:-1], n_parts[runs])
+            part_keys[ranges(part_offsets[runs], n_parts[runs])] = mix(whole[inside])
+        part_lengths = np.repeat(np.where(is_crowded, window, length), n_parts)
+        return cls(data, offsets, column(batch, "doc_id"), np.repeat(row, n_parts), position, part_lengths, part_keys)
+
+    def first_of_each_document(self) -> np.ndarray:
+        return np.searchsorted(self.row, np.arange(len(self.doc_ids)))
+
+    def excerpts(self, runs: np.ndarray) -> pa.Table:
+        """(doc_id, start, stop, key, content): the bytes that the windows of some runs cover."""
+        row, position, length = self.row[runs], self.position[runs], self.length[runs]
+        start = position - self.offsets[row]
+        return pa.table(
+            {
+                "doc_id": self.doc_ids[row],
+                "start": start.astype(np.int32),
+                "stop": (start + length).astype(np.int32),
+                "key": self.key[runs].view(np.int64),
+                "content": binary_array(self.data[ranges(position, length)], offsets_of(length)),
+            }
+        )

@@ -1,0 +1,98 @@
+"""Suffix arrays and longest previous factors over excerpts of documents.
+
+An excerpt table has the columns doc_id, start (a byte offset) and content (UTF-8 bytes). Text order is by
+doc_id, then by offset.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from formlens.llm.arrays import column, owners, ranges, raw_bytes, run_bounds
+
+# This byte never occurs in UTF-8, so it can end every suffix.
+TERMINATOR = 0xFF
+TEXT_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
+
+
+def _match_with_previous_smaller(suffix_array: np.ndarray, lcp: np.ndarray, floor: int) -> np.ndarray:
+    """Each suffix's common prefix with the nearest one before it in suffix order that starts earlier in the text.
+
+    All suffixes follow links backwards at once, carrying the least common prefix on the way, and give up
+    when it falls below ``floor``.
+    """
+    link, common = np.arange(-1, len(lcp)), np.concatenate([[0], lcp])
+    seeking = np.arange(len(suffix_array))
+    while len(seeking := seeking[(common[seeking] >= floor) & (suffix_array[link[seeking]] > suffix_array[seeking])]):
+        via = link[seeking]
+        common[seeking], link[seeking] = np.minimum(common[seeking], common[via]), link[via]
+    return np.where(common >= floor, common, 0)
+
+
+def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray, floor: int = 1) -> np.ndarray:
+    """For each suffix, the length of its longest prefix that also starts an earlier one; 0 if below ``floor``.
+
+    ``suffixes`` has one row per suffix in text order, filled up with at least one terminator. The best earlier
+    match is the previous or the next smaller position in the suffix array (Crochemore and Ilie, 2008).
+    """
+    suffix_array = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
+    ranked = suffixes[suffix_array]
+    differs = ranked[1:] != ranked[:-1]
+    differs[:, -1] = True
+    lcp = np.minimum(differs.argmax(axis=1), lengths[suffix_array[1:]])
+    factors = np.empty(len(suffixes), np.int64)
+    factors[suffix_array] = np.maximum(
+        _match_with_previous_smaller(suffix_array, lcp, floor),
+        _match_with_previous_smaller(suffix_array[::-1], lcp[::-1], floor)[::-1],
+    )
+    return factors
+
+
+def _terminated(excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The contents as rows of equal width, and their lengths."""
+    data, offsets = raw_bytes(excerpts["content"])
+    lengths = np.diff(offsets)
+    grid = np.full((len(lengths), lengths.max() + 1), TERMINATOR, np.uint8)
+    grid[np.arange(grid.shape[1]) < lengths[:, None]] = data
+    return grid, lengths
+
+
+def merge_spans(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    """Join byte ranges, given in text order, that overlap or touch: (doc_id, start, stop)."""
+    shift = owners(np.diff(run_bounds(doc_ids))) << 32
+    reach = np.maximum.accumulate(stops + shift)
+    is_bound = np.ones(len(starts) + 1, bool)
+    is_bound[1:-1] = (starts + shift)[1:] > reach[:-1]
+    first, last = is_bound[:-1], is_bound[1:]
+    return pa.table(
+        {"doc_id": doc_ids[first], "start": starts[first].astype("i4"), "stop": (reach - shift)[last].astype("i4")}
+    )
+
+
+def split_off_copies(excerpts: pa.Table, min_length: int) -> tuple[pa.Table, pa.Table]:
+    """The spans of the excerpts that are one previous factor from end to end, and the other excerpts.
+
+    This sorts only the first suffix of each. What matches a copy also matches its source, so the copies
+    can be left out of any later suffix array.
+    """
+    excerpts = excerpts.sort_by(TEXT_ORDER)
+    grid, lengths = _terminated(excerpts)
+    is_copy = longest_previous_factors(grid, lengths, min_length) == lengths
+    doc_ids, starts = column(excerpts, "doc_id")[is_copy], column(excerpts, "start")[is_copy]
+    return merge_spans(doc_ids, starts, starts + lengths[is_copy]), excerpts.filter(~is_copy)
+
+
+def previous_factor_spans(excerpts: pa.Table, min_length: int) -> pa.Table:
+    """The spans covered by previous factors of ``min_length`` bytes or more, from all suffixes that long."""
+    excerpts = excerpts.sort_by(TEXT_ORDER)
+    grid, lengths = _terminated(excerpts)
+    n_suffixes = lengths - min_length + 1
+    row, offset = owners(n_suffixes), ranges(0, n_suffixes)
+    widened = np.pad(grid, ((0, 0), (0, n_suffixes.max())), constant_values=TERMINATOR)
+    suffixes = sliding_window_view(widened, grid.shape[1], axis=1)[row, offset]
+    factors = longest_previous_factors(suffixes, lengths[row] - offset, min_length)
+    found = np.flatnonzero(factors)
+    starts = column(excerpts, "start")[row[found]] + offset[found]
+    return merge_spans(column(excerpts, "doc_id")[row[found]], starts, starts + factors[found])
