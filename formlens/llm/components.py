@@ -1,0 +1,81 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlens.llm.arrays import column
+from formlens.operators.joins import NARROW_ROW_BYTES, attach
+from formlens.runtime import checkpoint
+
+EDGES = "node long, other long"
+
+# A graph is contracted until it has so few edges that one task finishes it in some tens of megabytes.
+MAX_EDGES_IN_A_TASK = 500_000
+
+
+class Forest:
+    """Union-find over the nodes named in an array. Its methods take places in that array."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._names, self._number = np.unique(nodes, return_inverse=True)
+        self._root = np.arange(len(self._names))
+
+    def roots(self, places: np.ndarray) -> np.ndarray:
+        return self._root[self._number[places]]
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        while ((a := self.roots(left)) != (b := self.roots(right))).any():
+            np.minimum.at(self._root, np.maximum(a, b), np.minimum(a, b))
+            while ((above := self._root[self._root]) != self._root).any():
+                self._root = above
+
+    def stars(self) -> pa.RecordBatch:
+        """An edge from every node but the smallest of each tree to that one."""
+        is_joined = self._root != np.arange(len(self._root))
+        return pa.record_batch({"node": self._names[is_joined], "other": self._names[self._root[is_joined]]})
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        forest = Forest(np.concatenate([column(edges, "node"), column(edges, "other")]))
+        forest.join(np.arange(len(edges)), np.arange(len(edges), 2 * len(edges)))
+        yield forest.stars()
+
+
+def renamed(rows: DataFrame, name: str, names: DataFrame, row_key: str) -> DataFrame:
+    """Replace the values of column ``name`` that the stored table ``names`` (old, new) lists."""
+    joined = attach(rows, names.toDF(name, "_new"), name, names.count() * NARROW_ROW_BYTES, [row_key])
+    return joined.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable over ``edges`` (node, other), for all nodes but that one.
+
+    A large graph is contracted: every node moves to the neighbour with the least hash, itself included. That
+    removes a constant share of the nodes each time, whatever the graph's shape (Bogeholz et al., 2020).
+    """
+    return _components(edges, 0)
+
+
+def _components(edges: DataFrame, depth: int) -> DataFrame:
+    edges = checkpoint(edges.where("node != other").select("node", "other").distinct())
+    if edges.count() <= MAX_EDGES_IN_A_TASK:
+        return checkpoint(edges.coalesce(1).mapInArrow(_finish, EDGES).toDF("node", "component"))
+
+    def priority(name: str):
+        return F.struct(F.xxhash64(F.lit(depth), name).alias("hash"), F.col(name).alias("name"))
+
+    both_ways = edges.union(edges.select("other", "node")).groupBy("node")
+    moves = checkpoint(both_ways.agg(F.min(F.least(priority("node"), priority("other")))["name"].alias("component")))
+    moved = renamed(renamed(edges, "node", moves, "other"), "other", moves, "node")
+    moved = moved.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    labels = checkpoint(renamed(moves, "component", _components(moved, depth + 1), "node"))
+    smallest = checkpoint(labels.groupBy("component").agg(F.min("node")))
+    return checkpoint(renamed(labels, "component", smallest, "node").where("node != component"))

@@ -1,0 +1,126 @@
+"""Components of the graph that links the members of a group which pass a test, without listing its pairs.
+
+Tasks get tiles of bounded size, test only members that they have not yet connected, and return a spanning forest.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from formlens.llm.arrays import column, run_bounds, stretches
+from formlens.llm.components import EDGES, Forest, connected_components, renamed
+from formlens.operators.joins import NARROW_ROW_BYTES, attach
+from formlens.runtime import checkpoint, shuffle_width
+
+# Sizes in units of ``weight``, of which an ordinary member has about one.
+PART_WEIGHT = 64
+BLOCK_WEIGHT = 512
+WEIGHT_AT_ONCE = 8_192
+
+TILE = ("group", "first_block", "second_block")
+
+# Given a table of members, returns the test: which of the pairs of rows (left, right) are linked?
+TestMaker = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+
+
+def _tile_bounds(members: pa.Table) -> np.ndarray:
+    return run_bounds(*(column(members, name) for name in TILE))
+
+
+def _spanning_forest(members: pa.Table, make_test: TestMaker) -> pa.RecordBatch:
+    """In all tiles at once, each member in turn meets the later ones, until those that are left are connected."""
+    are_linked, forest = make_test(members), Forest(column(members, "component"))
+    left, sizes = np.arange(len(members)), np.diff(_tile_bounds(members))
+    while len(left):
+        firsts = np.cumsum(sizes) - sizes
+        pivot = np.repeat(left[firsts], sizes)
+        is_apart = forest.roots(pivot) != forest.roots(left)
+        a, b = pivot[is_apart], left[is_apart]
+        is_link = are_linked(a, b)
+        forest.join(a[is_link], b[is_link])
+        goes_on = np.logical_or.reduceat(is_apart, firsts) & (sizes > 2)
+        left, sizes = left[np.repeat(goes_on, sizes) & (left != pivot)], sizes[goes_on] - 1
+    return forest.stars()
+
+
+def _forests(tiled: DataFrame, make_test: TestMaker) -> DataFrame:
+    def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        unfinished = []
+        for batch in batches:
+            members = pa.concat_tables([*unfinished, pa.table(batch)])
+            bounds = _tile_bounds(members)[:-1]
+            for first, last in stretches(np.add.reduceat(column(members, "weight"), bounds)[:-1], WEIGHT_AT_ONCE):
+                yield members[bounds[first] : bounds[last]]
+            unfinished = [members[bounds[-1] :]]
+        yield from unfinished
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spanning_forest(members, make_test) for members in whole_tiles(batches))
+
+    dealt = tiled.repartition(shuffle_width(tiled.sparkSession), *TILE)
+    return dealt.sortWithinPartitions(*TILE, "block", "node").mapInArrow(forests, EDGES)
+
+
+def _one_of(n_blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), n_blocks)
+
+
+def _all_of(n_blocks: Column) -> Column:
+    return F.sequence(F.lit(0), n_blocks - 1)
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """A small group is one tile. A large one is dealt into parts, each of which also gets its ``leader``."""
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    parts = F.when(F.col("node") == F.col("leader"), _all_of(n_parts)).otherwise(F.array(_one_of(n_parts)))
+    dealt = members.withColumn("block", F.explode(parts)).drop("n_parts", "leader")
+    return dealt.withColumns({"first_block": F.col("block"), "second_block": F.col("block")})
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The groups with several components: their ``main`` one, and how many blocks it and the others fill."""
+    sizes = members.groupBy("group", "component").agg(F.sum("weight").alias("weight")).groupBy("group")
+    return sizes.agg(
+        F.max_by("component", F.struct("weight", "component")).alias("main"),
+        F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("n_other"),
+    ).where("n_other > 0")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members meet, unless both belong to their group's main component."""
+    is_main, n_other = F.col("component") == F.col("main"), F.col("n_other")
+    block = F.when(is_main, n_other + _one_of("n_main")).otherwise(_one_of(n_other))
+    partner = F.explode(_all_of(F.when(is_main, n_other).otherwise(n_other + F.col("n_main"))))
+    dealt = members.withColumn("block", block).withColumn("partner", partner).where("partner != block")
+    tile = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    return dealt.withColumns(tile).drop("main", "n_main", "n_other", "partner")
+
+
+def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
+    """(node, component) as ``connected_components`` gives it, had every pair within every group been tested.
+
+    ``members`` has group, node, an integer weight and what the test reads; it is read several times. The first pass
+    is linear, and settles small groups and large groups of like members. The second tests the members that remain
+    outside their group's main component against all others, so no link is lost to the split.
+    """
+    members = members.withColumn("component", F.col("node"))
+    n_parts = F.ceil(F.sum("weight") / PART_WEIGHT).alias("n_parts")
+    large = checkpoint(members.groupBy("group").agg(n_parts, F.min("node").alias("leader")).where("n_parts > 1"))
+    n_large = large.count()
+    sized = attach(members, large, "group", n_large * NARROW_ROW_BYTES, ["node"])
+    components = connected_components(_forests(_parts(sized), make_test))
+    if not n_large:
+        return components
+
+    split = renamed(sized.where("n_parts > 1").select(*members.columns), "component", components, "group")
+    undecided = checkpoint(_undecided(split))
+    if not (n_undecided := undecided.count()):
+        return components
+    remaining = attach(split, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"]).where("n_other > 0")
+    return connected_components(_forests(_block_pairs(remaining), make_test).union(components))

@@ -1,0 +1,104 @@
+"""Word shingles and their b-bit MinHash signatures (Li and Konig, 2010)."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from formlens.llm.arrays import extend_hash, mix, offsets_of, word_hashes
+
+SHINGLES_AT_ONCE = 512
+
+
+def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's runs of ``n_words`` words. Fewer words make one shingle."""
+    words, lengths = word_hashes(texts)
+    runs = [words]
+    for shift in range(1, n_words):
+        runs.append(extend_hash(runs[-1][:-1], words[shift:]))
+    sets = []
+    for start, length in zip(offsets_of(lengths).tolist(), lengths.tolist()):
+        width = max(1, min(length, n_words))
+        shingles = np.sort(runs[width - 1][start : start + length - width + 1])
+        sets.append(np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]]))
+    return sets
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """``n_hashes`` minima per set, of which ``bits`` bits each are kept.
+
+    Two sets with a similarity of ``threshold`` share no band, or have too low an estimate, with a probability of at
+    most ``miss_rate`` each. For more similar sets both fall steeply.
+    """
+
+    threshold: float
+    n_hashes: int = 256
+    bits: int = 2
+    miss_rate: float = 1e-5
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if self.bits not in (1, 2, 4, 8) or self.n_hashes * self.bits % 64:
+            raise ValueError("bits must be 1, 2, 4 or 8, and the signature must fill whole 64-bit words")
+
+    @property
+    def band_size(self) -> int:
+        """The most minima per band that keep the miss rate."""
+        sizes = range(1, self.n_hashes + 1)
+        return max((n for n in sizes if (1 - self.threshold**n) ** (self.n_hashes // n) <= self.miss_rate), default=1)
+
+    @property
+    def n_bands(self) -> int:
+        return self.n_hashes // self.band_size
+
+    @property
+    def min_estimate(self) -> float:
+        """The estimate that sets at the threshold fall below no more often than the miss rate."""
+        agree, n, tail = self.threshold + (1 - self.threshold) / 2**self.bits, self.n_hashes, 0.0
+        for n_equal in range(n + 1):
+            tail += math.comb(n, n_equal) * agree**n_equal * (1 - agree) ** (n - n_equal)
+            if tail > self.miss_rate:
+                break
+        return self._corrected(n_equal)
+
+    def minima(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row per set. The least values are scrambled, so that their low bits are uniform."""
+        multipliers = mix(np.arange(1, self.n_hashes + 1)).astype(np.uint32) | 1
+        least = np.full((len(sets), self.n_hashes), 2**32 - 1, np.uint32)
+        for row, shingles in zip(least, sets):
+            for start in range(0, len(shingles), SHINGLES_AT_ONCE):
+                permuted = shingles[start : start + SHINGLES_AT_ONCE, None].astype(np.uint32) * multipliers
+                np.minimum(row, permuted.min(axis=0), out=row)
+        return mix(least)
+
+    def band_keys(self, minima: np.ndarray) -> np.ndarray:
+        """One key per band, made of whole minima, so that unlike sets all but never share one."""
+        bands = minima[:, : self.n_bands * self.band_size].reshape(len(minima), self.n_bands, self.band_size)
+        keys = np.arange(self.n_bands, dtype=np.uint64)
+        for place in range(self.band_size):
+            keys = extend_hash(keys, bands[..., place])
+        return keys
+
+    def signatures(self, minima: np.ndarray) -> np.ndarray:
+        """The low bits of the minima, packed into 64-bit words."""
+        shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
+        low = (minima % 2**self.bits).reshape(len(minima), self.n_hashes // len(shifts), len(shifts))
+        return np.bitwise_or.reduce(low << shifts, axis=2)
+
+    def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of pairs of signatures, from a count of the fields in which they differ."""
+        differs = left ^ right
+        for step in range(self.bits.bit_length() - 1):
+            differs |= differs >> 2**step
+        lowest_bits = np.uint64((2**64 - 1) // (2**self.bits - 1))
+        return self._corrected(self.n_hashes - np.bitwise_count(differs & lowest_bits).sum(axis=1))
+
+    def _corrected(self, n_equal: np.ndarray | int) -> np.ndarray | float:
+        """Discount the fields that agree by chance although their minima differ."""
+        chance = 1 / 2**self.bits
+        return (n_equal / self.n_hashes - chance) / (1 - chance)
