@@ -1,0 +1,57 @@
+"""A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts from membership probes alone.
+
+A count is quantised to the level 1 + floor(log2 count), and its key is inserted once for each level up to that.
+Probing level after level until one is absent gives the level back, or rarely a higher one. All bits of one probe
+lie in one 64-bit word, so a probe costs one access to memory.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+
+from formlens.llm.arrays import extend_hash
+
+# With these, about one probe in a hundred is a false positive.
+BITS_PER_ENTRY = 12
+BITS_PER_PROBE = 5
+
+
+def level_of(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts)[1]
+
+
+def expected_count(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have each level; 0 for level 0."""
+    return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0.0)
+
+
+def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bits in it that stand for each key at a level."""
+    hashes = extend_hash(keys, np.uint64(level))
+    bits = np.zeros(len(keys), np.uint64)
+    for shift in range(0, 6 * BITS_PER_PROBE, 6):
+        bits |= np.uint64(1) << (hashes >> shift & 63)
+    return (hashes >> 32).view(np.int64) * n_words >> 32, bits
+
+
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words of a filter sized for these distinct keys and their positive counts."""
+    levels = level_of(counts)
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for level in range(1, levels.max(initial=0) + 1):
+        keys, levels = keys[levels >= level], levels[levels >= level]
+        np.bitwise_or.at(words, *_probe(keys, level, len(words)))
+    return words
+
+
+def probe_levels(words: np.ndarray, first_word: np.ndarray, n_words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's level in its own filter, which is the ``n_words`` of ``words`` from its ``first_word``."""
+    levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    for level in count(1):
+        word, bits = _probe(keys[present], level, n_words[present])
+        present = present[words[first_word[present] + word] & bits == bits]
+        if not len(present):
+            return levels
+        levels[present] = level
