@@ -1,0 +1,137 @@
+"""Each operator applied with production settings to a whole table of the folder ``data``."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.llm import toxicity
+from formlens.llm.exact_dedup import find_exact_duplicates
+from formlens.llm.html_text import extract_main_text
+from formlens.llm.language_model import LanguageModel
+from formlens.llm.near_dedup import find_near_duplicates
+from formlens.llm.packing import pack_documents
+from formlens.llm.repeats import remove_repeats
+from formlens.llm.segmentation import PieceCodec
+from formlens.llm.tables import read_table
+from formlens.llm.top_k import top_k_inner_products
+from formlens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from formlens.runtime import spread
+
+__all__ = [
+    "nearest_embeddings",
+    "toxicity_scores",
+    "url_verdicts",
+    "exact_duplicates",
+    "packed_pieces",
+    "repeated_passages",
+    "page_texts",
+    "near_duplicates",
+    "language_model_scores",
+    "piece_segmentations",
+]
+
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUANTISATION_STEPS = 64
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+# The number of folds, and the one that each model does not learn from.
+TOXICITY_HOLDOUT = (3, 1)
+LANGUAGE_HOLDOUT = (7, 2)
+
+
+def _documents(spark: SparkSession, data: str) -> DataFrame:
+    return spread(read_table(spark, data, "documents"))
+
+
+def _is_in_fold(n_folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def fit_toxicity_model(docs: DataFrame, data: str) -> toxicity.ToxicityModel:
+    """The model of the documents that the table ``labels`` covers, but for the held-out ones."""
+    labels = read_table(docs.sparkSession, data, "labels")
+    return toxicity.ToxicityModel.fit(docs, labels.where(~_is_in_fold(*TOXICITY_HOLDOUT)))
+
+
+def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the largest inner product, in steps of 1/64."""
+
+    def quantised(value: Column) -> Column:
+        scaled = QUANTISATION_STEPS * value.cast("double")
+        # Doubles from 2**52 up are whole already, and ``floor`` would make NaN and infinities finite.
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled)).otherwise(scaled)
+
+    vectors = read_table(spark, data, "embeddings").withColumn("embedding", F.transform("embedding", quantised))
+    found = top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, N_NEIGHBOURS)
+    return found.withColumn("score", F.col("score").try_cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's toxicity score, whether it reaches 0.7, and whether its label was held out from training."""
+    docs = _documents(spark, data)
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    held_out = _is_in_fold(*TOXICITY_HOLDOUT).alias("held_out")
+    return fit_toxicity_model(docs, data).score(docs).select("doc_id", held_out, "score", predicted.alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, data: str) -> DataFrame:
+    """Allow or block every page's URL, by the longest fitting rule or else by its host's place in the link graph."""
+    return filter_urls(read_table(spark, data, "pages"), URL_RULES)
+
+
+def exact_duplicates(spark: SparkSession, data: str) -> DataFrame:
+    """For every document, the group of those equal to it but for white space, and the one that stays."""
+    return find_exact_duplicates(read_table(spark, data, "documents"))
+
+
+def packed_pieces(spark: SparkSession, data: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
+    """For every document, how much of it repeats earlier passages of 100 bytes, and a digest of the rest."""
+    return remove_repeats(_documents(spark, data)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(spread(read_table(spark, data, "pages")))
+
+
+def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
+    """For every document, its component among those that share 80% of their word pairs."""
+    return find_near_duplicates(_documents(spark, data), n_words=2)
+
+
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's log10 probability under a word-pair model and an add-one baseline, a seventh being held out."""
+    docs, held_out = _documents(spark, data), _is_in_fold(*LANGUAGE_HOLDOUT)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def piece_segmentations(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's four best segmentations into pieces, each with a digest of the text that it decodes to."""
+    codec = PieceCodec(spark)
+    encoded = codec.encode(_documents(spark, data))
+    return encoded.withColumns({"n_pieces": F.size("ids"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)})

@@ -1,0 +1,60 @@
+"""The steps from raw documents to packed training sequences. Each takes (spark, docs, data) and returns a table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.llm.exact_dedup import find_exact_duplicates
+from formlens.llm.near_dedup import find_near_duplicates
+from formlens.llm.packing import pack_documents
+from formlens.llm.queries import fit_toxicity_model
+from formlens.llm.repeats import remove_repeats
+from formlens.llm.tables import kept_documents, one_row_per_id, read_table
+from formlens.sources.folders import Folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """Drop the documents that a classifier, fitted on the table ``labels`` in ``data``, takes to be toxic."""
+    return fit_toxicity_model(docs, data).drop_toxic(docs)
+
+
+def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """Keep one of the documents that are equal but for white space."""
+    return kept_documents(docs, find_exact_duplicates(docs))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    return kept_documents(docs, find_near_duplicates(docs))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """Cut later copies of passages out of the texts. A document goes only if all of its text is cut."""
+    cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes").select("doc_id", "text")
+    joined = cut.join(one_row_per_id(docs).drop("text"), "doc_id")
+    return joined.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+    """The pieces of the tokenised documents, with their ids and their places in sequences of 1,024 tokens."""
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data: str, output: str | None = None
+) -> DataFrame:
+    """Apply the named stages to the table ``documents`` in ``data``, and return the result of the last.
+
+    Each result is stored as Parquet under its name and read from there, so a lost executor costs no earlier stage.
+    Without ``output``, the tables go to a new folder in the session's shared scratch space.
+    """
+    folder, docs = Folder.for_job(spark, output), read_table(spark, data, "documents")
+    for name, stage in stages:
+        stage(spark, docs, data).write.parquet((folder / name).path)
+        docs = folder.read_table(name)
+    return docs
