@@ -83,12 +83,13 @@ def _parts(members: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame) -> DataFrame:
-    """The groups with several components: their ``main`` one, and how many blocks it and the others fill."""
+    """The split groups with several components: their ``main`` one, and how many blocks it and the others fill."""
     sizes = members.groupBy("group", "component").agg(F.sum("weight").alias("weight")).groupBy("group")
+    rest = F.when(F.sum("weight") > PART_WEIGHT, F.sum("weight") - F.max("weight"))
     return sizes.agg(
         F.max_by("component", F.struct("weight", "component")).alias("main"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("n_other"),
+        F.ceil(rest / BLOCK_WEIGHT).alias("n_other"),
     ).where("n_other > 0")
 
 
@@ -102,14 +103,19 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     return dealt.withColumns(tile).drop("main", "n_main", "n_other", "partner")
 
 
-def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("group", F.explode("groups")).drop("groups")
+
+
+def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
     """(node, component) as ``connected_components`` gives it, had every pair within every group been tested.
 
-    ``members`` has group, node, an integer weight and what the test reads; it is read several times. The first pass
-    is linear, and settles small groups and large groups of like members. The second tests the members that remain
+    ``nodes`` has one row per node: its ``groups``, an integer ``weight`` and what the test reads. The first pass is
+    linear, and settles small groups and large groups of like members. The second tests the members that remain
     outside their group's main component against all others, so no link is lost to the split.
     """
-    members = members.withColumn("component", F.col("node"))
+    nodes = checkpoint(nodes).withColumn("component", F.col("node"))
+    members = _members(nodes)
     n_parts = F.ceil(F.sum("weight") / PART_WEIGHT).alias("n_parts")
     large = checkpoint(members.groupBy("group").agg(n_parts, F.min("node").alias("leader")).where("n_parts > 1"))
     n_large = large.count()
@@ -118,9 +124,9 @@ def link_within_groups(members: DataFrame, make_test: TestMaker) -> DataFrame:
     if not n_large:
         return components
 
-    split = renamed(sized.where("n_parts > 1").select(*members.columns), "component", components, "group")
-    undecided = checkpoint(_undecided(split))
+    members = _members(renamed(nodes, "component", components, "node"))
+    undecided = checkpoint(_undecided(members))
     if not (n_undecided := undecided.count()):
         return components
-    remaining = attach(split, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"]).where("n_other > 0")
+    remaining = attach(members, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"]).where("n_other > 0")
     return connected_components(_forests(_block_pairs(remaining), make_test).union(components))

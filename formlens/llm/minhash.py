@@ -46,6 +46,10 @@ class MinHash:
         if self.bits not in (1, 2, 4, 8) or self.n_hashes * self.bits % 64:
             raise ValueError("bits must be 1, 2, 4 or 8, and the signature must fill whole 64-bit words")
 
+    @property
+    def n_bytes(self) -> int:
+        return self.n_hashes * self.bits // 8
+
     @property
     def band_size(self) -> int:
         """The most minima per band that keep the miss rate."""

@@ -19,6 +19,7 @@ from formlens.llm.linking import TestMaker, link_within_groups
 from formlens.llm.minhash import MinHash, shingle_sets
 from formlens.llm.parcels import PARCELS, pack_sightings, slots_with_shared_keys
 from formlens.llm.tables import bucket_count, join_by_id, one_row_per_id, texts_of
+from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.runtime import checkpoint
 
 SHINGLE_WORDS = 5
@@ -50,8 +51,8 @@ def sketch(texts: DataFrame, n_words: int, scheme: MinHash) -> DataFrame:
     return texts.mapInArrow(sketches, "doc_id long, n_shingles long, signature binary, bands array<long>")
 
 
-def _band_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:
-    """The members of the band buckets that hold more than one document."""
+def _shared_bands(sketches: DataFrame, scheme: MinHash) -> DataFrame:
+    """The documents that share a band with another, with the keys of those bands as their ``groups``."""
     n_buckets = bucket_count(sketches.sparkSession, sketches.count() * scheme.n_bands, BAND_KEYS_PER_BUCKET)
 
     def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,9 +62,9 @@ def _band_members(sketches: DataFrame, scheme: MinHash) -> DataFrame:
             yield pack_sightings(keys.view(np.uint64), doc_ids, ranges(0, n_keys), n_buckets)
 
     shared = slots_with_shared_keys(sketches.select("doc_id", "bands").mapInArrow(sightings, PARCELS))
-    keys = F.transform("slots", lambda slot: F.col("bands")[slot]).alias("keys")
-    members = checkpoint(sketches.join(shared, "doc_id").select(F.col("doc_id").alias("node"), "signature", keys))
-    return members.select(F.explode("keys").alias("group"), "node", F.lit(1).alias("weight"), "signature")
+    return sketches.join(shared, "doc_id").selectExpr(
+        "doc_id AS node", "transform(slots, slot -> bands[slot]) AS groups", "1 AS weight", "signature"
+    )
 
 
 def _estimate_test(scheme: MinHash) -> TestMaker:
@@ -76,6 +77,23 @@ def _estimate_test(scheme: MinHash) -> TestMaker:
     return make
 
 
+def _candidate_clusters(sketches: DataFrame, scheme: MinHash) -> DataFrame:
+    """(doc_id, cluster, signature) for the documents that are like another by their sketches.
+
+    Of those with one and the same signature only the first is banded, so a group of copies crowds no bucket.
+    """
+    worded = sketches.where("n_shingles > 0")
+    firsts = worded.groupBy("signature").agg(F.when(F.count("*") > 1, F.min("doc_id")).alias("first_id"))
+    firsts = checkpoint(firsts.dropna())
+    marked = attach(worded, firsts, "signature", firsts.count() * (NARROW_ROW_BYTES + scheme.n_bytes), ["doc_id"])
+    marked = marked.withColumn("node", F.coalesce("first_id", "doc_id"))
+
+    clusters = link_within_groups(_shared_bands(marked.where("node = doc_id"), scheme), _estimate_test(scheme))
+    with_roots = clusters.union(clusters.select("component", "component").distinct())
+    placed = attach(marked, with_roots, "node", 2 * clusters.count() * NARROW_ROW_BYTES, ["doc_id"])
+    return placed.select("doc_id", F.coalesce("component", "first_id").alias("cluster"), "signature").dropna()
+
+
 def _exact_test(scheme: MinHash, n_words: int) -> TestMaker:
     """Compares the full sets of the pairs whose estimate is high enough."""
     make_estimate_test = _estimate_test(scheme)
@@ -117,14 +135,12 @@ def find_near_duplicates(
         raise ValueError("n_words must be at least 1")
     scheme, texts = MinHash(threshold, **settings), one_row_per_id(texts_of(docs))
     sketches = checkpoint(sketch(texts, n_words, scheme))
-    clusters = link_within_groups(_band_members(sketches, scheme), _estimate_test(scheme))
-    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("doc_id", "group")
-
-    signed = clusters.join(sketches.select("doc_id", "signature"), "doc_id")
-    members = join_by_id(texts, signed, extra_bytes=scheme.n_hashes * scheme.bits // 8)
+    members = join_by_id(texts, _candidate_clusters(sketches, scheme), extra_bytes=scheme.n_bytes)
     weight = 1 + F.floor(F.octet_length("text") / BYTES_PER_WEIGHT)
-    members = checkpoint(members.withColumnRenamed("doc_id", "node").withColumn("weight", weight))
-    components = link_within_groups(members, _exact_test(scheme, n_words)).toDF("doc_id", "component_id")
+    nodes = members.select(
+        F.col("doc_id").alias("node"), F.array("cluster").alias("groups"), weight.alias("weight"), "signature", "text"
+    )
+    components = link_within_groups(nodes, _exact_test(scheme, n_words)).toDF("doc_id", "component_id")
 
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
