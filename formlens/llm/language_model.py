@@ -32,6 +32,9 @@ NOVELTY = 30.0
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 MAX_BROADCAST_BYTES = 192 * 2**20
 
+# Scoring needs some forty times the size of its texts, in a process that also holds the model.
+SCORED_BYTES = 2**20
+
 # The hash of the token that ends a text. It also stands before the first word, as its context.
 BOUNDARY = 0
 
@@ -219,7 +222,7 @@ class LanguageModel:
         arrays, order = texts.sparkSession.sparkContext.broadcast(tuple(store)), self.order
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sized(batches):
+            for batch in sized(batches, SCORED_BYTES):
                 ngrams = Ngrams(batch["text"], order)
                 levels, counts = _Store(*arrays.value).look_up(ngrams.keys, ngrams.is_word)
                 yield smoothing.scores(batch["doc_id"], ngrams, levels, counts)
@@ -228,7 +231,7 @@ class LanguageModel:
 
     def _score_by_asking_shards(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
         order, n_shards = self.order, self.n_shards
-        n_batches = bucket_count(texts.sparkSession, text_bytes(texts), BATCH_BYTES)
+        n_batches = bucket_count(texts.sparkSession, text_bytes(texts), SCORED_BYTES)
         numbered = texts.withColumn("batch", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_batches)))
         batches = checkpoint(numbered).groupBy("batch")
 
