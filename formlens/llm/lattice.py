@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from formlens.llm.arrays import offsets_of, owners, raw_bytes, run_bounds
+from formlens.llm.arrays import offsets_of, owners, raw_bytes, run_bounds, text_stretches
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 SCORE_UNIT = 1e-6
@@ -25,15 +25,20 @@ SCORE_UNIT = 1e-6
 FALLBACK_PENALTY = 10.0
 NO_ALTERNATIVE = 2**62
 
+# A lattice takes some two hundred times the size of its words.
+LATTICE_BYTES = 2**17
+
 
 class Vocabulary(NamedTuple):
     """The pieces as the bytes that they decode to, and a trie of those that can match a text."""
 
-    spellings: list[bytes]
+    # One more spelling than there are ids; it is empty and stands for any id that is not one.
+    spellings: pa.Array
     scores: np.ndarray
     byte_ids: np.ndarray
-    # The way to trie node i + 1, as 256 * parent + byte, and the piece that ends at each node, or -1.
-    trie_ways: np.ndarray
+    # Bit 256 * node + byte is set for each branch. Then the node that each leads to, and each node's piece or -1.
+    trie_branches: np.ndarray
+    trie_children: np.ndarray
     trie_pieces: np.ndarray
 
     @classmethod
@@ -59,6 +64,9 @@ class Vocabulary(NamedTuple):
             ends.append(node)
         trie_pieces = np.full(len(nodes) + 1, -1, np.int32)
         trie_pieces[ends] = ordinary
+        numbers, children = map(np.array, zip(*sorted(nodes.items())))
+        branches = np.zeros(4 * len(trie_pieces), np.uint64)
+        np.bitwise_or.at(branches, numbers >> 6, np.uint64(1) << (numbers & 63).astype(np.uint64))
 
         given = np.array([processor.get_score(number) for number in ordinary])
         if (given == np.floor(given)).all():
@@ -67,19 +75,23 @@ class Vocabulary(NamedTuple):
         scores = np.full(len(ids), given.min() - FALLBACK_PENALTY)
         scores[ordinary] = given
         scores = np.rint(scores / SCORE_UNIT).astype(np.int64)
-        return cls(spellings, scores, np.array(byte_ids, np.int32), np.array(list(nodes)), trie_pieces)
+        spellings = pa.array([*spellings, b""], pa.large_binary())
+        return cls(spellings, scores, np.array(byte_ids, np.int32), branches, children, trie_pieces)
 
 
 def _matches(vocabulary: Vocabulary, data: np.ndarray, word_end: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """(start, length, piece) of every piece at every byte, shortest first, then the bytes of unknown characters."""
-    trie = np.zeros(256 * len(vocabulary.trie_pieces), np.int32)
-    trie[vocabulary.trie_ways] = np.arange(1, len(vocabulary.trie_pieces))
+    n_branches_before = offsets_of(np.bitwise_count(vocabulary.trie_branches))
     starts_character = np.append(data & 0xC0 != 0x80, True)
     has_piece = np.zeros(len(data), bool)
     start = characters = np.flatnonzero(starts_character[:-1]).astype(np.int32)
     node, length = np.zeros(len(start), np.int32), 0
     while len(start):
-        node, length = trie[256 * node + data[start + length]], length + 1
+        byte, length = data[start + length], length + 1
+        slot = 4 * node + (byte >> 6)
+        up_to_branch = vocabulary.trie_branches[slot] << (63 - (byte & 63))
+        child = vocabulary.trie_children[n_branches_before[slot] + np.bitwise_count(up_to_branch) - 1]
+        node = np.where(up_to_branch >> 63, child, 0)
         piece = vocabulary.trie_pieces[node]
         matched = start[piece >= 0]
         yield matched, np.full(len(matched), length, np.int32), piece[piece >= 0]
@@ -140,6 +152,9 @@ class Lattice:
         Partial paths grow from the end. The forward score of the node that one has reached is exactly the best that
         the rest can add, so no path is followed that is not part of the next result.
         """
+        if not words:
+            yield 0, []
+            return
         first_nodes, last_nodes = self._first_node[words].tolist(), self._last_node[words].tolist()
         newest_first = count(0, -1)
         agenda = [(0, next(newest_first), len(words) - 1, last_nodes[-1], None)]
@@ -160,3 +175,10 @@ class Lattice:
                 estimate = loss_without_rest - self._score.item(edge) - self._forward.item(source)
                 longer = (place, self._piece.item(edge), tail)
                 heapq.heappush(agenda, (estimate, next(newest_first), place, source, longer))
+
+
+def best_paths(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, ...]:
+    """The best pieces of any number of words, laid end to end; and per word their number, score and margin."""
+    lattices = (Lattice(vocabulary, words[part]) for part in [slice(0), *text_stretches(words, LATTICE_BYTES)])
+    parts = [(one.best_ids, np.diff(one.best_offsets), one.best_score, one.margin) for one in lattices]
+    return tuple(map(np.concatenate, zip(*parts)))

@@ -131,7 +131,5 @@ def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, data: str) -> DataFrame:
-    """Every document's four best segmentations into pieces, each with a digest of the text that it decodes to."""
-    codec = PieceCodec(spark)
-    encoded = codec.encode(_documents(spark, data))
-    return encoded.withColumns({"n_pieces": F.size("ids"), "decoded_sha256": F.sha2(codec.decode("ids"), 256)})
+    """Every document's four best segmentations into pieces, each decoded again and compared with the text."""
+    return PieceCodec(spark).encode(_documents(spark, data), verify=True).withColumn("n_pieces", F.size("ids"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from formlens.llm.arrays import (
     raw_bytes,
     sized,
     stretches,
+    text_stretches,
 )
-from formlens.llm.lattice import NO_ALTERNATIVE, SCORE_UNIT, Lattice, Vocabulary
+from formlens.llm.lattice import NO_ALTERNATIVE, SCORE_UNIT, Lattice, Vocabulary, best_paths
 from formlens.llm.tables import texts_of
 from formlens.llm.tokenizing import read_model
 
@@ -32,45 +33,59 @@ IDS_PER_BATCH = 2**20
 SEGMENTATIONS = "doc_id long, rank int, score double, ids array<int>"
 
 
-def _alternatives(lattice: Lattice, words: np.ndarray, n_best: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The score and the ids of one text's best segmentations.
+def _segmentations(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """For each text, the score and the ids of its best segmentations.
 
-    They can differ from the very best only in the n - 1 words whose second choice loses least, so the search is
-    confined to the chain of those.
+    They can differ from the very best only in the n - 1 words whose second choice loses least, so the backward search
+    is confined to the chain of those.
     """
-    n_ids = lattice.best_offsets[words + 1] - lattice.best_offsets[words]
-    best, offsets = lattice.best_ids[ranges(lattice.best_offsets[words], n_ids)], offsets_of(n_ids)
-    score, margins = int(lattice.best_score[words].sum()), lattice.margin[words]
-    close = np.sort(np.argsort(margins, kind="stable")[: n_best - 1])
-    close = close[margins[close] < NO_ALTERNATIVE]
-    if not len(close):
-        yield score, best
-        return
-    settled = [best[start:stop] for start, stop in zip([0, *offsets[close + 1]], [*offsets[close], len(best)])]
-    for loss, choices in islice(lattice.paths(words[close].tolist()), n_best):
-        parts = [part for pair in zip(settled, choices) for part in pair]
-        yield score - loss, np.concatenate([*parts, settled[-1]], dtype=np.int32)
-
-
-def _segment(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int) -> Iterator[pa.RecordBatch]:
-    data, offsets = raw_bytes(batch["text"])
+    data, offsets = raw_bytes(texts)
     is_space = data == ord(" ")
-    distinct, words, word_offsets = distinct_cells(data, offsets, is_space & ~np.roll(is_space, 1))
-    lattice = Lattice(vocabulary, distinct)
-    for first, last in stretches(n_best * np.diff(offsets), IDS_PER_BATCH):
-        found = []
-        for row in range(first, last):
-            alternatives = _alternatives(lattice, words[word_offsets[row] : word_offsets[row + 1]], n_best)
-            found += [(row, rank, score, ids) for rank, (score, ids) in enumerate(alternatives, 1)]
-        rows, ranks, scores, ids = zip(*found)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(list(rows)),
-                "rank": np.array(ranks, np.int32),
-                "score": np.array(scores) * SCORE_UNIT,
-                "ids": list_array(np.concatenate(ids), offsets_of(list(map(len, ids)))),
-            }
-        )
+    distinct, numbers, word_offsets = distinct_cells(data, offsets, is_space & ~np.roll(is_space, 1))
+    best_ids, n_ids, scores, margins = best_paths(vocabulary, distinct)
+    by_text, id_offsets = np.split(numbers, word_offsets[1:-1]), offsets_of(n_ids)
+
+    closest = (np.sort(np.argsort(margins[words], kind="stable")[: n_best - 1]) for words in by_text)
+    open_places = [places[margins[words[places]] < NO_ALTERNATIVE] for words, places in zip(by_text, closest)]
+    open_words = np.unique(np.concatenate([words[places] for words, places in zip(by_text, open_places)]))
+    lattice = Lattice(vocabulary, distinct.take(open_words))
+    for words, places in zip(by_text, open_places):
+        best, starts = best_ids[ranges(id_offsets[words], n_ids[words])], offsets_of(n_ids[words])
+        settled = [best[start:stop] for start, stop in zip([0, *starts[places + 1]], [*starts[places], len(best)])]
+        paths, score = lattice.paths(np.searchsorted(open_words, words[places]).tolist()), scores[words].sum()
+        yield [
+            (score - loss, np.concatenate([*chain(*zip(settled, choices)), settled[-1]], dtype=np.int32))
+            for loss, choices in islice(paths, n_best)
+        ]
+
+
+def _spelled(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    """The bytes that lists of ids stand for, without the leading space. The last of the spellings is empty."""
+    lengths, texts = np.asarray(lists.value_lengths().fill_null(0)), []
+    for first, last in stretches(lengths, IDS_PER_BATCH):
+        numbers = np.asarray(lists[first:last].flatten().fill_null(-1)).view(np.uint32)
+        data, offsets = raw_bytes(spellings.take(np.minimum(numbers, len(spellings) - 1)))
+        spelled = binary_array(data, offsets[offsets_of(lengths[first:last])])
+        texts.append(pc.if_else(pc.starts_with(spelled, " "), pc.binary_replace_slice(spelled, 0, 1, ""), spelled))
+    return pa.concat_arrays(texts)
+
+
+def _segment(batch: pa.RecordBatch, vocabulary: Vocabulary, n_best: int, verify: bool) -> Iterator[pa.RecordBatch]:
+    texts = batch["text"].cast(pa.binary())
+    spaced = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+    per_text = enumerate(_segmentations(spaced, vocabulary, n_best))
+    for part in text_stretches(texts, 1 + IDS_PER_BATCH // n_best):
+        some = islice(per_text, part.stop - part.start)
+        rows, ranks, scores, ids = zip(*((row, rank, *one) for row, own in some for rank, one in enumerate(own, 1)))
+        found = {
+            "doc_id": batch["doc_id"].take(list(rows)),
+            "rank": np.array(ranks, np.int32),
+            "score": np.array(scores) * SCORE_UNIT,
+            "ids": list_array(np.concatenate(ids), offsets_of(list(map(len, ids)))),
+        }
+        if verify:
+            found["round_trip"] = pc.equal(_spelled(found["ids"], vocabulary.spellings), texts.take(list(rows)))
+        yield pa.record_batch(found)
 
 
 class PieceCodec:
@@ -82,11 +97,12 @@ class PieceCodec:
     def __init__(self, spark: SparkSession, model: str = MODEL):
         self._vocabulary = spark.sparkContext.broadcast(tuple(Vocabulary.of(read_model(model))))
 
-    def encode(self, docs: DataFrame, n_best: int = N_BEST) -> DataFrame:
+    def encode(self, docs: DataFrame, n_best: int = N_BEST, verify: bool = False) -> DataFrame:
         """The ``n_best`` likeliest segmentations of each row of ``docs`` (doc_id, text), or all if it has fewer.
 
         Returns doc_id, rank (from 1), score (the natural log probability) and ids, without a shuffle. Tied
-        segmentations come in an order that depends on the text alone.
+        segmentations come in an order that depends on the text alone. With ``verify``, each is decoded again, and
+        ``round_trip`` says whether that gave the text back.
 
         A null or empty text has one segmentation, without ids. Repeated rows and rows without an id are encoded like
         any other, long texts are encoded whole, and no rows give no rows.
@@ -97,10 +113,10 @@ class PieceCodec:
 
         def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sized(batches):
-                yield from _segment(batch, Vocabulary(*vocabulary.value), n_best)
+                yield from _segment(batch, Vocabulary(*vocabulary.value), n_best, verify)
 
-        spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), F.make_valid_utf8("text")))
-        return texts_of(docs).withColumn("text", spaced).mapInArrow(segment, SEGMENTATIONS)
+        texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+        return texts.mapInArrow(segment, f"{SEGMENTATIONS}, round_trip boolean" if verify else SEGMENTATIONS)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids.
@@ -112,16 +128,7 @@ class PieceCodec:
 
         @F.arrow_udf("binary")
         def spell(lists: pa.Array) -> pa.Array:
-            spellings = pa.array([*Vocabulary(*vocabulary.value).spellings, b""], pa.large_binary())
-            lengths = np.asarray(lists.value_lengths().fill_null(0))
-            texts = []
-            for first, last in stretches(lengths, IDS_PER_BATCH):
-                numbers = np.asarray(lists[first:last].flatten().fill_null(-1)).view(np.uint32)
-                data, offsets = raw_bytes(spellings.take(np.minimum(numbers, len(spellings) - 1)))
-                spelled = binary_array(data, offsets[offsets_of(lengths[first:last])])
-                unspaced = pc.binary_replace_slice(spelled, 0, 1, "")
-                texts.append(pc.if_else(pc.starts_with(spelled, " "), unspaced, spelled))
-            return pa.concat_arrays(texts)
+            return _spelled(lists, Vocabulary(*vocabulary.value).spellings)
 
         ids = F.col(ids) if isinstance(ids, str) else ids
         return F.make_valid_utf8(spell(ids.try_cast("array<int>")).cast("string"))

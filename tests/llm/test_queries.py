@@ -9,6 +9,7 @@ import pytest
 
 from formlens.llm import queries, queries_sql
 from formlens.llm.__main__ import main
+from formlens.llm.segmentation import PieceCodec
 from tests.llm.support import by_id
 from tests.llm.test_repeats import brute_force
 from tests.support import assert_same_rows, run_sql, sample_table
@@ -52,8 +53,8 @@ def test_repeated_passages_equal_brute_force(spark, data, texts):
 
 
 def test_segmentations_decode_to_their_documents(spark, data, texts):
-    found = queries.piece_segmentations(spark, data).select("doc_id", "decoded_sha256").distinct()
-    assert by_id(found) == {doc_id: (hashlib.sha256(text.encode()).hexdigest(),) for doc_id, text in texts.items()}
+    found = queries.piece_segmentations(spark, data).select("doc_id", PieceCodec(spark).decode("ids"), "round_trip")
+    assert by_id(found.distinct()) == {doc_id: (text, True) for doc_id, text in texts.items()}
 
 
 def test_packed_pieces_cover_all_documents_with_under_one_percent_padding(spark, data, texts):

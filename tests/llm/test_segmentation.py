@@ -28,7 +28,7 @@ def processor():
 @pytest.mark.parametrize("n_best", [1, 7])
 def test_scores_are_the_best_of_all_segmentations(spark, codec, n_best):
     vocabulary, draw = Vocabulary.of(read_model(MODEL)), random.Random(0)
-    pieces = {vocabulary.spellings[n].decode(): vocabulary.scores[n] for n in vocabulary.trie_pieces if n >= 0}
+    pieces = {vocabulary.spellings[n].as_py().decode(): vocabulary.scores[n] for n in vocabulary.trie_pieces if n >= 0}
 
     @functools.cache
     def best_scores(text):
@@ -49,11 +49,11 @@ def test_scores_are_the_best_of_all_segmentations(spark, codec, n_best):
 
 def test_every_segmentation_decodes_to_its_text(spark, codec, processor):
     rows = with_odd_rows([prose(50, 1), "  two  spaces ", prose(40_000, 2), "ab" * 20_000, "a ▁ mark", "<s> <0x41>"])
-    found = codec.encode(documents(spark, rows)).withColumn("text", codec.decode("ids")).collect()
+    found = codec.encode(documents(spark, rows), verify=True).withColumn("text", codec.decode("ids")).collect()
     texts = Counter((doc_id, text or "") for doc_id, text in rows)
     assert Counter((row.doc_id, row.text) for row in found if row.rank == 1) == texts
     assert {(row.doc_id, row.text) for row in found} == set(texts)
-    assert all(processor.decode(row.ids) == row.text for row in found)
+    assert all(row.round_trip and processor.decode(row.ids) == row.text for row in found)
 
 
 def test_decoding_reads_the_librarys_ids_and_survives_odd_ones(spark, codec, processor):
