@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import re
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from formlens.llm.arrays import distinct_cells, offsets_of, ranges, raw_bytes
+from formlens.llm.arrays import distinct_cells, ranges, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_MODEL_BYTES = 64 * 2**20
 MAX_REMEMBERED_BYTES = 128 * 2**20
 BYTES_PER_ENTRY = 128
-CELLS_PER_CALL = 10_000
 
 ID = np.dtype("<u4")
 
@@ -29,6 +29,13 @@ STARTS_NO_SPACE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in BYTES])
 IS_PUNCTUATION = (BYTES > 0x20) & (BYTES < 0x7F) & ~IS_ALPHANUMERIC
 
+# Latin and Cyrillic letters, perhaps after one space.
+PLAIN_WORD = re.compile(r" ?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0400-\u0481]*")
+
+# A byte-level model writes the bytes that do not print as the characters from U+0100 on.
+UNPRINTED = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_SYMBOLS = [256 + UNPRINTED.index(byte) if byte in UNPRINTED else byte for byte in range(256)]
+
 
 def read_model(path: str) -> bytes:
     """A tokenizer's file, small enough to broadcast. A bare file name is looked for in the folder $TOKENIZER_DIR."""
@@ -50,25 +57,23 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, as little-endian 32-bit integers."""
 
     def __init__(self, model: bytes):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._can_cut = _splits_like_byte_level(self._tokenizer)
+        self._model = self._tokenizer.model
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._can_cut = _splits_like_byte_level(self._tokenizer) and not any(map(PLAIN_WORD.fullmatch, self._added))
         self._known: dict[bytes, bytes] = {}
         self._n_known_bytes = 0
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
-        for start in range(0, len(texts), CELLS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + CELLS_PER_CALL]]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids = np.fromiter(chain.from_iterable(lists), ID).tobytes()
-            bounds = (offsets_of(list(map(len, lists))) * ID.itemsize).tolist()
-            encoded += [ids[first:last] for first, last in zip(bounds, bounds[1:])]
-        return encoded
+    def _encode_cell(self, cell: bytes) -> bytes:
+        """A plain word needs no splitting, and handing it straight to the model takes a third of the time."""
+        text = cell.decode(errors="replace")
+        if self._can_cut and PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(cell.decode("latin-1").translate(BYTE_SYMBOLS))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets.
@@ -87,7 +92,7 @@ class Encoder:
         cells, numbers, cell_offsets = distinct_cells(data, offsets, is_cut)
         cells = cells.to_numpy(zero_copy_only=False).tolist()
         new = [cell for cell in cells if cell not in self._known]
-        self._known.update(zip(new, self._encode_each(new)))
+        self._known.update(zip(new, map(self._encode_cell, new)))
         ids, id_offsets = raw_bytes(pa.array(map(self._known.get, cells), pa.large_binary()).take(numbers))
         self._n_known_bytes += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
         if self._n_known_bytes > MAX_REMEMBERED_BYTES:

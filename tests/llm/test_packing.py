@@ -13,7 +13,7 @@ from formlens.llm.bin_slack import fill_windows, fullest_multiset
 from formlens.llm.tokenizing import Encoder, read_model
 from tests.llm.support import documents, prose, with_odd_rows
 
-FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000aZé数7٣.!'_", "  ", "'s", "'ll", "word", "<|endoftext|>", "🙂"]
+FRAGMENTS = [*" \n\t\r\v\x1c\x85\xa0\u2003\u3000aZéíàЖ×数7٣.!'_", "  ", "'s", "'ll", "word", "<|endoftext|>", "🙂"]
 
 
 @pytest.fixture(scope="module", params=[packing.TOKENIZER, "word_bpe_49k.json"])
