@@ -25,6 +25,9 @@ PRIOR_TEXTS = 10
 # that, the model learns its training texts by heart from their rare words.
 MIN_EVIDENCE = np.log(3)
 
+# The subwords of a text take some thirty times its size, and training shares its process with Spark's planning.
+TRAINING_PART_BYTES = 2 * 2**20
+
 N_DIMENSIONS = 8
 N_STEPS = 100
 STEP_SIZE = 0.3
@@ -123,14 +126,14 @@ class SubwordClassifier(NamedTuple):
     biases: np.ndarray
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 0) -> SubwordClassifier:
+    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, seed: int = 0) -> SubwordClassifier:
         """Train embeddings and softmax together on boolean labels, with both classes weighing the same.
 
         Given one class only, the model gives it to every text. Given no texts, it gives every text one half.
         """
-        parts = list(text_stretches(texts))
-        subwords, evidence = _telling_subwords((Bags.of(texts[part]), labels[part]) for part in parts)
-        bags = [Bags.of(texts[part]).restricted(subwords) for part in parts]
+        parts = list(text_stretches(texts, TRAINING_PART_BYTES))
+        subwords, evidence = _telling_subwords((Bags.of(texts[part].combine_chunks()), labels[part]) for part in parts)
+        bags = [Bags.of(texts[part].combine_chunks()).restricted(subwords) for part in parts]
         text_weights = 0.5 / np.bincount(labels, minlength=2)[labels.astype(int)]
 
         weights = np.random.default_rng(seed).normal(size=(N_DIMENSIONS, 2))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.arrays import column
+from formlens.llm.arrays import BATCH_BYTES, column
 from formlens.llm.subword_model import SubwordClassifier
 from formlens.llm.tables import one_row_per_id, or_empty, texts_of
 from formlens.runtime import cached, small_table
@@ -21,6 +22,9 @@ MAX_TRAINING_BYTES = 64 * 2**20
 
 THRESHOLD = 0.7
 
+SAMPLE = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "toxic": pa.bool_()})
+ROWS_PER_BATCH = 1_000
+
 
 def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
     """(doc_id, text, toxic): per class, whole texts in the order of a hash of their ids, up to half of each bound.
@@ -40,7 +44,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
                     chosen.append((doc_id, toxic))
                     room -= size
     sample = texts.join(F.broadcast(small_table(docs.sparkSession, chosen, "doc_id long, toxic boolean")), "doc_id")
-    return sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("doc_id")
+    ordered = sample.repartition(1 + max_bytes // BATCH_BYTES, "doc_id").sortWithinPartitions("doc_id")
+    rows = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"), "toxic").toLocalIterator()
+    batches = []
+    while some := [row.asDict() for row in islice(rows, ROWS_PER_BATCH)]:
+        batches.append(pa.RecordBatch.from_pylist(some, SAMPLE))
+    return pa.Table.from_batches(batches, SAMPLE)
 
 
 @dataclass(frozen=True)
@@ -57,7 +66,7 @@ class ToxicityModel:
         class only, the model gives it to every text. Given no labels, it scores every text one half.
         """
         sample = training_sample(docs, labels, max_rows, max_bytes)
-        return cls(SubwordClassifier.fit(sample["text"].combine_chunks(), column(sample, "toxic")))
+        return cls(SubwordClassifier.fit(sample["text"], column(sample, "toxic")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
