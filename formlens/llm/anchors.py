@@ -12,7 +12,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from formlens.llm.arrays import GOLDEN, binary_array, column, mix, offsets_of, ranges, raw_bytes, run_bounds, stretches
+from formlens.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    column,
+    gathered,
+    mix,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    stretches,
+)
 
 # Windows are hashed in blocks that fit the processor's cache.
 BLOCK_WINDOWS = 2**14
@@ -100,6 +111,6 @@ class Runs:
                 "start": start.astype(np.int32),
                 "stop": (start + length).astype(np.int32),
                 "key": self.key[runs].view(np.int64),
-                "content": binary_array(self.data[ranges(position, length)], offsets_of(length)),
+                "content": binary_array(gathered(self.data, position, length), offsets_of(length)),
             }
         )

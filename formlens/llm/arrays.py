@@ -57,13 +57,22 @@ def stretches(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(offsets_of(weights)[:-1] // limit).tolist())
 
 
+def gathered(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``data[ranges(starts, lengths)]``, without an index many times the size of the result."""
+    parts = (data[ranges(starts[first:last], lengths[first:last])] for first, last in stretches(lengths, 2**16))
+    return np.concatenate([data[:0], *parts])
+
+
 def column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(rows[name])
 
 
 def text_stretches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of about ``max_bytes`` of whole texts, which bound a task's memory whatever Spark's batch size."""
-    return (slice(*bounds) for bounds in stretches(np.asarray(pc.binary_length(texts)), max_bytes))
+    for bounds in stretches(np.asarray(pc.binary_length(texts)), max_bytes):
+        yield slice(*bounds)
+    # Arrow keeps freed memory to itself, and a worker goes on to tasks that need theirs for NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def sized(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

@@ -19,8 +19,9 @@ WINDOW = 1_024
 TOKENIZER = "byte_bpe_50k.json"
 
 # A task chooses among the documents of one pool at a time, which bounds its memory.
-POOL_TOKENS = 16 * 2**20
-TOKENS_PER_BATCH = 2**20
+POOL_TOKENS = 4 * 2**20
+TOKENISED_BYTES = 2 * 2**20
+TOKENS_PER_BATCH = 2**18
 
 # A sequence's id is its partition's number, followed by this many bits that count within the partition.
 SEQUENCE_BITS = 32
@@ -31,7 +32,7 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 def _pools(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[pa.Table]:
     """Tables (doc_id, partition, ids) of about ``POOL_TOKENS`` tokens."""
     pool, n_tokens = [], 0
-    for batch in sized(batches):
+    for batch in sized(batches, TOKENISED_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ended = binary_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         pool.append(batch.drop_columns("text").append_column("ids", ended))

@@ -25,8 +25,8 @@ PRIOR_TEXTS = 10
 # that, the model learns its training texts by heart from their rare words.
 MIN_EVIDENCE = np.log(3)
 
-# The subwords of a text take some thirty times its size, and training shares its process with Spark's planning.
-TRAINING_PART_BYTES = 2 * 2**20
+# The subwords of a text take some thirty times its size, so texts are taken this many bytes at a time.
+PART_BYTES = 2 * 2**20
 
 N_DIMENSIONS = 8
 N_STEPS = 100
@@ -131,7 +131,7 @@ class SubwordClassifier(NamedTuple):
 
         Given one class only, the model gives it to every text. Given no texts, it gives every text one half.
         """
-        parts = list(text_stretches(texts, TRAINING_PART_BYTES))
+        parts = list(text_stretches(texts, PART_BYTES))
         subwords, evidence = _telling_subwords((Bags.of(texts[part].combine_chunks()), labels[part]) for part in parts)
         bags = [Bags.of(texts[part].combine_chunks()).restricted(subwords) for part in parts]
         text_weights = 0.5 / np.bincount(labels, minlength=2)[labels.astype(int)]
@@ -160,8 +160,8 @@ class SubwordClassifier(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to have the label True. For a text without words, the biases decide."""
-        scored = [self._probabilities(Bags.of(texts[part]).restricted(self.subwords)) for part in text_stretches(texts)]
-        return np.concatenate([np.zeros(0), *scored])
+        bags = (Bags.of(texts[part]).restricted(self.subwords) for part in text_stretches(texts, PART_BYTES))
+        return np.concatenate([np.zeros(0), *map(self._probabilities, bags)])
 
 
 def _telling_subwords(parts: Iterable[tuple[Bags, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from formlens.llm.arrays import distinct_cells, ranges, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_MODEL_BYTES = 64 * 2**20
-MAX_REMEMBERED_BYTES = 128 * 2**20
+MAX_REMEMBERED_BYTES = 64 * 2**20
 BYTES_PER_ENTRY = 128
 
 ID = np.dtype("<u4")
