@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import mllib_label
-from formlens.operators.feature_fitting import fit_interaction_features, fit_text_features
+from formlens.operators.feature_fitting import Polynomial, fit_interaction_features, fit_text_features
 from formlens.operators.features import Feature, FeatureSet, plain_features
 from formlens.operators.metrics import macro_metrics
 from formlens.operators.splits import NO_FOLD
@@ -35,11 +35,20 @@ class ResponseEncoder(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultP
     options = Param(Params._dummy(), "options", "the multi-select match strings", TypeConverters.toListString)
     maxFeatures = Param(Params._dummy(), "maxFeatures", "terms kept per text", TypeConverters.toInt)
     ngramMax = Param(Params._dummy(), "ngramMax", "most words in a term", TypeConverters.toInt)
+    ngramMin = Param(Params._dummy(), "ngramMin", "fewest words in a term", TypeConverters.toInt)
+    degree = Param(Params._dummy(), "degree", "most factors in a product", TypeConverters.toInt)
+    interactionOnly = Param(Params._dummy(), "interactionOnly", "whether factors differ", TypeConverters.toBoolean)
 
     def __init__(self, form: Questionnaire = Questionnaire(), **params: object) -> None:
         super().__init__()
         self._setDefault(
-            featureSet="text", options=[], maxFeatures=TextSetting.max_features, ngramMax=TextSetting.ngram_max
+            featureSet="text",
+            options=[],
+            maxFeatures=TextSetting.max_features,
+            ngramMax=TextSetting.ngram_max,
+            ngramMin=TextSetting.ngram_min,
+            degree=Polynomial.degree,
+            interactionOnly=Polynomial.interaction_only,
         )
         self._set(questionnaire=json.dumps(asdict(form)), **params)
 
@@ -48,9 +57,10 @@ class ResponseEncoder(Estimator, HasFeaturesCol, DefaultParamsReadable, DefaultP
         features = FeatureSet(plain_features(form, self.getOrDefault(self.options)))
         kind = self.getOrDefault(self.featureSet)
         if kind == "interactions":
-            features = fit_interaction_features(dataset, features)[NO_FOLD]
+            polynomial = Polynomial(*map(self.getOrDefault, (self.degree, self.interactionOnly)))
+            features = fit_interaction_features(dataset, features, polynomial=polynomial)[NO_FOLD]
         elif kind == "text":
-            setting = TextSetting(self.getOrDefault(self.maxFeatures), self.getOrDefault(self.ngramMax))
+            setting = TextSetting(*map(self.getOrDefault, (self.maxFeatures, self.ngramMax, self.ngramMin)))
             features = fit_text_features(dataset, features, form.texts, setting)
         elif kind != "plain":
             raise ValueError(f"featureSet must be {self.featureSet.doc}, not {kind!r}")

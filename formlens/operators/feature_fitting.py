@@ -8,12 +8,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import combinations
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.operators.features import OPTION, PRODUCT, RATING, TERM, Feature, FeatureSet, numbered, with_answers
+from formlens.operators.features import (
+    OPTION,
+    PRODUCT,
+    RATING,
+    TERM,
+    Feature,
+    FeatureSet,
+    monomials,
+    numbered,
+    with_answers,
+)
 from formlens.operators.moments import Moments, moment_columns
 from formlens.operators.splits import NO_FOLD
 from formlens.operators.vocabulary import TextSetting, Vocabulary, fit_vocabularies
@@ -54,20 +64,33 @@ def fit_occurring(rows: DataFrame, features: Sequence[Feature]) -> tuple[Feature
     return numbered(feature for feature, ticked in zip(features, highest) if feature.kind != OPTION or ticked)
 
 
-def fit_interaction_features(
-    rows: DataFrame, plain: FeatureSet, folds: Sequence[int] = (NO_FOLD,)
-) -> dict[int, FeatureSet]:
-    """All ratings and options standardised, followed by the product of every two of them."""
+@dataclass(frozen=True)
+class Polynomial:
+    """Products of up to ``degree`` features, which with ``interaction_only`` are all different."""
+
+    degree: int = 2
+    interaction_only: bool = True
+
+    def __post_init__(self) -> None:
+        if self.degree < 1:
+            raise ValueError(f"The degree must be at least 1, not {self.degree}")
 
-    def with_products(scaled: tuple[Feature, ...]) -> FeatureSet:
-        products = [
-            Feature(0, f"{left.feature_name} * {right.feature_name}", PRODUCT, left_idx=left.idx, right_idx=right.idx)
-            for left, right in combinations(scaled, 2)
-        ]
+    def expand(self, scaled: Sequence[Feature]) -> FeatureSet:
+        """The features, followed by their products."""
+        terms = monomials(len(scaled), self.degree, interaction_only=self.interaction_only)
+        idx = {factors: place for place, factors in enumerate(terms)}
+        products = []
+        for factors in terms[len(scaled) :]:
+            name = " * ".join(scaled[factor].feature_name for factor in factors)
+            products.append(Feature(0, name, PRODUCT, left_idx=idx[factors[:-1]], right_idx=factors[-1]))
         return FeatureSet(numbered([*scaled, *products]))
 
-    scalings = fit_scaling(rows, plain.features, folds)
-    return {fold: with_products(scaled) for fold, scaled in scalings.items()}
+
+def fit_interaction_features(
+    rows: DataFrame, plain: FeatureSet, folds: Sequence[int] = (NO_FOLD,), polynomial: Polynomial = Polynomial()
+) -> dict[int, FeatureSet]:
+    """All ratings and options standardised, followed by their products: by default those of every two."""
+    return {fold: polynomial.expand(scaled) for fold, scaled in fit_scaling(rows, plain.features, folds).items()}
 
 
 def term_features(vocabularies: Sequence[Vocabulary]) -> tuple[Feature, ...]:

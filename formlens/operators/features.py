@@ -9,8 +9,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations, combinations_with_replacement
+from functools import cached_property, reduce
+from itertools import combinations, combinations_with_replacement, groupby, starmap
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import NEUTRAL_RATING, mentions, rating
 from formlens.functions.literals import constant_array, double_sql
 from formlens.functions.vectors import pick, sparse_parts
+from formlens.operators.cleaning import require_columns
 from formlens.operators.vocabulary import Vocabulary
 from formlens.questionnaire import Questionnaire, option_prefix
 
@@ -92,13 +94,19 @@ def plain_features(form: Questionnaire, options: Sequence[str]) -> tuple[Feature
 
 
 def with_answers(rows: DataFrame, features: Iterable[Feature]) -> DataFrame:
-    """Add the ``column`` of each rating and option that is not there yet, so that models share the parsing."""
+    """Add the ``column`` of each rating and option that is not there yet, so that models share the parsing.
+
+    A question that the rows lack counts as unanswered.
+    """
     present = set(rows.columns)
-    parsed = [
-        (rating(feature.question) if feature.kind == RATING else mentions(feature.question, feature.term)).alias(name)
-        for name, feature in {feature.column: feature for feature in features}.items()
-        if name not in present
-    ]
+
+    def answer(feature: Feature) -> Column:
+        if feature.kind == RATING:
+            return rating(feature.question) if feature.question in present else F.lit(None).cast("double")
+        return mentions(feature.question, feature.term) if feature.question in present else F.lit(0)
+
+    wanted = {feature.column: feature for feature in features if feature.kind in (RATING, OPTION)}
+    parsed = [answer(feature).alias(name) for name, feature in wanted.items() if name not in present]
     return rows.select("*", *parsed) if parsed else rows
 
 
@@ -127,7 +135,10 @@ def polynomial_terms(
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Ratings and options, products of two of them, and vocabulary terms."""
+    """Ratings and options, products of them, and vocabulary terms.
+
+    A product's right factor is a rating or option. Its left one may also be an earlier product.
+    """
 
     features: tuple[Feature, ...]
 
@@ -143,10 +154,12 @@ class FeatureSet:
         return [feature for feature in self.features if feature.kind == PRODUCT]
 
     @cached_property
-    def factors(self) -> list[tuple[int, int]]:
-        """For each product, where its two factors stand in ``plain``."""
-        places = {feature.idx: place for place, feature in enumerate(self.plain)}
-        return [(places[product.left_idx], places[product.right_idx]) for product in self.products]
+    def factors(self) -> list[tuple[int, ...]]:
+        """For each product, where all its factors stand in ``plain``."""
+        places = {feature.idx: (place,) for place, feature in enumerate(self.plain)}
+        for product in self.products:
+            places[product.idx] = places[product.left_idx] + places[product.right_idx]
+        return [places[product.idx] for product in self.products]
 
     @cached_property
     def terms(self) -> dict[str, list[Feature]]:
@@ -157,16 +170,30 @@ class FeatureSet:
                 by_question.setdefault(feature.question, []).append(feature)
         return by_question
 
+    def lacking(self, rows: DataFrame) -> list[str]:
+        """The ratings and texts that the features read and the rows lack. An absent multi-select just ticks nothing."""
+        present = set(rows.columns)
+        ratings = [one.question for one in self.plain if one.kind == RATING and one.column not in present]
+        return [question for question in (*ratings, *self.terms) if question not in present]
+
+    def parse(self, rows: DataFrame) -> DataFrame:
+        """``with_answers``, after refusing rows that are ``lacking`` something."""
+        require_columns(rows, self.lacking(rows))
+        return with_answers(rows, self.plain)
+
     def with_array(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the values of the ratings, options and products as an array, in that order."""
         plain = F.expr(f"CAST(array({', '.join(feature.scaled_sql for feature in self.plain)}) AS ARRAY<DOUBLE>)")
-        encoded = with_answers(rows, self.plain).select(*rows.columns, plain.alias(name))
+        encoded = self.parse(rows).select(*rows.columns, plain.alias(name))
         if not self.products:
             return encoded
 
         def with_products(values: Column) -> Column:
-            factors = constant_array(self.factors, "array<int>")
-            return F.concat(values, F.transform(factors, lambda pair: values[pair[0]] * values[pair[1]]))
+            def products(degree: int, factors: Iterable[tuple[int, ...]]) -> Column:
+                lists = constant_array(factors, "array<int>")
+                return F.transform(lists, lambda places: reduce(mul, [values[places[n]] for n in range(degree)]))
+
+            return F.concat(values, *starmap(products, groupby(self.factors, len)))
 
         # As a lambda variable the array is built once; as a column, Catalyst would copy it into every factor.
         return encoded.withColumn(name, F.transform(F.array(name), with_products)[0])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formlens.functions.literals import array_sql, double_sql
 from formlens.functions.vectors import sparse_parts
-from formlens.operators.features import FeatureSet, with_answers
+from formlens.operators.features import FeatureSet
 from formlens.operators.ranking import top_per_group
 
 INTERCEPT = -1
@@ -28,9 +28,12 @@ class LinearModel:
     def classes(self) -> list[str]:
         return sorted(self.weights)
 
+    def lacking(self, rows: DataFrame) -> list[str]:
+        return self.features.lacking(rows)
+
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's intercept plus its sum of weight times feature, with the weights as constants."""
-        parsed = with_answers(rows, self.features.plain)
+        parsed = self.features.parse(rows)
         scaled = [f"{feature.scaled_sql} AS _x{feature.idx}" for feature in self.features.plain]
         encoded, vectors = self.features.with_text_vectors(parsed.selectExpr("*", *scaled))
         encoded = encoded.withColumns({vector: F.arrays_zip(*sparse_parts(vector)) for vector in vectors})
@@ -44,12 +47,12 @@ class LinearModel:
     def _dense_sql(self, weights: Mapping[int, float]) -> str:
         """Everything but the terms, as ``b + x0 * (w0 + w01 * x1 + ...) + ...`` without the zero weights."""
         multipliers = defaultdict(list)
-        for feature in self.features.plain:
+        for feature in self.features.plain + self.features.products:
             if weights[feature.idx]:
                 multipliers[feature.idx].append(double_sql(weights[feature.idx]))
-        for feature in self.features.products:
-            if weights[feature.idx]:
-                multipliers[feature.left_idx].append(f"{double_sql(weights[feature.idx])} * _x{feature.right_idx}")
+        for product in reversed(self.features.products):
+            if parts := multipliers.pop(product.idx, None):
+                multipliers[product.left_idx].append(f"_x{product.right_idx} * ({' + '.join(parts)})")
         summands = [f"_x{idx} * ({' + '.join(parts)})" for idx, parts in multipliers.items()]
         return " + ".join([double_sql(weights[INTERCEPT]), *summands])
 

@@ -52,6 +52,10 @@ class NaiveBayesModel:
     def classes(self) -> list[str]:
         return sorted(self.priors)
 
+    def lacking(self, rows: DataFrame) -> list[str]:
+        """Nothing: an absent rating is skipped, and an absent multi-select ticks nothing."""
+        return []
+
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's joint log score. Features without a value are skipped."""
         columns = _columns([self])

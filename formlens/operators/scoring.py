@@ -21,6 +21,9 @@ class Classifier(Protocol):
     @property
     def classes(self) -> Sequence[str]: ...
 
+    def lacking(self, rows: DataFrame) -> list[str]:
+        """The columns that the model cannot do without and that the rows do not have."""
+
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the array ``name`` with a score per class. Columns that start with '_' may be added too."""
 

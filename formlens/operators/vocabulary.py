@@ -23,10 +23,15 @@ from formlens.runtime import collect_bounded, small_table, with_placeholders
 
 @dataclass(frozen=True)
 class TextSetting:
-    """How many terms each text keeps, and how many words a term may have."""
+    """How many terms each text keeps, and how many words a term has at most and at least."""
 
     max_features: int = 300
     ngram_max: int = 1
+    ngram_min: int = 1
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.ngram_min <= self.ngram_max:
+            raise ValueError(f"A term needs from 1 to ngram_max words, not {self}")
 
 
 @dataclass(frozen=True)
@@ -96,6 +101,7 @@ def rank_terms(
     size: int,
     ngram_maxes: Sequence[int] = (1,),
     folds: Sequence[int] = (NO_FOLD,),
+    ngram_min: int = 1,
 ) -> DataFrame:
     """The ``size`` most frequent terms per question, for each n-gram setting and each held-out fold.
 
@@ -117,7 +123,7 @@ def rank_terms(
         .groupBy("question", "term")
         .agg(F.expr(f"array({per_fold})").alias("per_fold"))
         .withColumn("ngram_max", F.explode(constant_array(ngram_maxes, "int")))
-        .where(word_count("term") <= F.col("ngram_max"))
+        .where(word_count("term").between(ngram_min, F.col("ngram_max")))
         .select("ngram_max", "question", "term", F.inline_outer("per_fold"))
         .where("doc_count > 0")
     )
@@ -131,15 +137,17 @@ def fit_vocabularies(
 ) -> dict[tuple[int, TextSetting], list[Vocabulary]]:
     """For each held-out fold and setting, the vocabulary of every text that has terms, in code-point order."""
     size = max(setting.max_features for setting in settings)
-    ranked = rank_terms(rows, texts, size, sorted({setting.ngram_max for setting in settings}), folds)
     candidates = defaultdict(list)
-    for fold, ngram_max, question, term, rank, _, _, idf in collect_bounded(ranked, "the vocabularies"):
-        candidates[fold, ngram_max, question].append((term, idf, rank))
+    for ngram_min in {setting.ngram_min for setting in settings}:
+        ngram_maxes = sorted({setting.ngram_max for setting in settings if setting.ngram_min == ngram_min})
+        ranked = rank_terms(rows, texts, size, ngram_maxes, folds, ngram_min)
+        for fold, ngram_max, question, term, rank, _, _, idf in collect_bounded(ranked, "the vocabularies"):
+            candidates[fold, ngram_min, ngram_max, question].append((term, idf, rank))
 
     def vocabularies(fold: int, setting: TextSetting) -> list[Vocabulary]:
         found = []
         for question in texts:
-            ranking = candidates[fold, setting.ngram_max, question]
+            ranking = candidates[fold, setting.ngram_min, setting.ngram_max, question]
             if kept := sorted((term, idf) for term, idf, rank in ranking if rank <= setting.max_features):
                 found.append(Vocabulary(question, *zip(*kept)))
         return found

@@ -112,8 +112,15 @@ def settle(result: DataFrame, what: str = "a summary") -> DataFrame:
     return small_table(result.sparkSession, collect_bounded(result, what), result.schema)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
+    """Run independent Spark actions a few at a time, and yield their results in order as they come.
+
+    After a failure, or once the caller stops reading, no further action starts.
+    """
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        yield from pool.map(lambda action: action(), [inheritable_thread_target(spark)(action) for action in actions])
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """All results of ``side_by_side``."""
+    return list(side_by_side(spark, actions))

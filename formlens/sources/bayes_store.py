@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.errors import ModelError
@@ -37,8 +37,7 @@ def manifest_json(features: Sequence[Feature], **extra: float) -> str:
     return json.dumps({"feature_names": names, "feature_types": kinds, **extra}, indent=2, ensure_ascii=False)
 
 
-def save_bayes(model: NaiveBayesModel, folder: Folder) -> None:
-    """Write both documents into ``folder``."""
+def _documents(model: NaiveBayesModel) -> tuple[str, str]:
     document = {
         "alpha": float(model.alpha),
         "classes": model.classes,
@@ -49,8 +48,19 @@ def save_bayes(model: NaiveBayesModel, folder: Folder) -> None:
             for label in model.classes
         },
     }
-    folder.write_text(MODEL_FILE, json.dumps(document, indent=2, ensure_ascii=False))
-    folder.write_text(MANIFEST_FILE, manifest_json(model.features, best_alpha=float(model.alpha)))
+    manifest = manifest_json(model.features, best_alpha=float(model.alpha))
+    return json.dumps(document, indent=2, ensure_ascii=False), manifest
+
+
+def bayes_table(spark: SparkSession, model: NaiveBayesModel, name: str) -> DataFrame:
+    """The model as a row of ``nb_models``."""
+    return small_table(spark, [(name, *_documents(model))], SCHEMAS["nb_models"])
+
+
+def save_bayes(model: NaiveBayesModel, folder: Folder) -> None:
+    """Write both documents into ``folder``."""
+    for name, document in zip((MODEL_FILE, MANIFEST_FILE), _documents(model)):
+        folder.write_text(name, document)
     folder.mark_complete()
 
 
@@ -145,11 +155,11 @@ def load_bayes(catalog: Catalog, model: str) -> NaiveBayesModel:
 
 
 def load_readable_bayes(catalog: Catalog) -> dict[str, NaiveBayesModel]:
-    """Every model of the ``nb_models`` table whose documents can be read."""
+    """Every model of the ``nb_models`` table whose documents can be read. One that then makes no sense is an error."""
     models = {}
     for row in _read(catalog.table("nb_models")):
-        try:
+        if row.reason:
+            log.warning("Leaving out the naive Bayes model %r: %s", row.model_name, row.reason)
+        else:
             models[row.model_name] = _as_model(row, catalog.form)
-        except ModelError as error:
-            log.info("Leaving out a model: %s", error)
     return models

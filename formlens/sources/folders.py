@@ -67,6 +67,19 @@ class Folder:
         """Declare a folder of several files whole, as Spark does for a table."""
         self.write_text(COMMIT_MARKER, "")
 
+    def next_version(self) -> Folder:
+        """A numbered folder in this one that comes after all others, finished or not."""
+        return self / f"{max(map(int, filter(str.isdecimal, self.names())), default=-1) + 1:09d}"
+
+    def newest_version(self) -> Folder | None:
+        """The last numbered folder in this one that was marked complete."""
+        return next((self / name for name in reversed(self.names()) if name.isdecimal() and self.has(name)), None)
+
+    def remove(self) -> None:
+        """Delete a folder that the caller itself has made in this run."""
+        system, path = self._hadoop()
+        system.delete(path, True)
+
     def write_text(self, name: str, text: str) -> None:
         system, path = (self / name)._hadoop()
         stream = system.create(path, True)

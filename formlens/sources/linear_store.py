@@ -61,9 +61,12 @@ def _as_features(model: str, rows: Sequence[Row]) -> FeatureSet:
     features = FeatureSet(tuple(sorted(Feature(*row[1:]) for row in rows)))
     if unknown := {feature.kind for feature in features.features} - {RATING, OPTION, PRODUCT, TERM}:
         raise ModelError(f"Model {model!r} has features of unknown kinds: {sorted(unknown)}")
-    factors = {idx for product in features.products for idx in (product.left_idx, product.right_idx)}
-    if not factors <= {feature.idx for feature in features.plain}:
-        raise ModelError(f"Model {model!r} has products of features that are not among its ratings and options")
+    plain = {feature.idx for feature in features.plain}
+    known = set(plain)
+    for product in features.products:
+        if product.left_idx not in known or product.right_idx not in plain:
+            raise ModelError(f"Model {model!r} has products of features that are not among its ratings and options")
+        known.add(product.idx)
     if any(len({feature.term for feature in terms}) < len(terms) for terms in features.terms.values()):
         raise ModelError(f"Model {model!r} has a term twice in one vocabulary")
     return features

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 
@@ -51,27 +51,35 @@ def _standardised(training: list[dict], rows: list[dict], options: list[str]) ->
     return (plain_matrix(rows, options) - known.mean(axis=0)) / np.where(known.std(axis=0) > 0, known.std(axis=0), 1)
 
 
-def poly_matrix(training: list[dict], rows: list[dict], options: list[str]) -> np.ndarray:
+def poly_matrix(
+    training: list[dict], rows: list[dict], options: list[str], degree: int = 2, interaction_only: bool = True
+) -> np.ndarray:
     scaled = _standardised(training, rows, options)
-    return np.column_stack([scaled, *[left * right for left, right in combinations(scaled.T, 2)]])
+    choose = combinations if interaction_only else combinations_with_replacement
+    return np.column_stack([math.prod(factors) for n in range(1, degree + 1) for factors in choose(scaled.T, n)])
 
 
-def terms(text: str | None, ngram_max: int = 1) -> list[str]:
+def terms(text: str | None, ngram_max: int = 1, ngram_min: int = 1) -> list[str]:
     words = re.findall(r"\w\w+", (text or "").lower())
-    return [" ".join(words[at : at + n]) for n in range(1, ngram_max + 1) for at in range(len(words) - n + 1)]
+    return [" ".join(words[at : at + n]) for n in range(ngram_min, ngram_max + 1) for at in range(len(words) - n + 1)]
 
 
 def text_matrix(
-    training: list[dict], rows: list[dict], options: list[str], max_features: int = 300, ngram_max: int = 1
+    training: list[dict],
+    rows: list[dict],
+    options: list[str],
+    max_features: int = 300,
+    ngram_max: int = 1,
+    ngram_min: int = 1,
 ) -> np.ndarray:
     blocks = [_standardised(training, rows, options)[:, :4], plain_matrix(rows, options)[:, 4:]]
     for name in FORM.texts:
-        known = [terms(row[name], ngram_max) for row in training]
+        known = [terms(row[name], ngram_max, ngram_min) for row in training]
         totals = Counter(term for cell in known for term in cell)
         holders = Counter(term for cell in known for term in set(cell))
         kept = sorted(sorted(totals, key=lambda term: (-totals[term], term))[:max_features])
         idf = np.array([math.log((1 + len(known)) / (1 + holders[term])) + 1 for term in kept])
-        cells = [Counter(terms(row[name], ngram_max)) for row in rows]
+        cells = [Counter(terms(row[name], ngram_max, ngram_min)) for row in rows]
         block = np.array([[cell[term] for term in kept] for cell in cells]) * idf
         blocks.append(block / np.maximum(np.linalg.norm(block, axis=1, keepdims=True), 1e-300))
     return np.hstack(blocks)
@@ -107,6 +115,19 @@ def minimise(x: np.ndarray, y: np.ndarray, c: float, norm: str) -> np.ndarray:
         weights, ahead = moved, moved + age / (age + 3) * (moved - weights)
 
 
+def newton_minimum(x: np.ndarray, y: np.ndarray, c: float) -> float:
+    """The least L2 objective by damped Newton steps, for features of very different scales."""
+    padded, truth = np.column_stack([x, np.ones(len(x))]), np.eye(3)[y]
+    ridge, weights = np.append(np.ones(x.shape[1]), 1e-9), np.zeros((3, x.shape[1] + 1))
+    for _ in range(80):
+        p = np.exp(log_probabilities(x, weights))
+        gradient = c * (p - truth).T @ padded + ridge * weights
+        blocks = [[c * padded.T * (p[:, a] * ((a == b) - p[:, b])) @ padded for b in range(3)] for a in range(3)]
+        step = np.linalg.solve(np.block(blocks) + np.diag(np.tile(ridge, 3)), gradient.ravel()).reshape(3, -1)
+        weights = min((weights - step / 2**n for n in range(30)), key=lambda moved: objective(x, y, moved, c, "l2"))
+    return objective(x, y, weights, c, "l2")
+
+
 def macro_metrics(truth: np.ndarray, predicted: np.ndarray, every_class: bool = False) -> np.ndarray:
     """Accuracy, precision, recall and F1."""
     per_class = []

@@ -28,6 +28,12 @@ def data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger() -> str:
+    """Sample tables of ten times the size."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def catalog(spark, data) -> Catalog:
     return Catalog(spark, data)
