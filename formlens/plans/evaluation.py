@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import class_index
 from formlens.functions.scores import comparable
 from formlens.operators import metrics
+from formlens.operators.cleaning import keep_classes
 from formlens.operators.linear import extreme_weights
 from formlens.operators.metrics import CLASS_METRICS, METRICS
 from formlens.operators.ranking import leaderboard
@@ -36,7 +37,7 @@ __all__ = [
 
 
 def _held_out(catalog: Catalog) -> DataFrame:
-    return catalog.labelled("test_responses", spread=True)
+    return keep_classes(catalog.to_score("test_responses", spread=True), catalog.form.classes)
 
 
 def evaluate_naive_bayes(spark: SparkSession, data: Source, model: str = BAYES_MODEL) -> DataFrame:

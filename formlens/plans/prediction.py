@@ -1,6 +1,7 @@
 """Classifying responses with saved models.
 
-A ``model`` is a name in the tables of saved models, or the folder that a training job wrote to.
+A ``model`` is a name in the tables of saved models, or the folder that a training job wrote to. The table to be
+scored needs only the answer columns that its model cannot do without.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def predict_naive_bayes(
 ) -> DataFrame:
     """Give every row of the unlabelled feed a class with a saved naive Bayes model."""
     catalog = Catalog(spark, data)
-    scored = predict(catalog.responses("new_responses"), load_bayes(catalog, model))
+    scored = predict(catalog.to_score("new_responses"), load_bayes(catalog, model))
     return _store(scored.select("row_id", "prediction"), output)
 
 
@@ -49,7 +50,7 @@ def predict_logreg_base(
 ) -> DataFrame:
     """Give every row of the unlabelled feed a class from saved weights for the plain features."""
     catalog = Catalog(spark, data)
-    scored = predict(catalog.responses("new_responses"), load_weights(catalog, model, catalog.plain_features))
+    scored = predict(catalog.to_score("new_responses"), load_weights(catalog, model, catalog.plain_features))
     return _store(scored.select("row_id", "prediction"), output)
 
 
@@ -58,7 +59,7 @@ def predict_random_baseline(
 ) -> DataFrame:
     """Give every row of the unlabelled feed a random class, as the floor that any model must beat."""
     catalog = Catalog(spark, data)
-    scored = predict_at_random(catalog.responses("new_responses"), catalog.form.classes, seed)
+    scored = predict_at_random(catalog.to_score("new_responses"), catalog.form.classes, seed)
     return _store(scored.select("row_id", "prediction"), output)
 
 
@@ -67,7 +68,7 @@ def predict_logreg_tfidf(
 ) -> DataFrame:
     """Give each submission of the feed a class and a confidence with a saved linear model, and count its deliveries."""
     catalog = Catalog(spark, data)
-    scored = predict_with_confidence(catalog.responses("new_responses", spread=True), load_linear(catalog, model))
+    scored = predict_with_confidence(catalog.to_score("new_responses", spread=True), load_linear(catalog, model))
     # Scoring comes first, so that the shuffle which merges repeated deliveries carries no text.
     submissions = scored.groupBy("row_id", "prediction").agg(
         F.count("*").alias("n_deliveries"), F.max("confidence").alias("confidence")
@@ -102,12 +103,12 @@ def _per_class(scored: DataFrame, **arrays: Column) -> DataFrame:
 def nb_log_scores(spark: SparkSession, data: Source) -> DataFrame:
     """Give the joint log score of every held-out row and class under each readable naive Bayes model."""
     catalog = Catalog(spark, data)
-    scored = predict_each(catalog.responses("test_responses"), load_readable_bayes(catalog))
+    scored = predict_each(catalog.to_score("test_responses"), load_readable_bayes(catalog))
     return _per_class(scored, log_score=F.col("scores"))
 
 
 def linear_class_scores(spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS) -> DataFrame:
     """Give the score and the probability of every held-out row and class under saved linear models."""
     catalog = Catalog(spark, data)
-    scored = predict_each(catalog.responses("test_responses", spread=True), load_linear_models(catalog, models))
+    scored = predict_each(catalog.to_score("test_responses", spread=True), load_linear_models(catalog, models))
     return _per_class(scored, score=F.col("scores"), probability=softmax(F.col("scores"), len(catalog.form.classes)))

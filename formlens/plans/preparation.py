@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +13,21 @@ from formlens.operators.ranking import latest_per_key
 from formlens.operators.splits import part, split_by_position
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import concurrently
-from formlens.sources.batch_table import BatchTable
+from formlens.sources.batch_table import N_BUCKETS, KeyedTable
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
 
 __all__ = ["drop_incomplete_rows", "drop_sentinel_students", "impute_answers", "merge_latest_answers"]
 
-log = logging.getLogger(__name__)
 
-
-def drop_incomplete_rows(spark: SparkSession, data: Source) -> DataFrame:
-    """Keep the responses that have a label and every answer, and log how many there are before and after."""
+def drop_incomplete_rows(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
+    """Keep the responses that have a label and every answer. ``row_counts.csv`` has their number before and after."""
     catalog = Catalog(spark, data)
     required = ["label", *catalog.form.answers]
     rows = catalog.responses()
     complete = drop_incomplete(rows, required)
-    n_before, n_after = rows.agg(F.count("*"), F.count_if(is_complete(required))).first()
-    log.info("%d responses, of which %d are complete", n_before, n_after)
+    counts = rows.agg(F.count("*").alias("n_before"), F.count_if(is_complete(required)).alias("n_after"))
+    Folder.for_job(spark, output).write_report("row_counts", counts)
     return complete.select("row_id", "student_id", *required)
 
 
@@ -54,7 +51,7 @@ def impute_answers(spark: SparkSession, data: Source) -> DataFrame:
     return impute(catalog.responses(), catalog.form)
 
 
-def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder) -> DataFrame:
+def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Merge one batch into the table ``current`` and return that table. Unknown labels go to ``quarantine``.
 
     Batches may come in any order and more than once: the latest form of a student and class always wins.
@@ -64,21 +61,23 @@ def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder) -> Data
     rejected = batch.where(~is_class("label", form.classes)).withColumn(
         "reason", F.when(F.isnull("label"), "no_label").otherwise("unknown_label")
     )
-    current = BatchTable(folder / "current", forms.schema, merge=partial(latest_per_key, keys=key))
-    quarantine = BatchTable(folder / "quarantine", rejected.schema, merge=partial(latest_per_key, keys=["row_id"]))
-    winners = latest_per_key(forms, key)
-    concurrently(folder.spark, [partial(current.commit, winners), partial(quarantine.commit, rejected)])
+    current = KeyedTable(folder / "current", forms.schema, key, latest_per_key, n_buckets)
+    quarantine = KeyedTable(folder / "quarantine", rejected.schema, ["row_id"], latest_per_key, n_buckets)
+    concurrently(folder.spark, [partial(current.commit, forms), partial(quarantine.commit, rejected)])
     return current.read()
 
 
-def merge_latest_answers(spark: SparkSession, data: Source, output: str | None = None, n_batches: int = 2) -> DataFrame:
+def merge_latest_answers(
+    spark: SparkSession, data: Source, output: str | None = None, n_batches: int = 2, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """Keep one current form per student and class, merging the responses in batches in order of arrival.
 
-    Running it again on the same ``output`` with other responses merges those into the stored table.
+    Running it again on the same ``output`` with other responses merges those into the stored table. Any job
+    reads that table when it is given ``output/current`` as the path of ``responses``.
     """
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     ends = {f"batch {number}": number / n_batches for number in range(1, n_batches)}
     rows = split_by_position(catalog.responses(), ends, rest="last batch")
     for name in [*ends, "last batch"]:
-        current = merge_answers(part(rows, name).drop("split"), catalog.form, folder)
+        current = merge_answers(part(rows, name).drop("split"), catalog.form, folder, n_buckets)
     return current

@@ -2,80 +2,131 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlens.runtime import small_table
+from formlens.runtime import cached, small_table
 from formlens.sources.folders import Folder
 
-BATCH = "batch"
-SNAPSHOT = "snapshot"
+VERSIONS = "versions"
+STATE_FILE = "table.json"
+BUCKET = "key_bucket"
+N_BUCKETS = 16
 
+# This many appended parts of one generation are compacted into one of the next, up to the last generation.
+COMPACT_EVERY = 16
+LAST_GENERATION = 2
 
-def _name(kind: str, number: int) -> str:
-    return f"{kind}-{number:09d}"
 
-
-def _number(name: str) -> int:
-    return int(name.rpartition("-")[2])
-
-
-@dataclass(frozen=True)
 class BatchTable:
-    """Each batch is a Parquet folder of its own, which counts only once Spark has committed it.
+    """Parquet folders, and numbered versions that list which of them make up the table.
 
-    A stop at any moment therefore leaves the previous table readable, and a batch costs its own size
-    rather than the table's. ``merge`` reduces rows with the same key to the current one and must give
-    the same result however rows are grouped into batches. It is applied on reading, and its result is
-    stored as a snapshot after every ``snapshot_every`` batches. Without it, rows are only appended.
+    A batch writes new folders and then a new version, so a stop at any moment leaves the previous table readable.
+    Batches are appended, and small parts are compacted now and then. There must be only one writer at a time.
     """
 
-    folder: Folder
-    schema: StructType
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: Sequence[str] = ()
-    snapshot_every: int = 16
+    def __init__(self, folder: Folder, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        self._folder, self._schema, self._partition_by = folder, schema, partition_by
+        self._state = self._stored_state(folder) or {"schema": schema.jsonValue(), "batch_no": -1, "parts": {}}
+        # What this object has written and may remove again. Folders of earlier runs are never removed.
+        self._own_parts: set[str] = set()
+        self._own_versions: list[Folder] = []
+
+    @staticmethod
+    def _stored_state(folder: Folder) -> dict | None:
+        """``parts`` maps each folder of the table to its generation or, in a keyed table, to its bucket."""
+        version = (folder / VERSIONS).newest_version()
+        return version and json.loads(version.read_text(STATE_FILE))
+
+    @classmethod
+    def stored_in(cls, folder: Folder) -> DataFrame | None:
+        """The table in a folder, if it holds one."""
+        state = cls._stored_state(folder)
+        return state and cls(folder, StructType.fromJson(state["schema"])).read()
 
-    def commit(self, rows: DataFrame, batch_no: int | None = None) -> DataFrame:
-        """Add a batch, by default under the next number, and return it as stored.
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        return self._scan(self._state["parts"])
 
-        A number that is already committed is a replay and leaves the table as it is.
-        """
+    def last_batch(self) -> DataFrame:
+        """The rows that were appended last, as stored."""
+        return self._scan(list(self._state["parts"])[-1:])
+
+    def commit(self, rows: DataFrame, batch_no: int | None = None) -> None:
+        """Add a batch, by default under the next number. An earlier number is a replay and changes nothing."""
         if batch_no is None:
-            batch_no = max(map(_number, self._current()), default=-1) + 1
-        name = _name(BATCH, batch_no)
-        if self.folder.has(name):
+            batch_no = self._state["batch_no"] + 1
+        if batch_no <= self._state["batch_no"]:
             # A stateful stream saves its state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.folder.write_table(name, rows, self.partition_by)
-        unmerged = [part for part in self._current() if part.startswith(BATCH)] if self.merge else []
-        if len(unmerged) >= self.snapshot_every:
-            self.folder.write_table(_name(SNAPSHOT, max(map(_number, unmerged))), self.read(), self.partition_by)
-        return self._scan([name])
+            return
+        state = {**self._state, "batch_no": batch_no, "parts": self._with_batch(dict(self._state["parts"]), rows)}
+        version = (self._folder / VERSIONS).next_version()
+        version.write_text(STATE_FILE, json.dumps(state))
+        version.mark_complete()
+
+        # The previous version stays whole for those who are still reading it.
+        unused = self._own_parts - {*self._state["parts"], *state["parts"]}
+        for old in [*(self._folder / part for part in unused), *self._own_versions[:-1]]:
+            old.remove()
+        self._state, self._own_parts = state, self._own_parts - unused
+        self._own_versions = [*self._own_versions[-1:], version]
+
+    def _with_batch(self, parts: dict[str, int], rows: DataFrame) -> dict[str, int]:
+        for generation in range(LAST_GENERATION):
+            peers = [part for part in parts if parts[part] == generation]
+            if len(peers) >= COMPACT_EVERY:
+                parts = {part: parts[part] for part in parts if part not in peers}
+                parts[self._write(self._scan(peers).hint("rebalance"))] = generation + 1
+        parts[self._write(rows)] = 0
+        self._own_parts |= parts.keys() - self._state["parts"].keys()
+        return parts
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self._partition_by).parquet((self._folder / name).path)
+        return name
+
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
+        spark, paths = self._folder.spark, [(self._folder / part).path for part in parts]
+        if not paths:
+            return small_table(spark, [], self._schema)
+        reader = spark.read.schema(self._schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).select(*self._schema.names)
+
+
+class KeyedTable(BatchTable):
+    """A table with one row per key, in buckets by the hash of the key. A batch rewrites only the buckets it touches.
+
+    ``merge`` reduces the rows of each key to the current one, and must give the same result however rows are grouped
+    into batches. The first batch fixes ``n_buckets``; a large table wants a bucket for every gigabyte or so.
+    """
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed batch."""
-        rows = self._scan(self._current())
-        return self.merge(rows) if self.merge else rows
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not names:
-            return small_table(spark, [], self.schema)
-        reader = spark.read.schema(self.schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*[(self.folder / name).path for name in names]).select(*self.schema.names)
-
-    def _current(self) -> list[str]:
-        """The newest committed snapshot and the committed batches after it."""
-        names = [name for name in self.folder.names() if name.startswith((BATCH, SNAPSHOT))]
-        current = []
-        for name in sorted(names, key=lambda name: (_number(name), name), reverse=True):
-            if self.folder.has(name):
-                current.append(name)
-                if name.startswith(SNAPSHOT):
-                    break
-        return current
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame, Sequence[str]], DataFrame],
+        n_buckets: int = N_BUCKETS,
+    ) -> None:
+        super().__init__(folder, schema, [BUCKET])
+        self._keys, self._merge = keys, merge
+        self._state.setdefault("n_buckets", n_buckets)
+
+    def _with_batch(self, parts: dict[str, int], rows: DataFrame) -> dict[str, int]:
+        bucket = F.pmod(F.hash(*self._keys), F.lit(self._state["n_buckets"]))
+        with cached(self._merge(rows, self._keys)) as changes:
+            touched = {number for (number,) in changes.select(bucket).distinct().collect()}
+            if not touched:
+                return parts
+            stored = self._scan(part for part in parts if parts[part] in touched)
+            name = self._write(self._merge(stored.unionByName(changes), self._keys).withColumn(BUCKET, bucket))
+        rewritten = {f"{name}/{BUCKET}={number}": number for number in sorted(touched)}
+        self._own_parts |= rewritten.keys()
+        return {part: number for part, number in parts.items() if number not in touched} | rewritten

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from formlens.operators.cleaning import drop_incomplete, keep_classes, require_c
 from formlens.operators.features import Feature, FeatureSet, plain_features
 from formlens.operators.ranking import with_position
 from formlens.questionnaire import Questionnaire
+from formlens.sources.batch_table import BatchTable
 from formlens.sources.csv_tables import read_csv
 from formlens.sources.exports import parse_exports
 from formlens.sources.folders import Folder
@@ -66,16 +67,35 @@ class Catalog:
         return self.inputs.paths.get(name, f"{self.inputs.folder.rstrip('/')}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        """A Parquet table, read with its declared schema if it has one."""
+        """A Parquet table, read with its declared schema if it has one, or a table that a job keeps up to date."""
+        kept = BatchTable.stored_in(Folder(self.spark, self.path(name))) if name in self.inputs.paths else None
+        if kept is not None:
+            return kept
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
-    def responses(self, name: str = "responses", *, spread: bool = False) -> DataFrame:
-        """All rows of a response table. ``spread`` readies a small one for costly work on each row."""
+    def describe(self, *names: str) -> dict[str, object]:
+        """The questionnaire, and for each table a digest of its files' names, sizes and times. No content is read."""
+
+        def digest(name: str) -> Row:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(name))
+            return files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+
+        digests = runtime.concurrently(self.spark, [partial(digest, name) for name in names])
+        return {"questionnaire": asdict(self.form), **dict(zip(names, digests))}
+
+    def to_score(self, name: str, *, spread: bool = False) -> DataFrame:
+        """All rows of a response table that may lack answer columns. Each model checks for those that it needs."""
         rows = self._csv_responses(name) if self._is_csv(name) else self.table(name)
-        require_columns(rows, ["row_id", *self.form.answers], name)
+        require_columns(rows, ["row_id"], name)
         return runtime.spread(rows) if spread else rows
 
+    def responses(self, name: str = "responses", *, spread: bool = False) -> DataFrame:
+        """All rows of a response table. ``spread`` readies a small one for costly work on each row."""
+        rows = self.to_score(name, spread=spread)
+        require_columns(rows, self.form.answers, name)
+        return rows
+
     def labelled(self, name: str = "responses", *, spread: bool = False) -> DataFrame:
         """The responses whose label is one of the classes."""
         return keep_classes(self.responses(name, spread=spread), self.form.classes)

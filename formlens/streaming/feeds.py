@@ -7,15 +7,36 @@ one stopped. By default a run ends when it has read all files that are there; wi
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from formlens.sources.folders import Folder
 
 FILES_PER_BATCH = 1_000
 
+# State lives in RocksDB and not on the heap, and a batch stores only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the session leaves open. A query copies them when it starts."""
+    left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
 
 def run_stream(
     stream: DataFrame,
@@ -27,7 +48,8 @@ def run_stream(
     """Call ``handle(rows, batch_no)`` for each batch. After a stop, the last batch may be handled again."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
     finally:
@@ -35,16 +57,5 @@ def run_stream(
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each ``row_id`` once, in the batch that first brings it, however much later it comes again.
-
-    ``dropDuplicates`` on a stream sends all copies of a row to one task. An aggregation merges them before
-    the shuffle, and a row is new while the first and the last batch that brought it are the same.
-    """
-    fields = [F.first(column).alias(column) for column in stream.columns if column != "row_id"]
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy("row_id")
-        .agg(*fields, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*stream.columns)
-    )
+    """Each ``row_id`` once, in the batch that first brings it. A repeat may come at any time, so no id is forgotten."""
+    return stream.dropDuplicates(["row_id"])

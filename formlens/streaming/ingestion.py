@@ -32,7 +32,8 @@ def stream_ingest_exports(
     ledger = BatchTable(folder / "ledger", file_ledger(stream, answers).schema)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        ledger.commit(file_ledger(lines.commit(batch, batch_no), answers), batch_no)
+        lines.commit(batch, batch_no)
+        ledger.commit(file_ledger(lines.last_batch(), answers), batch_no)
 
     run_stream(stream, store, folder, every)
     return ledger.read()

@@ -12,7 +12,7 @@ from formlens.operators.cleaning import keep_classes
 from formlens.operators.metrics import macro_metrics
 from formlens.operators.scoring import predict
 from formlens.plans.saved_models import BASE_MODEL
-from formlens.sources.batch_table import BatchTable
+from formlens.sources.batch_table import KeyedTable
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
 from formlens.sources.linear_store import load_linear
@@ -26,14 +26,14 @@ def _with_day(stream: DataFrame) -> DataFrame:
 
 
 def _keep_counts(stream: DataFrame, keys: Sequence[str], folder: Folder, every: str | None) -> DataFrame:
-    """Add each batch's rows per key to the table ``daily_counts``, and return that table."""
+    """Add each batch's rows per key to the table ``daily_counts``, which has a few rows per day, and return it."""
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
+    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("n_rows").alias("n_rows"))
 
     ones = stream.select(*keys, F.lit(1).cast("bigint").alias("n_rows"))
-    counts = BatchTable(folder / "daily_counts", ones.schema, merge=add_up)
-    run_stream(ones, lambda batch, batch_no: counts.commit(add_up(batch), batch_no), folder, every)
+    counts = KeyedTable(folder / "daily_counts", ones.schema, keys, add_up, n_buckets=1)
+    run_stream(ones, counts.commit, folder, every)
     return counts.read()
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formlens.operators.ranking import latest_per_key
 from formlens.operators.scoring import predict, predict_with_confidence
 from formlens.plans.saved_models import BAYES_MODEL, TEXT_MODEL
-from formlens.sources.batch_table import BatchTable
+from formlens.sources.batch_table import N_BUCKETS, BatchTable, KeyedTable
 from formlens.sources.bayes_store import load_bayes
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
@@ -44,13 +42,13 @@ def stream_upsert_predictions(
     model: str = TEXT_MODEL,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> DataFrame:
     """Keep the table ``current`` with a linear model's prediction for the latest version of each form."""
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     classifier = load_linear(catalog, model)
     scored = predict_with_confidence(catalog.stream("new_responses", files_per_batch), classifier)
     stream = scored.select("form_id", "row_id", "submitted_at", "prediction", "confidence")
-    latest = partial(latest_per_key, keys=["form_id"])
-    current = BatchTable(folder / "current", stream.schema, merge=latest)
-    run_stream(stream, lambda batch, batch_no: current.commit(latest(batch), batch_no), folder, every)
+    current = KeyedTable(folder / "current", stream.schema, ["form_id"], latest_per_key, n_buckets)
+    run_stream(stream, current.commit, folder, every)
     return current.read()

@@ -48,7 +48,7 @@ def stream_nb_parameters(
 
     run_stream(naive_bayes.statistics(rows, features), publish, folder, every, mode="complete")
 
-    latest = next((models / version for version in reversed(models.names()) if models.has(version)), None)
+    latest = models.newest_version()
     if latest is None:
         return small_table(spark, [], f"{naive_bayes.PARAMETER_SCHEMA}, n_class_rows bigint")
     class_rows = F.from_json(F.lit(latest.read_text(CLASS_ROWS_FILE)), "map<string, bigint>")

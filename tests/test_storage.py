@@ -10,7 +10,8 @@ from formlens import runtime
 from formlens.errors import InputError
 from formlens.plans.preparation import merge_answers
 from formlens.runtime import collect_bounded, small_table
-from formlens.sources.batch_table import BatchTable
+from formlens.sources import batch_table
+from formlens.sources.batch_table import BatchTable, KeyedTable
 from formlens.sources.csv_tables import read_csv, write_csv
 from formlens.sources.folders import Folder
 from tests.support import FORM, START, response, write_rows
@@ -62,30 +63,41 @@ def test_a_bounded_collect_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(6), "the range", limit=5)
 
 
-def counter(spark, folder: Folder) -> BatchTable:
+def counter(spark, folder: Folder) -> KeyedTable:
     schema = small_table(spark, [], COUNTS).schema
-    return BatchTable(folder, schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), snapshot_every=3)
+    return KeyedTable(folder, schema, ["key"], lambda rows, keys: rows.groupBy(*keys).agg(F.sum("n").alias("n")))
 
 
-def test_batches_count_once_across_snapshots_and_replays(spark, folder):
-    table = counter(spark, folder)
-    assert table.read().collect() == []
+def test_batches_count_once_across_restarts_and_replays(spark, folder):
+    assert counter(spark, folder).read().collect() == []
     for batch_no in [0, 1, 1, 2, 2, 3, 4]:
-        table.commit(small_table(spark, [("a", 1), (str(batch_no % 2), 10)], COUNTS), batch_no)
-    assert dict(table.read().collect()) == {"a": 5, "0": 30, "1": 20}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
-        "snapshot-000000002",
-        "batch-000000003",
-        "batch-000000004",
-    }
+        counter(spark, folder).commit(small_table(spark, [("a", 1), (str(batch_no % 2), 10)], COUNTS), batch_no)
+    assert sorted(BatchTable.stored_in(folder).collect()) == [("0", 30), ("1", 20), ("a", 5)]
 
 
-def test_appended_batches_read_back_with_their_partitions(spark, folder):
-    batch = small_table(spark, [("a", 1), ("b", 2)], COUNTS)
-    table = BatchTable(folder, batch.schema, partition_by=["key"])
-    for rows in (batch, batch.limit(0), batch):
-        table.commit(rows)
-    assert sorted(table.read().collect()) == sorted(batch.collect() * 2)
+def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder):
+    counter(spark, folder).commit(small_table(spark, [(str(key), 1) for key in range(200)], COUNTS))
+    table = counter(spark, folder)
+    before = set(table.read().inputFiles())
+    for _ in range(4):
+        table.commit(small_table(spark, [("7", 1)], COUNTS))
+    after = set(table.read().inputFiles())
+    assert len({Path(file).parent.name for file in before ^ after}) == 1 < len(before & after)
+    assert sorted(spark.read.parquet(*after).collect()) == sorted((str(key), 1 + 4 * (key == 7)) for key in range(200))
+    # The files of the earlier run all remain, and of this run's those of the last two versions.
+    left = {path.as_uri().replace("%3D", "=") for path in Path(folder.path).rglob("part-*")}
+    assert before <= left and len(left - before) == 2
+
+
+def test_appended_batches_are_compacted_and_read_back_with_their_partitions(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_table, "COMPACT_EVERY", 2)
+    batches = [[("a", number), ("b", number)] * (number != 1) for number in range(8)]
+    table = BatchTable(folder, small_table(spark, [], COUNTS).schema, partition_by=["key"])
+    for rows in batches:
+        table.commit(small_table(spark, rows, COUNTS))
+    assert sorted(BatchTable.stored_in(folder).collect()) == sorted(sum(batches, []))
+    assert sorted(table.last_batch().collect()) == batches[-1]
+    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 4
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, folder):
@@ -104,5 +116,5 @@ def test_late_and_repeated_batches_never_replace_a_newer_form(spark, folder, tmp
     for number, batch in enumerate([newer, older, newer]):
         current = merge_answers(spark.read.parquet(write_rows(tmp_path / f"{number}.parquet", batch)), FORM, folder)
     assert sorted(current.select("row_id", "t_use").collect()) == [(5, None), (9, "some words")]
-    quarantined = spark.read.parquet(f"{folder.path}/quarantine/*").select("row_id", "reason").distinct()
+    quarantined = BatchTable.stored_in(folder / "quarantine").select("row_id", "reason")
     assert quarantined.collect() == [(6, "unknown_label")]

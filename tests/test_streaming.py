@@ -64,6 +64,15 @@ def test_every_batch_publishes_a_loadable_model_with_what_is_new(spark, data, ca
     assert (second.classes, len(second.features)) == (["Avrel", "Cindra"], 7)
 
 
+def test_only_the_keys_of_deliveries_are_remembered_and_not_on_the_heap(spark, messy, tmp_path):
+    n_submissions = prediction.stream_predict(spark, messy, str(tmp_path)).count()
+    offsets = (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets
+    assert not any(spark.conf.get(name, None) for name in feeds.STATE_SETTINGS)
+    state = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).collect()
+    assert len(state) == n_submissions and all(len(row.key) == 1 and not any(row.value) for row in state)
+
+
 def test_csv_files_can_be_streamed_from_a_folder(spark, data, tmp_path):
     (tmp_path / "export.csv").write_text("student_id,label\n1,Avrel\nnobody,Bemlo\n")
     [entry] = ingestion.stream_ingest_exports(spark, Inputs(data, {"export_files": f"{tmp_path}/*.csv"})).collect()
