@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame, SparkSession
 
 from formlens.errors import InputError
 from formlens.ml import LABEL_INDEX, ResponseEncoder
-from formlens.operators.logistic import MAX_PASSES
+from formlens.operators.logistic import L2, Penalty
 from formlens.operators.metrics import classification_report
 from formlens.plans.logistic import BASE_PENALTY
 from formlens.sources.catalog import Catalog, Source
@@ -23,29 +22,23 @@ def train_mllib_model(
 ) -> DataFrame:
     """Save features and an L2 logistic model as one MLlib model, and report on the held-out file with it reloaded.
 
-    ``PipelineModel.load`` reads it from the folder ``mllib_model``, which must not exist yet. The feature
-    sets 'interactions' and 'text' work too, but MLlib needs many more passes for them than the other training jobs.
+    Each run adds a numbered folder under ``mllib_model``, from whose ``pipeline`` ``PipelineModel.load`` reads it, so
+    that a system which serves the previous one is not disturbed. The feature set may also be 'interactions' or 'text'.
     """
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     classes, rows = catalog.form.classes, catalog.labelled(spread=True)
     n_rows = catalog.labelled().count()
     if not n_rows:
         raise InputError("There are no rows to fit logistic regression on")
-    # MLlib minimises the mean loss, and by default penalises standardised weights instead of the real ones.
-    regression = LogisticRegression(
-        labelCol=LABEL_INDEX,
-        predictionCol="predicted_index",
-        family="multinomial",
-        regParam=1 / (c * n_rows),
-        standardization=False,
-        maxIter=MAX_PASSES,
-    )
+    regression = Penalty(c, L2).estimator(n_rows, labelCol=LABEL_INDEX, predictionCol="predicted_index")
     stages = [
         ResponseEncoder(catalog.form, featureSet=feature_set, options=catalog.options),
         regression,
         IndexToString(inputCol="predicted_index", outputCol="prediction", labels=list(classes)),
     ]
-    location = (folder / "mllib_model").path
+    version = (folder / "mllib_model").next_version()
+    location = (version / "pipeline").path
     Pipeline(stages=stages).fit(rows).save(location)
+    version.mark_complete()
     scored = PipelineModel.load(location).transform(catalog.labelled("test_responses", spread=True))
     return classification_report(scored, classes)

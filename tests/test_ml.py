@@ -43,10 +43,12 @@ def test_any_mllib_classifier_can_be_cross_validated_by_student(catalog, options
     assert stump < 0.2 < 0.4 < grown
 
 
-def test_the_mllib_model_is_as_accurate_as_an_exact_fit(spark, data, options):
+def test_the_mllib_model_is_as_accurate_as_an_exact_fit_and_can_be_trained_again(spark, data, options, tmp_path):
     training, held_out = (by_hand.labelled(sample_table(data, t).to_pylist()) for t in ("responses", "test_responses"))
     x, unseen = (by_hand.plain_matrix(rows, options) for rows in (training, held_out))
     weights = by_hand.minimise(x, by_hand.label_numbers(training), 1, "l2")
     exact = (by_hand.log_probabilities(unseen, weights).argmax(axis=1) == by_hand.label_numbers(held_out)).mean()
-    accuracy = train_mllib_model(spark, data).where("line = 'accuracy'").first()
-    assert (accuracy.f1, accuracy.support) == (pytest.approx(exact, abs=0.015), len(held_out))
+    for _ in range(2):
+        accuracy = train_mllib_model(spark, data, str(tmp_path)).where("line = 'accuracy'").first()
+        assert (accuracy.f1, accuracy.support) == (pytest.approx(exact, abs=0.015), len(held_out))
+    assert len(list(tmp_path.glob("mllib_model/*/_SUCCESS"))) == 2
