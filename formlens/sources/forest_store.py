@@ -1,34 +1,40 @@
-"""Random forests, stored as a feature list and a table of nodes."""
+"""Random forests, stored as an MLlib model with its feature list.
+
+Each save adds a numbered folder under ``forest``, and loading takes the newest one that is complete.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import json
+
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from formlens.errors import ModelError
-from formlens.kernels.trees import as_lists
 from formlens.operators.forest import ForestModel
 from formlens.sources.catalog import Catalog
 from formlens.sources.folders import Folder
 from formlens.sources.linear_store import load_features, save_features
 
-NODES = "forest_nodes.parquet"
+VERSIONS = "forest"
+TREES = "trees"
+SETTINGS_FILE = "settings.json"
 
 
 def save_forest(model: ForestModel, folder: Folder) -> None:
-    columns = {**model.nodes, "shares": as_lists(model.nodes["shares"]), "node": np.arange(len(model.nodes["idx"]))}
-    save_features(model.features, folder, "forest")
-    folder.write_table(NODES, folder.spark.createDataFrame(pa.table(columns)))
+    version = (folder / VERSIONS).next_version()
+    model.trees.save((version / TREES).path)
+    save_features(model.features, version, "forest")
+    version.write_text(SETTINGS_FILE, json.dumps({"classes": model.classes, "min_split": model.min_split}))
+    version.mark_complete()
     folder.mark_complete()
 
 
 def load_forest(catalog: Catalog, location: str) -> ForestModel:
-    folder = Folder(catalog.spark, location)
-    if not folder.has(NODES):
+    version = (Folder(catalog.spark, location) / VERSIONS).newest_version()
+    if version is None:
         raise ModelError(f"There is no forest in {location}")
-    table = folder.read_table(NODES).toArrow().sort_by("node")
-    nodes = {name: table[name].to_numpy() for name in table.column_names if name not in ("node", "shares")}
-    nodes["shares"] = table["shares"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    if nodes["shares"].shape[1] != len(catalog.form.classes):
-        raise ModelError(f"The forest in {location} was not trained on {len(catalog.form.classes)} classes")
-    return ForestModel(load_features(catalog, location), catalog.form.classes, nodes)
+    settings = json.loads(version.read_text(SETTINGS_FILE))
+    if tuple(settings["classes"]) != catalog.form.classes:
+        raise ModelError(f"The forest in {location} was trained on the classes {settings['classes']}")
+    trees = RandomForestClassificationModel.load((version / TREES).path)
+    return ForestModel(load_features(catalog, version.location), catalog.form.classes, trees, settings["min_split"])
