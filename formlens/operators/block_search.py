@@ -1,0 +1,73 @@
+"""Euclidean neighbour search on vectors of whole numbers, such as ratings and ticks, by equi-joins.
+
+Two such vectors at a squared distance of at most r differ in at most r places. If the places are dealt into r + 2
+blocks, the vectors therefore agree entirely in two of them (Manku et al., 2007), and a join on every two blocks
+finds all candidates within that reach. The reach grows only for the queries that have too few neighbours so far.
+The more candidates there are, the sooner a query is settled.
+"""
+
+from __future__ import annotations
+
+from functools import partial, reduce
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from formlens.operators.neighbours import EUCLIDEAN, as_lists, search_everywhere, with_neighbours
+from formlens.operators.ranking import top_per_group
+from formlens.runtime import checkpoint
+
+# Beyond the last reach, two blocks say too little about a vector, and the few remaining queries meet all candidates.
+REACHES = (2, 3, 4, 5)
+
+# Among this many distinct candidates, most queries have neighbours at the squared distances 0 or 1 already.
+DENSE_FROM = 500_000
+DENSE_REACHES = (0, 1)
+
+
+def _with_keys(points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
+    """A row for each ``key``: a hash of two of the vector's blocks."""
+    n_blocks = reach + 2
+    blocks = [[f"vector[{place}]" for place in range(first, n_dimensions, n_blocks)] for first in range(n_blocks)]
+    keys = [f"xxhash64({', '.join([str(n), *a, *b])})" for n, (a, b) in enumerate(combinations(blocks, 2))]
+    return points.withColumn("key", F.explode(F.expr(f"array({', '.join(keys)})")))
+
+
+def _meetings(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
+    """The pairs that share a key. Equal vectors are one row, and adaptive execution splits a crowded key."""
+    candidates = _with_keys(points, n_dimensions, reach).select("key", "members", F.col("vector").alias("other"))
+    return _with_keys(queries, n_dimensions, reach).join(candidates, "key")
+
+
+def _search(queries: DataFrame, points: DataFrame, k: int, n_dimensions: int, excess: int) -> DataFrame:
+    """A query is settled once it has met ``k`` rows whose squared distance is at most ``excess`` beyond the reach."""
+    gaps = [f"(vector[{place}] - other[{place}])" for place in range(n_dimensions)]
+    squared = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    found = []
+    for reach in (DENSE_REACHES if points.count() >= DENSE_FROM else ()) + REACHES:
+        met = _meetings(queries, points, n_dimensions, reach).withColumn("squared", squared)
+        near = met.where(F.col("squared") <= reach + excess)
+        near = near.select("point", "metric", F.sqrt("squared").alias("distance"), F.inline("members")).distinct()
+        nearest = top_per_group(near, ["point", "metric"], ["distance", "neighbour_id"], k)
+        found.append(checkpoint(as_lists(nearest).where(F.size("neighbours") == k)))
+        queries = checkpoint(queries.join(found[-1], "point", "left_anti"))
+        if queries.isEmpty():
+            break
+    else:
+        found.append(search_everywhere(queries, points, k))
+    return reduce(DataFrame.unionByName, found)
+
+
+def nearest_whole_rows(
+    queries: DataFrame, candidates: DataFrame, k: int, n_dimensions: int, slack: int | None = None
+) -> DataFrame:
+    """``with_neighbours`` by Euclidean distance, for vectors of ``n_dimensions`` whole numbers.
+
+    Without ``slack`` the result is exact. With it, queries are settled sooner: ties may go to any row, and a
+    neighbour's squared distance may exceed that of the true one of its rank by up to ``slack``.
+    """
+    if slack is not None and slack < 0:
+        raise ValueError(f"The slack must not be negative, but is {slack}")
+    search = partial(_search, n_dimensions=n_dimensions, excess=0 if slack is None else slack + 1)
+    return with_neighbours(queries, candidates, k, [EUCLIDEAN], search)

@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 from formlens.functions.branching import Branching
 from formlens.functions.vectors import unit_length
 from formlens.kernels.distances import COSINE, cells_in_reach, dense, nearest_dense, power_of
-from formlens.operators.neighbours import Meeting, with_neighbours
+from formlens.operators.neighbours import EUCLIDEAN, Meeting, search_index, with_neighbours
 from formlens.runtime import checkpoint
 
-EUCLIDEAN = "euclidean"
-
 # The boxes of all cells are sent to every task, so their number is bounded. Cells that outgrow a task are
 # cut into tiles.
 MAX_CELLS = 4_096
@@ -47,13 +45,12 @@ class CellIndex:
 
     kernel = staticmethod(nearest_dense)
 
-    def __init__(self, points: DataFrame, with_cosine: bool, slack: float) -> None:
+    def __init__(self, points: DataFrame, with_cosine: bool) -> None:
         n_points = points.count()
         n_sampled = min(MAX_CELLS, math.isqrt(n_points) // 4 + 1) * SAMPLED_PER_CELL
         sample = points.select("vector").sample(n_sampled / max(n_points, n_sampled), seed=0).toArrow()
         self._cell = (_partition(dense(sample["vector"])) if len(sample) else Branching()).leaf("vector")
         self._points = points.withColumn("bucket", self._cell)
-        self._slack = slack
 
         bounded = F.concat("vector", unit_length("vector")) if with_cosine else F.col("vector")
         sides = (
@@ -74,7 +71,7 @@ class CellIndex:
         """A query's own cell, and all others whose box comes within its radius."""
         if len(self._sizes) <= 1:
             return self.likely(queries)
-        directory = (np.array(list(self._sizes), np.int32), *self._boxes, self._slack)
+        directory = (np.array(list(self._sizes), np.int32), *self._boxes)
 
         def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -85,16 +82,12 @@ class CellIndex:
         return Meeting(routed.withColumn("bucket", F.explode("cells")).drop("cells"), self._points, self._sizes)
 
 
-def nearest_rows(
-    queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,), slack: float = 0.0
-) -> DataFrame:
-    """``with_neighbours`` for vectors that are arrays of doubles.
+def nearest_rows(queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,)) -> DataFrame:
+    """``with_neighbours`` for vectors that are arrays of doubles, in few enough dimensions for boxes to prune.
 
-    A metric is 'euclidean', 'manhattan', 'chebyshev', 'cosine' or 'minkowski' followed by its power. With
-    ``slack``, far fewer cells are searched, and a neighbour may be up to ``1 + slack`` times as far away as
-    the true one of its rank.
+    A metric is 'euclidean', 'manhattan', 'chebyshev', 'cosine' or 'minkowski' followed by its power.
     """
     for metric in set(metrics) - {COSINE}:
         power_of(metric)
-    index = partial(CellIndex, with_cosine=COSINE in metrics, slack=slack)
-    return with_neighbours(queries, candidates, k, metrics, index)
+    index = partial(CellIndex, with_cosine=COSINE in metrics)
+    return with_neighbours(queries, candidates, k, metrics, partial(search_index, build=index))

@@ -1,8 +1,6 @@
-"""Exact nearest neighbours without comparing every query with every candidate.
+"""Nearest neighbours, with the way of searching left to the caller.
 
-Equal vectors are searched once, so a group of copies costs no more than one row. A first, narrow search
-gives each query a radius that certainly holds its k nearest. The second visits only those buckets of an
-index that can hold anything within that radius.
+Equal vectors are searched once, so a group of copies costs no more than one row.
 """
 
 from __future__ import annotations
@@ -10,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
@@ -19,11 +18,14 @@ from pyspark.sql.types import StructType
 
 from formlens.functions.literals import constant_array
 from formlens.functions.scores import majority
+from formlens.kernels.distances import nearest_dense
 from formlens.operators.joins import attach
 from formlens.operators.ranking import top_per_group
-from formlens.operators.tiles import apply_to_tiles
+from formlens.operators.tiles import apply_to_tiles, bucket_sizes
 from formlens.runtime import checkpoint, concurrently, shuffle_width
 
+EUCLIDEAN = "euclidean"
+
 # A generous size for one neighbour's id, label and distance.
 NEIGHBOUR_BYTES = 64
 
@@ -88,8 +90,41 @@ def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
     return top_per_group(met, ["point", "metric"], ["rounded", "neighbour_id"], k)
 
 
+def as_lists(nearest: DataFrame) -> DataFrame:
+    """Ranked neighbours as one row per query point and metric."""
+    neighbours = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "neighbour_label", "distance")))
+    return nearest.groupBy("point", "metric").agg(neighbours.alias("neighbours"))
+
+
+def _unbounded(queries: DataFrame) -> DataFrame:
+    return queries.withColumns({"radius": F.lit(math.inf), "last_id": F.lit(None).cast("bigint")})
+
+
+def search_everywhere(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """One tiled pass over all pairs of dense vectors: for few distinct ones, or where no index can prune."""
+    visits, candidates = (rows.withColumn("bucket", F.lit(0)) for rows in (_unbounded(queries), points))
+    return as_lists(_search(Meeting(visits, candidates, bucket_sizes(candidates)), nearest_dense, k))
+
+
+def search_index(queries: DataFrame, points: DataFrame, k: int, build: Callable[[DataFrame], Index]) -> DataFrame:
+    """A first, narrow search gives each query a radius that certainly holds its ``k`` nearest.
+
+    The second visits only those buckets of the index that can hold anything within that radius.
+    """
+    index = build(points)
+    kth = _search(index.likely(_unbounded(queries)), index.kernel, k).where(F.col("rank") == k)
+    radii = kth.selectExpr("point", "metric", "rounded AS radius", "CAST(neighbour_id AS BIGINT) AS last_id")
+    bounded = queries.join(radii, ["point", "metric"], "left").fillna(math.inf, "radius")
+    bounded = bounded.repartition(shuffle_width(queries.sparkSession), "point")
+    return as_lists(_search(index.within_radius(bounded), index.kernel, k))
+
+
 def with_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str], build_index: Callable[[DataFrame], Index]
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    metrics: Sequence[str] = (EUCLIDEAN,),
+    search: Callable[[DataFrame, DataFrame, int], DataFrame] = search_everywhere,
 ) -> DataFrame:
     """One row per query and ``metric`` with ``neighbours``, nearest first. Queries without any are left out.
 
@@ -98,25 +133,10 @@ def with_neighbours(
     """
     if k < 1:
         raise ValueError(f"The number of neighbours must be positive, not {k}")
-    spark = queries.sparkSession
     keyed = _with_point(queries)
-    points, index = concurrently(
-        spark,
-        [
-            lambda: checkpoint(keyed.select("point", "vector").dropDuplicates(["point"])),
-            lambda: build_index(checkpoint(_distinct_candidates(candidates, k))),
-        ],
-    )
-
-    asked = points.withColumn("metric", F.explode(constant_array(metrics, "string")))
-    unbounded = asked.withColumns({"radius": F.lit(math.inf), "last_id": F.lit(None).cast("bigint")})
-    kth = _search(index.likely(unbounded), index.kernel, k).where(F.col("rank") == k)
-    radii = kth.selectExpr("point", "metric", "rounded AS radius", "CAST(neighbour_id AS BIGINT) AS last_id")
-    bounded = asked.join(radii, ["point", "metric"], "left").fillna(math.inf, "radius")
-    nearest = _search(index.within_radius(bounded.repartition(shuffle_width(spark), "point")), index.kernel, k)
-
-    neighbours = F.sort_array(F.collect_list(F.struct("rank", "neighbour_id", "neighbour_label", "distance")))
-    found = checkpoint(nearest.groupBy("point", "metric").agg(neighbours.alias("neighbours")))
+    distinct = keyed.select("point", "vector").dropDuplicates(["point"]), _distinct_candidates(candidates, k)
+    asked, points = concurrently(queries.sparkSession, [partial(checkpoint, side) for side in distinct])
+    found = checkpoint(search(asked.withColumn("metric", F.explode(constant_array(metrics, "string"))), points, k))
     n_bytes = found.count() * (k + 1) * NEIGHBOUR_BYTES
     return attach(keyed, found, "point", n_bytes).where("neighbours IS NOT NULL").drop("point")
 

@@ -8,19 +8,26 @@ tails at common terms are short, so those crowded buckets are seldom visited.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formlens.functions.literals import constant_array
 from formlens.functions.vectors import euclidean_length, unit_length
 from formlens.kernels.distances import COSINE, TIE_WIDTH, nearest_sparse
 from formlens.operators.features import FeatureSet, numbered
-from formlens.operators.neighbours import Meeting, with_neighbours
+from formlens.operators.neighbours import Meeting, search_index, with_neighbours
 from formlens.operators.tiles import bucket_sizes
 from formlens.runtime import checkpoint
 
 # The first search pairs texts that share one of their rarest few terms.
 RAREST_TERMS = 4
 
+# A posting list gets one more band for each so many postings.
+BAND_SIZE = 100
+MAX_BANDS = 10
+
 
 def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
     """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
@@ -47,9 +54,22 @@ class TermIndex:
         return Meeting(_postings(queries, RAREST_TERMS), candidates, bucket_sizes(candidates))
 
     def within_radius(self, queries: DataFrame) -> Meeting:
-        """The terms at which a query's tail is still long enough to reach the similarity that it has to beat."""
-        candidates = _postings(self._points)
-        visits = _postings(checkpoint(queries)).where(-F.col("length") <= F.col("radius") + 2 * TIE_WIDTH)
+        """The bands whose tails are long enough, with the query's own, to reach the similarity that it has to beat.
+
+        A long posting list is cut into bands of equal width by the length of the tails. Bands that no query needs
+        are never shuffled.
+        """
+        sizes = bucket_sizes(_postings(self._points))
+        per_term = [min(MAX_BANDS, 1 + sizes.get(term, 0) // BAND_SIZE) for term in range(max(sizes, default=0) + 1)]
+        n_bands = F.get(constant_array(per_term, "int"), F.col("bucket"))
+
+        def band(length: Column) -> Column:
+            return (F.col("bucket") * MAX_BANDS + F.least(F.floor(length * n_bands), n_bands - 1)).cast("int")
+
+        candidates = _postings(self._points).withColumn("bucket", band(F.col("length")))
+        to_beat = F.greatest(-F.col("radius") - 2 * TIE_WIDTH, F.lit(0.0))
+        visits = _postings(checkpoint(queries)).where(F.col("length") >= to_beat)
+        visits = visits.withColumn("bucket", F.explode(F.sequence(band(to_beat / F.col("length")), band(F.lit(1.0)))))
         return Meeting(visits, candidates, bucket_sizes(candidates))
 
 
@@ -65,4 +85,5 @@ def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureS
         encoded = rarest_first.with_sparse(rows).withColumn("entries", entries)
         return encoded.selectExpr(*rows.columns, "(entries.indices AS indices, entries.values AS values) AS vector")
 
-    return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], TermIndex)
+    search = partial(search_index, build=TermIndex)
+    return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], search)

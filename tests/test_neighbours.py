@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formlens.operators import joins, tiles
+from formlens.operators import block_search, joins, tiles
 from formlens.operators.cell_index import CellIndex, nearest_rows
 from formlens.operators.neighbours import vote
 from formlens.plans import neighbours, neighbours_sql
@@ -76,23 +76,74 @@ def test_a_query_visits_few_of_the_cells(spark):
     vectors = np.random.default_rng(0).random((20_000, 3))
     cloud = points(spark, vectors).repartition(4).withColumn("point", F.col("row_id").cast("string"))
     queries = cloud.limit(100).withColumns({"metric": F.lit("euclidean"), "radius": F.lit(0.04)})
-    meeting = CellIndex(cloud, with_cosine=False, slack=0).within_radius(queries)
+    meeting = CellIndex(cloud, with_cosine=False).within_radius(queries)
     assert meeting.visits.count() / 100 < len(meeting.candidate_sizes) / 10
 
 
-def test_approximate_neighbours_keep_their_guarantee(spark, data, options):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Collects how many pairs of distinct vectors each step of a search brings together."""
+    counts, meetings, tiled = [], block_search._meetings, tiles.apply_to_tiles
+
+    def counted_meetings(*arguments):
+        counts.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    def counted_tiles(queries, candidates, sizes, *rest):
+        counts.append(sum(n * sizes.get(bucket, 0) for bucket, n in tiles.bucket_sizes(queries).items()))
+        return tiled(queries, candidates, sizes, *rest)
+
+    monkeypatch.setattr(block_search, "_meetings", counted_meetings)
+    monkeypatch.setattr("formlens.operators.neighbours.apply_to_tiles", counted_tiles)
+    return counts
+
+
+def squared_distances(data: str, table: str, options: list[str]) -> tuple[dict[int, np.ndarray], list[int]]:
+    """For each query its squared distances to all labelled responses, and the ids of those."""
     candidates = by_hand.labelled(sample_table(data, "responses").to_pylist())
-    queries = {row["row_id"]: row for row in sample_table(data, "new_responses").to_pylist()}
-    known, ids = by_hand.plain_matrix(candidates, options), [row["row_id"] for row in candidates]
-    found = neighbours.approx_knn(spark, data).collect()
-    assert len({(row.row_id, row.neighbour_id) for row in found}) == len(found) == 3 * len(queries)
+    queries, known = sample_table(data, table).to_pylist(), by_hand.plain_matrix(candidates, options)
+    vectors = {row["row_id"]: vector for row, vector in zip(queries, by_hand.plain_matrix(queries, options))}
+    squared = {row_id: np.square(known - vector).sum(axis=1) for row_id, vector in vectors.items()}
+    return squared, [row["row_id"] for row in candidates]
+
+
+def test_exact_search_of_the_plain_features_compares_a_fraction_of_the_pairs(spark, larger, options, compared):
+    squared, ids = squared_distances(larger, "test_responses", options)
+    found = neighbours.knn_classify(spark, larger).orderBy("row_id", "rank").collect()
+    nearest = [ids[place] for row_id in sorted(squared) for place in np.argsort(squared[row_id], kind="stable")[:3]]
+    assert [row.neighbour_id for row in found] == nearest
+    assert sum(compared) < 0.4 * len(squared) * len(ids)
+
+
+def test_approximate_neighbours_keep_their_guarantee_from_few_pairs(spark, larger, options, compared):
+    squared, ids = squared_distances(larger, "new_responses", options)
+    found = neighbours.approx_knn(spark, larger).collect()
+    assert len({(row.row_id, row.neighbour_id) for row in found}) == len(found) == 3 * len(squared)
     n_within_third = 0
     for row in found:
-        measured = distances(by_hand.plain_matrix([queries[row.row_id]], options)[0], known, "euclidean")
-        assert row.distance == pytest.approx(measured[ids.index(row.neighbour_id)])
-        assert row.distance <= 1.15 * np.sort(measured)[row.rank - 1] + 1e-9
-        n_within_third += row.distance <= np.sort(measured)[2] + 1e-9
+        own, truth = squared[row.row_id][ids.index(row.neighbour_id)], np.sort(squared[row.row_id])
+        assert row.distance == math.sqrt(own) and own <= truth[row.rank - 1] + 1
+        n_within_third += own <= truth[2]
     assert n_within_third >= 0.9 * len(found)
+    assert sum(compared) < 0.1 * len(squared) * len(ids)
+
+
+def test_block_search_in_a_crowded_lattice_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(block_search, "DENSE_FROM", 0)
+    vectors = np.random.default_rng(0).integers(0, 3, (900, 6)).astype(float)
+    vectors[::3], vectors[1] = 0, 1e9
+    queries, candidates = vectors[:60], vectors[60:]
+    found = block_search.nearest_whole_rows(points(spark, queries), points(spark, candidates), 4, 6).collect()
+    assert len(found) == len(queries)
+    for row in found:
+        nearest = np.argsort(distances(queries[row.row_id], candidates, "euclidean").round(9), kind="stable")[:4]
+        assert [neighbour.neighbour_id for neighbour in row.neighbours] == nearest.tolist()
+
+
+def test_text_search_schedules_fewer_pairs_than_a_cross_join(spark, larger, compared):
+    found = neighbours.knn_text_neighbours(spark, larger)
+    assert_same_rows(found.toArrow(), run_sql(neighbours_sql.MOST_SIMILAR_TEXTS, larger))
+    assert sum(compared) < math.prod(len(sample_table(larger, name)) for name in ("responses", "test_responses"))
 
 
 def test_text_neighbours_are_exact_when_posting_lists_are_cut_into_tiles(spark, data, tiny_tiles):
