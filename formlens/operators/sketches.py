@@ -6,13 +6,13 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlens.functions.text import tokens
+from formlens.functions.text import tokens, word_count
 from formlens.operators.ranking import top_per_group
-from formlens.operators.vocabulary import TextSetting, rank_terms, text_cells, with_terms
-from formlens.runtime import collect_bounded, small_table, with_placeholders
+from formlens.operators.vocabulary import TextSetting, text_cells, with_terms
+from formlens.runtime import settle, with_placeholders
 
 # A frequent-items sketch that tracks m items is off by at most FREQUENT_ITEMS_ERROR / m of all occurrences.
 FREQUENT_ITEMS_ERROR = 2.625
@@ -32,35 +32,42 @@ def _merge_no() -> Column:
     return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge_no")
 
 
+def _some_terms(occurrences: DataFrame, size: int) -> DataFrame:
+    """Each question's ``size`` terms with the lowest hash, and their counts. A task sends only its own lowest."""
+    place = F.dense_rank().over(Window.partitionBy("question").orderBy(F.xxhash64("term"), "term"))
+    return occurrences.withColumn("place", place).where(F.col("place") <= size).groupBy("question", "term").count()
+
+
 def frequent_terms(
     rows: DataFrame, texts: Sequence[str], setting: TextSetting, error: float = COUNT_ERROR
 ) -> DataFrame:
     """Each question's most frequent terms, with counts off by at most ``error`` times all its occurrences.
 
-    Only sketches are shuffled. A sketch reports just the terms that stand out from its own error; a
-    question that has too few of those is counted exactly instead.
+    Only sketches are shuffled. A sketch reports just the terms that stand out from its own error. If those are too
+    few, all other terms are equally frequent up to that error, so any of them may fill the remaining ranks.
     """
     size = setting.max_features
     tracked = max(math.ceil(FREQUENT_ITEMS_ERROR / error), 2 * size)
-    estimates = (
-        with_terms(text_cells(rows, texts), "cell", setting.ngram_max, "terms")
-        .select("question", _merge_no(), F.explode_outer("terms").alias("term"))
-        .where("term IS NOT NULL")
+
+    def occurrences(questions: Sequence[str]) -> DataFrame:
+        cells = with_terms(text_cells(rows, questions), "cell", setting.ngram_max, "terms")
+        terms = cells.select("question", _merge_no(), F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+        return terms if setting.ngram_min == 1 else terms.where(word_count("term") >= setting.ngram_min)
+
+    estimates = settle(
+        occurrences(texts)
         .groupBy("question", "merge_no")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
         .groupBy("question")
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("question", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * size})")).alias("term", "est_count"))
     )
-    ranked = top_per_group(estimates, ["question"], [F.desc("est_count"), "term"], size)
-    ranked = ranked.select("question", "rank", "term", "est_count")
-    found = collect_bounded(ranked, "the frequent terms")
-    n_found = Counter(row.question for row in found)
-    result = small_table(rows.sparkSession, [row for row in found if n_found[row.question] == size], ranked.schema)
+    n_found = Counter(row.question for row in estimates.collect())
     if short := [question for question in texts if n_found[question] < size]:
-        exact = rank_terms(rows, short, size, [setting.ngram_max])
-        result = result.union(exact.select("question", "rank", "term", "term_count"))
-    return result
+        others = occurrences(short).join(F.broadcast(estimates), ["question", "term"], "left_anti")
+        estimates = estimates.union(_some_terms(others, size))
+    ranked = top_per_group(estimates, ["question"], [F.desc("est_count"), "term"], size)
+    return ranked.select("question", "rank", "term", "est_count")
 
 
 def text_profile(rows: DataFrame, texts: Sequence[str]) -> DataFrame:

@@ -1,9 +1,12 @@
 """The shape of the physical plans, which decides whether a job holds up on large data."""
 
+import re
+
 import pytest
 
 from formlens.operators.scoring import predict_each
-from formlens.operators.vocabulary import count_terms, rank_terms
+from formlens.operators.sketches import frequent_terms
+from formlens.operators.vocabulary import TextSetting, count_terms, rank_terms
 from formlens.plans import encoding, exploration, preparation, splitting
 from formlens.sources.bayes_store import load_readable_bayes
 from formlens.sources.linear_store import load_linear_models
@@ -48,6 +51,11 @@ def test_vocabularies_are_cut_to_size_before_they_are_gathered(catalog, plan):
     assert "row_number(), 300, Partial" in plan(rank_terms(catalog.responses(), FORM.texts, 300))
 
 
+def test_ranks_that_a_sketch_leaves_open_are_filled_without_shuffling_all_terms(catalog, plan):
+    text = plan(frequent_terms(catalog.responses(), FORM.texts, TextSetting(700, 2), error=0.01))
+    assert re.search(r"dense_rank\(.*\), 700, Partial", text)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data, catalog, plan):
     pushed = next(line for line in plan(catalog.complete()).splitlines() if line.startswith("PushedFilters"))
     assert "In(label" in pushed and "IsNotNull(t_verify)" in pushed
