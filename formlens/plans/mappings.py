@@ -1,0 +1,94 @@
+"""Choosing how answers are mapped to the features of a logistic model."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.operators.feature_fitting import Polynomial, fit_interaction_features, fit_text_feature_grid
+from formlens.operators.logistic import Trial, fit_trials
+from formlens.operators.metrics import METRICS
+from formlens.operators.selection import mark_best, sensitivity
+from formlens.operators.splits import FOLDS, NO_FOLD, deal_folds
+from formlens.operators.vocabulary import TextSetting
+from formlens.plans.logistic import POLY_PENALTY, TEXT_PENALTY, confusion_of, cross_validated, save_and_reload
+from formlens.runtime import small_table
+from formlens.sources.catalog import Catalog, Source
+from formlens.sources.folders import Folder
+
+__all__ = ["tune_feature_mapping"]
+
+NGRAM_NAMES = {1: "words", 2: "pairs", 3: "triples"}
+MAPPING = "mapping string"
+
+
+def _name(mapping: Polynomial | TextSetting) -> str:
+    if isinstance(mapping, TextSetting):
+        return "_".join(NGRAM_NAMES.get(n, f"{n}grams") for n in range(mapping.ngram_min, mapping.ngram_max + 1))
+    if mapping.degree == 1:
+        return "linear"
+    return f"{'interactions' if mapping.interaction_only else 'powers'}_{mapping.degree}"
+
+
+def _trials(
+    catalog: Catalog, rows: DataFrame, mappings: Iterable[Polynomial | TextSetting], folds: Sequence[int]
+) -> list[Trial]:
+    """Polynomials get the interaction model's penalty, and texts that of the text model."""
+    plain, trials, settings = catalog.plain_features, [], []
+    for mapping in mappings:
+        if isinstance(mapping, TextSetting):
+            settings.append(mapping)
+        else:
+            fitted = fit_interaction_features(rows, plain, folds, mapping)
+            trials += [Trial(fitted[fold], fold, [POLY_PENALTY], (_name(mapping),)) for fold in folds]
+    fitted = fit_text_feature_grid(rows, plain, catalog.form.texts, settings, folds) if settings else {}
+    return trials + [Trial(fitted[fold, setting], fold, [TEXT_PENALTY], (_name(setting),)) for fold, setting in fitted]
+
+
+def _report_along(folder: Folder, name: str, results: DataFrame, mappings: Sequence, settings: str) -> None:
+    """Write the metrics of one kind of mapping along each of its two ``settings``, given as a schema."""
+    if mappings:
+        names = [setting.split()[0] for setting in settings.split(",")]
+        values = [(_name(mapping), *[getattr(mapping, name) for name in names]) for mapping in mappings]
+        table = small_table(folder.spark, values, f"{MAPPING}, {settings}").join(results.drop("is_best"), "mapping")
+        grid = {name: sorted({getattr(mapping, name) for mapping in mappings}) for name in names}
+        folder.write_report(name, sensitivity(table, grid))
+
+
+def tune_feature_mapping(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    degrees: Sequence[int] = (1, 2, 3),
+    interaction_only: Sequence[bool] = (True, False),
+    ngram_ranges: Sequence[Sequence[int]] = ((1, 1), (2, 2), (1, 2)),
+) -> DataFrame:
+    """Compare polynomial and text feature mappings by cross-validation grouped by student, and keep the best.
+
+    The winner is refitted on all rows and saved to ``output`` with its features. ``along_polynomials.csv`` and
+    ``along_ngrams.csv`` have the metrics along each setting with the other at its best, empty where nothing ran.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    polynomials = [Polynomial(*choice) for choice in product(degrees, interaction_only)]
+    texts = [TextSetting(ngram_min=shortest, ngram_max=longest) for shortest, longest in ngram_ranges]
+    mappings = {_name(mapping): mapping for mapping in [*polynomials, *texts]}
+    if not mappings:
+        raise ValueError("There is no mapping to try")
+    rows = deal_folds(catalog.labelled(spread=True))
+    fits = fit_trials(rows, _trials(catalog, rows, mappings.values(), FOLDS), catalog.form.classes)
+
+    confusion = confusion_of(spark, fits, MAPPING)
+    sizes = F.max("n_features").alias("n_features"), F.avg("objective").alias("objective")
+    results = cross_validated(catalog, confusion, ["mapping"]).join(confusion.groupBy("mapping").agg(*sizes), "mapping")
+    results = results.select("mapping", "n_rows", "n_features", "objective", *METRICS)
+    results = mark_best(results, {"mapping": sorted(mappings)})
+    _report_along(folder, "along_polynomials", results, polynomials, "degree int, interaction_only boolean")
+    _report_along(folder, "along_ngrams", results, texts, "ngram_min int, ngram_max int")
+
+    best = results.where("is_best").first().mapping
+    [final] = fit_trials(rows, _trials(catalog, rows, [mappings[best]], [NO_FOLD]), catalog.form.classes)
+    save_and_reload(catalog, final.model, folder, best)
+    return results

@@ -1,0 +1,118 @@
+"""Keeping models in use as the data and the form change."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formlens.errors import InputError
+from formlens.operators.cleaning import drop_corrupt_students, drop_incomplete, keep_classes
+from formlens.operators.scoring import Classifier, predict, predict_each
+from formlens.plans.bayes import CHOSEN_ALPHA, fit_bayes
+from formlens.plans.preparation import merge_latest_answers
+from formlens.plans.saved_models import BAYES_MODEL, LINEAR_MODELS
+from formlens.runtime import checkpoint, concurrently, small_table
+from formlens.sources.bayes_store import bayes_table, load_bayes
+from formlens.sources.catalog import Catalog, Inputs, Source
+from formlens.sources.folders import Folder
+from formlens.sources.linear_store import load_linear_models
+
+__all__ = ["retrain_and_rescore", "score_shortened_forms"]
+
+RETRAINED_MODEL = "retrained"
+
+
+def retrain_and_rescore(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    answers: str | None = None,
+    model: str = BAYES_MODEL,
+    alpha: float = CHOSEN_ALPHA,
+) -> DataFrame:
+    """Retrain naive Bayes on the current answers, and show how it classifies the feed against the old ``model``.
+
+    ``answers`` is the table ``current`` that ``merge_latest_answers`` maintains; without it, the responses are first
+    merged into one below ``output``. The new model is saved as 'retrained' in ``model/nb_models.parquet`` and the
+    result as ``predictions``. A rerun replaces both.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    form, old = catalog.form, load_bayes(catalog, model)
+    if answers is None:
+        merge_latest_answers(spark, data, (folder / "answers").path)
+        answers = (folder / "answers" / "current").path
+    own = Catalog(spark, Inputs((folder / "model").path, {"responses": answers}, form))
+    if own.path("nb_models") == catalog.path("nb_models"):
+        raise InputError("The new model would replace the table of the old one; use another output folder")
+    training = drop_incomplete(drop_corrupt_students(own.labelled(), form.answers), form.answers)
+    fitted, n_train = concurrently(spark, [partial(fit_bayes, catalog, training, alpha), training.count])
+    (folder / "model").write_table("nb_models.parquet", bayes_table(spark, fitted, RETRAINED_MODEL))
+
+    feed = catalog.to_score("new_responses")
+    scored = predict(feed, old).select(*feed.columns, F.col("prediction").alias("old_prediction"))
+    scored = predict(scored, load_bayes(own, RETRAINED_MODEL))
+    # Scoring comes first, so that the shuffle which merges repeated deliveries carries no text.
+    submissions = scored.select("row_id", "prediction", F.array_max("scores").alias("log_score"), "old_prediction")
+    extras = {"is_changed": F.col("prediction") != F.col("old_prediction"), "n_train": F.lit(n_train).cast("bigint")}
+    return folder.write_table("predictions", submissions.distinct().withColumns(extras))
+
+
+def _usable(models: Mapping[str, Classifier], rows: DataFrame) -> dict[str, Classifier]:
+    return {name: model for name, model in models.items() if not model.lacking(rows)}
+
+
+def _with_predictions(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Add ``whole_form``, which maps the name of each model to its prediction."""
+    rows = rows.withColumn("whole_form", F.create_map().cast("map<string, string>"))
+    for name, model in models.items():
+        added = F.map_concat("whole_form", F.create_map(F.lit(name), "prediction"))
+        rows = predict(rows, model).withColumn("whole_form", added).select(*rows.columns)
+    return rows
+
+
+def _judge(rows: DataFrame, models: Mapping[str, Classifier]) -> dict[str, tuple[int, int]]:
+    """For each model that can score the rows: how many it gets right, and how many otherwise than on the whole form."""
+    usable = _usable(models, rows)
+    counts = predict_each(rows, usable).groupBy("model_name").agg(
+        F.expr("count_if(prediction = label)"), F.expr("count_if(prediction != whole_form[model_name])")
+    )
+    return dict.fromkeys(usable, (0, 0)) | {name: tuple(figures) for name, *figures in counts.collect()}
+
+
+def score_shortened_forms(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    linear_models: Sequence[str] = LINEAR_MODELS,
+    bayes_model: str = BAYES_MODEL,
+) -> DataFrame:
+    """Score the held-out file without each question in turn, and without all texts, to show what dropping it costs.
+
+    A model refuses a table that lacks a column it cannot do without. ``refusals.csv`` names those columns.
+    """
+    catalog = Catalog(spark, data)
+    form = catalog.form
+    models = {**load_linear_models(catalog, linear_models), bayes_model: load_bayes(catalog, bayes_model)}
+    rows = keep_classes(catalog.to_score("test_responses", spread=True), form.classes)
+    rows = rows.select("label", *[answer for answer in form.answers if answer in rows.columns])
+    rows = checkpoint(_with_predictions(rows, _usable(models, rows)))
+    n_rows = rows.count()
+
+    absences = {"none": (), **{answer: (answer,) for answer in form.answers}, "texts": form.texts}
+    tables = {absent: rows.drop(*columns) for absent, columns in absences.items()}
+    judged = concurrently(spark, [partial(_judge, table, models) for table in tables.values()])
+    lines, refusals = [], []
+    for (absent, table), figures in zip(tables.items(), judged):
+        for name, model in models.items():
+            if name in figures:
+                lines.append((name, absent, "scored", n_rows, *figures[name], figures[name][0] / max(n_rows, 1)))
+            else:
+                lines.append((name, absent, "refused", n_rows, None, None, None))
+                refusals.append((name, absent, " ".join(model.lacking(table))))
+    case = "model_name string, absent string"
+    Folder.for_job(spark, output).write_report("refusals", small_table(spark, refusals, f"{case}, missing string"))
+    counts = "n_rows bigint, n_correct bigint, n_changed bigint"
+    return small_table(spark, lines, f"{case}, status string, {counts}, accuracy double")

@@ -1,0 +1,52 @@
+"""What the upkeep jobs return, in DuckDB SQL."""
+
+from collections.abc import Sequence
+
+from formlens.plans.bayes_sql import CHOSEN_ALPHA, fitted_and_applied
+from formlens.plans.common_sql import ANSWERED, ANSWERS, FORM, bayes_scores, labelled, linear_scores, predicted
+from formlens.plans.prediction_sql import CURRENT_BAYES, SUBMISSIONS
+from formlens.plans.preparation_sql import LATEST_ANSWERS
+from formlens.plans.saved_models import BAYES_MODEL, LINEAR_MODELS
+
+RESCORED_FEED = f"""
+    WITH latest AS ({LATEST_ANSWERS}),
+    sound AS MATERIALIZED (
+        FROM latest ANTI JOIN (FROM latest WHERE '#NAME?' IN ({ANSWERS})) USING (student_id) WHERE {ANSWERED}
+    )
+    SELECT row_id, newer.prediction, newer.log_score, older.prediction AS old_prediction,
+        newer.prediction != older.prediction AS is_changed, (SELECT count(*) FROM sound) AS n_train
+    FROM {fitted_and_applied("sound", CHOSEN_ALPHA, SUBMISSIONS)} newer
+    JOIN {predicted(SUBMISSIONS, bayes_scores(CURRENT_BAYES, SUBMISSIONS))} older USING (row_id)"""
+
+
+def _without(absent: str, columns: Sequence[str]) -> str:
+    """Wherever a model accepts a table without some columns, it scores it as if they were null."""
+    answers = ", ".join(f"NULL::TEXT AS {answer}" if answer in columns else answer for answer in FORM.answers)
+    return f"""
+        SELECT '{absent}' AS absent, {list(columns)}::TEXT[] AS dropped, row_id AS form_no,
+            '{absent}:' || row_id AS row_id, label, {answers}
+        FROM {labelled("test_responses")}"""
+
+
+_ABSENCES = {"none": (), **{answer: (answer,) for answer in FORM.answers}, "texts": FORM.texts}
+SHORTENED_FORM_ACCURACY = f"""
+    WITH shortened AS MATERIALIZED ({" UNION ALL ".join(_without(*entry) for entry in _ABSENCES.items())}),
+    predictions AS (
+        SELECT model_name, row_id, class FROM {linear_scores("shortened", LINEAR_MODELS)} WHERE is_predicted
+        UNION ALL
+        SELECT '{BAYES_MODEL}', row_id, class FROM {bayes_scores(CURRENT_BAYES, "shortened")} WHERE is_predicted
+    ),
+    needs AS (
+        SELECT model_name, list(DISTINCT question) AS needed
+        FROM model_features WHERE kind IN ('rating', 'term') GROUP BY model_name
+    ),
+    compared AS (
+        SELECT *, max(class) FILTER (absent = 'none') OVER (PARTITION BY model_name, form_no) AS whole_form,
+            NOT coalesce(list_has_any(needed, dropped), false) AS is_scored
+        FROM predictions JOIN shortened USING (row_id) LEFT JOIN needs USING (model_name)
+    )
+    SELECT model_name, absent, if(is_scored, 'scored', 'refused') AS status, count(*) AS n_rows,
+        if(is_scored, count(*) FILTER (class = label), NULL) AS n_correct,
+        if(is_scored, count(*) FILTER (class != whole_form), NULL) AS n_changed,
+        n_correct / n_rows AS accuracy
+    FROM compared GROUP BY model_name, absent, is_scored"""
