@@ -32,7 +32,8 @@ NOVELTY = 30.0
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 MAX_BROADCAST_BYTES = 192 * 2**20
 
-# Scoring needs some forty times the size of its texts, in a process that also holds the model.
+# Counting and scoring need some thirty times the size of their texts, in a process that also holds a model.
+COUNTED_BYTES = 4 * 2**20
 SCORED_BYTES = 2**20
 
 # The hash of the token that ends a text. It also stands before the first word, as its context.
@@ -83,14 +84,16 @@ class _Store(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, shards: Iterable[Mapping]) -> _Store:
-        shards = sorted(shards, key=lambda shard: shard["bucket"])
-
-        def joined(name: str, dtype: str, *stop: int) -> np.ndarray:
-            return np.concatenate([*(np.frombuffer(shard[name], dtype) for shard in shards), np.array(stop, dtype)])
-
-        offsets = offsets_of([len(shard["filter"]) // 8 for shard in shards])
-        return cls(joined("filter", "<u8"), offsets, joined("words", "<u8", 2**64 - 1), joined("counts", "<i8", 0))
+    def of(cls, shards: Iterable[Mapping], n_filter_bytes: int, n_words: int, n_tokens: int) -> _Store:
+        """Fill the arrays from shards in order, one at a time, so that the model is never in memory twice."""
+        filters, offsets, n_filled = np.empty(n_filter_bytes // 8, np.uint64), [0], 0
+        words, counts = np.full(n_words + 1, 2**64 - 1, np.uint64), np.zeros(n_words + 1, np.min_scalar_type(n_tokens))
+        for shard in shards:
+            offsets.append(offsets[-1] + len(shard["filter"]) // 8)
+            filters[offsets[-2] : offsets[-1]] = np.frombuffer(shard["filter"], "<u8")
+            own = slice(n_filled, n_filled := n_filled + shard["n_words"])
+            words[own], counts[own] = np.frombuffer(shard["words"], "<u8"), np.frombuffer(shard["counts"], "<i8")
+        return cls(filters, np.array(offsets), words, counts)
 
     def look_up(self, keys: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys' levels in the filters, and the exact counts of those that are words."""
@@ -143,7 +146,7 @@ class LanguageModel:
     n_shards: int
     n_tokens: int
     n_words: int
-    n_bytes: int
+    n_filter_bytes: int
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int = ORDER) -> LanguageModel:
@@ -158,7 +161,7 @@ class LanguageModel:
         n_shards = bucket_count(spark, order * text_bytes(texts), TEXT_BYTES_PER_SHARD)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sized(batches):
+            for batch in sized(batches, COUNTED_BYTES):
                 ngrams = Ngrams(batch["text"], order)
                 counted = records_of(COUNTED, key=ngrams.keys, is_word=ngrams.is_word, count=ngrams.counts())
                 yield pack(counted, bucket_of(ngrams.keys, n_shards))
@@ -185,10 +188,14 @@ class LanguageModel:
 
     @classmethod
     def _of(cls, shards: DataFrame) -> LanguageModel:
-        n_bytes = F.length("filter") + F.length("words") + F.length("counts")
-        totals = shards.agg(F.max("order"), F.count("*"), F.sum("n_tokens"), F.sum("n_words"), F.sum(n_bytes))
+        totals = shards.agg(F.max("order"), F.count("*"), *map(F.sum, ["n_tokens", "n_words", F.length("filter")]))
         return cls(shards, *totals.first())
 
+    @property
+    def n_bytes(self) -> int:
+        """The filters, and a hash and a count for each word."""
+        return self.n_filter_bytes + 16 * self.n_words
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LanguageModel:
         return cls._of(spark.read.parquet(path))
@@ -218,7 +225,9 @@ class LanguageModel:
     def _score_in_place(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
         # Fetching a few shards at a time keeps the whole model out of the JVM's heap.
         n_fetches = math.ceil(self.n_bytes / (2 * BATCH_BYTES))
-        store = _Store.of(self.shards.coalesce(n_fetches).toLocalIterator())
+        fetch = F.floor(F.col("bucket") * n_fetches / self.n_shards).cast("int")
+        in_order = self.shards.repartitionById(n_fetches, fetch).sortWithinPartitions("bucket")
+        store = _Store.of(in_order.toLocalIterator(), self.n_filter_bytes, self.n_words, self.n_tokens)
         arrays, order = texts.sparkSession.sparkContext.broadcast(tuple(store)), self.order
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,8 +251,9 @@ class LanguageModel:
             return pa.table(pack(questions, bucket_of(ngrams.keys, n_shards)))
 
         def answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
-            questions = unpack(parcels, QUESTION)
-            levels, counts = _Store.of(shard.to_pylist()).look_up(questions["key"], questions["is_word"])
+            questions, [own] = unpack(parcels, QUESTION), shard.to_pylist()
+            store = _Store.of([own], len(own["filter"]), own["n_words"], own["n_tokens"])
+            levels, counts = store.look_up(questions["key"], questions["is_word"])
             answers = records_of(ANSWER, place=questions["place"], level=levels, count=counts)
             return pa.table(pack(answers, questions["batch"]))
 
