@@ -1,4 +1,8 @@
-"""The steps from raw documents to packed training sequences. Each takes (spark, docs, data) and returns a table."""
+"""The steps from raw documents to packed training sequences. Each takes (spark, docs, data) and returns a table.
+
+All steps read texts of any length whole and give no rows for no rows. All but the last keep every column of the
+documents, whatever its name or nulls.
+"""
 
 from __future__ import annotations
 
@@ -19,29 +23,46 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the table ``labels`` in ``data``, takes to be toxic."""
+    """Drop the documents that a classifier, fitted on the table ``labels`` in ``data``, takes to be toxic.
+
+    A null text counts as empty. Repeated rows and rows without an id are judged like any other.
+    """
     return fit_toxicity_model(docs, data).drop_toxic(docs)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Keep one of the documents that are equal but for white space."""
+    """Keep one of the documents that are equal but for white space: the longest, then that with the smallest id.
+
+    Null and empty texts equal each other. Rows without an id go, and of rows that share one the greatest text stays.
+    """
     return kept_documents(docs, find_exact_duplicates(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Keep one document of each group that is linked by sharing 80% of its five-word shingles."""
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    The smallest id of a group stays, and so does every null or wordless text. Rows without an id go, and of rows
+    that share one the greatest text stays.
+    """
     return kept_documents(docs, find_near_duplicates(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Cut later copies of passages out of the texts. A document goes only if all of its text is cut."""
+    """Cut later copies of passages out of the texts. A document goes only if all of its text is cut.
+
+    Null texts become empty, and ``n_chars`` follows the new text. Rows without an id go, and of rows that share one
+    the greatest text stays.
+    """
     cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes").select("doc_id", "text")
     joined = cut.join(one_row_per_id(docs).drop("text"), "doc_id")
     return joined.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """The pieces of the tokenised documents, with their ids and their places in sequences of 1,024 tokens."""
+    """The pieces of the tokenised documents, with their ids and their places in sequences of 1,024 tokens.
+
+    A null or empty text is one token. Repeated rows and rows without an id are packed like any other.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
