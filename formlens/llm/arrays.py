@@ -67,12 +67,17 @@ def column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.asarray(rows[name])
 
 
+def release_memory() -> None:
+    """Arrow and NumPy each keep freed memory to themselves, which adds up in a worker that runs task after task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_stretches(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Slices of about ``max_bytes`` of whole texts, which bound a task's memory whatever Spark's batch size."""
     for bounds in stretches(np.asarray(pc.binary_length(texts)), max_bytes):
         yield slice(*bounds)
-    # Arrow keeps freed memory to itself, and a worker goes on to tasks that need theirs for NumPy.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def sized(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

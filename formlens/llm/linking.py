@@ -20,7 +20,7 @@ from formlens.runtime import checkpoint, shuffle_width
 # Sizes in units of ``weight``, of which an ordinary member has about one.
 PART_WEIGHT = 64
 BLOCK_WEIGHT = 512
-WEIGHT_AT_ONCE = 8_192
+WEIGHT_AT_ONCE = 2_048
 
 TILE = ("group", "first_block", "second_block")
 

@@ -7,14 +7,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from formlens.llm.arrays import extend_hash, mix, offsets_of, word_hashes
+from formlens.llm.arrays import extend_hash, mix, offsets_of, stretches, word_hashes
 
+SHINGLED_BYTES = 2**20
 SHINGLES_AT_ONCE = 512
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of ``n_words`` words. Fewer words make one shingle."""
+    parts = (texts[slice(*bounds)] for bounds in stretches(np.asarray(pc.binary_length(texts)), SHINGLED_BYTES))
+    return [shingles for part in parts for shingles in _shingle_sets(part, n_words)]
+
+
+def _shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     words, lengths = word_hashes(texts)
     runs = [words]
     for shift in range(1, n_words):

@@ -25,6 +25,7 @@ from formlens.runtime import checkpoint
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
+SKETCHED_BYTES = 2 * 2**20
 BAND_KEYS_PER_BUCKET = 500_000
 
 # In a tile, a text weighs one unit, and one more for each so many bytes.
@@ -35,7 +36,7 @@ def sketch(texts: DataFrame, n_words: int, scheme: MinHash) -> DataFrame:
     """doc_id, n_shingles, the packed signature and the band keys. A text without words has no bands."""
 
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized(batches):
+        for batch in sized(batches, SKETCHED_BYTES):
             sets = shingle_sets(batch["text"], n_words)
             sizes, minima = np.array([len(shingles) for shingles in sets]), scheme.minima(sets)
             signatures, keys = scheme.signatures(minima), scheme.band_keys(minima[sizes > 0])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.llm.arrays import binary_array, offsets_of, owners, ranges, raw_bytes, sized, stretches
+from formlens.llm.arrays import binary_array, offsets_of, owners, ranges, raw_bytes, release_memory, sized, stretches
 from formlens.llm.bin_slack import fill_windows
 from formlens.llm.tables import texts_of
 from formlens.llm.tokenizing import ID, Encoder, read_model
@@ -19,7 +19,7 @@ WINDOW = 1_024
 TOKENIZER = "byte_bpe_50k.json"
 
 # A task chooses among the documents of one pool at a time, which bounds its memory.
-POOL_TOKENS = 4 * 2**20
+POOL_TOKENS = 2 * 2**20
 TOKENISED_BYTES = 2 * 2**20
 TOKENS_PER_BATCH = 2**18
 
@@ -97,6 +97,7 @@ def pack_documents(
             for pieces in _pieces(pool, next_sequence, window, max_slack):
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
+        release_memory()
 
     ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, PIECES)

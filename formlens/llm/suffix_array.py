@@ -14,6 +14,7 @@ from formlens.llm.arrays import column, owners, ranges, raw_bytes, run_bounds
 
 # This byte never occurs in UTF-8, so it can end every suffix.
 TERMINATOR = 0xFF
+COMPARED_AT_ONCE = 4_096
 TEXT_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 
 
@@ -38,10 +39,13 @@ def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray, floor: i
     match is the previous or the next smaller position in the suffix array (Crochemore and Ilie, 2008).
     """
     suffix_array = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
-    ranked = suffixes[suffix_array]
-    differs = ranked[1:] != ranked[:-1]
-    differs[:, -1] = True
-    lcp = np.minimum(differs.argmax(axis=1), lengths[suffix_array[1:]])
+    lcp = lengths[suffix_array[1:]]
+    for start in range(0, len(lcp), COMPARED_AT_ONCE):
+        own = lcp[start : start + COMPARED_AT_ONCE]
+        ranked = suffixes[suffix_array[start : start + len(own) + 1]]
+        differs = ranked[1:] != ranked[:-1]
+        differs[:, -1] = True
+        np.minimum(own, differs.argmax(axis=1), out=own)
     factors = np.empty(len(suffixes), np.int64)
     factors[suffix_array] = np.maximum(
         _match_with_previous_smaller(suffix_array, lcp, floor),

@@ -17,10 +17,10 @@ from formlens.llm.arrays import distinct_cells, ranges, raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_MODEL_BYTES = 64 * 2**20
-MAX_REMEMBERED_BYTES = 64 * 2**20
-BYTES_PER_ENTRY = 128
+MAX_REMEMBERED_BYTES = 16 * 2**20
 
 ID = np.dtype("<u4")
+NOTHING = pa.array([], pa.binary())
 
 # What a byte of UTF-8 tells for certain. The four lead bytes also start white space outside ASCII.
 BYTES = np.arange(256)
@@ -63,8 +63,7 @@ class Encoder:
         self._model = self._tokenizer.model
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._can_cut = _splits_like_byte_level(self._tokenizer) and not any(map(PLAIN_WORD.fullmatch, self._added))
-        self._known: dict[bytes, bytes] = {}
-        self._n_known_bytes = 0
+        self._cells = self._ids = NOTHING
 
     def _encode_cell(self, cell: bytes) -> bytes:
         """A plain word needs no splitting, and handing it straight to the model takes a third of the time."""
@@ -75,6 +74,19 @@ class Encoder:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _ids_of(self, cells: pa.Array) -> pa.Array:
+        """The ids of distinct cells, encoding only those that are not remembered."""
+        if self._cells.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._cells = self._ids = NOTHING
+        asked = np.asarray(pc.index_in(self._cells, cells).fill_null(-1))
+        places = np.full(len(cells), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = cells.filter(places < 0)
+        places[places < 0] = len(self._cells) + np.arange(len(new))
+        encoded = pa.array(map(self._encode_cell, new.to_numpy(zero_copy_only=False)), pa.binary())
+        self._cells, self._ids = pa.concat_arrays([self._cells, new]), pa.concat_arrays([self._ids, encoded])
+        return self._ids.take(places)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and their offsets.
 
@@ -90,11 +102,5 @@ class Encoder:
                 holds_token = np.asarray(pc.match_substring(texts, token))
                 is_cut[ranges(offsets[:-1][holds_token], np.diff(offsets)[holds_token])] = False
         cells, numbers, cell_offsets = distinct_cells(data, offsets, is_cut)
-        cells = cells.to_numpy(zero_copy_only=False).tolist()
-        new = [cell for cell in cells if cell not in self._known]
-        self._known.update(zip(new, map(self._encode_cell, new)))
-        ids, id_offsets = raw_bytes(pa.array(map(self._known.get, cells), pa.large_binary()).take(numbers))
-        self._n_known_bytes += sum(map(len, new)) + BYTES_PER_ENTRY * len(new)
-        if self._n_known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._n_known_bytes = {}, 0
+        ids, id_offsets = raw_bytes(self._ids_of(cells).take(numbers))
         return ids.view(ID), id_offsets[cell_offsets] // ID.itemsize
