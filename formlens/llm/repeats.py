@@ -148,7 +148,9 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     found = _repeated_spans(texts, min_length).groupBy("doc_id")
     found = found.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
     remainder = F.arrow_udf(_remainder, REMAINDER)(F.col("text").cast("binary"), "found")
+    # A filter on a generated column stays above it. Pushed down, it would cut every text again in a second worker.
     cut = texts.join(found, "doc_id", "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remainder.alias("rest")
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.inline_outer(F.array(remainder))
     )
-    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("rest.kept")).alias("n_removed"), "rest.*")
+    n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
+    return cut.select("doc_id", "n_bytes", n_removed, "spans", "kept", "text")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from formlens.llm import anchors, repeats
 from formlens.llm.suffix_array import TERMINATOR, longest_previous_factors
 from formlens.llm.tables import texts_of
-from tests.llm.support import documents, one_text_per_id, prose, with_odd_rows
+from tests.llm.support import documents, one_text_per_id, plan_of, prose, with_odd_rows
 
 
 def brute_force(texts, length):
@@ -87,5 +87,10 @@ def test_text_leaves_out_characters_that_a_span_cuts_through(spark):
     assert (cut.kept, cut.text) == (b"x\xa8y", "xy")
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark):
+    filtered = repeats.remove_repeats(documents(spark, [(1, "text")])).where("n_removed < n_bytes")
+    assert plan_of(filtered).count("ArrowEvalPython") == 1
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
