@@ -65,7 +65,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _components(edges: DataFrame, depth: int) -> DataFrame:
-    edges = checkpoint(edges.where("node != other").select("node", "other").distinct())
+    edges = checkpoint(edges.where(F.col("node") != F.col("other")).select("node", "other").distinct())
     if edges.count() <= MAX_EDGES_IN_A_TASK:
         return checkpoint(edges.coalesce(1).mapInArrow(_finish, EDGES).toDF("node", "component"))
 
@@ -78,4 +78,4 @@ def _components(edges: DataFrame, depth: int) -> DataFrame:
     moved = moved.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     labels = checkpoint(renamed(moves, "component", _components(moved, depth + 1), "node"))
     smallest = checkpoint(labels.groupBy("component").agg(F.min("node")))
-    return checkpoint(renamed(labels, "component", smallest, "node").where("node != component"))
+    return checkpoint(renamed(labels, "component", smallest, "node").where(F.col("node") != F.col("component")))

@@ -61,7 +61,7 @@ def find_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column]
     _, hits = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
     n_hits = hits.count()
     marked = attach(digests, hits.withColumn("is_hit", F.lit(True)), "digest", n_hits * DIGEST_ROW_BYTES, ["doc_id"])
-    suspects = join_by_id(texts, marked.where("is_hit").select("doc_id"))
+    suspects = join_by_id(texts, marked.where(F.col("is_hit")).select("doc_id"))
     suspects = suspects.select("doc_id", F.length("text").alias("n_chars"), normalise(F.col("text")).alias("content"))
     groups = _verified_groups(checkpoint(suspects.withColumn("digest", digest_of("content"))), n_hits)
 

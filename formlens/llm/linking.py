@@ -90,7 +90,7 @@ def _undecided(members: DataFrame) -> DataFrame:
         F.max_by("component", F.struct("weight", "component")).alias("main"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
         F.ceil(rest / BLOCK_WEIGHT).alias("n_other"),
-    ).where("n_other > 0")
+    ).where(F.col("n_other") > 0)
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     is_main, n_other = F.col("component") == F.col("main"), F.col("n_other")
     block = F.when(is_main, n_other + _one_of("n_main")).otherwise(_one_of(n_other))
     partner = F.explode(_all_of(F.when(is_main, n_other).otherwise(n_other + F.col("n_main"))))
-    dealt = members.withColumn("block", block).withColumn("partner", partner).where("partner != block")
+    dealt = members.withColumn("block", block).withColumn("partner", partner).where(F.col("partner") != F.col("block"))
     tile = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
     return dealt.withColumns(tile).drop("main", "n_main", "n_other", "partner")
 
@@ -117,7 +117,8 @@ def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
     nodes = checkpoint(nodes).withColumn("component", F.col("node"))
     members = _members(nodes)
     n_parts = F.ceil(F.sum("weight") / PART_WEIGHT).alias("n_parts")
-    large = checkpoint(members.groupBy("group").agg(n_parts, F.min("node").alias("leader")).where("n_parts > 1"))
+    groups = members.groupBy("group").agg(n_parts, F.min("node").alias("leader"))
+    large = checkpoint(groups.where(F.col("n_parts") > 1))
     n_large = large.count()
     sized = attach(members, large, "group", n_large * NARROW_ROW_BYTES, ["node"])
     components = connected_components(_forests(_parts(sized), make_test))
@@ -128,5 +129,6 @@ def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
     undecided = checkpoint(_undecided(members))
     if not (n_undecided := undecided.count()):
         return components
-    remaining = attach(members, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"]).where("n_other > 0")
+    remaining = attach(members, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"])
+    remaining = remaining.where(F.col("n_other") > 0)
     return connected_components(_forests(_block_pairs(remaining), make_test).union(components))

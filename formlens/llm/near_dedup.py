@@ -63,8 +63,9 @@ def _shared_bands(sketches: DataFrame, scheme: MinHash) -> DataFrame:
             yield pack_sightings(keys.view(np.uint64), doc_ids, ranges(0, n_keys), n_buckets)
 
     shared = slots_with_shared_keys(sketches.select("doc_id", "bands").mapInArrow(sightings, PARCELS))
-    return sketches.join(shared, "doc_id").selectExpr(
-        "doc_id AS node", "transform(slots, slot -> bands[slot]) AS groups", "1 AS weight", "signature"
+    groups = F.transform("slots", lambda slot: F.col("bands")[slot])
+    return sketches.join(shared, "doc_id").select(
+        F.col("doc_id").alias("node"), groups.alias("groups"), F.lit(1).alias("weight"), "signature"
     )
 
 
@@ -83,13 +84,14 @@ def _candidate_clusters(sketches: DataFrame, scheme: MinHash) -> DataFrame:
 
     Of those with one and the same signature only the first is banded, so a group of copies crowds no bucket.
     """
-    worded = sketches.where("n_shingles > 0")
+    worded = sketches.where(F.col("n_shingles") > 0)
     firsts = worded.groupBy("signature").agg(F.when(F.count("*") > 1, F.min("doc_id")).alias("first_id"))
     firsts = checkpoint(firsts.dropna())
     marked = attach(worded, firsts, "signature", firsts.count() * (NARROW_ROW_BYTES + scheme.n_bytes), ["doc_id"])
     marked = marked.withColumn("node", F.coalesce("first_id", "doc_id"))
 
-    clusters = link_within_groups(_shared_bands(marked.where("node = doc_id"), scheme), _estimate_test(scheme))
+    banded = _shared_bands(marked.where(F.col("node") == F.col("doc_id")), scheme)
+    clusters = link_within_groups(banded, _estimate_test(scheme))
     with_roots = clusters.union(clusters.select("component", "component").distinct())
     placed = attach(marked, with_roots, "node", 2 * clusters.count() * NARROW_ROW_BYTES, ["doc_id"])
     return placed.select("doc_id", F.coalesce("component", "first_id").alias("cluster"), "signature").dropna()

@@ -53,7 +53,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data: str) -> Da
     Null texts become empty, and ``n_chars`` follows the new text. Rows without an id go, and of rows that share one
     the greatest text stays.
     """
-    cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes").select("doc_id", "text")
+    stays = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))
+    cut = remove_repeats(docs).where(stays).select("doc_id", "text")
     joined = cut.join(one_row_per_id(docs).drop("text"), "doc_id")
     return joined.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
 

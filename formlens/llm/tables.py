@@ -33,7 +33,7 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     Only the keys are shuffled unless one of them does repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
     whole = F.struct("*")
     return rows.groupBy(key).agg(F.max_by(whole, F.struct(content, F.to_json(whole))).alias("row")).select("row.*")
