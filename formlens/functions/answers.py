@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array, string_sql
+from formlens.functions.literals import constant_array
 
 # The rating scale, the value that stands in for a missing rating, and the spreadsheet error text.
 LOWEST_RATING = 1
@@ -18,7 +18,7 @@ SPREADSHEET_ERROR = "#NAME?"
 
 def rating(question: str) -> Column:
     """The number formed by a cell's leading ASCII digits, untrimmed and unbounded; null without any."""
-    return F.expr(f"try_cast(regexp_extract(`{question}`, '^[0-9]+', 0) AS DOUBLE)")
+    return F.regexp_extract(question, "^[0-9]+", 0).try_cast("double")
 
 
 def rating_bucket(question: str) -> Column:
@@ -34,7 +34,7 @@ def rating_bucket(question: str) -> Column:
 
 def mentions(question: str, option: str) -> Column:
     """1 if a multi-select cell contains ``option``, else 0. Options hold commas, so cells are not split."""
-    return F.expr(f"if(contains(`{question}`, {string_sql(option)}), 1, 0)")
+    return F.when(F.col(question).contains(option), 1).otherwise(0)
 
 
 def mentioned_options(question: str, options: Sequence[str]) -> Column:

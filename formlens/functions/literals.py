@@ -3,30 +3,15 @@
 from __future__ import annotations
 
 import json
-import math
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def double_sql(value: float | None) -> str:
-    """SQL text that reads back as exactly this double."""
-    if value is None:
-        return "CAST(NULL AS DOUBLE)"
-    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
-
-
-def string_sql(text: str) -> str:
-    """SQL text that reads back as exactly this string, whatever the session's escape and substitution settings."""
-    return f"CAST(X'{text.encode().hex()}' AS STRING)" if re.search(r"['\\$]", text) else f"'{text}'"
-
-
-def array_sql(values: Iterable, element_type: str) -> str:
-    """SQL text for an array that Catalyst folds into one literal, however long. Structs are given as dicts."""
-    return f"from_json({string_sql(json.dumps(list(values), ensure_ascii=False))}, 'array<{element_type}>')"
-
-
 def constant_array(values: Iterable, element_type: str) -> Column:
-    return F.expr(array_sql(values, element_type))
+    """An array that Catalyst folds into one literal. Structs are given as dicts.
+
+    ``lit`` would make a call to the JVM and a node of the plan for each of what can be thousands of elements.
+    """
+    return F.from_json(F.lit(json.dumps(list(values), ensure_ascii=False)), f"array<{element_type}>")

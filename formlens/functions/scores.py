@@ -15,12 +15,14 @@ def comparable(score: str) -> Column:
     return F.round(score, RANKING_DECIMALS)
 
 
-def best_class(scores: str, classes: str, n_classes: int) -> Column:
-    """The class with the highest score, the first on ties, given SQL for two arrays of up to ``n_classes``."""
-    highest = f"array_max({scores})"
-    tied = f"{highest} - {SCORE_NOISE}D * (1 + abs({highest}))"
-    choices = [f"WHEN get({scores}, {place}) >= {tied} THEN get({classes}, {place})" for place in range(n_classes)]
-    return F.expr(f"CASE {' '.join(choices)} ELSE get({classes}, array_position({scores}, {highest})::INT - 1) END")
+def best_class(scores: str, classes: Column | str, n_classes: int) -> Column:
+    """The class with the highest score, the first on ties, given two arrays of up to ``n_classes``."""
+    highest = F.array_max(scores)
+    tied = highest - SCORE_NOISE * (1 + F.abs(highest))
+    winner = F.when(F.get(scores, 0) >= tied, F.get(classes, 0))
+    for place in range(1, n_classes):
+        winner = winner.when(F.get(scores, place) >= tied, F.get(classes, place))
+    return winner.otherwise(F.get(classes, F.array_position(scores, highest).cast("int") - 1))
 
 
 def softmax(scores: Column, n_classes: int) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ DENSE_REACHES = (0, 1)
 def _with_keys(points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
     """A row for each ``key``: a hash of two of the vector's blocks."""
     n_blocks = reach + 2
-    blocks = [[f"vector[{place}]" for place in range(first, n_dimensions, n_blocks)] for first in range(n_blocks)]
-    keys = [f"xxhash64({', '.join([str(n), *a, *b])})" for n, (a, b) in enumerate(combinations(blocks, 2))]
-    return points.withColumn("key", F.explode(F.expr(f"array({', '.join(keys)})")))
+    values = [F.col("vector")[place] for place in range(n_dimensions)]
+    blocks = [values[first::n_blocks] for first in range(n_blocks)]
+    keys = [F.xxhash64(F.lit(n), *a, *b) for n, (a, b) in enumerate(combinations(blocks, 2))]
+    return points.withColumn("key", F.explode(F.array(*keys)))
 
 
 def _meetings(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
@@ -42,8 +44,8 @@ def _meetings(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: i
 
 def _search(queries: DataFrame, points: DataFrame, k: int, n_dimensions: int, excess: int) -> DataFrame:
     """A query is settled once it has met ``k`` rows whose squared distance is at most ``excess`` beyond the reach."""
-    gaps = [f"(vector[{place}] - other[{place}])" for place in range(n_dimensions)]
-    squared = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    gaps = [F.col("vector")[place] - F.col("other")[place] for place in range(n_dimensions)]
+    squared = reduce(add, [gap * gap for gap in gaps])
     found = []
     for reach in (DENSE_REACHES if points.count() >= DENSE_FROM else ()) + REACHES:
         met = _meetings(queries, points, n_dimensions, reach).withColumn("squared", squared)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def keep_classes(rows: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 def is_complete(columns: Sequence[str]) -> Column:
     """Whether none of ``columns`` is null."""
-    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return reduce(and_, [F.col(column).isNotNull() for column in columns])
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,7 +60,7 @@ def flag_corrupt_students(rows: DataFrame, answers: Sequence[str], row_key: Sequ
     """Add ``n_corrupt``, a row's spreadsheet errors, and ``status``: 'corrupt', 'same_student' or 'kept'."""
     require_columns(rows, ["student_id", *answers])
     counted = rows.withColumn("n_corrupt", corrupt_cells(answers))
-    corrupt = counted.where("n_corrupt > 0")
+    corrupt = counted.where(F.col("n_corrupt") > 0)
     affected = checkpoint(corrupt.select("student_id", F.lit(True).alias("_affected")).distinct())
     status = F.when(F.col("n_corrupt") > 0, "corrupt").when(F.col("_affected"), "same_student").otherwise(KEPT)
     flagged = attach(counted, affected, "student_id", affected.count() * NARROW_ROW_BYTES, row_key)

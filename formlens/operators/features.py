@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import NEUTRAL_RATING, mentions, rating
-from formlens.functions.literals import constant_array, double_sql
+from formlens.functions.literals import constant_array
 from formlens.functions.vectors import pick, sparse_parts
 from formlens.operators.cleaning import require_columns
 from formlens.operators.vocabulary import Vocabulary
@@ -66,15 +66,15 @@ class Feature(NamedTuple):
         return f"_{self.question}_{hashlib.sha256(self.term.encode()).hexdigest()[:12]}"
 
     @property
-    def scaled_sql(self) -> str:
+    def scaled(self) -> Column:
         """The value as linear models, trees and neighbours see it: never null, and scaled if fitted so."""
-        value = f"CAST({self.column} AS DOUBLE)"
+        value = F.col(self.column).cast("double")
         if self.kind == RATING:
-            value = f"coalesce({value}, {double_sql(NEUTRAL_RATING)})"
+            value = F.coalesce(value, F.lit(NEUTRAL_RATING))
         if (self.center, self.spread) == (0, 1):
             return value
         # Catalyst takes any quotient to be nullable, and would test for that wherever the value is used.
-        return f"coalesce(({value} - {double_sql(self.center)}) / {double_sql(self.spread)}, 0D)"
+        return F.coalesce((value - F.lit(self.center)) / F.lit(self.spread), F.lit(0.0))
 
 
 def numbered(features: Iterable[Feature]) -> tuple[Feature, ...]:
@@ -125,11 +125,11 @@ def polynomial_terms(
         {"powers": "".join(str(factors.count(position)) for position in range(width)), "factors": factors}
         for factors in monomials(width, degree, interaction_only=interaction_only)
     ]
-    value = " * ".join(f"coalesce(get(values, get(factors, {place})), 1D)" for place in range(degree))
+    value = reduce(mul, [F.coalesce(F.get("values", F.get("factors", place)), F.lit(1.0)) for place in range(degree)])
     return (
         features.with_array(rows, "values")
         .select("row_id", "values", F.inline(constant_array(layout, "struct<powers:string, factors:array<int>>")))
-        .select("row_id", "powers", F.expr(value).alias("value"))
+        .select("row_id", "powers", value.alias("value"))
     )
 
 
@@ -183,7 +183,7 @@ class FeatureSet:
 
     def with_array(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the values of the ratings, options and products as an array, in that order."""
-        plain = F.expr(f"CAST(array({', '.join(feature.scaled_sql for feature in self.plain)}) AS ARRAY<DOUBLE>)")
+        plain = F.array(*[feature.scaled for feature in self.plain]).cast("array<double>")
         encoded = self.parse(rows).select(*rows.columns, plain.alias(name))
         if not self.products:
             return encoded

@@ -32,7 +32,7 @@ def attach(
         return rows.join(F.broadcast(lookup), key, "left")
 
     commonest = rows.groupBy(F.xxhash64(key)).count().orderBy(F.desc("count")).limit(N_HOT_KEYS).collect()
-    is_hot = F.expr(f"xxhash64(`{key}`) IN ({', '.join(f'{digest}L' for digest, _ in commonest) or 'NULL'})")
+    is_hot = F.xxhash64(key).isin([digest for digest, _ in commonest])
     n_salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(F.xxhash64(*row_key)), n_salts))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

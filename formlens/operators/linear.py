@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import array_sql, double_sql
+from formlens.functions.literals import constant_array
 from formlens.functions.vectors import sparse_parts
 from formlens.operators.features import FeatureSet
 from formlens.operators.ranking import top_per_group
@@ -34,33 +36,34 @@ class LinearModel:
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's intercept plus its sum of weight times feature, with the weights as constants."""
         parsed = self.features.parse(rows)
-        scaled = [f"{feature.scaled_sql} AS _x{feature.idx}" for feature in self.features.plain]
-        encoded, vectors = self.features.with_text_vectors(parsed.selectExpr("*", *scaled))
+        scaled = {f"_x{feature.idx}": feature.scaled for feature in self.features.plain}
+        encoded, vectors = self.features.with_text_vectors(parsed.withColumns(scaled))
         encoded = encoded.withColumns({vector: F.arrays_zip(*sparse_parts(vector)) for vector in vectors})
 
         def score(weights: Mapping[int, float]) -> Column:
             texts = [_dot(entries, [weights[term.idx] for term in terms]) for entries, terms in vectors.items()]
-            return sum(texts, F.expr(self._dense_sql(weights)))
+            return sum(texts, self._dense_score(weights))
 
         return encoded.select(*parsed.columns, F.array(*[score(self.weights[c]) for c in self.classes]).alias(name))
 
-    def _dense_sql(self, weights: Mapping[int, float]) -> str:
+    def _dense_score(self, weights: Mapping[int, float]) -> Column:
         """Everything but the terms, as ``b + x0 * (w0 + w01 * x1 + ...) + ...`` without the zero weights."""
+        values = {feature.idx: F.col(f"_x{feature.idx}") for feature in self.features.plain}
         multipliers = defaultdict(list)
         for feature in self.features.plain + self.features.products:
             if weights[feature.idx]:
-                multipliers[feature.idx].append(double_sql(weights[feature.idx]))
+                multipliers[feature.idx].append(F.lit(float(weights[feature.idx])))
         for product in reversed(self.features.products):
             if parts := multipliers.pop(product.idx, None):
-                multipliers[product.left_idx].append(f"_x{product.right_idx} * ({' + '.join(parts)})")
-        summands = [f"_x{idx} * ({' + '.join(parts)})" for idx, parts in multipliers.items()]
-        return " + ".join([double_sql(weights[INTERCEPT]), *summands])
+                multipliers[product.left_idx].append(values[product.right_idx] * reduce(add, parts))
+        summands = [values[idx] * reduce(add, parts) for idx, parts in multipliers.items()]
+        return sum(summands, F.lit(float(weights[INTERCEPT])))
 
 
 def _dot(entries: str, weights: Sequence[float]) -> Column:
     """The dot product of a sparse vector's (indices, values) entries with constant weights."""
-    lookup = array_sql(weights, "double")
-    return F.expr(f"aggregate({entries}, 0D, (total, entry) -> total + {lookup}[entry.indices] * entry.values)")
+    lookup = constant_array(weights, "double")
+    return F.aggregate(entries, F.lit(0.0), lambda total, entry: total + lookup[entry["indices"]] * entry["values"])
 
 
 def check_models(features: DataFrame, weights: DataFrame, classes: Sequence[str]) -> DataFrame:
@@ -77,17 +80,19 @@ def check_models(features: DataFrame, weights: DataFrame, classes: Sequence[str]
         F.count_if("is_class").alias("n_of_classes"),
         F.count_if("is_valid").alias("n_valid"),
     )
-    needed = f"(n_features > 0 OR idx = {INTERCEPT})"
-    n_needed = f"{len(classes)} * (1 + count_if(n_features > 0 AND idx != {INTERCEPT}))"
+    is_feature, is_intercept = F.col("n_features") > 0, F.col("idx") == INTERCEPT
+    n_needed = len(classes) * (1 + F.count_if(is_feature & ~is_intercept))
+    n_usable = F.when(is_feature | is_intercept, F.col("n_valid")).otherwise(0)
+    n_expected = F.when(is_feature | is_intercept, F.col("n_of_classes")).otherwise(0)
     return (
         positions.groupBy("model_name")
         .agg(
             F.sum("n_features").alias("n_features"),
             F.sum("n_weights").alias("n_weights"),
-            F.expr(f"{n_needed} - sum(if({needed}, n_valid, 0))").alias("n_missing"),
-            F.expr(f"sum(n_weights - if({needed}, n_of_classes, 0))").alias("n_unexpected"),
+            (n_needed - F.sum(n_usable)).alias("n_missing"),
+            F.sum(F.col("n_weights") - n_expected).alias("n_unexpected"),
         )
-        .withColumn("is_usable", F.expr("n_features > 0 AND n_missing = 0 AND n_unexpected = 0"))
+        .withColumn("is_usable", (F.col("n_features") > 0) & (F.col("n_missing") == 0) & (F.col("n_unexpected") == 0))
     )
 
 

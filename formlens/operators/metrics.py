@@ -7,7 +7,7 @@ A zero denominator gives 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,46 +24,52 @@ def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n_rows"))
 
 
-def _ratio(numerator: str, denominator: str) -> str:
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+def _ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
 def _tally(scored: DataFrame, classes: Sequence[str], by: Sequence[str], weight: str | None) -> DataFrame:
     """One row per group: ``n_rows``, ``n_correct``, ``accuracy``, and ``classes`` with each one's figures."""
-
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(if({condition}, _weight, 0L)), 0L)"
-
-    def figures(index: int) -> str:
-        support, predicted = rows_where(f"_label = {index}"), rows_where(f"_prediction = {index}")
-        cells = [rows_where(f"_label = {index} AND _prediction = {other}") for other in range(len(classes))]
-        return f"""named_struct(
-            'index', {index}, 'support', {support}, 'predicted', {predicted},
-            'predicted_as', array({", ".join(cells)}),
-            'precision', {_ratio(cells[index], predicted)},
-            'recall', {_ratio(cells[index], support)},
-            'f1', {_ratio(f"2 * {cells[index]}", f"{support} + {predicted}")})"""
-
     indexed = scored.select(
         *by,
         class_index("label", classes).alias("_label"),
         class_index("prediction", classes).alias("_prediction"),
-        F.expr(weight or "1L").alias("_weight"),
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
-    n_rows, n_correct = rows_where("true"), rows_where("_label = _prediction")
+    label, prediction, row_weight, zero = F.col("_label"), F.col("_prediction"), F.col("_weight"), F.lit(0)
+    is_labelled = [label == index for index in range(len(classes))]
+    is_predicted = [prediction == index for index in range(len(classes))]
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, row_weight)), zero)
+
+    def figures(index: int) -> Column:
+        support, predicted = rows_where(is_labelled[index]), rows_where(is_predicted[index])
+        cells = [rows_where(is_labelled[index] & is_other) for is_other in is_predicted]
+        return F.struct(
+            F.lit(index).alias("index"),
+            support.alias("support"),
+            predicted.alias("predicted"),
+            F.array(*cells).alias("predicted_as"),
+            _ratio(cells[index], predicted).alias("precision"),
+            _ratio(cells[index], support).alias("recall"),
+            _ratio(2 * cells[index], support + predicted).alias("f1"),
+        )
+
+    n_rows, n_correct = F.coalesce(F.sum(row_weight), zero), rows_where(label == prediction)
     return indexed.groupBy(*by).agg(
-        F.expr(f"{n_rows} AS n_rows"),
-        F.expr(f"{n_correct} AS n_correct"),
-        F.expr(f"{_ratio(n_correct, n_rows)} AS accuracy"),
-        F.expr(f"array({', '.join(map(figures, range(len(classes))))}) AS classes"),
+        n_rows.alias("n_rows"),
+        n_correct.alias("n_correct"),
+        _ratio(n_correct, n_rows).alias("accuracy"),
+        F.array(*map(figures, range(len(classes)))).alias("classes"),
     )
 
 
-def _class_mean(metric: str, class_weight: str) -> Column:
-    """The mean of a metric over the classes ``c``, weighted by a SQL expression of ``c``."""
-    weighted = f"aggregate(classes, 0D, (total, c) -> total + c.{metric} * {class_weight})"
-    weights = f"aggregate(classes, 0D, (total, c) -> total + {class_weight})"
-    return F.expr(_ratio(weighted, weights)).alias(metric)
+def _class_mean(metric: str, weight_of: Callable[[Column], Column | int] = lambda figures: 1) -> Column:
+    """The mean of a metric over the classes, each weighted by a function of its figures."""
+    weighted = F.aggregate("classes", F.lit(0.0), lambda total, figures: total + figures[metric] * weight_of(figures))
+    weights = F.aggregate("classes", F.lit(0.0), lambda total, figures: total + weight_of(figures))
+    return _ratio(weighted, weights).alias(metric)
 
 
 def macro_metrics(
@@ -78,14 +84,17 @@ def macro_metrics(
 
     The means run over the classes that occur as label or prediction, or with ``every_class`` over all.
     """
-    class_weight = "1" if every_class else "sign(c.support + c.predicted)"
+
+    def class_weight(figures: Column) -> Column | int:
+        return 1 if every_class else F.sign(figures["support"] + figures["predicted"])
+
     means = [_class_mean(metric, class_weight) for metric in CLASS_METRICS]
     return _tally(scored, classes, by, weight).select(*by, "n_rows", "n_correct", "accuracy", *means)
 
 
 def _class_lines(classes: Sequence[str], name: str, fields: Sequence[str]) -> list[Column]:
     return [
-        F.struct(F.lit(label).alias(name), *[F.expr(f"classes[{index}].{field} AS {field}") for field in fields])
+        F.struct(F.lit(label).alias(name), *[F.col("classes")[index][field].alias(field) for field in fields])
         for index, label in enumerate(classes)
     ]
 
@@ -94,7 +103,7 @@ def class_metrics(scored: DataFrame, classes: Sequence[str], weight: str | None
     """A row per class and a 'macro' row, with metrics, ``support`` and the counts it was ``predicted_as``."""
     macro = F.struct(
         F.lit("macro").alias("label"),
-        *[_class_mean(metric, "1") for metric in CLASS_METRICS],
+        *[_class_mean(metric) for metric in CLASS_METRICS],
         F.col("n_rows").alias("support"),
         F.col("classes.predicted").alias("predicted_as"),
     )
@@ -113,8 +122,8 @@ def classification_report(scored: DataFrame, classes: Sequence[str], weight: str
     lines = [
         *_class_lines(classes, "line", [*CLASS_METRICS, "support"]),
         summary("accuracy", [blank, blank, F.col("accuracy")]),
-        summary("macro avg", [_class_mean(metric, "1") for metric in CLASS_METRICS]),
-        summary("weighted avg", [_class_mean(metric, "c.support") for metric in CLASS_METRICS]),
+        summary("macro avg", [_class_mean(metric) for metric in CLASS_METRICS]),
+        summary("weighted avg", [_class_mean(metric, lambda figures: figures["support"]) for metric in CLASS_METRICS]),
     ]
     return _tally(scored, classes, (), weight).select(F.inline(F.array(*lines)))
 
@@ -133,7 +142,7 @@ def confusion_matrix(
             names[F.col("index")].alias("label"),
             names[F.col("other")].alias("prediction"),
             "n_rows",
-            F.expr(_ratio("n_rows", "support")).alias("share"),
+            _ratio("n_rows", "support").alias("share"),
         )
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formlens.errors import InputError
-from formlens.functions.literals import array_sql, double_sql
+from formlens.functions.literals import constant_array
 from formlens.functions.scores import best_class
 from formlens.operators.features import CATEGORY, NUMBER, OPTION, Feature, numbered, with_answers
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
@@ -59,7 +59,7 @@ class NaiveBayesModel:
     def with_scores(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each class's joint log score. Features without a value are skipped."""
         columns = _columns([self])
-        constants = {key: double_sql(value) for key, value in self.constants(self.classes, columns).items()}
+        constants = {key: F.lit(value) for key, value in self.constants(self.classes, columns).items()}
         return with_answers(rows, self.features).withColumn(name, _log_scores(len(self.classes), columns, constants))
 
     def parameter_table(self, spark: SparkSession) -> DataFrame:
@@ -100,36 +100,37 @@ def _columns(models: Iterable[NaiveBayesModel]) -> dict[str, Feature]:
     return {feature.column: feature for model in models for feature in model.features}
 
 
-def _log_scores(n_classes: int, columns: Mapping[str, Feature], constants: Mapping[str, str]) -> Column:
-    """The array of class scores, given SQL for each of a model's ``constants``."""
+def _log_scores(n_classes: int, columns: Mapping[str, Feature], constants: Mapping[str, Column]) -> Column:
+    """The array of class scores, given a literal or a column for each of a model's ``constants``."""
+    values = {name: F.col(name) == 1 if feature.is_categorical else F.col(name) for name, feature in columns.items()}
+    nothing = F.lit(0.0)
 
-    def summand(at: str, feature: Feature) -> str:
-        if feature.is_categorical:
-            return f"if(`{feature.column}` = 1, {constants[f'ticked_{at}']}, {constants[f'unticked_{at}']})"
+    def summand(at: str, name: str) -> Column:
+        if columns[name].is_categorical:
+            return F.when(values[name], constants[f"ticked_{at}"]).otherwise(constants[f"unticked_{at}"])
         mean, inverse_std = constants[f"mean_{at}"], constants[f"inverse_std_{at}"]
-        bell = f"exp(-0.5D * pow((`{feature.column}` - {mean}) * {inverse_std}, 2))"
-        density = f"{bell} * {inverse_std} * {double_sql(1 / math.sqrt(math.tau))}"
-        return f"coalesce(ln({density} + {double_sql(PROBABILITY_FLOOR)}), 0D)"
+        bell = F.exp(F.pow((values[name] - mean) * inverse_std, 2) * -0.5)
+        density = bell * inverse_std * (1 / math.sqrt(math.tau))
+        return F.coalesce(F.ln(density + PROBABILITY_FLOOR), nothing)
 
-    def score(c: int) -> str:
-        summands = [summand(f"{c}_{f}", feature) for f, feature in enumerate(columns.values())]
-        return " + ".join([constants[f"log_prior_{c}"], *summands])
+    def score(c: int) -> Column:
+        return sum((summand(f"{c}_{f}", name) for f, name in enumerate(columns)), constants[f"log_prior_{c}"])
 
-    return F.expr(f"array({', '.join(map(score, range(n_classes)))})")
+    return F.array(*map(score, range(n_classes)))
 
 
 def _observations(rows: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
     """A row for each response's class and for each feature ``idx`` that has a ``value`` or a ``number``."""
-
-    def entry(idx: int, value: str = "NULL", number: str = "NULL") -> str:
-        return f"named_struct('idx', {idx}, 'value', CAST({value} AS STRING), 'number', CAST({number} AS DOUBLE))"
-
-    entries = [entry(PRIOR, value="''")]
+    no_value, no_number = F.lit(None).cast("string").alias("value"), F.lit(None).cast("double").alias("number")
+    entries = [F.struct(F.lit(PRIOR).alias("idx"), F.lit("").alias("value"), no_number)]
     for feature in features:
-        role = "value" if feature.is_categorical else "number"
-        entries.append(entry(feature.idx, **{role: f"`{feature.column}`"}))
-    listed = with_answers(rows, features).select(*keep, F.inline(F.expr(f"array({', '.join(entries)})")))
-    return listed.where("value IS NOT NULL OR number IS NOT NULL")
+        idx, answer = F.lit(feature.idx).alias("idx"), F.col(feature.column)
+        if feature.is_categorical:
+            entries.append(F.struct(idx, answer.cast("string").alias("value"), no_number))
+        else:
+            entries.append(F.struct(idx, no_value, answer.cast("double").alias("number")))
+    listed = with_answers(rows, features).select(*keep, F.inline(F.array(*entries)))
+    return listed.where(F.col("value").isNotNull() | F.col("number").isNotNull())
 
 
 def statistics(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -185,12 +186,12 @@ def predict_by_part(rows: DataFrame, by: str, models: Mapping[int | str, Sequenc
         StructType([rows.schema[by], *fields]),
     )
     paired = with_answers(rows, columns.values()).join(F.broadcast(one_row_per_model), by)
-    scores = _log_scores(len(classes), columns, {name: name for name in names})
+    scores = _log_scores(len(classes), columns, {name: F.col(name) for name in names})
     return _decide(paired.withColumn("scores", scores), classes, [*rows.columns, "alpha"])
 
 
 def _decide(scored: DataFrame, classes: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    prediction = best_class("scores", array_sql(classes, "string"), len(classes))
+    prediction = best_class("scores", constant_array(classes, "string"), len(classes))
     return scored.select(*keep, prediction.alias("prediction"), F.array_max("scores").alias("log_score"))
 
 

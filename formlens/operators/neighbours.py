@@ -55,7 +55,8 @@ class Index(Protocol):
 
 def _with_point(rows: DataFrame) -> DataFrame:
     """Add ``point``, a 128-bit fingerprint that stands for the vector in every sort and join."""
-    return rows.withColumn("point", F.expr("concat(hex(xxhash64(vector)), ':', hex(xxhash64(1, vector)))"))
+    first, second = F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")
+    return rows.withColumn("point", F.concat(F.hex(first), F.lit(":"), F.hex(second)))
 
 
 def _distinct_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
     met = (
         per_tile.repartition("point", "metric")
         .select("*", F.inline("members"))
-        .where("rounded != radius OR neighbour_id <= last_id")
+        .where((F.col("rounded") != F.col("radius")) | (F.col("neighbour_id") <= F.col("last_id")))
         .groupBy("point", "metric", "neighbour_id", "neighbour_label")
         .agg(F.min("distance").alias("distance"), F.min("rounded").alias("rounded"))
     )
@@ -113,7 +114,9 @@ def search_index(queries: DataFrame, points: DataFrame, k: int, build: Callable[
     """
     index = build(points)
     kth = _search(index.likely(_unbounded(queries)), index.kernel, k).where(F.col("rank") == k)
-    radii = kth.selectExpr("point", "metric", "rounded AS radius", "CAST(neighbour_id AS BIGINT) AS last_id")
+    radii = kth.select(
+        "point", "metric", F.col("rounded").alias("radius"), F.col("neighbour_id").cast("bigint").alias("last_id")
+    )
     bounded = queries.join(radii, ["point", "metric"], "left").fillna(math.inf, "radius")
     bounded = bounded.repartition(shuffle_width(queries.sparkSession), "point")
     return as_lists(_search(index.within_radius(bounded), index.kernel, k))
@@ -138,7 +141,7 @@ def with_neighbours(
     asked, points = concurrently(queries.sparkSession, [partial(checkpoint, side) for side in distinct])
     found = checkpoint(search(asked.withColumn("metric", F.explode(constant_array(metrics, "string"))), points, k))
     n_bytes = found.count() * (k + 1) * NEIGHBOUR_BYTES
-    return attach(keyed, found, "point", n_bytes).where("neighbours IS NOT NULL").drop("point")
+    return attach(keyed, found, "point", n_bytes).where(F.col("neighbours").isNotNull()).drop("point")
 
 
 def vote(rows: DataFrame) -> DataFrame:

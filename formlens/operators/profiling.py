@@ -20,7 +20,7 @@ ALL_ROWS = "all"
 
 def _rating_values(rows: DataFrame, ratings: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     parsed = rows.select(*keep, *[rating(question).alias(question) for question in ratings])
-    return parsed.unpivot(list(keep), list(ratings), "question", "value").where("value IS NOT NULL")
+    return parsed.unpivot(list(keep), list(ratings), "question", "value").where(F.col("value").isNotNull())
 
 
 def label_shares(rows: DataFrame, classes: Sequence[str], by: str) -> DataFrame:
@@ -62,17 +62,13 @@ def cell_defects(rows: DataFrame, form: Questionnaire) -> DataFrame:
         .groupBy(student)
         .agg(F.count("*").alias("n_rows"), *[F.count_if(name).alias(name) for name in defects])
     )
-    totals = ", ".join(
-        f"""named_struct(
-            'question', '{question}',
-            'n_rows', coalesce(sum(n_rows), 0),
-            'n_missing', coalesce(sum({question}_missing), 0),
-            'n_corrupt', coalesce(sum({question}_corrupt), 0),
-            'n_unreadable', coalesce(sum({question}_unreadable), 0),
-            'n_students', count_if({question}_missing + {question}_corrupt + {question}_unreadable > 0))"""
-        for question in form.answers
-    )
-    return per_student.agg(F.expr(f"array({totals})").alias("totals")).select(F.inline("totals"))
+    totals = []
+    for question in form.answers:
+        counts = {f"n_{kind}": F.col(f"{question}_{kind}") for kind in ("missing", "corrupt", "unreadable")}
+        sums = [F.zeroifnull(F.sum(count)).alias(name) for name, count in {"n_rows": "n_rows", **counts}.items()]
+        n_students = F.count_if(sum(counts.values()) > 0).alias("n_students")
+        totals.append(F.struct(F.lit(question).alias("question"), *sums, n_students))
+    return per_student.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
 def rating_averages(rows: DataFrame, form: Questionnaire) -> DataFrame:
@@ -89,8 +85,8 @@ def rating_averages(rows: DataFrame, form: Questionnaire) -> DataFrame:
     running = with_placeholders(histogram, placeholders).withColumns(
         {"reached": F.sum("n").over(line.orderBy("value")), "total": F.sum("n").over(line)}
     )
-    lower_middle = F.min(F.when(F.expr("2 * reached >= total"), F.col("value")))
-    upper_middle = F.min(F.when(F.expr("2 * reached > total"), F.col("value")))
+    lower_middle = F.min(F.when(2 * F.col("reached") >= F.col("total"), F.col("value")))
+    upper_middle = F.min(F.when(2 * F.col("reached") > F.col("total"), F.col("value")))
     return running.groupBy("question", "scope").agg(
         F.sum("n").alias("n_values"),
         F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("n")).alias("mean"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +48,8 @@ class _Bracket:
     size: int
     place: int
 
-    def holds_sql(self, lead: str) -> str:
-        return f"`{lead}` BETWEEN {self.low} AND {self.high}"
+    def holds(self, lead: str) -> Column:
+        return F.col(lead).between(self.low, self.high)
 
 
 def _narrow(rows: DataFrame, lead: str, brackets: Mapping[int, _Bracket]) -> dict[int, _Bracket]:
@@ -55,10 +57,11 @@ def _narrow(rows: DataFrame, lead: str, brackets: Mapping[int, _Bracket]) -> dic
     buckets = []
     for rank, bracket in brackets.items():
         shift = ((bracket.high - bracket.low) // N_BUCKETS).bit_length()
-        buckets.append(f"{rank}L, if({bracket.holds_sql(lead)}, shiftright(`{lead}`, {shift}), NULL)")
+        bucket = F.when(bracket.holds(lead), F.shiftright(lead, shift))
+        buckets.append(F.struct(F.lit(rank).cast("bigint").alias("rank"), bucket.alias("bucket")))
     histogram = (
-        rows.selectExpr(f"`{lead}` AS lead", f"stack({len(buckets)}, {', '.join(buckets)}) AS (rank, bucket)")
-        .where("bucket IS NOT NULL")
+        rows.select(F.col(lead).alias("lead"), F.inline_outer(F.array(*buckets)))
+        .where(F.col("bucket").isNotNull())
         .groupBy("rank", "bucket")
         .agg(F.min("lead"), F.max("lead"), F.count("*"))
     )
@@ -86,7 +89,7 @@ def keys_at_ranks(
         few = min(MAX_BRACKET_ROWS, total // 2)
         while any(bracket.size > few and bracket.low < bracket.high for bracket in brackets.values()):
             brackets = _narrow(only_keys, lead, brackets)
-        inside = " OR ".join(bracket.holds_sql(lead) for bracket in brackets.values()) or "false"
+        inside = reduce(or_, [bracket.holds(lead) for bracket in brackets.values()], F.lit(False))
         members = sorted(map(tuple, collect_bounded(only_keys.where(inside), "the rows around a cut")))
     found = {rank: members[bisect_left(members, (b.low,)) + b.place - 1] for rank, b in brackets.items()}
     return [found.get(rank) for rank in ranks]

@@ -51,16 +51,18 @@ def frequent_terms(
 
     def occurrences(questions: Sequence[str]) -> DataFrame:
         cells = with_terms(text_cells(rows, questions), "cell", setting.ngram_max, "terms")
-        terms = cells.select("question", _merge_no(), F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
+        terms = cells.select("question", _merge_no(), F.explode_outer("terms").alias("term"))
+        terms = terms.where(F.col("term").isNotNull())
         return terms if setting.ngram_min == 1 else terms.where(word_count("term") >= setting.ngram_min)
 
     estimates = settle(
         occurrences(texts)
         .groupBy("question", "merge_no")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        .agg(F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(tracked)).alias("sketch"))
         .groupBy("question")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-        .select("question", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * size})")).alias("term", "est_count"))
+        .agg(F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"))
+        .withColumn("frequent", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * size)))
+        .select("question", F.inline("frequent").alias("term", "est_count"))
     )
     n_found = Counter(row.question for row in estimates.collect())
     if short := [question for question in texts if n_found[question] < size]:

@@ -33,10 +33,11 @@ def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
     """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
     terms = F.col("vector.indices") if n_terms is None else F.slice("vector.indices", 1, n_terms)
     others = [column for column in points.columns if column != "vector"]
-    tail = [f"slice(vector.{field}, start + 1, size(vector.{field})) AS {field}" for field in ("indices", "values")]
+    vector, first = F.col("vector"), F.col("start") + 1
+    tail = [F.slice(vector[field], first, F.size(vector[field])).alias(field) for field in ("indices", "values")]
     return (
         points.select("*", F.posexplode(terms).alias("start", "bucket"))
-        .selectExpr(*others, "bucket", *tail)
+        .select(*others, "bucket", *tail)
         .withColumn("length", euclidean_length("values"))
     )
 
@@ -83,7 +84,8 @@ def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureS
     def with_unit_vector(rows: DataFrame) -> DataFrame:
         entries = F.sort_array(F.arrays_zip("indices", unit_length("values").alias("values")))
         encoded = rarest_first.with_sparse(rows).withColumn("entries", entries)
-        return encoded.selectExpr(*rows.columns, "(entries.indices AS indices, entries.values AS values) AS vector")
+        vector = F.struct(F.col("entries.indices").alias("indices"), F.col("entries.values").alias("values"))
+        return encoded.select(*rows.columns, vector.alias("vector"))
 
     search = partial(search_index, build=TermIndex)
     return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], search)

@@ -6,10 +6,11 @@ import math
 from collections.abc import Callable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlens.functions.literals import array_sql
+from formlens.functions.literals import constant_array
 from formlens.runtime import collect_bounded, shuffle_width
 
 # The expected rows of each side in a tile, however large its bucket is.
@@ -48,16 +49,22 @@ def apply_to_tiles(
         width = math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
         grids[bucket] = {"start": n_tiles, "height": height, "width": width}
         n_tiles += height * width
-    layout = array_sql(map(grids.get, range(max(grids, default=0) + 1)), "struct<start:int, height:int, width:int>")
+    per_bucket = map(grids.get, range(max(grids, default=0) + 1))
+    layout = constant_array(per_bucket, "struct<start:int, height:int, width:int>")
     n_pairs = sum(query_sizes[bucket] * candidate_sizes[bucket] for bucket in grids)
     n_tasks = max(shuffle_width(queries.sparkSession), n_pairs // PAIRS_PER_TASK)
 
-    def tiled(rows: DataFrame, query_slice: str, candidate_slice: str) -> GroupedData:
-        sliced = rows.selectExpr("*", f"get({layout}, bucket) AS grid")
-        sliced = sliced.selectExpr("*", f"{query_slice} AS down", f"{candidate_slice} AS across")
-        numbered = sliced.selectExpr(*rows.columns, "grid.start + down * grid.width + across AS tile")
-        return numbered.repartitionById(n_tasks, "tile").groupBy("tile")
+    start, height, width = F.col("grid.start"), F.col("grid.height"), F.col("grid.width")
 
-    query_tiles = tiled(queries, "pmod(hash(point), grid.height)", "explode(sequence(0, grid.width - 1))")
-    candidate_tiles = tiled(candidates, "explode(sequence(0, grid.height - 1))", "pmod(hash(point), grid.width)")
+    def tiled(rows: DataFrame, query_slice: Column, candidate_slice: Column) -> GroupedData:
+        return (
+            rows.withColumn("grid", F.get(layout, F.col("bucket")))
+            .select("*", query_slice.alias("down"), candidate_slice.alias("across"))
+            .select(*rows.columns, (start + F.col("down") * width + F.col("across")).alias("tile"))
+            .repartitionById(n_tasks, "tile")
+            .groupBy("tile")
+        )
+
+    query_tiles = tiled(queries, F.pmod(F.hash("point"), height), F.explode(F.sequence(F.lit(0), width - 1)))
+    candidate_tiles = tiled(candidates, F.explode(F.sequence(F.lit(0), height - 1)), F.pmod(F.hash("point"), width))
     return query_tiles.cogroup(candidate_tiles).applyInArrow(kernel, schema)

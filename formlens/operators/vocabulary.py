@@ -77,7 +77,8 @@ def text_cells(rows: DataFrame, texts: Sequence[str], keep: Sequence[str] = ())
 def count_terms(rows: DataFrame, texts: Sequence[str], ngram_max: int, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell and distinct ``term`` with its ``term_count``, counted in place without a shuffle."""
     ordered, starts = F.col("ordered"), F.col("starts")
-    run_starts = F.expr("filter(sequence(0, size(ordered) - 1), at -> NOT get(ordered, at) <=> get(ordered, at - 1))")
+    places = F.sequence(F.lit(0), F.size(ordered) - 1)
+    run_starts = F.filter(places, lambda at: ~F.get(ordered, at).eqNullSafe(F.get(ordered, at - 1)))
     run_end = F.coalesce(F.get(starts, F.col("run") + 1), F.size(ordered))
     return (
         with_terms(text_cells(rows, texts, keep), "cell", ngram_max, "terms")
@@ -85,7 +86,7 @@ def count_terms(rows: DataFrame, texts: Sequence[str], ngram_max: int, keep: Seq
         .withColumn("starts", run_starts)
         # An inner explode would make Catalyst test for empty arrays first, and so tokenise again.
         .select("*", F.posexplode_outer(starts).alias("run", "start"))
-        .where("start IS NOT NULL")
+        .where(F.col("start").isNotNull())
         .select(
             *keep,
             "question",
@@ -111,24 +112,28 @@ def rank_terms(
     """
     if list(folds) == [NO_FOLD]:
         rows = rows.withColumn("fold", F.lit(0))
-    n_rows = rows.agg(*[F.expr(f"count_if(fold != {fold})") for fold in folds]).first()
-    per_fold = ", ".join(
-        f"""named_struct(
-            'fold', {fold}, 'n', {n}L,
-            'term_count', sum(if(fold != {fold}, term_count, 0)), 'doc_count', count_if(fold != {fold}))"""
-        for fold, n in zip(folds, n_rows)
-    )
+    in_training = [F.col("fold") != fold for fold in folds]
+    n_rows = rows.agg(*map(F.count_if, in_training)).first()
+    per_fold = [
+        F.struct(
+            F.lit(fold).alias("fold"),
+            F.lit(n).cast("bigint").alias("n"),
+            F.sum(F.when(is_counted, F.col("term_count")).otherwise(0)).alias("term_count"),
+            F.count_if(is_counted).alias("doc_count"),
+        )
+        for fold, n, is_counted in zip(folds, n_rows, in_training)
+    ]
     candidates = (
         count_terms(rows, texts, max(ngram_maxes), keep=["fold"])
         .groupBy("question", "term")
-        .agg(F.expr(f"array({per_fold})").alias("per_fold"))
+        .agg(F.array(*per_fold).alias("per_fold"))
         .withColumn("ngram_max", F.explode(constant_array(ngram_maxes, "int")))
         .where(word_count("term").between(ngram_min, F.col("ngram_max")))
         .select("ngram_max", "question", "term", F.inline_outer("per_fold"))
-        .where("doc_count > 0")
+        .where(F.col("doc_count") > 0)
     )
     ranked = top_per_group(candidates, ["fold", "ngram_max", "question"], [F.desc("term_count"), "term"], size)
-    idf = F.expr("ln((1 + n) / (1 + doc_count)) + 1").alias("idf")
+    idf = (F.ln((1 + F.col("n")) / (1 + F.col("doc_count"))) + 1).alias("idf")
     return ranked.select("fold", "ngram_max", "question", "term", "rank", "term_count", "doc_count", idf)
 
 
@@ -186,13 +191,14 @@ def coverage(
 
     occurrences = count_terms(held_out, texts, max(ngram_maxes), keep=["row_id"])
     occurrences = occurrences.withColumn("entry", F.concat_ws(":", "question", "term"))
-    known = [f"sum(if(ranks[setting] <= {size}, term_count, 0))" for size in sizes]
+    rank = F.col("ranks")[F.col("setting")]
+    known = [F.sum(F.when(rank <= size, F.col("term_count")).otherwise(0)) for size in sizes]
     per_cell = (
         attach(occurrences, lookup, "entry", lookup_bytes)
         .select("*", F.posexplode(constant_array(ngram_maxes, "int")).alias("setting", "ngram_max"))
         .where(word_count("term") <= F.col("ngram_max"))
         .groupBy("row_id", "question", "ngram_max")
-        .agg(F.sum("term_count").alias("n_occurrences"), F.expr(f"array({', '.join(known)})").alias("known"))
+        .agg(F.sum("term_count").alias("n_occurrences"), F.array(*known).alias("known"))
         .select(
             "question",
             "ngram_max",

@@ -84,7 +84,7 @@ def misclassified_rows(spark: SparkSession, data: Source, model: str = TEXT_MODE
     catalog = Catalog(spark, data)
     scored = predict_with_confidence(_held_out(catalog), load_linear(catalog, model))
     label_probability = F.col("probabilities")[class_index("label", catalog.form.classes)].alias("label_probability")
-    return scored.where("prediction != label").select(
+    return scored.where(F.col("prediction") != F.col("label")).select(
         "row_id", "student_id", "label", "prediction", "confidence", label_probability, *catalog.form.texts
     )
 
@@ -107,7 +107,8 @@ def analyse_tfidf_errors(
         "strongest_weights": extreme_weights(features, weights, k).orderBy("label", "direction", "rank"),
     }
     concurrently(spark, [partial(folder.write_report, name, report) for name, report in reports.items()])
-    return leaderboard(scored.where("prediction != label"), [comparable("confidence").desc(), "row_id"], k)
+    mistakes = scored.where(F.col("prediction") != F.col("label"))
+    return leaderboard(mistakes, [comparable("confidence").desc(), "row_id"], k)
 
 
 def saved_model_ranking(spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS) -> DataFrame:

@@ -88,7 +88,7 @@ def tune_feature_mapping(
     _report_along(folder, "along_polynomials", results, polynomials, "degree int, interaction_only boolean")
     _report_along(folder, "along_ngrams", results, texts, "ngram_min int, ngram_max int")
 
-    best = results.where("is_best").first().mapping
+    best = results.where(F.col("is_best")).first().mapping
     [final] = fit_trials(rows, _trials(catalog, rows, [mappings[best]], [NO_FOLD]), catalog.form.classes)
     save_and_reload(catalog, final.model, folder, best)
     return results

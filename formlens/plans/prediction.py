@@ -82,7 +82,7 @@ def score_export_files(
     """Classify each record of the raw exports with naive Bayes; ``file_id`` and ``record_no`` restore their order."""
     catalog = Catalog(spark, data)
     classifier = load_bayes(catalog, model)
-    records = parse_exports(catalog.export_files(), catalog.headers, catalog.markers).where("record_no > 0")
+    records = parse_exports(catalog.export_files(), catalog.headers, catalog.markers).where(F.col("record_no") > 0)
     scored = predict(records, classifier).select(
         "file_id",
         "record_no",

@@ -30,7 +30,7 @@ def nb_model_import(spark: SparkSession, data: Source, output: str | None = None
     """Turn the saved naive Bayes documents into the table ``parameters``; unreadable ones go to ``quarantine``."""
     folder = Folder.for_job(spark, output)
     parsed = parse_documents(Catalog(spark, data).table("nb_models"))
-    unreadable = parsed.where("reason IS NOT NULL").drop("model", "manifest")
+    unreadable = parsed.where(F.col("reason").isNotNull()).drop("model", "manifest")
     parameters, _ = concurrently(
         spark,
         [

@@ -76,9 +76,9 @@ def _with_predictions(rows: DataFrame, models: Mapping[str, Classifier]) -> Data
 def _judge(rows: DataFrame, models: Mapping[str, Classifier]) -> dict[str, tuple[int, int]]:
     """For each model that can score the rows: how many it gets right, and how many otherwise than on the whole form."""
     usable = _usable(models, rows)
-    counts = predict_each(rows, usable).groupBy("model_name").agg(
-        F.expr("count_if(prediction = label)"), F.expr("count_if(prediction != whole_form[model_name])")
-    )
+    is_correct = F.col("prediction") == F.col("label")
+    is_changed = F.col("prediction") != F.col("whole_form")[F.col("model_name")]
+    counts = predict_each(rows, usable).groupBy("model_name").agg(F.count_if(is_correct), F.count_if(is_changed))
     return dict.fromkeys(usable, (0, 0)) | {name: tuple(figures) for name, *figures in counts.collect()}
 
 

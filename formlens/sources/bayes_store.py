@@ -85,8 +85,10 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def flatten_parameters(parsed: DataFrame) -> DataFrame:
     """One row per readable model, class, feature and parameter."""
-    models = parsed.where("reason IS NULL").select("model_name", "manifest.feature_names", "model.*")
-    priors = F.expr(f"transform_values(class_priors, (label, prior) -> map('{PRIOR}', map('prior', prior)))")
+    models = parsed.where(F.col("reason").isNull()).select("model_name", "manifest.feature_names", "model.*")
+    priors = F.transform_values(
+        "class_priors", lambda label, prior: F.create_map(F.lit(str(PRIOR)), F.create_map(F.lit("prior"), prior))
+    )
     idx = F.col("key").try_cast("int")
     return (
         models.withColumn("section", F.explode(F.array(priors, "numerical_params", "feature_likelihoods")))

@@ -173,10 +173,10 @@ class Catalog:
         files = _as_export_files(self.spark.read.text(self.path(name), wholetext=True))
         lines = parse_exports(files.withColumn("file_id", F.col("file_name")), self.headers, self.markers)
         complaint = F.concat_ws(" ", F.lit("Malformed CSV record:"), "defect", "file_id", "record_no")
-        records = lines.where("record_no > 0").where(F.assert_true(F.isnull("defect"), complaint).isNull())
+        records = lines.where(F.col("record_no") > 0).where(F.assert_true(F.isnull("defect"), complaint).isNull())
         numbered, _ = with_position(records, [F.col("file_id"), F.col("record_no")], "row_id")
         responses = numbered.select("row_id", *self.headers)
-        if numbered.where("NOT has_student_column").isEmpty():
+        if numbered.where(~F.col("has_student_column")).isEmpty():
             return responses.withColumn("student_id", F.col("student_id").cast("bigint"))
         return responses.drop("student_id")
 

@@ -22,7 +22,7 @@ __all__ = ["stream_daily_metrics", "stream_daily_ratings"]
 
 
 def _with_day(stream: DataFrame) -> DataFrame:
-    return stream.where("submitted_at IS NOT NULL").withColumn("day", utc_day("submitted_at"))
+    return stream.where(F.col("submitted_at").isNotNull()).withColumn("day", utc_day("submitted_at"))
 
 
 def _keep_counts(stream: DataFrame, keys: Sequence[str], folder: Folder, every: str | None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formlens.functions.answers import class_index, comma_pieces, mentions, rating, rating_bucket, utc_day
 from formlens.functions.branching import Branching
 from formlens.functions.hashing import seeded_hash
-from formlens.functions.literals import constant_array, double_sql, string_sql
+from formlens.functions.literals import constant_array
 from formlens.functions.scores import best_class, majority, softmax
 from formlens.functions.text import terms, tokens, word_count
 from formlens.runtime import small_table
@@ -73,13 +73,13 @@ def test_seeded_hash_is_the_start_of_an_md5(evaluate):
 
 
 def test_first_highest_score_wins_and_null_never_does(evaluate):
-    winner = best_class("x", "array('A', 'B', 'C')", 3)
+    winner = best_class("x", F.lit(["A", "B", "C"]), 3)
     scores = [[1.0, 2.0, 2.0], [None, -9.0, -3.0], [0.0, float("inf"), 1.0], [float("-inf"), -1.0]]
     assert evaluate(winner, scores, "array<double>") == ["B", "C", "B", "B"]
 
 
 def test_the_order_of_a_sum_does_not_break_a_tie(evaluate):
-    winner = best_class("x", "array('A', 'B')", 2)
+    winner = best_class("x", F.lit(["A", "B"]), 2)
     assert evaluate(winner, [[0.3, 0.1 + 0.2], [0.3, 0.3 + 1e-10]], "array<double>") == ["A", "B"]
 
 
@@ -96,9 +96,7 @@ def test_majority_gives_ties_to_the_lowest_label(evaluate):
 def test_constants_read_back_exactly(evaluate):
     texts = ["it's", "back\\slash", "${env:HOME}", 'two\n"lines"', "数学 🙂", ""]
     numbers = [0.1, -1e-300, 1e22, float("inf"), None]
-    assert evaluate(F.expr(f"array({', '.join(map(string_sql, texts))})"), [""]) == [texts]
     assert evaluate(constant_array(texts, "string"), [""]) == [texts]
-    assert evaluate(F.expr(f"array({', '.join(map(double_sql, numbers))})"), [""]) == [numbers]
     assert evaluate(constant_array(numbers, "double"), [""]) == [numbers]
 
 

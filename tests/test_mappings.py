@@ -2,6 +2,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formlens.operators.feature_fitting import Polynomial, fit_interaction_features
 from formlens.operators.linear import LinearModel
@@ -83,5 +84,5 @@ def test_widths_of_the_polynomials_of_all_plain_features(catalog):
 
 def test_a_value_without_a_run_gets_null_metrics(spark):
     results = small_table(spark, [(1, 1, 0.7), (1, 2, 0.6), (2, 2, 0.5)], "shortest int, longest int, f1 double")
-    series = sensitivity(results, {"shortest": [1, 2], "longest": [1, 2]}).where("varied = 'shortest'")
+    series = sensitivity(results, {"shortest": [1, 2], "longest": [1, 2]}).where(F.col("varied") == "shortest")
     assert series.collect() == [("shortest", 1, 1, 1, 0.7, True), ("shortest", 2, 2, 1, None, False)]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from formlens.operators import metrics, selection
 from formlens.runtime import small_table
@@ -40,7 +41,7 @@ def test_the_first_configuration_of_the_grid_wins_a_tie(spark):
     grid = {"c": (5.0, 10.0), "penalty": ("l2", "l1")}
     rows = [(10.0, "l2", 0.7 + 1e-12), (5.0, "l1", 0.7), (10.0, "l1", 0.1), (5.0, "l2", 0.7)]
     results = small_table(spark, rows, "c double, penalty string, f1 double")
-    assert selection.mark_best(results, grid).where("is_best").collect() == [(5.0, "l2", 0.7, True)]
+    assert selection.mark_best(results, grid).where(F.col("is_best")).collect() == [(5.0, "l2", 0.7, True)]
     assert [row[:4] for row in selection.sensitivity(results, grid).collect()] == [
         ("c", 1, 5.0, "l2"),
         ("c", 2, 10.0, "l2"),

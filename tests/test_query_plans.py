@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from formlens.operators.scoring import predict_each
 from formlens.operators.sketches import frequent_terms
@@ -33,7 +34,7 @@ def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, data, plan, job)
 
 def test_scoring_is_one_projection_that_tokenises_each_text_once(catalog, plan):
     models = load_linear_models(catalog, ["poly", "tfidf"]) | load_readable_bayes(catalog)
-    text = plan(predict_each(catalog.responses(), models).where("prediction != label"))
+    text = plan(predict_each(catalog.responses(), models).where(F.col("prediction") != F.col("label")))
     assert "Exchange" not in text and "Python" not in text
     assert text.count("regexp_extract_all") == len(FORM.texts)
 

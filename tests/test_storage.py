@@ -104,7 +104,8 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, folder):
     table = counter(spark, folder)
     table.commit(small_table(spark, [("a", 1)], COUNTS))
     with pytest.raises(Exception, match="stopped"):
-        table.commit(spark.range(4).selectExpr("'a' AS key", "if(id < 3, id, raise_error('stopped')) AS n"))
+        failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("stopped"))
+        table.commit(spark.range(4).select(F.lit("a").alias("key"), failing.alias("n")))
     assert table.read().collect() == [("a", 1)]
     table.commit(small_table(spark, [("a", 2)], COUNTS))
     assert table.read().collect() == [("a", 3)]

@@ -4,6 +4,7 @@ import math
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from formlens import Inputs
@@ -134,7 +135,7 @@ def test_drop_incomplete_rows(spark, small, tmp_path):
 
 
 def test_typed_features_learn_options_from_complete_rows_only(spark, small):
-    found = sorted(encoding.features_typed(spark, small).where("row_id = 12").collect())
+    found = sorted(encoding.features_typed(spark, small).where(F.col("row_id") == 12).collect())
     assert [row.value for row in found] == [4, 3, 3, None, 1, 0, 0]
     assert [row.feature_name for row in found[4:]] == [f"best_{PROGRAMS}", f"best_{NUMERIC}", f"subopt_{NUMERIC}"]
 
