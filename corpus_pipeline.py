@@ -1,26 +1,94 @@
-"""From raw documents to packed training sequences: ``python corpus_pipeline.py --data FOLDER --output FOLDER``."""
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py --data FOLDER --output FOLDER``.
+
+Each stage takes the documents that the one before kept, and the folder of the input tables. All stages read texts of
+any length whole and give no rows for no rows. All but the last keep every column of the documents, whatever its name
+or nulls.
+"""
 
 from __future__ import annotations
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formlens.llm import stages
+from formlens.llm.exact_dedup import find_exact_duplicates
+from formlens.llm.near_dedup import find_near_duplicates
+from formlens.llm.packing import pack_documents
+from formlens.llm.repeats import remove_repeats
+from formlens.llm.tables import kept_documents, one_row_per_id
+from formlens.llm.toxicity import ToxicityModel, is_held_out
+from formlens.runtime import scratch_folder
 from formlens.session import build_session
 
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that a classifier, fitted on the table ``labels`` in ``sf_dir``, takes to be toxic.
+
+    A null text counts as empty. Repeated rows and rows without an id are judged like any other.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out())
+    return ToxicityModel.fit(docs, labels).drop_toxic(docs)
+
+
+def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one of the documents that are equal but for white space: the longest, then that with the smallest id.
+
+    Null and empty texts equal each other. Rows without an id go, and of rows that share one the greatest text stays.
+    """
+    return kept_documents(docs, find_exact_duplicates(docs))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that is linked by sharing 80% of its five-word shingles.
+
+    The smallest id of a group stays, and so does every null or wordless text. Rows without an id go, and of rows
+    that share one the greatest text stays.
+    """
+    return kept_documents(docs, find_near_duplicates(docs))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut later copies of passages out of the texts. A document goes only if all of its text is cut.
+
+    Null texts become empty, and ``n_chars`` follows the new text. Rows without an id go, and of rows that share one
+    the greatest text stays.
+    """
+    stays = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes"))
+    cut = remove_repeats(docs).where(stays).select("doc_id", "text")
+    joined = cut.join(one_row_per_id(docs).drop("text"), "doc_id")
+    return joined.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema.toNullable())
+
+
+def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of the tokenised documents, with their ids and their places in sequences of 1,024 tokens.
+
+    A null or empty text is one token. Repeated rows and rows without an id are packed like any other.
+    """
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+
+
 STAGES = [
-    ("toxicity", stages.drop_toxic),
-    ("exact_dedup", stages.drop_exact_duplicates),
-    ("minhash_near_dedup", stages.drop_near_duplicates),
-    ("suffix_array_dedup", stages.cut_repeated_passages),
-    ("packing", stages.pack_into_sequences),
+    ("toxicity", drop_toxic),
+    ("exact_dedup", drop_exact_duplicates),
+    ("minhash_near_dedup", drop_near_duplicates),
+    ("suffix_array_dedup", cut_repeated_passages),
+    ("packing", pack_into_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents`` in ``sf_dir``, keeping each one's result below ``output``."""
-    return stages.run_stages(spark, STAGES, sf_dir, output)
+    """Apply the stages to the table ``documents`` in ``sf_dir``, and return the result of the last.
+
+    Each result is stored as Parquet under its name and read from there, so a lost executor costs no earlier stage.
+    Without ``output``, the tables go to a new folder in the session's shared scratch space.
+    """
+    output = output or scratch_folder(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
+    return docs
 
 
 if __name__ == "__main__":

@@ -5,16 +5,37 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from formlens.llm import queries
+from formlens.llm.exact_dedup import exact_duplicates
+from formlens.llm.html_text import page_texts
+from formlens.llm.language_model import language_model_scores
+from formlens.llm.near_dedup import near_duplicates
+from formlens.llm.packing import packed_pieces
+from formlens.llm.repeats import repeated_passages
+from formlens.llm.segmentation import piece_segmentations
+from formlens.llm.top_k import nearest_embeddings
+from formlens.llm.toxicity import toxicity_scores
+from formlens.llm.url_filter import url_verdicts
 from formlens.session import build_session
 
+JOBS = (
+    page_texts,
+    url_verdicts,
+    toxicity_scores,
+    language_model_scores,
+    exact_duplicates,
+    near_duplicates,
+    repeated_passages,
+    piece_segmentations,
+    packed_pieces,
+    nearest_embeddings,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="formlens.llm", description="Prepare training data for language models.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name in queries.__all__:
-        job = getattr(queries, name)
-        command = commands.add_parser(name, description=job.__doc__, help=job.__doc__.replace("%", "%%"))
+    for job in JOBS:
+        command = commands.add_parser(job.__name__, description=job.__doc__, help=job.__doc__.replace("%", "%%"))
         command.add_argument("--data", required=True, help="folder that holds the tables as NAME.parquet")
         command.add_argument("--output", required=True, help="new folder for the result as Parquet")
         command.set_defaults(job=job)

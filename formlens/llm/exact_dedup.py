@@ -1,18 +1,226 @@
-"""Finding documents with equal texts: a cuckoo index names the suspects, and their content decides."""
+"""Finding documents with equal texts: a cuckoo index names the suspects, and their content decides.
+
+The index holds the live SHA-256 digests, spread over the cluster as one cuckoo filter (Fan et al., 2014) per shard.
+A filter stores each key beside its fingerprint, so it answers exactly and can be rebuilt at a larger size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.digest_index import DigestIndex
-from formlens.llm.tables import join_by_id, one_row_per_id, texts_of
+from formlens.llm.arrays import binary_array, mix, raw_bytes
+from formlens.llm.tables import bucket_count, join_by_id, one_row_per_id
 from formlens.operators.joins import attach
 from formlens.runtime import checkpoint
 
+
+# --- The filter of one shard ---
+
+SLOTS_PER_BUCKET = 4
+MAX_KICKS = 200
+KEY_WORDS = 4
+EMPTY = 0
+
+
+class CuckooFilter:
+    """A set of 256-bit digests, given as rows of four 64-bit words.
+
+    A key's 16-bit fingerprint lies in one of two buckets, each of which can be found from the other and the
+    fingerprint alone. Only a slot with the right fingerprint has its stored key read and compared.
+    """
+
+    def __init__(self, n_buckets: int = 16):
+        self._allocate(n_buckets)
+
+    def _allocate(self, n_buckets: int) -> None:
+        if n_buckets < 1 or n_buckets & (n_buckets - 1):
+            raise ValueError("n_buckets must be a power of two")
+        self.fingerprints = np.zeros((n_buckets, SLOTS_PER_BUCKET), "<u2")
+        self.keys = np.zeros((n_buckets, SLOTS_PER_BUCKET, KEY_WORDS), "<u8")
+
+    @classmethod
+    def from_bytes(cls, fingerprints: bytes, keys: bytes) -> CuckooFilter:
+        restored = cls(len(fingerprints) // (2 * SLOTS_PER_BUCKET))
+        restored.fingerprints.ravel()[:] = np.frombuffer(fingerprints, "<u2")
+        restored.keys.ravel()[:] = np.frombuffer(keys, "<u8")
+        return restored
+
+    def live_keys(self) -> np.ndarray:
+        return self.keys[self.fingerprints != EMPTY]
+
+    @staticmethod
+    def _fingerprint(keys: np.ndarray) -> np.ndarray:
+        return (keys[:, 1] % 0xFFFF + 1).astype(np.uint16)
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys[:, 0] % len(self.fingerprints)).astype(np.int64)
+
+    def _other(self, buckets: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        return buckets ^ (mix(fingerprints) % len(self.fingerprints)).astype(np.int64)
+
+    def _locate(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which keys are live, with their buckets and slots."""
+        fingerprints, home = self._fingerprint(keys), self._home(keys)
+        buckets = np.stack([home, self._other(home, fingerprints)], axis=1)
+        hit, side, slot = np.nonzero(self.fingerprints[buckets] == fingerprints[:, None, None])
+        bucket = buckets[hit, side]
+        verified = (self.keys[bucket, slot] == keys[hit]).all(axis=1)
+        return hit[verified], bucket[verified], slot[verified]
+
+    def contains(self, keys: np.ndarray) -> np.ndarray:
+        is_live = np.zeros(len(keys), bool)
+        is_live[self._locate(keys)[0]] = True
+        return is_live
+
+    def delete(self, keys: np.ndarray) -> np.ndarray:
+        """Remove keys, and tell which were live. Removing an absent key never harms another."""
+        was_live = np.zeros(len(keys), bool)
+        found, bucket, slot = self._locate(keys)
+        was_live[found], self.fingerprints[bucket, slot], self.keys[bucket, slot] = True, EMPTY, 0
+        return was_live
+
+    def insert(self, keys: np.ndarray) -> np.ndarray:
+        """Add keys as if one after another, and tell which were live already."""
+        was_live, waiting = np.ones(len(keys), bool), np.arange(len(keys))
+        while len(waiting := waiting[~self.contains(keys[waiting])]):
+            # Equal keys have the same home, so admitting one key per home lets the others meet it as a hit.
+            _, admitted = np.unique(self._home(keys[waiting]), return_index=True)
+            self._store(keys[waiting[admitted]])
+            was_live[waiting[admitted]] = False
+            waiting = np.delete(waiting, admitted)
+        return was_live
+
+    def _store(self, keys: np.ndarray) -> None:
+        """Place new keys. On overflow the table doubles and is filled again from the stored keys."""
+        while len(homeless := self._kick_in(keys)):
+            keys = np.concatenate([self.live_keys(), homeless])
+            self._allocate(2 * len(self.fingerprints))
+
+    def _kick_in(self, keys: np.ndarray) -> np.ndarray:
+        """Put keys into their buckets, evicting others to their second bucket. Returns those left without a slot."""
+        keys, buckets, draw = keys.copy(), self._home(keys), np.random.default_rng(0)
+        for _ in range(MAX_KICKS):
+            if not len(keys):
+                break
+            bucket, turn = np.unique(buckets, return_index=True)
+            is_free = self.fingerprints[bucket] == EMPTY
+            has_room = is_free.any(axis=1)
+            slot = np.where(has_room, is_free.argmax(axis=1), draw.integers(SLOTS_PER_BUCKET, size=len(turn)))
+            evicted = self.keys[bucket, slot]
+            buckets[turn] = self._other(bucket, self.fingerprints[bucket, slot])
+            self.fingerprints[bucket, slot], self.keys[bucket, slot] = self._fingerprint(keys[turn]), keys[turn]
+            keys[turn] = evicted
+            keys, buckets = np.delete(keys, turn[has_room], axis=0), np.delete(buckets, turn[has_room])
+        return keys
+
+
+# --- The index of all shards ---
+
+DIGESTS_PER_SHARD = 100_000
+SHARDS = "shard int, n_live long, fingerprints binary, keys binary, hits array<binary>"
+
+Operation = Callable[[CuckooFilter, np.ndarray], np.ndarray]
+
+
+def _keys(digests: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return raw_bytes(digests)[0].view("<u8").reshape(len(digests), KEY_WORDS)
+
+
+def _digests(keys: np.ndarray) -> pa.Array:
+    return binary_array(keys.ravel(), np.arange(len(keys) + 1) * KEY_WORDS)
+
+
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a task's digests before the shuffle. Two of a kind are enough to make a hit."""
+    once, twice, n_read = CuckooFilter(), CuckooFilter(), 0
+    for batch in batches:
+        keys = _keys(batch["digest"])
+        is_spare = once.insert(keys)
+        is_spare[is_spare] = twice.insert(keys[is_spare])
+        yield batch.filter(~is_spare)
+        if (n_read := n_read + len(keys)) > DIGESTS_PER_SHARD:
+            once, twice, n_read = CuckooFilter(), CuckooFilter(), 0
+
+
+@dataclass(frozen=True)
+class DigestIndex:
+    """The methods take tables with a binary column ``digest``, ignore nulls, and leave this index unchanged.
+
+    Each also returns its hits: the distinct digests that it found live.
+    """
+
+    shards: DataFrame
+    n_shards: int
+
+    @classmethod
+    def empty(cls, spark: SparkSession, n_expected: int) -> DigestIndex:
+        """``n_expected`` sets the number of shards. Their filters start small and grow when they overflow."""
+        n_shards = bucket_count(spark, n_expected, DIGESTS_PER_SHARD)
+        fresh = CuckooFilter(1)
+        state = {"n_live": F.lit(0).cast("long"), "fingerprints": F.lit(fresh.fingerprints.tobytes())}
+        shards = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
+        return cls(shards.withColumns({**state, "keys": F.lit(fresh.keys.tobytes())}), n_shards)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> DigestIndex:
+        shards = spark.read.parquet(path)
+        return cls(shards, shards.count())
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder."""
+        self.shards.write.parquet(path)
+
+    def count(self) -> int:
+        return self.shards.agg(F.sum("n_live")).first()[0]
+
+    def insert(self, digests: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        """The index with these digests live. A digest that is given twice hits itself."""
+        return self._change(digests, CuckooFilter.insert)
+
+    def delete(self, digests: DataFrame) -> tuple[DigestIndex, DataFrame]:
+        """The index without these digests, so that their texts count as new again."""
+        return self._change(digests, CuckooFilter.delete)
+
+    def look_up(self, digests: DataFrame) -> DataFrame:
+        return self._hits(self._apply(digests, CuckooFilter.contains))
+
+    @staticmethod
+    def _hits(shards: DataFrame) -> DataFrame:
+        return shards.select(F.explode("hits").alias("digest"))
+
+    def _change(self, digests: DataFrame, operation: Operation) -> tuple[DigestIndex, DataFrame]:
+        shards = checkpoint(self._apply(digests, operation))
+        return DigestIndex(shards.drop("hits"), self.n_shards), self._hits(shards)
+
+    def _apply(self, digests: DataFrame, operation: Operation) -> DataFrame:
+        def apply(stored: pa.Table, requests: pa.Table) -> pa.Table:
+            shard = CuckooFilter.from_bytes(stored["fingerprints"][0].as_py(), stored["keys"][0].as_py())
+            keys = _keys(requests["digest"])
+            hits = _digests(np.unique(keys[operation(shard, keys)], axis=0))
+            return pa.table(
+                {
+                    "shard": stored["shard"],
+                    "n_live": [np.count_nonzero(shard.fingerprints)],
+                    "fingerprints": [shard.fingerprints.tobytes()],
+                    "keys": [shard.keys.tobytes()],
+                    "hits": pa.ListArray.from_arrays([0, len(hits)], hits),
+                }
+            )
+
+        requests = digests.select("digest").dropna().mapInArrow(_at_most_twice, "digest binary")
+        requests = requests.withColumn("shard", F.pmod(F.hash("digest"), F.lit(self.n_shards)))
+        return self.shards.groupBy("shard").cogroup(requests.groupBy("shard")).applyInArrow(apply, SHARDS)
+
+
+# --- From documents to groups of copies ---
+
 WHITE_SPACE = "\t\n\v\f\r "
 DIGEST_ROW_BYTES = 64
 
@@ -55,7 +263,7 @@ def find_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column]
     A null text is empty, and empty texts equal each other. Rows without an id are left out, and of rows that
     share an id the greatest text counts. No rows give no rows. Texts of any length are compared whole.
     """
-    texts = one_row_per_id(texts_of(docs))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     digests = checkpoint(texts.select("doc_id", digest_of(normalise(F.col("text"))).alias("digest")))
 
     _, hits = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
@@ -73,3 +281,16 @@ def find_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column]
         (keep_id == F.col("doc_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+# --- The job ---
+
+
+def exact_duplicates(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """For every document, the group of those equal to it but for white space, and the one that stays."""
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    groups = find_exact_duplicates(docs)
+    if output is None:
+        return groups
+    groups.write.parquet(output)
+    return spark.read.parquet(output)

@@ -14,10 +14,10 @@ from html import unescape
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.tables import or_empty
+from formlens.runtime import spread
 
 WINDOW_LINES = 3
 
@@ -218,5 +218,19 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), window, surge) for html in htmls], pa.string())
 
-    texts = pages.select("page_id", "url", extract(F.make_valid_utf8(or_empty("html"))).alias("text"))
+    markup = F.make_valid_utf8(F.coalesce("html", F.lit("")))
+    texts = pages.select("page_id", "url", extract(markup).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+# --- The job ---
+
+
+def page_texts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """The main text of every page."""
+    pages = spread(spark.read.parquet(f"{data}/pages.parquet"))
+    texts = extract_main_text(pages)
+    if output is None:
+        return texts
+    texts.write.parquet(output)
+    return spark.read.parquet(output)

@@ -3,6 +3,10 @@
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. All n-grams of all
 training texts are counted, in shards by hash. Each shard becomes a filter, and a list of exact word counts for the
 add-one baseline.
+
+In a filter (Talbot and Osborne, 2007), a count is quantised to the level 1 + floor(log2 count), and its key is
+inserted once for each level up to that. Probing level after level until one is absent gives the level back, or
+rarely a higher one. All bits of one probe lie in one 64-bit word, so a probe costs one access to memory.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +23,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.llm.arrays import BATCH_BYTES, extend_hash, offsets_of, owners, ranges, sized, word_hashes
-from formlens.llm.bloom import build_filter, expected_count, probe_levels
 from formlens.llm.parcels import PARCELS, bucket_of, pack, records_of, unpack
-from formlens.llm.tables import bucket_count, text_bytes, texts_of
-from formlens.runtime import checkpoint
+from formlens.llm.tables import bucket_count, text_bytes
+from formlens.runtime import checkpoint, spread
+
+
+# --- Log-frequency Bloom filters ---
+
+# With these, about one probe in a hundred is a false positive.
+BITS_PER_ENTRY = 12
+BITS_PER_PROBE = 5
+
+
+def level_of(counts: np.ndarray) -> np.ndarray:
+    return np.frexp(counts)[1]
+
+
+def expected_count(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts that have each level; 0 for level 0."""
+    return np.where(levels > 0, np.ldexp(0.75, levels) - 0.5, 0.0)
+
+
+def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the bits in it that stand for each key at a level."""
+    hashes = extend_hash(keys, np.uint64(level))
+    bits = np.zeros(len(keys), np.uint64)
+    for shift in range(0, 6 * BITS_PER_PROBE, 6):
+        bits |= np.uint64(1) << (hashes >> shift & 63)
+    return (hashes >> 32).view(np.int64) * n_words >> 32, bits
+
+
+def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The words of a filter sized for these distinct keys and their positive counts."""
+    levels = level_of(counts)
+    words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
+    for level in range(1, levels.max(initial=0) + 1):
+        keys, levels = keys[levels >= level], levels[levels >= level]
+        np.bitwise_or.at(words, *_probe(keys, level, len(words)))
+    return words
+
+
+def probe_levels(words: np.ndarray, first_word: np.ndarray, n_words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Each key's level in its own filter, which is the ``n_words`` of ``words`` from its ``first_word``."""
+    levels, present = np.zeros(len(keys), np.int8), np.arange(len(keys))
+    for level in count(1):
+        word, bits = _probe(keys[present], level, n_words[present])
+        present = present[words[first_word[present] + word] & bits == bits]
+        if not len(present):
+            return levels
+        levels[present] = level
+
+
+# --- Counting and scoring ---
 
 ORDER = 2
 
@@ -157,7 +210,8 @@ class LanguageModel:
         """
         if order < 1:
             raise ValueError("order must be at least 1")
-        spark, texts = docs.sparkSession, texts_of(docs)
+        spark = docs.sparkSession
+        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         n_shards = bucket_count(spark, order * text_bytes(texts), TEXT_BYTES_PER_SHARD)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +274,8 @@ class LanguageModel:
             raise ValueError("novelty must be positive")
         smoothing = _Smoothing(self.n_tokens + self.n_words + 1, novelty)
         scorer = self._score_in_place if self.n_bytes <= max_broadcast_bytes else self._score_by_asking_shards
-        return scorer(texts_of(docs), smoothing)
+        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        return scorer(texts, smoothing)
 
     def _score_in_place(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
         # Fetching a few shards at a time keeps the whole model out of the JVM's heap.
@@ -266,3 +321,24 @@ class LanguageModel:
         questions = batches.applyInArrow(ask, PARCELS).groupBy("bucket")
         answers = self.shards.groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCELS)
         return batches.cogroup(answers.groupBy("bucket")).applyInArrow(score, SCORES)
+
+
+# --- The job ---
+
+# The number of folds, and the one that the model does not learn from.
+N_FOLDS, HELD_OUT_FOLD = 7, 2
+
+
+def language_model_scores(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Every document's log10 probability under a word-pair model and an add-one baseline, a seventh being held out."""
+    docs = spread(spark.read.parquet(f"{data}/documents.parquet"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+    if output is None:
+        return scores
+    scores.write.parquet(output)
+    return spark.read.parquet(output)

@@ -1,26 +1,339 @@
-"""Finding groups of nearly equal documents with b-bit MinHash.
+"""Finding groups of nearly equal documents with b-bit MinHash (Li and Konig, 2010).
 
 Documents that share a band and whose packed signatures are alike form candidate clusters. Only their texts are
-then shuffled, by cluster and not by pair, and links are confirmed on the full sets of shingles.
+then shuffled, by cluster and not by pair, and links are confirmed on the full sets of shingles. In both steps, tasks
+get tiles of bounded size, test only members that they have not yet connected, and return a spanning forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.arrays import binary_array, column, list_array, offsets_of, ranges, raw_bytes, sized
-from formlens.llm.linking import TestMaker, link_within_groups
-from formlens.llm.minhash import MinHash, shingle_sets
+from formlens.llm.arrays import (
+    binary_array,
+    column,
+    extend_hash,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    sized,
+    stretches,
+    word_hashes,
+)
 from formlens.llm.parcels import PARCELS, pack_sightings, slots_with_shared_keys
-from formlens.llm.tables import bucket_count, join_by_id, one_row_per_id, texts_of
+from formlens.llm.tables import bucket_count, join_by_id, one_row_per_id
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
-from formlens.runtime import checkpoint
+from formlens.runtime import checkpoint, shuffle_width, spread
+
+
+# --- Shingles and their signatures ---
+
+SHINGLED_BYTES = 2**20
+SHINGLES_AT_ONCE = 512
+
+
+def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's runs of ``n_words`` words. Fewer words make one shingle."""
+    parts = (texts[slice(*bounds)] for bounds in stretches(np.asarray(pc.binary_length(texts)), SHINGLED_BYTES))
+    return [shingles for part in parts for shingles in _shingle_sets(part, n_words)]
+
+
+def _shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
+    words, lengths = word_hashes(texts)
+    runs = [words]
+    for shift in range(1, n_words):
+        runs.append(extend_hash(runs[-1][:-1], words[shift:]))
+    sets = []
+    for start, length in zip(offsets_of(lengths).tolist(), lengths.tolist()):
+        width = max(1, min(length, n_words))
+        shingles = np.sort(runs[width - 1][start : start + length - width + 1])
+        sets.append(np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]]))
+    return sets
+
+
+@dataclass(frozen=True)
+class MinHash:
+    """``n_hashes`` minima per set, of which ``bits`` bits each are kept.
+
+    Two sets with a similarity of ``threshold`` share no band, or have too low an estimate, with a probability of at
+    most ``miss_rate`` each. For more similar sets both fall steeply.
+    """
+
+    threshold: float
+    n_hashes: int = 256
+    bits: int = 2
+    miss_rate: float = 1e-5
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be above 0 and at most 1")
+        if self.bits not in (1, 2, 4, 8) or self.n_hashes * self.bits % 64:
+            raise ValueError("bits must be 1, 2, 4 or 8, and the signature must fill whole 64-bit words")
+
+    @property
+    def n_bytes(self) -> int:
+        return self.n_hashes * self.bits // 8
+
+    @property
+    def band_size(self) -> int:
+        """The most minima per band that keep the miss rate."""
+        sizes = range(1, self.n_hashes + 1)
+        return max((n for n in sizes if (1 - self.threshold**n) ** (self.n_hashes // n) <= self.miss_rate), default=1)
+
+    @property
+    def n_bands(self) -> int:
+        return self.n_hashes // self.band_size
+
+    @property
+    def min_estimate(self) -> float:
+        """The estimate that sets at the threshold fall below no more often than the miss rate."""
+        agree, n, tail = self.threshold + (1 - self.threshold) / 2**self.bits, self.n_hashes, 0.0
+        for n_equal in range(n + 1):
+            tail += math.comb(n, n_equal) * agree**n_equal * (1 - agree) ** (n - n_equal)
+            if tail > self.miss_rate:
+                break
+        return self._corrected(n_equal)
+
+    def minima(self, sets: list[np.ndarray]) -> np.ndarray:
+        """One row per set. The least values are scrambled, so that their low bits are uniform."""
+        multipliers = mix(np.arange(1, self.n_hashes + 1)).astype(np.uint32) | 1
+        least = np.full((len(sets), self.n_hashes), 2**32 - 1, np.uint32)
+        for row, shingles in zip(least, sets):
+            for start in range(0, len(shingles), SHINGLES_AT_ONCE):
+                permuted = shingles[start : start + SHINGLES_AT_ONCE, None].astype(np.uint32) * multipliers
+                np.minimum(row, permuted.min(axis=0), out=row)
+        return mix(least)
+
+    def band_keys(self, minima: np.ndarray) -> np.ndarray:
+        """One key per band, made of whole minima, so that unlike sets all but never share one."""
+        bands = minima[:, : self.n_bands * self.band_size].reshape(len(minima), self.n_bands, self.band_size)
+        keys = np.arange(self.n_bands, dtype=np.uint64)
+        for place in range(self.band_size):
+            keys = extend_hash(keys, bands[..., place])
+        return keys
+
+    def signatures(self, minima: np.ndarray) -> np.ndarray:
+        """The low bits of the minima, packed into 64-bit words."""
+        shifts = np.arange(0, 64, self.bits, dtype=np.uint64)
+        low = (minima % 2**self.bits).reshape(len(minima), self.n_hashes // len(shifts), len(shifts))
+        return np.bitwise_or.reduce(low << shifts, axis=2)
+
+    def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of pairs of signatures, from a count of the fields in which they differ."""
+        differs = left ^ right
+        for step in range(self.bits.bit_length() - 1):
+            differs |= differs >> 2**step
+        lowest_bits = np.uint64((2**64 - 1) // (2**self.bits - 1))
+        return self._corrected(self.n_hashes - np.bitwise_count(differs & lowest_bits).sum(axis=1))
+
+    def _corrected(self, n_equal: np.ndarray | int) -> np.ndarray | float:
+        """Discount the fields that agree by chance although their minima differ."""
+        chance = 1 / 2**self.bits
+        return (n_equal / self.n_hashes - chance) / (1 - chance)
+
+
+# --- Connected components of a graph of any size ---
+
+EDGES = "node long, other long"
+
+# A graph is contracted until it has so few edges that one task finishes it in some tens of megabytes.
+MAX_EDGES_IN_A_TASK = 500_000
+
+
+class Forest:
+    """Union-find over the nodes named in an array. Its methods take places in that array."""
+
+    def __init__(self, nodes: np.ndarray):
+        self._names, self._number = np.unique(nodes, return_inverse=True)
+        self._root = np.arange(len(self._names))
+
+    def roots(self, places: np.ndarray) -> np.ndarray:
+        return self._root[self._number[places]]
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        while ((a := self.roots(left)) != (b := self.roots(right))).any():
+            np.minimum.at(self._root, np.maximum(a, b), np.minimum(a, b))
+            while ((above := self._root[self._root]) != self._root).any():
+                self._root = above
+
+    def stars(self) -> pa.RecordBatch:
+        """An edge from every node but the smallest of each tree to that one."""
+        is_joined = self._root != np.arange(len(self._root))
+        return pa.record_batch({"node": self._names[is_joined], "other": self._names[self._root[is_joined]]})
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        forest = Forest(np.concatenate([column(edges, "node"), column(edges, "other")]))
+        forest.join(np.arange(len(edges)), np.arange(len(edges), 2 * len(edges)))
+        yield forest.stars()
+
+
+def renamed(rows: DataFrame, name: str, names: DataFrame, row_key: str) -> DataFrame:
+    """Replace the values of column ``name`` that the stored table ``names`` (old, new) lists."""
+    joined = attach(rows, names.toDF(name, "_new"), name, names.count() * NARROW_ROW_BYTES, [row_key])
+    return joined.withColumn(name, F.coalesce("_new", name)).select(*rows.columns)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable over ``edges`` (node, other), for all nodes but that one.
+
+    A large graph is contracted: every node moves to the neighbour with the least hash, itself included. That
+    removes a constant share of the nodes each time, whatever the graph's shape (Bogeholz et al., 2020).
+    """
+    return _components(edges, 0)
+
+
+def _components(edges: DataFrame, depth: int) -> DataFrame:
+    edges = checkpoint(edges.where(F.col("node") != F.col("other")).select("node", "other").distinct())
+    if edges.count() <= MAX_EDGES_IN_A_TASK:
+        return checkpoint(edges.coalesce(1).mapInArrow(_finish, EDGES).toDF("node", "component"))
+
+    def priority(name: str):
+        return F.struct(F.xxhash64(F.lit(depth), name).alias("hash"), F.col(name).alias("name"))
+
+    both_ways = edges.union(edges.select("other", "node")).groupBy("node")
+    moves = checkpoint(both_ways.agg(F.min(F.least(priority("node"), priority("other")))["name"].alias("component")))
+    moved = renamed(renamed(edges, "node", moves, "other"), "other", moves, "node")
+    moved = moved.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    labels = checkpoint(renamed(moves, "component", _components(moved, depth + 1), "node"))
+    smallest = checkpoint(labels.groupBy("component").agg(F.min("node")))
+    return checkpoint(renamed(labels, "component", smallest, "node").where(F.col("node") != F.col("component")))
+
+
+# --- Linking the members of groups without listing their pairs ---
+
+# Sizes in units of ``weight``, of which an ordinary member has about one.
+PART_WEIGHT = 64
+BLOCK_WEIGHT = 512
+WEIGHT_AT_ONCE = 2_048
+
+TILE = ("group", "first_block", "second_block")
+
+# Given a table of members, returns the test: which of the pairs of rows (left, right) are linked?
+TestMaker = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+
+
+def _tile_bounds(members: pa.Table) -> np.ndarray:
+    return run_bounds(*(column(members, name) for name in TILE))
+
+
+def _spanning_forest(members: pa.Table, make_test: TestMaker) -> pa.RecordBatch:
+    """In all tiles at once, each member in turn meets the later ones, until those that are left are connected."""
+    are_linked, forest = make_test(members), Forest(column(members, "component"))
+    left, sizes = np.arange(len(members)), np.diff(_tile_bounds(members))
+    while len(left):
+        firsts = np.cumsum(sizes) - sizes
+        pivot = np.repeat(left[firsts], sizes)
+        is_apart = forest.roots(pivot) != forest.roots(left)
+        a, b = pivot[is_apart], left[is_apart]
+        is_link = are_linked(a, b)
+        forest.join(a[is_link], b[is_link])
+        goes_on = np.logical_or.reduceat(is_apart, firsts) & (sizes > 2)
+        left, sizes = left[np.repeat(goes_on, sizes) & (left != pivot)], sizes[goes_on] - 1
+    return forest.stars()
+
+
+def _forests(tiled: DataFrame, make_test: TestMaker) -> DataFrame:
+    def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        unfinished = []
+        for batch in batches:
+            members = pa.concat_tables([*unfinished, pa.table(batch)])
+            bounds = _tile_bounds(members)[:-1]
+            for first, last in stretches(np.add.reduceat(column(members, "weight"), bounds)[:-1], WEIGHT_AT_ONCE):
+                yield members[bounds[first] : bounds[last]]
+            unfinished = [members[bounds[-1] :]]
+        yield from unfinished
+
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spanning_forest(members, make_test) for members in whole_tiles(batches))
+
+    dealt = tiled.repartition(shuffle_width(tiled.sparkSession), *TILE)
+    return dealt.sortWithinPartitions(*TILE, "block", "node").mapInArrow(forests, EDGES)
+
+
+def _one_of(n_blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), n_blocks)
+
+
+def _all_of(n_blocks: Column) -> Column:
+    return F.sequence(F.lit(0), n_blocks - 1)
+
+
+def _parts(members: DataFrame) -> DataFrame:
+    """A small group is one tile. A large one is dealt into parts, each of which also gets its ``leader``."""
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    parts = F.when(F.col("node") == F.col("leader"), _all_of(n_parts)).otherwise(F.array(_one_of(n_parts)))
+    dealt = members.withColumn("block", F.explode(parts)).drop("n_parts", "leader")
+    return dealt.withColumns({"first_block": F.col("block"), "second_block": F.col("block")})
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The split groups with several components: their ``main`` one, and how many blocks it and the others fill."""
+    sizes = members.groupBy("group", "component").agg(F.sum("weight").alias("weight")).groupBy("group")
+    rest = F.when(F.sum("weight") > PART_WEIGHT, F.sum("weight") - F.max("weight"))
+    return sizes.agg(
+        F.max_by("component", F.struct("weight", "component")).alias("main"),
+        F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
+        F.ceil(rest / BLOCK_WEIGHT).alias("n_other"),
+    ).where(F.col("n_other") > 0)
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Tiles in which any two members meet, unless both belong to their group's main component."""
+    is_main, n_other = F.col("component") == F.col("main"), F.col("n_other")
+    block = F.when(is_main, n_other + _one_of("n_main")).otherwise(_one_of(n_other))
+    partner = F.explode(_all_of(F.when(is_main, n_other).otherwise(n_other + F.col("n_main"))))
+    dealt = members.withColumn("block", block).withColumn("partner", partner).where(F.col("partner") != F.col("block"))
+    tile = {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    return dealt.withColumns(tile).drop("main", "n_main", "n_other", "partner")
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("group", F.explode("groups")).drop("groups")
+
+
+def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
+    """(node, component) as ``connected_components`` gives it, had every pair within every group been tested.
+
+    ``nodes`` has one row per node: its ``groups``, an integer ``weight`` and what the test reads. The first pass is
+    linear, and settles small groups and large groups of like members. The second tests the members that remain
+    outside their group's main component against all others, so no link is lost to the split.
+    """
+    nodes = checkpoint(nodes).withColumn("component", F.col("node"))
+    members = _members(nodes)
+    n_parts = F.ceil(F.sum("weight") / PART_WEIGHT).alias("n_parts")
+    groups = members.groupBy("group").agg(n_parts, F.min("node").alias("leader"))
+    large = checkpoint(groups.where(F.col("n_parts") > 1))
+    n_large = large.count()
+    sized = attach(members, large, "group", n_large * NARROW_ROW_BYTES, ["node"])
+    components = connected_components(_forests(_parts(sized), make_test))
+    if not n_large:
+        return components
+
+    members = _members(renamed(nodes, "component", components, "node"))
+    undecided = checkpoint(_undecided(members))
+    if not (n_undecided := undecided.count()):
+        return components
+    remaining = attach(members, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"])
+    remaining = remaining.where(F.col("n_other") > 0)
+    return connected_components(_forests(_block_pairs(remaining), make_test).union(components))
+
+
+# --- From documents to components ---
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -136,7 +449,8 @@ def find_near_duplicates(
     """
     if n_words < 1:
         raise ValueError("n_words must be at least 1")
-    scheme, texts = MinHash(threshold, **settings), one_row_per_id(texts_of(docs))
+    scheme = MinHash(threshold, **settings)
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     sketches = checkpoint(sketch(texts, n_words, scheme))
     members = join_by_id(texts, _candidate_clusters(sketches, scheme), extra_bytes=scheme.n_bytes)
     weight = 1 + F.floor(F.octet_length("text") / BYTES_PER_WEIGHT)
@@ -149,3 +463,16 @@ def find_near_duplicates(
     return sketches.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
+
+
+# --- The job ---
+
+
+def near_duplicates(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """For every document, its component among those that share 80% of their word pairs."""
+    docs = spread(spark.read.parquet(f"{data}/documents.parquet"))
+    components = find_near_duplicates(docs, n_words=2)
+    if output is None:
+        return components
+    components.write.parquet(output)
+    return spark.read.parquet(output)

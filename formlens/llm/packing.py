@@ -1,20 +1,109 @@
-"""Packing tokenised documents into training sequences with little padding and few cuts."""
+"""Packing tokenised documents into training sequences with little padding and few cuts.
+
+Windows are filled by minimum bin slack (Gupta and Ho, 1999): each gets the remaining lengths that fill it best.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.llm.arrays import binary_array, offsets_of, owners, ranges, raw_bytes, release_memory, sized, stretches
-from formlens.llm.bin_slack import fill_windows
-from formlens.llm.tables import texts_of
 from formlens.llm.tokenizing import ID, Encoder, read_model
 
+
+# --- Filling windows by minimum bin slack ---
+
+
+class Piece(NamedTuple):
+    """``length`` tokens of the numbered document, from ``start``."""
+
+    document: int
+    start: int
+    length: int
+
+
+def fullest_multiset(stock: Iterable[tuple[int, int]], capacity: int) -> Counter:
+    """How often to take each length of ``stock`` (length, count) for the largest sum up to ``capacity``.
+
+    Bit s of an integer says that the sum s can be reached. A count enters in portions of 1, 2, 4 and so on, and
+    going back through the portions recovers the counts. Lengths listed earlier are preferred.
+    """
+    reachable, mask, portions = 1, (2 << capacity) - 1, []
+    for length, count in stock:
+        count, size = min(count, capacity // length), 1
+        while size := min(size, count):
+            portions.append((length, size, reachable))
+            reachable |= (reachable << length * size) & mask
+            count, size = count - size, 2 * size
+        if reachable >> capacity:
+            break
+    total, taken = reachable.bit_length() - 1, Counter()
+    for length, size, reachable_before in reversed(portions):
+        if not reachable_before >> total & 1:
+            taken[length] += size
+            total -= length * size
+    return taken
+
+
+class _Stock:
+    """The pieces that are not yet in a window, by length. Bit n of ``lengths`` is set if any has length n."""
+
+    def __init__(self):
+        self.pieces: dict[int, list[Piece]] = {}
+        self.lengths = 0
+
+    def add(self, piece: Piece) -> None:
+        self.pieces.setdefault(piece.length, []).append(piece)
+        self.lengths |= 1 << piece.length
+
+    def take(self, length: int) -> Piece:
+        if len(self.pieces[length]) == 1:
+            self.lengths ^= 1 << length
+        return self.pieces[length].pop()
+
+    def take_longest(self) -> Piece:
+        return self.take(self.lengths.bit_length() - 1)
+
+    def fitting(self, room: int) -> Iterator[tuple[int, int]]:
+        """(length, count) from the longest that fits downwards, which saves the short pieces for the last gaps."""
+        while (room := (self.lengths & (2 << room) - 1).bit_length() - 2) >= 0:
+            yield room + 1, len(self.pieces[room + 1])
+
+
+def fill_windows(lengths: Iterable[int], capacity: int, max_slack: int) -> Iterator[list[Piece]]:
+    """Windows of at most ``capacity`` that hold each token of documents with these ``lengths`` exactly once.
+
+    Long documents fill windows of their own first. Each further window starts with the longest remaining piece and
+    is completed by ``fullest_multiset``. Only if that leaves more than ``max_slack`` is a piece cut to close the gap.
+    """
+    stock = _Stock()
+    for document, length in enumerate(lengths):
+        rest = length % capacity
+        yield from ([Piece(document, start, capacity)] for start in range(0, length - rest, capacity))
+        if rest:
+            stock.add(Piece(document, length - rest, rest))
+    while stock.lengths:
+        window = [stock.take_longest()]
+        room = capacity - window[0].length
+        window += map(stock.take, fullest_multiset(stock.fitting(room), room).elements())
+        slack = capacity - sum(piece.length for piece in window)
+        if slack > max_slack and stock.lengths:
+            document, start, length = stock.take_longest()
+            window.append(Piece(document, start, slack))
+            stock.add(Piece(document, start + slack, length - slack))
+        yield window
+
+
+# --- From documents to pieces and sequences ---
+
 WINDOW = 1_024
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -99,7 +188,8 @@ def pack_documents(
                 yield pieces
         release_memory()
 
-    ordered = texts_of(docs).sortWithinPartitions("doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    ordered = texts.sortWithinPartitions("doc_id", "text")
     return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, PIECES)
 
 
@@ -114,3 +204,18 @@ def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0)
     padded = F.rpad(ids, window * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes()))
     ids = F.when(F.bit_count("n_tokens") == 1, ids).otherwise(padded)
     return sequences.select("sequence_id", "n_tokens", F.col("parts.offset").alias("offsets"), ids.alias("ids"))
+
+
+# --- The job ---
+
+
+def packed_pieces(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
+    docs = spark.read.parquet(f"{data}/documents.parquet")
+    pieces = pack_documents(docs).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+    if output is None:
+        return pieces
+    pieces.write.parquet(output)
+    return spark.read.parquet(output)

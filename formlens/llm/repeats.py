@@ -1,24 +1,231 @@
 """Removing later copies of long passages, by longest previous factors in a partitioned suffix array.
 
-Suffixes that agree in their first ``min_length`` bytes have the same anchor, so the suffix array falls into
-independent parts by anchor. First only the anchors' hashes are shuffled; text whose anchor occurs once
-cannot repeat. Then the excerpts around the other anchors are, and each task sorts their suffixes.
+A window's anchor is its substring of a third of its length with the least hash (its minimizer). It depends on the
+window's bytes alone, and stays the same over a run of consecutive windows. Suffixes that agree in their first
+``min_length`` bytes have the same anchor, so the suffix array falls into independent parts by anchor.
+
+First only the anchors' hashes are shuffled; text whose anchor occurs once cannot repeat. Then the excerpts around
+the other anchors are, and each task sorts their suffixes. An excerpt has a doc_id, a start (a byte offset) and its
+content (UTF-8 bytes). Text order is by doc_id, then by offset.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.anchors import Runs
-from formlens.llm.arrays import column, list_array, mix, owners, run_bounds, sized, stretches
+from formlens.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    column,
+    gathered,
+    list_array,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    raw_bytes,
+    run_bounds,
+    sized,
+    stretches,
+)
 from formlens.llm.parcels import PARCELS, pack_sightings, slots_with_shared_keys
-from formlens.llm.suffix_array import merge_spans, previous_factor_spans, split_off_copies
-from formlens.llm.tables import bucket_count, one_row_per_id, text_bytes, texts_of
+from formlens.llm.tables import bucket_count, one_row_per_id, text_bytes
+from formlens.runtime import spread
+
+
+# --- Anchors, which send equal windows of text to the same place ---
+
+# Windows are hashed in blocks that fit the processor's cache.
+BLOCK_WINDOWS = 2**14
+
+
+def _doublings(width: int) -> Iterator[int]:
+    """Shifts by which a window of one item is joined with itself until it has ``width`` items."""
+    covered = 1
+    while covered < width:
+        yield min(covered, width - covered)
+        covered *= 2
+
+
+def _window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    hashes = data * np.uint64(GOLDEN)
+    for shift in _doublings(width):
+        hashes = hashes[:-shift] * np.uint64(pow(GOLDEN, shift, 2**64)) + hashes[shift:]
+    return hashes
+
+
+def _anchor_runs(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each run of windows with one anchor: its first window, the anchor's position and the anchor's hash."""
+    anchor = max(1, window // 3)
+    place_mask = np.uint64(2 ** (BLOCK_WINDOWS + window).bit_length() - 1)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for block in range(0, len(data) - window + 1, BLOCK_WINDOWS):
+        hashes = _window_hashes(data[block : block + BLOCK_WINDOWS + window - 1], anchor)
+        # With the place in the low bits, the minimum also tells where it is, and the leftmost wins a tie.
+        least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
+        for shift in _doublings(window - anchor + 1):
+            least = np.minimum(least[:-shift], least[shift:])
+        firsts = run_bounds(least)[:-1]
+        places = (least[firsts] & place_mask).astype(np.int64)
+        found.append((block + firsts, block + places, hashes[places]))
+    firsts, positions, hashes = map(np.concatenate, zip(*found))
+    is_new = run_bounds(positions)[:-1]
+    return firsts[is_new], positions[is_new], hashes[is_new]
+
+
+@dataclass(frozen=True)
+class Runs:
+    """All windows of a batch of documents, in runs that share a key. The windows of one run all differ."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    doc_ids: np.ndarray
+    row: np.ndarray
+    position: np.ndarray
+    length: np.ndarray
+    key: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> Runs:
+        """Windows whose anchor's key is among the ``crowded`` stand alone, keyed by all their bytes."""
+        data, offsets = raw_bytes(batch["text"])
+        firsts, anchors, hashes = _anchor_runs(data, window)
+        row = np.searchsorted(offsets, anchors, side="right") - 1
+        stops = np.minimum(np.append(firsts, len(data))[1:] + window - 1, offsets[row + 1])
+        firsts = np.maximum(firsts, offsets[row])
+        key, length = mix(hashes), stops - firsts
+
+        is_crowded = np.searchsorted(crowded, key, side="right") > np.searchsorted(crowded, key)
+        n_parts = np.where(length < window, 0, np.where(is_crowded, length - window + 1, 1))
+        position = ranges(firsts, n_parts)
+        part_keys, part_offsets = np.repeat(key, n_parts), offsets_of(n_parts)
+        split = np.flatnonzero(is_crowded & (n_parts > 0))
+        for start, stop in stretches(length[split], BLOCK_WINDOWS):
+            runs = split[start:stop]
+            whole = _window_hashes(data[ranges(firsts[runs], length[runs])], window)
+            inside = ranges(offsets_of(length[runs])[:-1], n_parts[runs])
+            part_keys[ranges(part_offsets[runs], n_parts[runs])] = mix(whole[inside])
+        part_lengths = np.repeat(np.where(is_crowded, window, length), n_parts)
+        return cls(data, offsets, column(batch, "doc_id"), np.repeat(row, n_parts), position, part_lengths, part_keys)
+
+    def first_of_each_document(self) -> np.ndarray:
+        return np.searchsorted(self.row, np.arange(len(self.doc_ids)))
+
+    def excerpts(self, runs: np.ndarray) -> pa.Table:
+        """(doc_id, start, stop, key, content): the bytes that the windows of some runs cover."""
+        row, position, length = self.row[runs], self.position[runs], self.length[runs]
+        start = position - self.offsets[row]
+        return pa.table(
+            {
+                "doc_id": self.doc_ids[row],
+                "start": start.astype(np.int32),
+                "stop": (start + length).astype(np.int32),
+                "key": self.key[runs].view(np.int64),
+                "content": binary_array(gathered(self.data, position, length), offsets_of(length)),
+            }
+        )
+
+
+# --- Suffix arrays and longest previous factors over excerpts ---
+
+# This byte never occurs in UTF-8, so it can end every suffix.
+TERMINATOR = 0xFF
+COMPARED_AT_ONCE = 4_096
+TEXT_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
+
+
+def _match_with_previous_smaller(suffix_array: np.ndarray, lcp: np.ndarray, floor: int) -> np.ndarray:
+    """Each suffix's common prefix with the nearest one before it in suffix order that starts earlier in the text.
+
+    All suffixes follow links backwards at once, carrying the least common prefix on the way, and give up
+    when it falls below ``floor``.
+    """
+    link, common = np.arange(-1, len(lcp)), np.concatenate([[0], lcp])
+    seeking = np.arange(len(suffix_array))
+    while len(seeking := seeking[(common[seeking] >= floor) & (suffix_array[link[seeking]] > suffix_array[seeking])]):
+        via = link[seeking]
+        common[seeking], link[seeking] = np.minimum(common[seeking], common[via]), link[via]
+    return np.where(common >= floor, common, 0)
+
+
+def longest_previous_factors(suffixes: np.ndarray, lengths: np.ndarray, floor: int = 1) -> np.ndarray:
+    """For each suffix, the length of its longest prefix that also starts an earlier one; 0 if below ``floor``.
+
+    ``suffixes`` has one row per suffix in text order, filled up with at least one terminator. The best earlier
+    match is the previous or the next smaller position in the suffix array (Crochemore and Ilie, 2008).
+    """
+    suffix_array = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel(), kind="stable")
+    lcp = lengths[suffix_array[1:]]
+    for start in range(0, len(lcp), COMPARED_AT_ONCE):
+        own = lcp[start : start + COMPARED_AT_ONCE]
+        ranked = suffixes[suffix_array[start : start + len(own) + 1]]
+        differs = ranked[1:] != ranked[:-1]
+        differs[:, -1] = True
+        np.minimum(own, differs.argmax(axis=1), out=own)
+    factors = np.empty(len(suffixes), np.int64)
+    factors[suffix_array] = np.maximum(
+        _match_with_previous_smaller(suffix_array, lcp, floor),
+        _match_with_previous_smaller(suffix_array[::-1], lcp[::-1], floor)[::-1],
+    )
+    return factors
+
+
+def _terminated(excerpts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The contents as rows of equal width, and their lengths."""
+    data, offsets = raw_bytes(excerpts["content"])
+    lengths = np.diff(offsets)
+    grid = np.full((len(lengths), lengths.max() + 1), TERMINATOR, np.uint8)
+    grid[np.arange(grid.shape[1]) < lengths[:, None]] = data
+    return grid, lengths
+
+
+def merge_spans(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
+    """Join byte ranges, given in text order, that overlap or touch: (doc_id, start, stop)."""
+    shift = owners(np.diff(run_bounds(doc_ids))) << 32
+    reach = np.maximum.accumulate(stops + shift)
+    is_bound = np.ones(len(starts) + 1, bool)
+    is_bound[1:-1] = (starts + shift)[1:] > reach[:-1]
+    first, last = is_bound[:-1], is_bound[1:]
+    return pa.table(
+        {"doc_id": doc_ids[first], "start": starts[first].astype("i4"), "stop": (reach - shift)[last].astype("i4")}
+    )
+
+
+def split_off_copies(excerpts: pa.Table, min_length: int) -> tuple[pa.Table, pa.Table]:
+    """The spans of the excerpts that are one previous factor from end to end, and the other excerpts.
+
+    This sorts only the first suffix of each. What matches a copy also matches its source, so the copies
+    can be left out of any later suffix array.
+    """
+    excerpts = excerpts.sort_by(TEXT_ORDER)
+    grid, lengths = _terminated(excerpts)
+    is_copy = longest_previous_factors(grid, lengths, min_length) == lengths
+    doc_ids, starts = column(excerpts, "doc_id")[is_copy], column(excerpts, "start")[is_copy]
+    return merge_spans(doc_ids, starts, starts + lengths[is_copy]), excerpts.filter(~is_copy)
+
+
+def previous_factor_spans(excerpts: pa.Table, min_length: int) -> pa.Table:
+    """The spans covered by previous factors of ``min_length`` bytes or more, from all suffixes that long."""
+    excerpts = excerpts.sort_by(TEXT_ORDER)
+    grid, lengths = _terminated(excerpts)
+    n_suffixes = lengths - min_length + 1
+    row, offset = owners(n_suffixes), ranges(0, n_suffixes)
+    widened = np.pad(grid, ((0, 0), (0, n_suffixes.max())), constant_values=TERMINATOR)
+    suffixes = sliding_window_view(widened, grid.shape[1], axis=1)[row, offset]
+    factors = longest_previous_factors(suffixes, lengths[row] - offset, min_length)
+    found = np.flatnonzero(factors)
+    starts = column(excerpts, "start")[row[found]] + offset[found]
+    return merge_spans(column(excerpts, "doc_id")[row[found]], starts, starts + factors[found])
+
+
+# --- From documents to what is left of them ---
 
 MIN_LENGTH = 100
 
@@ -144,7 +351,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    texts = one_row_per_id(texts_of(docs))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     found = _repeated_spans(texts, min_length).groupBy("doc_id")
     found = found.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
     remainder = F.arrow_udf(_remainder, REMAINDER)(F.col("text").cast("binary"), "found")
@@ -154,3 +361,22 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
     n_removed = (F.col("n_bytes") - F.length("kept")).alias("n_removed")
     return cut.select("doc_id", "n_bytes", n_removed, "spans", "kept", "text")
+
+
+# --- The job ---
+
+
+def repeated_passages(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """For every document, how much of it repeats earlier passages of 100 bytes, and a digest of the rest."""
+    docs = spread(spark.read.parquet(f"{data}/documents.parquet"))
+    summary = remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    if output is None:
+        return summary
+    summary.write.parquet(output)
+    return spark.read.parquet(output)

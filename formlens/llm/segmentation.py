@@ -1,30 +1,211 @@
-"""Encoding texts into their n best SentencePiece segmentations, and decoding ids into texts."""
+"""Encoding texts into their n best SentencePiece segmentations, and decoding ids into texts.
+
+The piece lattice is searched by Viterbi forwards, then by A* backwards (Nagata, 1994). No piece reaches from one word
+into the next, so a text's lattice is a chain of the lattices of its words, and each distinct word of a batch is
+solved once. Scores are integers, which makes sums and ties exact.
+"""
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, count, islice, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from formlens.llm.arrays import (
     binary_array,
     distinct_cells,
     list_array,
     offsets_of,
+    owners,
     ranges,
     raw_bytes,
+    run_bounds,
     sized,
     stretches,
     text_stretches,
 )
-from formlens.llm.lattice import NO_ALTERNATIVE, SCORE_UNIT, Lattice, Vocabulary, best_paths
-from formlens.llm.tables import texts_of
 from formlens.llm.tokenizing import read_model
+from formlens.runtime import spread
+
+
+# --- The piece lattice ---
+
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+SCORE_UNIT = 1e-6
+
+# A byte of a character without a piece scores this much below the least likely piece.
+FALLBACK_PENALTY = 10.0
+NO_ALTERNATIVE = 2**62
+
+# A lattice takes some two hundred times the size of its words.
+LATTICE_BYTES = 2**17
+
+
+class Vocabulary(NamedTuple):
+    """The pieces as the bytes that they decode to, and a trie of those that can match a text."""
+
+    # One more spelling than there are ids; it is empty and stands for any id that is not one.
+    spellings: pa.Array
+    scores: np.ndarray
+    byte_ids: np.ndarray
+    # Bit 256 * node + byte is set for each branch. Then the node that each leads to, and each node's piece or -1.
+    trie_branches: np.ndarray
+    trie_children: np.ndarray
+    trie_pieces: np.ndarray
+
+    @classmethod
+    def of(cls, model: bytes) -> Vocabulary:
+        """A unigram model's scores are log probabilities. A BPE model has ranks, which Zipf's law turns into them."""
+        processor = SentencePieceProcessor(model_proto=model)
+        ids = range(processor.get_piece_size())
+        byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        if not all(map(processor.is_byte, byte_ids)):
+            raise ValueError("The model needs byte fallback")
+        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        ordinary = [number for number in ids if not any(test(number) for test in special)]
+
+        spellings, nodes, ends = [b""] * len(ids), {}, []
+        for byte, number in enumerate(byte_ids):
+            spellings[number] = bytes([byte])
+        for number in ordinary:
+            spellings[number], node = processor.id_to_piece(number).replace(SPACE_MARK, " ").encode(), 0
+            if b" " in spellings[number].lstrip(b" "):
+                raise ValueError("The model must not have pieces that span words")
+            for byte in spellings[number]:
+                node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
+            ends.append(node)
+        trie_pieces = np.full(len(nodes) + 1, -1, np.int32)
+        trie_pieces[ends] = ordinary
+        numbers, children = map(np.array, zip(*sorted(nodes.items())))
+        branches = np.zeros(4 * len(trie_pieces), np.uint64)
+        np.bitwise_or.at(branches, numbers >> 6, np.uint64(1) << (numbers & 63).astype(np.uint64))
+
+        given = np.array([processor.get_score(number) for number in ordinary])
+        if (given == np.floor(given)).all():
+            ranks = 1 + np.argsort(np.argsort(-given, kind="stable"))
+            given = -np.log(ranks * math.fsum(1 / ranks))
+        scores = np.full(len(ids), given.min() - FALLBACK_PENALTY)
+        scores[ordinary] = given
+        scores = np.rint(scores / SCORE_UNIT).astype(np.int64)
+        spellings = pa.array([*spellings, b""], pa.large_binary())
+        return cls(spellings, scores, np.array(byte_ids, np.int32), branches, children, trie_pieces)
+
+
+def _matches(vocabulary: Vocabulary, data: np.ndarray, word_end: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(start, length, piece) of every piece at every byte, shortest first, then the bytes of unknown characters."""
+    n_branches_before = offsets_of(np.bitwise_count(vocabulary.trie_branches))
+    starts_character = np.append(data & 0xC0 != 0x80, True)
+    has_piece = np.zeros(len(data), bool)
+    start = characters = np.flatnonzero(starts_character[:-1]).astype(np.int32)
+    node, length = np.zeros(len(start), np.int32), 0
+    while len(start):
+        byte, length = data[start + length], length + 1
+        slot = 4 * node + (byte >> 6)
+        up_to_branch = vocabulary.trie_branches[slot] << (63 - (byte & 63))
+        child = vocabulary.trie_children[n_branches_before[slot] + np.bitwise_count(up_to_branch) - 1]
+        node = np.where(up_to_branch >> 63, child, 0)
+        piece = vocabulary.trie_pieces[node]
+        matched = start[piece >= 0]
+        yield matched, np.full(len(matched), length, np.int32), piece[piece >= 0]
+        if length <= 4:
+            is_one_character = ~np.any([starts_character[matched + inner] for inner in range(1, length)], axis=0)
+            has_piece[matched[is_one_character]] = True
+        goes_on = (node > 0) & (start + length < word_end[start])
+        start, node = start[goes_on], node[goes_on]
+    unknown = np.flatnonzero(~np.repeat(has_piece[characters], np.diff(characters, append=len(data)))).astype(np.int32)
+    yield unknown, np.ones(len(unknown), np.int32), vocabulary.byte_ids[data[unknown]]
+
+
+class Lattice:
+    """The lattices of distinct words in valid UTF-8, after the forward pass.
+
+    ``best_ids`` holds each word's best pieces between its ``best_offsets``, ``best_score`` their sum, and ``margin``
+    how much worse the word's second-best segmentation is.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: pa.Array):
+        data, offsets = raw_bytes(words)
+        word_at = owners(np.diff(offsets)).astype(np.int32)
+        start, length, piece = map(np.concatenate, zip(*_matches(vocabulary, data, offsets[1:][word_at])))
+        # A word has a node before each of its bytes, and one after the last.
+        first_nodes = offsets + np.arange(len(offsets))
+        self._first_node, self._last_node = first_nodes[:-1], first_nodes[1:] - 1
+        source = start + word_at[start]
+        by_target = np.argsort(source + length, kind="stable")
+        self._source, self._piece, target = source[by_target], piece[by_target], (source + length)[by_target]
+        self._score = vocabulary.scores[self._piece]
+        self._edges_into = offsets_of(np.bincount(target, minlength=first_nodes[-1]))
+
+        self._forward = np.full(first_nodes[-1], -NO_ALTERNATIVE)
+        self._forward[self._first_node] = 0
+        depth = target - np.repeat(self._first_node, np.diff(self._edges_into[first_nodes]))
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+        for first, last in pairwise(run_bounds(depth[by_depth]).tolist()):
+            edges = by_depth[first:last]
+            np.maximum.at(self._forward, target[edges], self._forward[self._source[edges]] + self._score[edges])
+        self.best_score = self._forward[self._last_node]
+        self._trace_best(target, first_nodes)
+
+    def _trace_best(self, target: np.ndarray, first_nodes: np.ndarray) -> None:
+        loss = self._forward[target] - self._forward[self._source] - self._score
+        chosen, lossless = np.full(len(self._forward), -1), np.flatnonzero(loss == 0)
+        np.maximum.at(chosen, target[lossless], lossless)
+        on_path, nodes = np.zeros(len(chosen), bool), self._last_node
+        while len(nodes := nodes[chosen[nodes] >= 0]):
+            on_path[nodes], nodes = True, self._source[chosen[nodes]]
+        self.best_ids, self.best_offsets = self._piece[chosen[on_path]], offsets_of(on_path)[first_nodes]
+        # The second-best path leaves the best one by a single other edge.
+        loss[~on_path[target]] = loss[chosen[on_path]] = NO_ALTERNATIVE
+        self.margin = np.minimum.reduceat(loss, self._edges_into[self._first_node])
+
+    def paths(self, words: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
+        """All segmentations of a chain of words, best first: how much each loses to the best, and its ids by word.
+
+        Partial paths grow from the end. The forward score of the node that one has reached is exactly the best that
+        the rest can add, so no path is followed that is not part of the next result.
+        """
+        if not words:
+            yield 0, []
+            return
+        first_nodes, last_nodes = self._first_node[words].tolist(), self._last_node[words].tolist()
+        newest_first = count(0, -1)
+        agenda = [(0, next(newest_first), len(words) - 1, last_nodes[-1], None)]
+        while agenda:
+            loss, _, place, node, tail = heapq.heappop(agenda)
+            if node == first_nodes[place] and place:
+                place, node = place - 1, last_nodes[place - 1]
+            if node == first_nodes[place]:
+                ids = [[] for _ in words]
+                while tail:
+                    place, piece, tail = tail
+                    ids[place].append(piece)
+                yield loss, ids
+                continue
+            loss_without_rest = loss + self._forward.item(node)
+            for edge in range(self._edges_into.item(node), self._edges_into.item(node + 1)):
+                source = self._source.item(edge)
+                estimate = loss_without_rest - self._score.item(edge) - self._forward.item(source)
+                longer = (place, self._piece.item(edge), tail)
+                heapq.heappush(agenda, (estimate, next(newest_first), place, source, longer))
+
+
+def best_paths(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, ...]:
+    """The best pieces of any number of words, laid end to end; and per word their number, score and margin."""
+    lattices = (Lattice(vocabulary, words[part]) for part in [slice(0), *text_stretches(words, LATTICE_BYTES)])
+    parts = [(one.best_ids, np.diff(one.best_offsets), one.best_score, one.margin) for one in lattices]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+# --- From documents to ids and back ---
 
 MODEL = "piece_bpe_32k.model"
 N_BEST = 4
@@ -115,7 +296,8 @@ class PieceCodec:
             for batch in sized(batches):
                 yield from _segment(batch, Vocabulary(*vocabulary.value), n_best, verify)
 
-        texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        texts = texts.withColumn("text", F.make_valid_utf8("text"))
         return texts.mapInArrow(segment, f"{SEGMENTATIONS}, round_trip boolean" if verify else SEGMENTATIONS)
 
     def decode(self, ids: Column | str) -> Column:
@@ -132,3 +314,16 @@ class PieceCodec:
 
         ids = F.col(ids) if isinstance(ids, str) else ids
         return F.make_valid_utf8(spell(ids.try_cast("array<int>")).cast("string"))
+
+
+# --- The job ---
+
+
+def piece_segmentations(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Every document's four best segmentations into pieces, each decoded again and compared with the text."""
+    docs = spread(spark.read.parquet(f"{data}/documents.parquet"))
+    segmentations = PieceCodec(spark).encode(docs, verify=True).withColumn("n_pieces", F.size("ids"))
+    if output is None:
+        return segmentations
+    segmentations.write.parquet(output)
+    return spark.read.parquet(output)

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.llm.arrays import column, ranges, run_bounds
@@ -144,3 +144,28 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip
     )
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
+
+
+# --- The job ---
+
+N_NEIGHBOURS = 20
+QUERY_EVERY = 20
+QUANTISATION_STEPS = 64
+
+
+def nearest_embeddings(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings with the largest inner product, in steps of 1/64."""
+
+    def quantised(value: Column) -> Column:
+        scaled = QUANTISATION_STEPS * value.cast("double")
+        # Doubles from 2**52 up are whole already, and ``floor`` would make NaN and infinities finite.
+        return F.when(F.abs(scaled) < 2**52, F.floor(scaled)).otherwise(scaled)
+
+    embeddings = spark.read.parquet(f"{data}/embeddings.parquet")
+    vectors = embeddings.withColumn("embedding", F.transform("embedding", quantised))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    found = top_k_inner_products(queries, vectors, N_NEIGHBOURS).withColumn("score", F.col("score").try_cast("long"))
+    if output is None:
+        return found
+    found.write.parquet(output)
+    return spark.read.parquet(output)

@@ -1,20 +1,195 @@
-"""Scoring texts for toxicity with a subword classifier that is fitted on a bounded sample of labelled rows."""
+"""Scoring texts for toxicity with a subword classifier that is fitted on a bounded sample of labelled rows.
+
+The classifier averages embeddings of character n-grams (Joulin et al., 2017). A word is the bag of its n-grams, so a
+misspelling that training never saw shares most vectors with the word itself.
+"""
 
 from __future__ import annotations
 
 import io
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.arrays import BATCH_BYTES, column
-from formlens.llm.subword_model import SubwordClassifier
-from formlens.llm.tables import one_row_per_id, or_empty, texts_of
-from formlens.runtime import cached, small_table
+from formlens.llm.arrays import BATCH_BYTES, GOLDEN, column, mix, owners, split_words, text_stretches
+from formlens.llm.tables import one_row_per_id
+from formlens.runtime import cached, small_table, spread
+
+
+# --- The subword classifier ---
+
+NGRAM_LENGTHS = range(3, 7)
+BUCKET_BITS = 22
+
+# A subword's evidence is the log of how much more often one class has it, after adding this many texts to each side.
+PRIOR_TEXTS = 10
+
+# Only subwords with more evidence than this get a vector of their own; the others count as zero vectors. Without
+# that, the model learns its training texts by heart from their rare words.
+MIN_EVIDENCE = np.log(3)
+
+# The subwords of a text take some thirty times its size, so texts are taken this many bytes at a time.
+PART_BYTES = 2 * 2**20
+
+N_DIMENSIONS = 8
+N_STEPS = 100
+STEP_SIZE = 0.3
+BIAS_STEP_SIZE = 0.06
+MOMENT_DECAY = 0.9
+
+
+@dataclass(frozen=True)
+class Bags:
+    """The mean over each text's subwords as a linear map, in two sparse steps: subwords to words to texts."""
+
+    n_texts: int
+    n_words: int
+    # One entry per subword of each distinct word.
+    subword: np.ndarray
+    subword_of: np.ndarray
+    # One entry per distinct word of each text.
+    text: np.ndarray
+    word: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Bags:
+        distinct, numbers, lengths = split_words(pc.utf8_lower(texts))
+        subword, subword_of = _subwords(distinct)
+        pairs, counts = np.unique(owners(lengths) << 32 | numbers, return_counts=True)
+        text, word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        n_subwords = np.bincount(text, counts * np.bincount(subword_of, minlength=len(distinct))[word])
+        return cls(len(texts), len(distinct), subword, subword_of, text, word, (counts / n_subwords[text]).astype("f4"))
+
+    def average(self, by_subword: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(self.subword_of, by_subword[self.subword], self.n_words)
+        return np.bincount(self.text, by_word[self.word] * self.share, self.n_texts)
+
+    def distribute(self, by_text: np.ndarray, n_subwords: int) -> np.ndarray:
+        """The transpose of ``average``, which carries gradients back."""
+        by_word = np.bincount(self.word, by_text[self.text] * self.share, self.n_words)
+        return np.bincount(self.subword, by_word[self.subword_of], n_subwords)
+
+    def occurrences(self, is_counted: np.ndarray) -> np.ndarray:
+        """For every bucket, how many of the counted texts' distinct words have it."""
+        return replace(self, share=np.ones(1)).distribute(is_counted.astype(float), 2**BUCKET_BITS)
+
+    def restricted(self, subwords: np.ndarray) -> Bags:
+        """The same map for values of only these ``subwords``, all others being zero."""
+        place = np.full(2**BUCKET_BITS, -1, np.int32)
+        place[subwords] = np.arange(len(subwords))
+        place = place[self.subword]
+        place, of = place[place >= 0], self.subword_of[place >= 0]
+        matters = (np.bincount(of, minlength=self.n_words) > 0)[self.word]
+        return Bags(self.n_texts, self.n_words, place, of, self.text[matters], self.word[matters], self.share[matters])
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every n-gram of every word, with a space on either side, and the number of its word."""
+    spaced = "".join(f" {word} " for word in words.to_numpy(zero_copy_only=False))
+    characters = mix(np.frombuffer(spaced.encode("utf-32-le"), "<u4"))
+    word_at = owners(np.asarray(pc.utf8_length(words)) + 2).astype(np.int32)
+    hashes, buckets, numbers = characters, [], []
+    for length in range(2, NGRAM_LENGTHS.stop):
+        hashes = hashes[:-1] * np.uint64(GOLDEN) + characters[length - 1 :]
+        if length in NGRAM_LENGTHS:
+            is_inside = word_at[: len(hashes)] == word_at[length - 1 :]
+            buckets.append((hashes[is_inside] >> 64 - BUCKET_BITS).astype(np.int32))
+            numbers.append(word_at[: len(hashes)][is_inside])
+    return np.concatenate(buckets), np.concatenate(numbers)
+
+
+def _softmax_of_two(margins: np.ndarray) -> np.ndarray:
+    """The probability of the second class, given how far its score lies above that of the first."""
+    return (1 + np.tanh(margins / 2)) / 2
+
+
+class _Adam:
+    """Updates one array in place. Entries whose gradients are far below the array's typical one move less."""
+
+    def __init__(self, values: np.ndarray, step_size: np.ndarray | float):
+        self._values, self._step_size = values, step_size
+        self._mean = self._square = self._weight = 0.0
+
+    def step(self, gradient: np.ndarray) -> None:
+        self._mean = MOMENT_DECAY * self._mean + gradient
+        self._square = MOMENT_DECAY * self._square + gradient**2
+        self._weight = MOMENT_DECAY * self._weight + 1
+        typical = self._square.sum() / max(1, gradient.size)
+        scale = (np.sqrt(self._square) + np.sqrt(typical)) * np.sqrt(self._weight)
+        self._values -= self._step_size * self._mean / (scale + 1e-12)
+
+
+class SubwordClassifier(NamedTuple):
+    """``embeddings`` has a row for each of the ``subwords``, and ``weights`` and ``biases`` a column for each class."""
+
+    subwords: np.ndarray
+    embeddings: np.ndarray
+    weights: np.ndarray
+    biases: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, seed: int = 0) -> SubwordClassifier:
+        """Train embeddings and softmax together on boolean labels, with both classes weighing the same.
+
+        Given one class only, the model gives it to every text. Given no texts, it gives every text one half.
+        """
+        parts = list(text_stretches(texts, PART_BYTES))
+        subwords, evidence = _telling_subwords((Bags.of(texts[part].combine_chunks()), labels[part]) for part in parts)
+        bags = [Bags.of(texts[part].combine_chunks()).restricted(subwords) for part in parts]
+        text_weights = 0.5 / np.bincount(labels, minlength=2)[labels.astype(int)]
+
+        weights = np.random.default_rng(seed).normal(size=(N_DIMENSIONS, 2))
+        model = cls(subwords, np.zeros((len(subwords), N_DIMENSIONS)), weights, np.zeros(2))
+        step_sizes = [STEP_SIZE * (evidence[:, None] - MIN_EVIDENCE), STEP_SIZE, BIAS_STEP_SIZE]
+        embeddings, weights, biases = map(_Adam, model[1:], step_sizes)
+        for _ in range(N_STEPS):
+            by_subword, total = np.zeros(len(subwords)), 0.0
+            for part, bag in zip(parts, bags):
+                errors = (model._probabilities(bag) - labels[part]) * text_weights[part]
+                by_subword, total = by_subword + bag.distribute(errors, len(subwords)), total + errors.sum()
+            # With two classes, the gradient of the first score is the opposite of that of the second.
+            by_class = np.outer(by_subword, [-1, 1])
+            of_embeddings, of_weights = by_class @ model.weights.T, model.embeddings.T @ by_class
+            embeddings.step(of_embeddings)
+            weights.step(of_weights)
+            biases.step(np.array([-total, total]))
+        return model
+
+    def _probabilities(self, bags: Bags) -> np.ndarray:
+        # Averaging and the linear layer commute, so the layer is applied once per subword and not once per text.
+        margins = bags.average(self.embeddings @ np.diff(self.weights).ravel())
+        return _softmax_of_two(margins + np.diff(self.biases))
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        """How likely each text is to have the label True. For a text without words, the biases decide."""
+        bags = (Bags.of(texts[part]).restricted(self.subwords) for part in text_stretches(texts, PART_BYTES))
+        return np.concatenate([np.zeros(0), *map(self._probabilities, bags)])
+
+
+def _telling_subwords(parts: Iterable[tuple[Bags, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets with enough evidence for either class, and that evidence."""
+    counts = np.zeros((2, 2**BUCKET_BITS), np.float32)
+    for bags, labels in parts:
+        counts[0] += bags.occurrences(~labels)
+        counts[1] += bags.occurrences(labels)
+    totals = counts.sum(axis=1, keepdims=True, dtype=float)
+    if not totals.all():
+        return np.zeros(0, np.int64), np.zeros(0)
+    seen = np.flatnonzero(counts.any(axis=0))
+    rates = np.log(counts[:, seen] * (totals.sum() / totals) + PRIOR_TEXTS)
+    evidence = np.abs(rates[1] - rates[0])
+    return seen[evidence > MIN_EVIDENCE], evidence[evidence > MIN_EVIDENCE]
+
+
+# --- Fitting on a sample and scoring a corpus ---
 
 # The training sample is bounded both in rows and in text.
 MAX_TRAINING_ROWS = 50_000
@@ -31,7 +206,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     The choice is made on ids and sizes alone, and does not depend on the partitions.
     """
-    texts = one_row_per_id(texts_of(docs))
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")))
     classes = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(classes, "doc_id")
     chosen = []
@@ -85,7 +260,7 @@ class ToxicityModel:
         def score(texts: pa.Array) -> pa.Array:
             return pa.array(SubwordClassifier(*arrays.value).probabilities(texts))
 
-        return score(F.make_valid_utf8(or_empty("text")))
+        return score(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """(doc_id, score) for every row, from 0 to 1 and from the whole ``text`` alone. Nothing is shuffled.
@@ -98,3 +273,27 @@ class ToxicityModel:
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, with all their columns, that score below ``threshold``."""
         return docs.where(self._score(docs.sparkSession) < threshold)
+
+
+# --- The job ---
+
+# The number of folds, and the one whose labels are kept for judging the model.
+N_FOLDS, HELD_OUT_FOLD = 3, 1
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` falls into the held-out fold, which does not change as the corpus grows."""
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+
+
+def toxicity_scores(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Every document's toxicity score, whether it reaches 0.7, and whether its label was held out from training."""
+    docs = spread(spark.read.parquet(f"{data}/documents.parquet"))
+    labels = spark.read.parquet(f"{data}/labels.parquet")
+    model = ToxicityModel.fit(docs, labels.where(~is_held_out()))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    scores = model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    if output is None:
+        return scores
+    scores.write.parquet(output)
+    return spark.read.parquet(output)

@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.tables import or_empty
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.runtime import checkpoint, concurrently
 
@@ -56,12 +55,12 @@ def _lower_ascii(text: Column | str) -> Column:
 
 
 def host_of(url: Column | str) -> Column:
-    return _lower_ascii(F.regexp_extract(or_empty(url), URL_PARTS, 1))
+    return _lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), URL_PARTS, 1))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """page_id, host, path, and the longest fitting ``rule`` with its ``verdict``; the first listed wins a tie."""
-    host, path = host_of("url"), F.regexp_extract(or_empty("url"), URL_PARTS, 2)
+    host, path = host_of("url"), F.regexp_extract(F.coalesce("url", F.lit("")), URL_PARTS, 2)
     decisions = [rule.decision(F.col("host"), F.col("path")) for rule in sorted(rules, key=lambda r: -len(r.name))]
     decision = F.coalesce(*decisions, F.lit(None).cast("struct<rule: string, verdict: string>"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -158,3 +157,24 @@ def filter_urls(
     judged = _with_host_facts(ruled, checkpoint(hosts.withColumnRenamed("verdict", "host_verdict")), "page_id")
     judged = judged.withColumn("verdict", F.coalesce("verdict", "host_verdict", F.lit(ALLOW)))
     return judged.select(*ruled.columns, "trust", "distrust").fillna(0, ["trust", "distrust"])
+
+
+# --- The job ---
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Allow or block every page's URL, by the longest fitting rule or else by its host's place in the link graph."""
+    pages = spark.read.parquet(f"{data}/pages.parquet")
+    verdicts = filter_urls(pages, URL_RULES)
+    if output is None:
+        return verdicts
+    verdicts.write.parquet(output)
+    return spark.read.parquet(output)

@@ -7,9 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formlens.llm import tables
-from formlens.llm.cuckoo import CuckooFilter
-from formlens.llm.digest_index import DigestIndex
-from formlens.llm.exact_dedup import find_exact_duplicates
+from formlens.llm.exact_dedup import CuckooFilter, DigestIndex, find_exact_duplicates
 from formlens.operators import joins
 from formlens.runtime import small_table
 from tests.llm.support import by_id, documents, one_text_per_id, prose, with_odd_rows

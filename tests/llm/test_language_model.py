@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from formlens.llm import bloom
+from formlens.llm import language_model
 from formlens.llm.arrays import mix
 from formlens.llm.language_model import NOVELTY, LanguageModel
 from tests.llm.support import by_id, documents, prose, with_odd_rows, words
@@ -41,15 +41,15 @@ def brute_force(training, rows, order):
 
 def test_filter_never_underestimates_and_rarely_overestimates():
     keys, counts = mix(np.arange(40_000)), np.random.default_rng(0).zipf(1.7, 20_000)
-    filled = bloom.build_filter(keys[:20_000], counts)
-    levels = bloom.probe_levels(filled, np.zeros(40_000, int), np.full(40_000, len(filled)), keys)
+    filled = language_model.build_filter(keys[:20_000], counts)
+    levels = language_model.probe_levels(filled, np.zeros(40_000, int), np.full(40_000, len(filled)), keys)
     excess = levels - np.array([int(count).bit_length() for count in counts] + [0] * 20_000)
     assert excess.min() == 0 and (excess > 0).mean() < 0.02
 
 
 @pytest.mark.parametrize("order, max_broadcast_bytes", [(1, 2**30), (3, 2**30), (3, 0)])
 def test_scores_equal_brute_force_without_false_positives(spark, monkeypatch, order, max_broadcast_bytes):
-    monkeypatch.setattr(bloom, "BITS_PER_ENTRY", 2_048)
+    monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 2_048)
     rows = with_odd_rows(["The same LINE" if n % 3 == 0 else prose(n, n) for n in range(60)] + [prose(50, 1) * 600])
     training = [row for row in rows if row[0] is None or row[0] % 5]
     model = LanguageModel.fit(documents(spark, training), order)

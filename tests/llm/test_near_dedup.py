@@ -5,9 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formlens.llm import components, linking
-from formlens.llm.minhash import MinHash, shingle_sets
-from formlens.llm.near_dedup import find_near_duplicates
+from formlens.llm import near_dedup
+from formlens.llm.near_dedup import MinHash, find_near_duplicates, shingle_sets
 from formlens.runtime import small_table
 from tests.llm.support import by_id, documents, one_text_per_id, prose, smallest_reachable, with_odd_rows, words
 
@@ -43,8 +42,8 @@ def corpus():
 
 @pytest.mark.parametrize("n_words", [2, 5])
 def test_components_equal_brute_force(spark, monkeypatch, n_words):
-    monkeypatch.setattr(linking, "PART_WEIGHT", 12)
-    monkeypatch.setattr(linking, "BLOCK_WEIGHT", 25)
+    monkeypatch.setattr(near_dedup, "PART_WEIGHT", 12)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 25)
     rows = with_odd_rows(corpus())
     assert by_id(find_near_duplicates(documents(spark, rows), n_words)) == brute_force(one_text_per_id(rows), n_words)
 
@@ -83,14 +82,14 @@ def test_a_tile_of_like_members_takes_one_test_for_each():
     def make_test(_):
         return lambda left, right: n_tests.append(len(left)) or np.ones(len(left), bool)
 
-    members = pa.table({**{name: [0] * 500 for name in linking.TILE}, "component": range(500)})
-    assert len(linking._spanning_forest(members, make_test)) == sum(n_tests) == 499
+    members = pa.table({**{name: [0] * 500 for name in near_dedup.TILE}, "component": range(500)})
+    assert len(near_dedup._spanning_forest(members, make_test)) == sum(n_tests) == 499
 
 
 def test_contraction_finds_the_components_of_paths_and_stars(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_EDGES_IN_A_TASK", 20)
+    monkeypatch.setattr(near_dedup, "MAX_EDGES_IN_A_TASK", 20)
     nodes = random.Random(0).sample(range(-500, 500), 400)
     star = [(nodes[200], node) for node in nodes[200:380]]
     edges = [*zip(nodes[:150], nodes[1:151]), *star, *zip(nodes[380:390], nodes[390:])]
-    found = components.connected_components(small_table(spark, edges * 2, components.EDGES))
+    found = near_dedup.connected_components(small_table(spark, edges * 2, near_dedup.EDGES))
     assert by_id(found) == {node: (first,) for node, first in smallest_reachable(nodes, edges).items() if node != first}

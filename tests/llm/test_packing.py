@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from formlens.llm import packing
-from formlens.llm.bin_slack import fill_windows, fullest_multiset
+from formlens.llm.packing import fill_windows, fullest_multiset
 from formlens.llm.tokenizing import Encoder, read_model
 from tests.llm.support import documents, prose, with_odd_rows
 

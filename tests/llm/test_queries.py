@@ -7,19 +7,27 @@ import zlib
 
 import pytest
 
-from formlens.llm import queries, queries_sql
+from formlens.llm import queries_sql
 from formlens.llm.__main__ import main
-from formlens.llm.segmentation import PieceCodec
+from formlens.llm.exact_dedup import exact_duplicates
+from formlens.llm.language_model import language_model_scores
+from formlens.llm.near_dedup import near_duplicates
+from formlens.llm.packing import packed_pieces
+from formlens.llm.repeats import repeated_passages
+from formlens.llm.segmentation import PieceCodec, piece_segmentations
+from formlens.llm.top_k import nearest_embeddings
+from formlens.llm.toxicity import toxicity_scores
+from formlens.llm.url_filter import url_verdicts
 from tests.llm.support import by_id
 from tests.llm.test_repeats import brute_force
 from tests.support import assert_same_rows, run_sql, sample_table
 
 STATED = [
-    (queries.nearest_embeddings, queries_sql.LARGEST_INNER_PRODUCTS),
-    (queries.url_verdicts, queries_sql.LONGEST_URL_RULES),
-    (queries.exact_duplicates, queries_sql.EQUAL_TEXT_GROUPS),
-    (queries.near_duplicates, queries_sql.WORD_PAIR_COMPONENTS),
-    (queries.language_model_scores, queries_sql.ADD_ONE_SCORES),
+    (nearest_embeddings, queries_sql.LARGEST_INNER_PRODUCTS),
+    (url_verdicts, queries_sql.LONGEST_URL_RULES),
+    (exact_duplicates, queries_sql.EQUAL_TEXT_GROUPS),
+    (near_duplicates, queries_sql.WORD_PAIR_COMPONENTS),
+    (language_model_scores, queries_sql.ADD_ONE_SCORES),
 ]
 
 
@@ -36,7 +44,7 @@ def test_job_matches_its_sql(spark, data, job, statement):
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, data):
     larger = data.replace("sf0.001", "sf0.01")
-    scores = by_id(queries.toxicity_scores(spark, larger))
+    scores = by_id(toxicity_scores(spark, larger))
     assert all(held_out == (zlib.crc32(str(one).encode()) % 3 == 1) for one, (held_out, _, _) in scores.items())
     labels = [row for row in sample_table(larger, "labels").to_pylist() if scores[row["doc_id"]][0]]
     for toxic, least_share in ((1, 0.75), (0, 0.97)):
@@ -49,16 +57,16 @@ def test_repeated_passages_equal_brute_force(spark, data, texts):
         doc_id: (n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (n_bytes, n_removed, spans, kept) in brute_force(texts, 100).items()
     }
-    assert by_id(queries.repeated_passages(spark, data)) == expected
+    assert by_id(repeated_passages(spark, data)) == expected
 
 
 def test_segmentations_decode_to_their_documents(spark, data, texts):
-    found = queries.piece_segmentations(spark, data).select("doc_id", PieceCodec(spark).decode("ids"), "round_trip")
+    found = piece_segmentations(spark, data).select("doc_id", PieceCodec(spark).decode("ids"), "round_trip")
     assert by_id(found.distinct()) == {doc_id: (text, True) for doc_id, text in texts.items()}
 
 
 def test_packed_pieces_cover_all_documents_with_under_one_percent_padding(spark, data, texts):
-    pieces = queries.packed_pieces(spark, data).toPandas()
+    pieces = packed_pieces(spark, data).toPandas()
     per_document = pieces.groupby("doc_id").agg({"length": "sum", "doc_tokens": "max"})
     assert list(per_document.index) == list(texts) and (per_document["length"] == per_document["doc_tokens"]).all()
     assert pieces["length"].sum() > 0.99 * 1_024 * pieces["sequence_id"].nunique()

@@ -9,9 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from formlens.llm import anchors, repeats
-from formlens.llm.suffix_array import TERMINATOR, longest_previous_factors
-from formlens.llm.tables import texts_of
+from formlens.llm import repeats
+from formlens.llm.repeats import TERMINATOR, longest_previous_factors
 from tests.llm.support import documents, one_text_per_id, plan_of, prose, with_odd_rows
 
 
@@ -63,7 +62,7 @@ def test_result_equals_brute_force_with_and_without_crowded_anchors(spark, monke
 
 @pytest.mark.parametrize("length", [1, 14])
 def test_short_matches_in_two_letters_across_tiny_batches(spark, monkeypatch, tiny_batches, length):
-    monkeypatch.setattr(anchors, "BLOCK_WINDOWS", 50)
+    monkeypatch.setattr(repeats, "BLOCK_WINDOWS", 50)
     draw = random.Random(length)
     assert_equals_brute_force(spark, [(n, "".join(draw.choices("ab", k=n * 3))) for n in range(50)], length)
 
@@ -75,12 +74,12 @@ def test_a_stock_phrase_crowds_no_part(spark, monkeypatch):
     batch = pa.record_batch(list(zip(*rows)), ["doc_id", "text"])
 
     def largest_part(crowded):
-        runs = anchors.Runs.of(batch, 100, crowded)
+        runs = repeats.Runs.of(batch, 100, crowded)
         parts = runs.excerpts(np.arange(len(runs.key))).group_by("key").aggregate([("content", "count_distinct")])
         return max(parts["content_count_distinct"].to_pylist())
 
     assert largest_part(np.zeros(0, np.uint64)) > 250
-    assert largest_part(repeats._crowded_anchors(texts_of(documents(spark, rows)), 100)) < 40
+    assert largest_part(repeats._crowded_anchors(documents(spark, rows).select("doc_id", "text"), 100)) < 40
 
 
 def test_text_leaves_out_characters_that_a_span_cuts_through(spark):

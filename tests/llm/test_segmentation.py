@@ -6,8 +6,7 @@ from collections import Counter
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from formlens.llm.lattice import SCORE_UNIT, Vocabulary
-from formlens.llm.segmentation import MODEL, PieceCodec
+from formlens.llm.segmentation import MODEL, SCORE_UNIT, PieceCodec, Vocabulary
 from formlens.llm.tokenizing import read_model
 from formlens.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows

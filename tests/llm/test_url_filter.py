@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from formlens.llm import url_filter
-from formlens.llm.queries import URL_RULES
+from formlens.llm.url_filter import URL_RULES
 from formlens.operators import joins
 from formlens.runtime import small_table
 from tests.llm.support import by_id, plan_of, with_clashing_columns
