@@ -1,4 +1,4 @@
-"""Reading single cells of a response: ratings, ticked options, labels and times."""
+"""Expressions over single cells of a response."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array
+from formlens.functions.arrays import constant_array
+
+
+# --- Ratings, ticked options, labels and times ---
 
 # The rating scale, the value that stands in for a missing rating, and the spreadsheet error text.
 LOWEST_RATING = 1
@@ -79,3 +82,45 @@ def utc_day(time: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(time) / micros_per_day).cast("int"))
+
+
+# --- Tokens and word n-grams of free text ---
+
+# A token is a run of two or more letters, numbers or underscores. Java's \w would match ASCII only.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
+
+
+def tokens(text: str) -> Column:
+    """The lower-cased tokens of a text, in order; empty for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def terms(words: str, ngram_max: int) -> Column:
+    """An array of words, followed by every 2 to ``ngram_max`` consecutive ones joined by single spaces."""
+    by_length = [F.col(words)]
+    for length in range(2, ngram_max + 1):
+        count = F.greatest(F.size(words) - (length - 1), F.lit(0))
+        heads, last_words = F.slice(by_length[-1], 1, count), F.slice(words, length, count)
+        by_length.append(F.zip_with(heads, last_words, lambda head, last: F.concat(head, F.lit(" "), last)))
+    return F.concat(*by_length)
+
+
+def word_count(term: str) -> Column:
+    """The number of words in a term."""
+    return F.length(term) - F.length(F.replace(term, F.lit(" "))) + 1
+
+
+# --- Repeatable pseudo-random numbers, which do not change with partitioning or task retries ---
+
+DEFAULT_SEED = 42
+HASH_DIGITS = 15
+HASH_RANGE = 16**HASH_DIGITS
+
+
+def seeded_hash(key: str, seed: int = DEFAULT_SEED) -> Column:
+    """The leading hex digits of ``md5('seed:key')`` as a number in ``[0, HASH_RANGE)``.
+
+    MD5 is available in every SQL engine, so a split can be reproduced outside Spark.
+    """
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.conv(F.substring(digest, 1, HASH_DIGITS), 16, 10).cast("bigint")

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import NEUTRAL_RATING, mentions, rating
-from formlens.functions.literals import constant_array
-from formlens.functions.vectors import pick, sparse_parts
+from formlens.functions.arrays import constant_array, pick, sparse_parts
 from formlens.operators.cleaning import require_columns
 from formlens.operators.vocabulary import Vocabulary
 from formlens.questionnaire import Questionnaire, option_prefix

@@ -11,8 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array
-from formlens.functions.vectors import sparse_parts
+from formlens.functions.arrays import constant_array, sparse_parts
 from formlens.operators.features import FeatureSet
 from formlens.operators.ranking import top_per_group
 

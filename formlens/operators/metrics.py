@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import class_index
-from formlens.functions.literals import constant_array
+from formlens.functions.arrays import constant_array
 
 CLASS_METRICS = ("precision", "recall", "f1")
 METRICS = ("accuracy", *CLASS_METRICS)

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formlens.errors import InputError
-from formlens.functions.literals import constant_array
-from formlens.functions.scores import best_class
+from formlens.functions.arrays import best_class, constant_array
 from formlens.operators.features import CATEGORY, NUMBER, OPTION, Feature, numbered, with_answers
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.moments import Moments, moment_columns

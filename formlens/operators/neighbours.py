@@ -1,28 +1,102 @@
-"""Nearest neighbours, with the way of searching left to the caller.
+"""Nearest neighbours of dense vectors, of ratings and ticks, and of texts.
 
 Equal vectors are searched once, so a group of copies costs no more than one row.
+
+Two vectors of whole numbers at a squared distance of at most r differ in at most r places. If the places are dealt
+into r + 2 blocks, the vectors therefore agree entirely in two of them (Manku et al., 2007), and a join on every two
+blocks finds all candidates within that reach. The reach grows only for the queries that have too few neighbours so
+far. The more candidates there are, the sooner a query is settled.
+
+For texts, terms are ordered from rare to common, and two texts are compared in the bucket of the rarest term that they
+share. All their other shared terms come later, so only the two tails from that term on are needed there,
+and the product of the tails' lengths bounds the similarity (as in L2AP, Anastasiu and Karypis, 2014). The
+tails at common terms are short, so those crowded buckets are seldom visited.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import combinations
+from operator import add
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlens.functions.literals import constant_array
-from formlens.functions.scores import majority
-from formlens.kernels.distances import nearest_dense
+from formlens.functions.arrays import Branching, constant_array, euclidean_length, majority, unit_length
+from formlens.kernels.distances import COSINE, TIE_WIDTH, cells_in_reach, dense, nearest_dense, nearest_sparse, power_of
+from formlens.operators.features import FeatureSet, numbered
 from formlens.operators.joins import attach
 from formlens.operators.ranking import top_per_group
-from formlens.operators.tiles import apply_to_tiles, bucket_sizes
-from formlens.runtime import checkpoint, concurrently, shuffle_width
+from formlens.runtime import checkpoint, collect_bounded, concurrently, shuffle_width
+
+
+# --- Bringing the queries and candidates of each bucket together in tiles of bounded size ---
+
+# The expected rows of each side in a tile, however large its bucket is.
+TILE_QUERIES = 8_000
+TILE_CANDIDATES = 32_000
+
+PAIRS_PER_TASK = 4_000_000_000
+
+
+def bucket_sizes(rows: DataFrame) -> dict[int, int]:
+    """Rows per ``bucket``. The buckets are those of a model, such as its cells or terms."""
+    return dict(collect_bounded(rows.groupBy("bucket").count(), "the bucket sizes"))
+
+
+def apply_to_tiles(
+    queries: DataFrame,
+    candidates: DataFrame,
+    candidate_sizes: Mapping[int, int],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Run ``kernel(queries, candidates)`` so that each query meets each candidate of its ``bucket`` once.
+
+    Both sides of a crowded bucket are cut into slices by a hash of ``point``, and every two slices form
+    a tile. Candidates in buckets that no query visits are dropped before the shuffle.
+    """
+    query_sizes = bucket_sizes(queries)
+
+    def tile_cost(bucket: int) -> int:
+        return min(query_sizes[bucket], TILE_QUERIES) * min(candidate_sizes[bucket], TILE_CANDIDATES)
+
+    # Tiles are numbered from costly to cheap and dealt to the tasks in turn, which evens out their work.
+    grids, n_tiles = {}, 0
+    for bucket in sorted(query_sizes.keys() & candidate_sizes.keys(), key=tile_cost, reverse=True):
+        height = math.ceil(query_sizes[bucket] / TILE_QUERIES)
+        width = math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
+        grids[bucket] = {"start": n_tiles, "height": height, "width": width}
+        n_tiles += height * width
+    per_bucket = map(grids.get, range(max(grids, default=0) + 1))
+    layout = constant_array(per_bucket, "struct<start:int, height:int, width:int>")
+    n_pairs = sum(query_sizes[bucket] * candidate_sizes[bucket] for bucket in grids)
+    n_tasks = max(shuffle_width(queries.sparkSession), n_pairs // PAIRS_PER_TASK)
+
+    start, height, width = F.col("grid.start"), F.col("grid.height"), F.col("grid.width")
+
+    def tiled(rows: DataFrame, query_slice: Column, candidate_slice: Column) -> GroupedData:
+        return (
+            rows.withColumn("grid", F.get(layout, F.col("bucket")))
+            .select("*", query_slice.alias("down"), candidate_slice.alias("across"))
+            .select(*rows.columns, (start + F.col("down") * width + F.col("across")).alias("tile"))
+            .repartitionById(n_tasks, "tile")
+            .groupBy("tile")
+        )
+
+    query_tiles = tiled(queries, F.pmod(F.hash("point"), height), F.explode(F.sequence(F.lit(0), width - 1)))
+    candidate_tiles = tiled(candidates, F.explode(F.sequence(F.lit(0), height - 1)), F.pmod(F.hash("point"), width))
+    return query_tiles.cogroup(candidate_tiles).applyInArrow(kernel, schema)
+
+
+# --- Searching distinct vectors, and voting ---
 
 EUCLIDEAN = "euclidean"
 
@@ -152,3 +226,211 @@ def vote(rows: DataFrame) -> DataFrame:
 def list_neighbours(rows: DataFrame) -> DataFrame:
     """One row per query and neighbour, each with the query's ``prediction``."""
     return vote(rows).select("row_id", F.inline("neighbours"), "prediction")
+
+
+# --- Dense vectors, with the cells of a k-d partition as buckets ---
+
+# The boxes of all cells are sent to every task, so their number is bounded. Cells that outgrow a task are
+# cut into tiles.
+MAX_CELLS = 4_096
+SAMPLED_PER_CELL = 24
+
+
+def _partition(sample: np.ndarray) -> Branching:
+    """Halve the sample along its widest dimension, again and again. This affects the speed, not the result."""
+    branching = Branching()
+    pending = [(0, sample)]
+    while pending:
+        node, points = pending.pop()
+        if len(points) <= 1.5 * SAMPLED_PER_CELL:
+            continue
+        place = points.var(axis=0).argmax()
+        values, counts = np.unique(points[:, place], return_counts=True)
+        if len(values) > 1:
+            threshold = values[np.abs(2 * counts.cumsum()[:-1] - len(points)).argmin()]
+            is_low = points[:, place] <= threshold
+            pending += zip(branching.split(node, place, threshold), (points[is_low], points[~is_low]))
+    return branching
+
+
+class CellIndex:
+    """Cells drawn from a sample of the candidates, each with the exact bounding box of its members."""
+
+    kernel = staticmethod(nearest_dense)
+
+    def __init__(self, points: DataFrame, with_cosine: bool) -> None:
+        n_points = points.count()
+        n_sampled = min(MAX_CELLS, math.isqrt(n_points) // 4 + 1) * SAMPLED_PER_CELL
+        sample = points.select("vector").sample(n_sampled / max(n_points, n_sampled), seed=0).toArrow()
+        self._cell = (_partition(dense(sample["vector"])) if len(sample) else Branching()).leaf("vector")
+        self._points = points.withColumn("bucket", self._cell)
+
+        bounded = F.concat("vector", unit_length("vector")) if with_cosine else F.col("vector")
+        sides = (
+            self._points.select("bucket", F.posexplode(bounded).alias("place", "value"))
+            .groupBy("bucket", "place")
+            .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+            .toArrow()
+            .sort_by([("place", "ascending"), ("bucket", "ascending")])
+        )
+        self._sizes = dict(zip(sides["bucket"].to_pylist(), sides["size"].to_pylist()))
+        self._boxes = [sides[side].to_numpy().reshape(-1, len(self._sizes) or 1) for side in ("low", "high")]
+
+    def likely(self, queries: DataFrame) -> Meeting:
+        """The cell that a query itself falls into."""
+        return Meeting(queries.withColumn("bucket", self._cell), self._points, self._sizes)
+
+    def within_radius(self, queries: DataFrame) -> Meeting:
+        """A query's own cell, and all others whose box comes within its radius."""
+        if len(self._sizes) <= 1:
+            return self.likely(queries)
+        directory = (np.array(list(self._sizes), np.int32), *self._boxes)
+
+        def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.append_column("cells", cells_in_reach(batch, *directory))
+
+        routed = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
+        routed = checkpoint(routed.withColumn("cells", F.array_union("cells", F.array(self._cell))))
+        return Meeting(routed.withColumn("bucket", F.explode("cells")).drop("cells"), self._points, self._sizes)
+
+
+def nearest_rows(queries: DataFrame, candidates: DataFrame, k: int, metrics: Sequence[str] = (EUCLIDEAN,)) -> DataFrame:
+    """``with_neighbours`` for vectors that are arrays of doubles, in few enough dimensions for boxes to prune.
+
+    A metric is 'euclidean', 'manhattan', 'chebyshev', 'cosine' or 'minkowski' followed by its power.
+    """
+    for metric in set(metrics) - {COSINE}:
+        power_of(metric)
+    index = partial(CellIndex, with_cosine=COSINE in metrics)
+    return with_neighbours(queries, candidates, k, metrics, partial(search_index, build=index))
+
+
+# --- Vectors of whole numbers, by equi-joins on blocks ---
+
+# Beyond the last reach, two blocks say too little about a vector, and the few remaining queries meet all candidates.
+REACHES = (2, 3, 4, 5)
+
+# Among this many distinct candidates, most queries have neighbours at the squared distances 0 or 1 already.
+DENSE_FROM = 500_000
+DENSE_REACHES = (0, 1)
+
+
+def _with_keys(points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
+    """A row for each ``key``: a hash of two of the vector's blocks."""
+    n_blocks = reach + 2
+    values = [F.col("vector")[place] for place in range(n_dimensions)]
+    blocks = [values[first::n_blocks] for first in range(n_blocks)]
+    keys = [F.xxhash64(F.lit(n), *a, *b) for n, (a, b) in enumerate(combinations(blocks, 2))]
+    return points.withColumn("key", F.explode(F.array(*keys)))
+
+
+def _meetings(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
+    """The pairs that share a key. Equal vectors are one row, and adaptive execution splits a crowded key."""
+    candidates = _with_keys(points, n_dimensions, reach).select("key", "members", F.col("vector").alias("other"))
+    return _with_keys(queries, n_dimensions, reach).join(candidates, "key")
+
+
+def _search_blocks(queries: DataFrame, points: DataFrame, k: int, n_dimensions: int, excess: int) -> DataFrame:
+    """A query is settled once it has met ``k`` rows whose squared distance is at most ``excess`` beyond the reach."""
+    gaps = [F.col("vector")[place] - F.col("other")[place] for place in range(n_dimensions)]
+    squared = reduce(add, [gap * gap for gap in gaps])
+    found = []
+    for reach in (DENSE_REACHES if points.count() >= DENSE_FROM else ()) + REACHES:
+        met = _meetings(queries, points, n_dimensions, reach).withColumn("squared", squared)
+        near = met.where(F.col("squared") <= reach + excess)
+        near = near.select("point", "metric", F.sqrt("squared").alias("distance"), F.inline("members")).distinct()
+        nearest = top_per_group(near, ["point", "metric"], ["distance", "neighbour_id"], k)
+        found.append(checkpoint(as_lists(nearest).where(F.size("neighbours") == k)))
+        queries = checkpoint(queries.join(found[-1], "point", "left_anti"))
+        if queries.isEmpty():
+            break
+    else:
+        found.append(search_everywhere(queries, points, k))
+    return reduce(DataFrame.unionByName, found)
+
+
+def nearest_whole_rows(
+    queries: DataFrame, candidates: DataFrame, k: int, n_dimensions: int, slack: int | None = None
+) -> DataFrame:
+    """``with_neighbours`` by Euclidean distance, for vectors of ``n_dimensions`` whole numbers.
+
+    Without ``slack`` the result is exact. With it, queries are settled sooner: ties may go to any row, and a
+    neighbour's squared distance may exceed that of the true one of its rank by up to ``slack``.
+    """
+    if slack is not None and slack < 0:
+        raise ValueError(f"The slack must not be negative, but is {slack}")
+    search = partial(_search_blocks, n_dimensions=n_dimensions, excess=0 if slack is None else slack + 1)
+    return with_neighbours(queries, candidates, k, [EUCLIDEAN], search)
+
+
+# --- TF-IDF vectors, with the terms as buckets ---
+
+# The first search pairs texts that share one of their rarest few terms.
+RAREST_TERMS = 4
+
+# A posting list gets one more band for each so many postings.
+BAND_SIZE = 100
+MAX_BANDS = 10
+
+
+def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
+    """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
+    terms = F.col("vector.indices") if n_terms is None else F.slice("vector.indices", 1, n_terms)
+    others = [column for column in points.columns if column != "vector"]
+    vector, first = F.col("vector"), F.col("start") + 1
+    tail = [F.slice(vector[field], first, F.size(vector[field])).alias(field) for field in ("indices", "values")]
+    return (
+        points.select("*", F.posexplode(terms).alias("start", "bucket"))
+        .select(*others, "bucket", *tail)
+        .withColumn("length", euclidean_length("values"))
+    )
+
+
+class TermIndex:
+    """Posting lists of unit vectors. The distance between two vectors is minus their dot product."""
+
+    kernel = staticmethod(nearest_sparse)
+
+    def __init__(self, points: DataFrame) -> None:
+        self._points = points
+
+    def likely(self, queries: DataFrame) -> Meeting:
+        candidates = _postings(self._points, RAREST_TERMS)
+        return Meeting(_postings(queries, RAREST_TERMS), candidates, bucket_sizes(candidates))
+
+    def within_radius(self, queries: DataFrame) -> Meeting:
+        """The bands whose tails are long enough, with the query's own, to reach the similarity that it has to beat.
+
+        A long posting list is cut into bands of equal width by the length of the tails. Bands that no query needs
+        are never shuffled.
+        """
+        sizes = bucket_sizes(_postings(self._points))
+        per_term = [min(MAX_BANDS, 1 + sizes.get(term, 0) // BAND_SIZE) for term in range(max(sizes, default=0) + 1)]
+        n_bands = F.get(constant_array(per_term, "int"), F.col("bucket"))
+
+        def band(length: Column) -> Column:
+            return (F.col("bucket") * MAX_BANDS + F.least(F.floor(length * n_bands), n_bands - 1)).cast("int")
+
+        candidates = _postings(self._points).withColumn("bucket", band(F.col("length")))
+        to_beat = F.greatest(-F.col("radius") - 2 * TIE_WIDTH, F.lit(0.0))
+        visits = _postings(checkpoint(queries)).where(F.col("length") >= to_beat)
+        visits = visits.withColumn("bucket", F.explode(F.sequence(band(to_beat / F.col("length")), band(F.lit(1.0)))))
+        return Meeting(visits, candidates, bucket_sizes(candidates))
+
+
+def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureSet, k: int) -> DataFrame:
+    """``with_neighbours`` by the texts' term features. A neighbour's ``distance`` is minus its cosine similarity.
+
+    Rows that share no term are not neighbours.
+    """
+    rarest_first = FeatureSet(numbered(sorted(terms.features, key=lambda feature: -feature.idf)))
+
+    def with_unit_vector(rows: DataFrame) -> DataFrame:
+        entries = F.sort_array(F.arrays_zip("indices", unit_length("values").alias("values")))
+        encoded = rarest_first.with_sparse(rows).withColumn("entries", entries)
+        vector = F.struct(F.col("entries.indices").alias("indices"), F.col("entries.values").alias("values"))
+        return encoded.select(*rows.columns, vector.alias("vector"))
+
+    search = partial(search_index, build=TermIndex)
+    return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], search)

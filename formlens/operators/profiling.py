@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import HIGHEST_RATING, LOWEST_RATING, comma_pieces, is_class, is_corrupt, rating
-from formlens.functions.literals import constant_array
+from formlens.functions.arrays import constant_array
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import with_placeholders
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from formlens.functions.literals import constant_array
+from formlens.functions.arrays import constant_array
 from formlens.runtime import cached, checkpoint, collect_bounded, shuffle_width, small_table
 
 # monotonically_increasing_id holds the row's number within its partition in this many low bits.

@@ -8,9 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.hashing import DEFAULT_SEED, seeded_hash
-from formlens.functions.literals import constant_array
-from formlens.functions.scores import best_class, softmax
+from formlens.functions.answers import DEFAULT_SEED, seeded_hash
+from formlens.functions.arrays import best_class, constant_array, softmax
 
 _RESULT = "struct<model_name:string, classes:array<string>, scores:array<double>>"
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlens.functions.text import tokens, word_count
+from formlens.functions.answers import tokens, word_count
 from formlens.operators.ranking import top_per_group
 from formlens.operators.vocabulary import TextSetting, text_cells, with_terms
 from formlens.runtime import settle, with_placeholders

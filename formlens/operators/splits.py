@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlens.errors import InputError
-from formlens.functions.hashing import DEFAULT_SEED, HASH_RANGE, seeded_hash
+from formlens.functions.answers import DEFAULT_SEED, HASH_RANGE, seeded_hash
 from formlens.operators.cleaning import require_columns
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import keys_at_ranks, with_position
@@ -35,11 +35,6 @@ FOLDS = tuple(range(N_FOLDS))
 NO_FOLD = -1
 
 
-def part(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows whose ``split`` is one of ``names``."""
-    return rows.where(F.col("split").isin(*names))
-
-
 def _cut(rows: DataFrame, key: str, last_keys: Mapping[str, int | None], rest: str = TEST) -> DataFrame:
     split = F.lit(rest)
     for name, last in reversed(last_keys.items()):

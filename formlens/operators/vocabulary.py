@@ -12,9 +12,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array
-from formlens.functions.text import terms, tokens, word_count
-from formlens.functions.vectors import pick, sparse_parts
+from formlens.functions.answers import terms, tokens, word_count
+from formlens.functions.arrays import constant_array, pick, sparse_parts
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
 from formlens.operators.ranking import top_per_group
 from formlens.operators.splits import NO_FOLD

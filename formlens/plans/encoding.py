@@ -1,34 +1,48 @@
-"""Turning responses into the feature sets that the models use."""
+"""Turning ratings, options and free text into the features of a model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formlens.functions.answers import mentioned_options
-from formlens.functions.literals import constant_array
+from formlens.functions.answers import mentioned_options, word_count
+from formlens.functions.arrays import constant_array
 from formlens.operators.feature_fitting import fit_interaction_features, fit_occurring, fit_scaling, fit_text_features
 from formlens.operators.features import FeatureSet, plain_features, polynomial_terms, with_answers
-from formlens.operators.splits import NO_FOLD
+from formlens.operators.sketches import frequent_terms, text_profile
+from formlens.operators.splits import FOLDS, NO_FOLD, deal_folds
+from formlens.operators.vocabulary import TextSetting, count_terms, coverage, rank_terms, term_weights
 from formlens.questionnaire import option_prefix
-from formlens.runtime import concurrently, small_table
-from formlens.sources.bayes_store import manifest_json
+from formlens.runtime import concurrently, small_table, spread
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
-from formlens.sources.linear_store import feature_table, load_features, save_features
+from formlens.sources.model_store import feature_table, load_features, manifest_json, save_features
 
 __all__ = [
+    "approx_text_profile",
+    "approx_vocabulary",
     "feature_manifest",
     "features_base",
     "features_poly",
     "features_tfidf",
     "features_typed",
+    "fold_vocabularies",
     "multiselect_lists",
     "rating_polynomials",
     "scaler_statistics",
+    "text_terms",
+    "text_vocabulary",
+    "tfidf_long_documents",
+    "tfidf_weights",
+    "vocabulary_coverage",
 ]
 
 
+# --- Feature sets ---
+
+
 def multiselect_lists(spark: SparkSession, data: Source) -> DataFrame:
     """Turn each multi-select answer into the list of core options that it mentions, in the form's order."""
     catalog = Catalog(spark, data)
@@ -120,3 +134,71 @@ def feature_manifest(spark: SparkSession, data: Source, output: str | None = Non
         folder.write_text(f"{name}.json", manifest_json(features))
         rows += [(name, feature.idx, feature.feature_name, feature.scale) for feature in features]
     return small_table(spark, rows, "feature_set string, idx int, feature_name string, kind string")
+
+
+# --- Terms, vocabularies and TF-IDF weights ---
+
+# The vocabulary sizes and n-gram lengths that are searched, and the largest setting among them.
+VOCABULARY_SIZES = (100, 300, 500, 700)
+NGRAM_MAXES = (1, 2)
+LARGEST = TextSetting(max(VOCABULARY_SIZES), max(NGRAM_MAXES))
+
+
+def text_terms(spark: SparkSession, data: Source, ngram_max: int = LARGEST.ngram_max) -> DataFrame:
+    """Count the words and word pairs in each text of each response."""
+    catalog = Catalog(spark, data)
+    counts = count_terms(catalog.responses(spread=True), catalog.form.texts, ngram_max, keep=["row_id"])
+    return counts.select("row_id", "question", "term", word_count("term").alias("n_words"), "term_count")
+
+
+def text_vocabulary(
+    spark: SparkSession, data: Source, output: str | None = None, max_features: int = TextSetting.max_features
+) -> DataFrame:
+    """Learn each question's most frequent words with their idf, and store them as the table ``vocabulary``."""
+    catalog = Catalog(spark, data)
+    kept = rank_terms(catalog.responses(spread=True), catalog.form.texts, max_features)
+    idx = F.row_number().over(Window.partitionBy("fold", "ngram_max", "question").orderBy("term")) - 1
+    vocabulary = kept.select("question", "term", idx.alias("idx"), "term_count", "doc_count", "idf")
+    return Folder.for_job(spark, output).write_table("vocabulary", vocabulary)
+
+
+def tfidf_weights(
+    spark: SparkSession, data: Source, max_features: int = LARGEST.max_features, ngram_max: int = LARGEST.ngram_max
+) -> DataFrame:
+    """Fit vocabularies of words and word pairs, and give the TF-IDF weight of each kept term in each text."""
+    catalog = Catalog(spark, data)
+    setting = TextSetting(max_features, ngram_max)
+    return term_weights(catalog.responses(spread=True), "row_id", catalog.form.texts, setting).drop("term_count")
+
+
+def tfidf_long_documents(spark: SparkSession, data: Source, max_features: int = TextSetting.max_features) -> DataFrame:
+    """Apply the same TF-IDF encoding to the ``documents`` table, whose texts are long and multilingual."""
+    documents = spread(Catalog(spark, data).table("documents"))
+    return term_weights(documents, "doc_id", ["text"], TextSetting(max_features)).drop("question")
+
+
+def fold_vocabularies(spark: SparkSession, data: Source, max_features: int = LARGEST.max_features) -> DataFrame:
+    """Rank the terms for every fold and n-gram setting of the text search, using the other folds only."""
+    catalog = Catalog(spark, data)
+    return rank_terms(deal_folds(catalog.labelled(spread=True)), catalog.form.texts, max_features, NGRAM_MAXES, FOLDS)
+
+
+def vocabulary_coverage(spark: SparkSession, data: Source, sizes: Sequence[int] = VOCABULARY_SIZES) -> DataFrame:
+    """Measure how much of the held-out text each candidate vocabulary covers."""
+    catalog = Catalog(spark, data)
+    training, held_out = catalog.responses(spread=True), catalog.responses("test_responses", spread=True)
+    return coverage(training, held_out, catalog.form.texts, sizes, NGRAM_MAXES)
+
+
+def approx_vocabulary(
+    spark: SparkSession, data: Source, max_features: int = LARGEST.max_features, ngram_max: int = LARGEST.ngram_max
+) -> DataFrame:
+    """Find each question's most frequent words and word pairs from sketches instead of exact counts."""
+    catalog = Catalog(spark, data)
+    return frequent_terms(catalog.responses(spread=True), catalog.form.texts, TextSetting(max_features, ngram_max))
+
+
+def approx_text_profile(spark: SparkSession, data: Source) -> DataFrame:
+    """Estimate vocabulary sizes, respondents and answer lengths per question, to size the text features."""
+    catalog = Catalog(spark, data)
+    return text_profile(catalog.responses(spread=True), catalog.form.texts)

@@ -1,6 +1,9 @@
 """What the encoding jobs return, in DuckDB SQL."""
 
-from formlens.plans.common_sql import FORM, complete, plain_values, term_counts, tfidf, vocabulary
+from formlens.plans.common_sql import FORM, complete, labelled, plain_values, term_counts, tfidf, vocabulary, with_folds
+
+
+# --- Feature sets ---
 
 _KIND = "if(is_option, 'categorical', 'numerical') AS kind"
 
@@ -57,3 +60,45 @@ FEATURE_MANIFEST = f"""
     SELECT 'typed' AS feature_set, * FROM {_TYPED}
     UNION ALL SELECT DISTINCT 'tfidf', idx, feature_name, {_KIND} FROM {plain_values("responses")}
     UNION ALL SELECT 'tfidf', idx, question || ':' || term, 'numerical' FROM {_TERMS}"""
+
+
+# --- Terms, vocabularies and TF-IDF weights ---
+
+_DOCUMENTS = "(SELECT doc_id AS row_id, text FROM documents)"
+
+TERM_COUNTS = f"FROM {term_counts('responses', 2)}"
+
+WORD_VOCABULARY = f"""
+    SELECT question, term, (row_number() OVER (PARTITION BY question ORDER BY term) - 1)::INT AS idx,
+        total AS term_count, doc_count, idf
+    FROM {vocabulary("responses", 300, 1)}"""
+
+TERM_WEIGHTS = f"""
+    SELECT row_id, question, term, weight FROM {tfidf(term_counts("responses", 2), vocabulary("responses", 700, 2))}"""
+
+DOCUMENT_TERM_WEIGHTS = f"""
+    SELECT row_id AS doc_id, term, term_count, weight
+    FROM {tfidf(term_counts(_DOCUMENTS, 1, ["text"]), vocabulary(_DOCUMENTS, 300, 1, ["text"]))}"""
+
+FOLD_VOCABULARIES = f"""
+    WITH training AS MATERIALIZED (
+        SELECT row_id, held_out::INT AS fold, count(*) OVER (PARTITION BY held_out) AS n
+        FROM {with_folds(labelled("responses"))} dealt, range(5) folds(held_out) WHERE dealt.fold != held_out
+    )
+    SELECT fold, ngram_max, question, term,
+        row_number() OVER (PARTITION BY fold, ngram_max, question ORDER BY sum(counts.term_count) DESC, term)::INT
+            AS rank,
+        sum(counts.term_count)::BIGINT AS term_count, count(*) AS doc_count, ln((1 + n) / (1 + count(*))) + 1 AS idf
+    FROM {term_counts("responses", 2)} counts JOIN training USING (row_id), unnest([1, 2]) settings(ngram_max)
+    WHERE n_words <= ngram_max GROUP BY fold, n, ngram_max, question, term QUALIFY rank <= 700"""
+
+VOCABULARY_COVERAGE = " UNION ALL ".join(
+    f"""
+    SELECT question, {ngram_max} AS ngram_max, max_features, sum(term_count)::BIGINT AS n_occurrences,
+        sum(if(rank <= max_features, term_count, 0))::BIGINT AS n_known, n_known / n_occurrences AS coverage,
+        (SELECT count(*) FROM test_responses) - count(DISTINCT row_id) FILTER (rank <= max_features) AS n_blank_rows
+    FROM {term_counts("test_responses", ngram_max)} LEFT JOIN {vocabulary("responses", 700, ngram_max)}
+        USING (question, term), unnest([100, 300, 500, 700]) sizes(max_features)
+    GROUP BY question, max_features"""
+    for ngram_max in (1, 2)
+)

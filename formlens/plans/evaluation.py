@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import class_index
-from formlens.functions.scores import comparable
+from formlens.functions.arrays import comparable
 from formlens.operators import metrics
 from formlens.operators.cleaning import keep_classes
 from formlens.operators.linear import extreme_weights
@@ -17,12 +17,18 @@ from formlens.operators.metrics import CLASS_METRICS, METRICS
 from formlens.operators.ranking import leaderboard
 from formlens.operators.scoring import predict, predict_each, predict_with_confidence
 from formlens.operators.splits import deal_folds
-from formlens.plans.saved_models import BAYES_MODEL, LINEAR_MODELS, POLY_MODEL, TEXT_MODEL, TOP_K
+from formlens.plans.prediction import BAYES_MODEL, LINEAR_MODELS, POLY_MODEL, TEXT_MODEL, TOP_K
 from formlens.runtime import checkpoint, concurrently, with_placeholders
-from formlens.sources.bayes_store import load_bayes, load_readable_bayes
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.folders import Folder
-from formlens.sources.linear_store import feature_table, load_linear, load_linear_models, weight_table
+from formlens.sources.model_store import (
+    feature_table,
+    load_bayes,
+    load_linear,
+    load_linear_models,
+    load_readable_bayes,
+    weight_table,
+)
 
 __all__ = [
     "analyse_tfidf_errors",

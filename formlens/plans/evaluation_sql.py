@@ -13,8 +13,8 @@ from formlens.plans.common_sql import (
     report,
     with_folds,
 )
+from formlens.plans.prediction import LINEAR_MODELS
 from formlens.plans.prediction_sql import CURRENT_BAYES, SAVED_BAYES
-from formlens.plans.saved_models import LINEAR_MODELS
 
 
 def _tested(*models: str) -> str:

@@ -1,4 +1,4 @@
-"""Classifying responses with saved models.
+"""Working with saved models: checking them, classifying responses with them, and keeping them in use.
 
 A ``model`` is a name in the tables of saved models, or the folder that a training job wrote to. The table to be
 scored needs only the answer columns that its model cannot do without.
@@ -6,34 +6,96 @@ scored needs only the answer columns that its model cannot do without.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.functions.hashing import DEFAULT_SEED
-from formlens.functions.scores import softmax
-from formlens.operators.scoring import predict, predict_at_random, predict_each, predict_with_confidence
-from formlens.plans.saved_models import BASE_MODEL, BAYES_MODEL, LINEAR_MODELS, TEXT_MODEL
-from formlens.sources.bayes_store import load_bayes, load_readable_bayes
-from formlens.sources.catalog import Catalog, Source
+from formlens.errors import InputError
+from formlens.functions.answers import DEFAULT_SEED
+from formlens.functions.arrays import softmax
+from formlens.operators.cleaning import drop_corrupt_students, drop_incomplete, keep_classes
+from formlens.operators.linear import check_models, extreme_weights
+from formlens.operators.scoring import Classifier, predict, predict_at_random, predict_each, predict_with_confidence
+from formlens.plans.bayes import CHOSEN_ALPHA, fit_bayes
+from formlens.plans.preparation import merge_latest_answers
+from formlens.runtime import checkpoint, concurrently, small_table
+from formlens.sources.catalog import Catalog, Inputs, Source
 from formlens.sources.exports import parse_exports
 from formlens.sources.folders import Folder
-from formlens.sources.linear_store import load_linear, load_linear_models, load_weights
+from formlens.sources.model_store import (
+    FEATURES,
+    WEIGHTS,
+    bayes_table,
+    flatten_parameters,
+    load_bayes,
+    load_linear,
+    load_linear_models,
+    load_readable_bayes,
+    load_weights,
+    parse_documents,
+)
 
 __all__ = [
     "linear_class_scores",
     "nb_log_scores",
+    "nb_model_import",
     "predict_logreg_base",
     "predict_logreg_tfidf",
     "predict_naive_bayes",
     "predict_random_baseline",
+    "retrain_and_rescore",
+    "saved_model_check",
     "score_export_files",
+    "score_shortened_forms",
+    "top_coefficients",
 ]
 
 
-def _store(predictions: DataFrame, output: str | None) -> DataFrame:
-    return Folder.for_job(predictions.sparkSession, output).write_table("predictions", predictions)
+# --- Looking after the tables of saved models ---
+
+# The names under which the models in use are saved.
+BAYES_MODEL = "current"
+BASE_MODEL = "base"
+POLY_MODEL = "poly"
+TEXT_MODEL = "tfidf"
+LINEAR_MODELS = (BASE_MODEL, POLY_MODEL, TEXT_MODEL, "bigram")
+
+TOP_K = 10
+
+
+def nb_model_import(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
+    """Turn the saved naive Bayes documents into the table ``parameters``; unreadable ones go to ``quarantine``."""
+    folder = Folder.for_job(spark, output)
+    parsed = parse_documents(Catalog(spark, data).table("nb_models"))
+    unreadable = parsed.where(F.col("reason").isNotNull()).drop("model", "manifest")
+    parameters, _ = concurrently(
+        spark,
+        [
+            lambda: folder.write_table("parameters", flatten_parameters(parsed)),
+            lambda: folder.write_table("quarantine", unreadable),
+        ],
+    )
+    return parameters
+
+
+def saved_model_check(spark: SparkSession, data: Source) -> DataFrame:
+    """Check every saved linear model's weights against its feature list before anyone scores with it."""
+    catalog = Catalog(spark, data)
+    return check_models(catalog.table(FEATURES), catalog.table(WEIGHTS), catalog.form.classes)
+
+
+def top_coefficients(
+    spark: SparkSession, data: Source, models: Sequence[str] = LINEAR_MODELS, k: int = TOP_K
+) -> DataFrame:
+    """Name the highest and the lowest weights of each class in saved linear models."""
+    catalog = Catalog(spark, data)
+    features, weights = (catalog.table(name).where(F.col("model_name").isin(*models)) for name in (FEATURES, WEIGHTS))
+    return extreme_weights(features, weights, k)
+
+
+# --- Classifying responses ---
 
 
 def predict_naive_bayes(
@@ -42,7 +104,7 @@ def predict_naive_bayes(
     """Give every row of the unlabelled feed a class with a saved naive Bayes model."""
     catalog = Catalog(spark, data)
     scored = predict(catalog.to_score("new_responses"), load_bayes(catalog, model))
-    return _store(scored.select("row_id", "prediction"), output)
+    return Folder.for_job(spark, output).write_table("predictions", scored.select("row_id", "prediction"))
 
 
 def predict_logreg_base(
@@ -51,7 +113,7 @@ def predict_logreg_base(
     """Give every row of the unlabelled feed a class from saved weights for the plain features."""
     catalog = Catalog(spark, data)
     scored = predict(catalog.to_score("new_responses"), load_weights(catalog, model, catalog.plain_features))
-    return _store(scored.select("row_id", "prediction"), output)
+    return Folder.for_job(spark, output).write_table("predictions", scored.select("row_id", "prediction"))
 
 
 def predict_random_baseline(
@@ -60,7 +122,7 @@ def predict_random_baseline(
     """Give every row of the unlabelled feed a random class, as the floor that any model must beat."""
     catalog = Catalog(spark, data)
     scored = predict_at_random(catalog.to_score("new_responses"), catalog.form.classes, seed)
-    return _store(scored.select("row_id", "prediction"), output)
+    return Folder.for_job(spark, output).write_table("predictions", scored.select("row_id", "prediction"))
 
 
 def predict_logreg_tfidf(
@@ -73,7 +135,8 @@ def predict_logreg_tfidf(
     submissions = scored.groupBy("row_id", "prediction").agg(
         F.count("*").alias("n_deliveries"), F.max("confidence").alias("confidence")
     )
-    return _store(submissions.select("row_id", "n_deliveries", "prediction", "confidence"), output)
+    predictions = submissions.select("row_id", "n_deliveries", "prediction", "confidence")
+    return Folder.for_job(spark, output).write_table("predictions", predictions)
 
 
 def score_export_files(
@@ -89,7 +152,7 @@ def score_export_files(
         F.when(F.isnull("defect"), "scored").otherwise("malformed").alias("status"),
         F.when(F.isnull("defect"), F.col("prediction")).alias("prediction"),
     )
-    return _store(scored, output)
+    return Folder.for_job(spark, output).write_table("predictions", scored)
 
 
 def _per_class(scored: DataFrame, **arrays: Column) -> DataFrame:
@@ -112,3 +175,101 @@ def linear_class_scores(spark: SparkSession, data: Source, models: Sequence[str]
     catalog = Catalog(spark, data)
     scored = predict_each(catalog.to_score("test_responses", spread=True), load_linear_models(catalog, models))
     return _per_class(scored, score=F.col("scores"), probability=softmax(F.col("scores"), len(catalog.form.classes)))
+
+
+# --- Keeping models in use as the data and the form change ---
+
+RETRAINED_MODEL = "retrained"
+
+
+def retrain_and_rescore(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    answers: str | None = None,
+    model: str = BAYES_MODEL,
+    alpha: float = CHOSEN_ALPHA,
+) -> DataFrame:
+    """Retrain naive Bayes on the current answers, and show how it classifies the feed against the old ``model``.
+
+    ``answers`` is the table ``current`` that ``merge_latest_answers`` maintains; without it, the responses are first
+    merged into one below ``output``. The new model is saved as 'retrained' in ``model/nb_models.parquet`` and the
+    result as ``predictions``. A rerun replaces both.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    form, old = catalog.form, load_bayes(catalog, model)
+    if answers is None:
+        merge_latest_answers(spark, data, (folder / "answers").path)
+        answers = (folder / "answers" / "current").path
+    own = Catalog(spark, Inputs((folder / "model").path, {"responses": answers}, form))
+    if own.path("nb_models") == catalog.path("nb_models"):
+        raise InputError("The new model would replace the table of the old one; use another output folder")
+    training = drop_incomplete(drop_corrupt_students(own.labelled(), form.answers), form.answers)
+    fitted, n_train = concurrently(spark, [partial(fit_bayes, catalog, training, alpha), training.count])
+    (folder / "model").write_table("nb_models.parquet", bayes_table(spark, fitted, RETRAINED_MODEL))
+
+    feed = catalog.to_score("new_responses")
+    scored = predict(feed, old).select(*feed.columns, F.col("prediction").alias("old_prediction"))
+    scored = predict(scored, load_bayes(own, RETRAINED_MODEL))
+    # Scoring comes first, so that the shuffle which merges repeated deliveries carries no text.
+    submissions = scored.select("row_id", "prediction", F.array_max("scores").alias("log_score"), "old_prediction")
+    extras = {"is_changed": F.col("prediction") != F.col("old_prediction"), "n_train": F.lit(n_train).cast("bigint")}
+    return folder.write_table("predictions", submissions.distinct().withColumns(extras))
+
+
+def _usable(models: Mapping[str, Classifier], rows: DataFrame) -> dict[str, Classifier]:
+    return {name: model for name, model in models.items() if not model.lacking(rows)}
+
+
+def _with_predictions(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Add ``whole_form``, which maps the name of each model to its prediction."""
+    rows = rows.withColumn("whole_form", F.create_map().cast("map<string, string>"))
+    for name, model in models.items():
+        added = F.map_concat("whole_form", F.create_map(F.lit(name), "prediction"))
+        rows = predict(rows, model).withColumn("whole_form", added).select(*rows.columns)
+    return rows
+
+
+def _judge(rows: DataFrame, models: Mapping[str, Classifier]) -> dict[str, tuple[int, int]]:
+    """For each model that can score the rows: how many it gets right, and how many otherwise than on the whole form."""
+    usable = _usable(models, rows)
+    is_correct = F.col("prediction") == F.col("label")
+    is_changed = F.col("prediction") != F.col("whole_form")[F.col("model_name")]
+    counts = predict_each(rows, usable).groupBy("model_name").agg(F.count_if(is_correct), F.count_if(is_changed))
+    return dict.fromkeys(usable, (0, 0)) | {name: tuple(figures) for name, *figures in counts.collect()}
+
+
+def score_shortened_forms(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    linear_models: Sequence[str] = LINEAR_MODELS,
+    bayes_model: str = BAYES_MODEL,
+) -> DataFrame:
+    """Score the held-out file without each question in turn, and without all texts, to show what dropping it costs.
+
+    A model refuses a table that lacks a column it cannot do without. ``refusals.csv`` names those columns.
+    """
+    catalog = Catalog(spark, data)
+    form = catalog.form
+    models = {**load_linear_models(catalog, linear_models), bayes_model: load_bayes(catalog, bayes_model)}
+    rows = keep_classes(catalog.to_score("test_responses", spread=True), form.classes)
+    rows = rows.select("label", *[answer for answer in form.answers if answer in rows.columns])
+    rows = checkpoint(_with_predictions(rows, _usable(models, rows)))
+    n_rows = rows.count()
+
+    absences = {"none": (), **{answer: (answer,) for answer in form.answers}, "texts": form.texts}
+    tables = {absent: rows.drop(*columns) for absent, columns in absences.items()}
+    judged = concurrently(spark, [partial(_judge, table, models) for table in tables.values()])
+    lines, refusals = [], []
+    for (absent, table), figures in zip(tables.items(), judged):
+        for name, model in models.items():
+            if name in figures:
+                lines.append((name, absent, "scored", n_rows, *figures[name], figures[name][0] / max(n_rows, 1)))
+            else:
+                lines.append((name, absent, "refused", n_rows, None, None, None))
+                refusals.append((name, absent, " ".join(model.lacking(table))))
+    case = "model_name string, absent string"
+    Folder.for_job(spark, output).write_report("refusals", small_table(spark, refusals, f"{case}, missing string"))
+    counts = "n_rows bigint, n_correct bigint, n_changed bigint"
+    return small_table(spark, lines, f"{case}, status string, {counts}, accuracy double")

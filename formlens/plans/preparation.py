@@ -1,23 +1,74 @@
-"""Cleaning and maintaining the training table."""
+"""From raw exports to training data: loading, cleaning, exploring and splitting the responses."""
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.functions.answers import corrupt_cells, is_class
+from formlens.functions.answers import DEFAULT_SEED, corrupt_cells, is_class
+from formlens.operators import profiling, splits
 from formlens.operators.cleaning import KEPT, drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
 from formlens.operators.ranking import latest_per_key
-from formlens.operators.splits import part, split_by_position
+from formlens.operators.splits import N_FOLDS, TEST, TEST_SHARE, TRAIN, TRAIN_VALIDATION_TEST, split_by_position
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import concurrently
 from formlens.sources.batch_table import N_BUCKETS, KeyedTable
 from formlens.sources.catalog import Catalog, Source
+from formlens.sources.csv_tables import read_csv, write_csv
+from formlens.sources.exports import accepted_records, check_headers, parse_exports, validate_records
 from formlens.sources.folders import Folder
 
-__all__ = ["drop_incomplete_rows", "drop_sentinel_students", "impute_answers", "merge_latest_answers"]
+__all__ = [
+    "approx_student_split",
+    "balanced_group_folds",
+    "class_balance",
+    "discover_options",
+    "drop_incomplete_rows",
+    "drop_sentinel_students",
+    "export_header_check",
+    "group_kfold",
+    "impute_answers",
+    "ingest_survey_exports",
+    "merge_latest_answers",
+    "missing_profile",
+    "ordered_split",
+    "rating_correlations",
+    "rating_distributions",
+    "rating_summary",
+    "respondent_audit",
+    "split_by_student",
+    "split_leakage_summary",
+]
+
+
+# --- Loading raw CSV exports ---
+
+
+def validated_exports(catalog: Catalog, files: DataFrame) -> DataFrame:
+    """Every line of ``files`` with its outcome."""
+    return validate_records(parse_exports(files, catalog.headers, catalog.markers), catalog.form.answers)
+
+
+def ingest_survey_exports(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
+    """Load the exports into one typed table, matching columns by their header.
+
+    A single write replaces ``lines/outcome=accepted``, which is returned, together with
+    ``lines/outcome=quarantined``, which holds rejected files and records with their raw text and a reason.
+    """
+    catalog = Catalog(spark, data)
+    lines = validated_exports(catalog, catalog.export_files())
+    return accepted_records(Folder.for_job(spark, output).write_table("lines", lines, partition_by=["outcome"]))
+
+
+def export_header_check(spark: SparkSession, data: Source) -> DataFrame:
+    """Say which questions each export lacks, and whether it can serve for training or only for scoring."""
+    catalog = Catalog(spark, data)
+    return check_headers(catalog.export_files(), catalog.headers, catalog.form.answers)
+
+
+# --- Cleaning and maintaining the training table ---
 
 
 def drop_incomplete_rows(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
@@ -79,5 +130,125 @@ def merge_latest_answers(
     ends = {f"batch {number}": number / n_batches for number in range(1, n_batches)}
     rows = split_by_position(catalog.responses(), ends, rest="last batch")
     for name in [*ends, "last batch"]:
-        current = merge_answers(part(rows, name).drop("split"), catalog.form, folder, n_buckets)
+        current = merge_answers(rows.where(F.col("split") == name).drop("split"), catalog.form, folder, n_buckets)
     return current
+
+
+# --- Getting to know the data ---
+
+
+def class_balance(spark: SparkSession, data: Source) -> DataFrame:
+    """Show how rows and students are spread over the labels in the training and the held-out file."""
+    catalog = Catalog(spark, data)
+    training, held_out = (
+        catalog.responses(name).select(F.lit(name).alias("source"), "label", "student_id")
+        for name in ("responses", "test_responses")
+    )
+    return profiling.label_shares(training.union(held_out), catalog.form.classes, by="source")
+
+
+def rating_distributions(spark: SparkSession, data: Source) -> DataFrame:
+    """Count the complete responses at each level of each rating, with the captions for a chart."""
+    catalog = Catalog(spark, data)
+    complete = drop_incomplete(catalog.responses(), ["label", *catalog.form.answers])
+    return profiling.rating_histogram(complete, catalog.form.ratings, catalog.table("rating_levels"))
+
+
+def missing_profile(spark: SparkSession, data: Source) -> DataFrame:
+    """Count the missing, corrupt and unreadable cells of each question, and the students they affect."""
+    catalog = Catalog(spark, data)
+    return profiling.cell_defects(catalog.responses(), catalog.form)
+
+
+def rating_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Give the exact mean, median and mode of each rating, overall and per class."""
+    catalog = Catalog(spark, data)
+    return profiling.rating_averages(catalog.responses(), catalog.form)
+
+
+def rating_correlations(spark: SparkSession, data: Source) -> DataFrame:
+    """Correlate the ratings within each class, to see how far naive Bayes is from the truth."""
+    catalog = Catalog(spark, data)
+    return profiling.rating_pair_correlations(catalog.labelled(), catalog.form)
+
+
+def respondent_audit(spark: SparkSession, data: Source) -> DataFrame:
+    """List the students who did not hand in exactly one form for each class."""
+    catalog = Catalog(spark, data)
+    return profiling.irregular_students(catalog.responses(), catalog.form)
+
+
+def discover_options(spark: SparkSession, data: Source) -> DataFrame:
+    """List what the multi-select answers really contain, to find write-ins that the option list misses."""
+    catalog = Catalog(spark, data)
+    return profiling.option_pieces(catalog.responses(), catalog.form.multi_selects, catalog.options)
+
+
+# --- Holdout splits and cross-validation folds ---
+
+
+def split_by_student(
+    spark: SparkSession,
+    data: Source,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Hold out a share of the students, and write ``train.csv`` and ``test.csv``, which have none in common.
+
+    Returns the rows as read back from the files. ``sides.csv`` has the rows and students of each side.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    rows = splits.hold_out_students(catalog.responses(), test_share, seed)
+    headers = catalog.headers
+
+    def write_side(side: str) -> DataFrame:
+        own = rows.where(F.col("split") == side).select("row_id", *headers)
+        path = write_csv(folder, f"{side}.csv", own, headers)
+        return read_csv(spark, path, headers).withColumn("split", F.lit(side))
+
+    sizes = rows.groupBy("split").agg(F.count("*").alias("n_rows"), F.count_distinct("student_id").alias("n_students"))
+    training, held_out, _ = concurrently(
+        spark, [partial(write_side, TRAIN), partial(write_side, TEST), partial(folder.write_report, "sides", sizes)]
+    )
+    return training.union(held_out).select("row_id", "student_id", "split", "label", *catalog.form.answers)
+
+
+def approx_student_split(
+    spark: SparkSession, data: Source, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Hold out about a share of the students, such that nobody changes sides when more data arrives."""
+    rows = splits.hold_out_stably(Catalog(spark, data).responses(), test_share, seed)
+    return rows.select("row_id", "student_id", "split")
+
+
+def ordered_split(spark: SparkSession, data: Source) -> DataFrame:
+    """Number the responses in file order and cut them 70/15/15, whoever wrote them."""
+    return splits.number_and_split(Catalog(spark, data).responses().select("row_id"), TRAIN_VALIDATION_TEST)
+
+
+def group_kfold(spark: SparkSession, data: Source, n_folds: int = N_FOLDS) -> DataFrame:
+    """Assign each response to a repeatable cross-validation fold, keeping every student in one."""
+    return splits.deal_folds(Catalog(spark, data).responses(), n_folds).select("row_id", "student_id", "fold")
+
+
+def balanced_group_folds(spark: SparkSession, data: Source, n_folds: int = N_FOLDS) -> DataFrame:
+    """Assign students to folds of nearly equal row counts, even if one login holds many of the rows."""
+    return splits.balance_folds(Catalog(spark, data).responses(), n_folds)
+
+
+def split_leakage_summary(spark: SparkSession, data: Source) -> DataFrame:
+    """Compare splitting by student, by position and by file: how many students end up on several sides?"""
+    catalog = Catalog(spark, data)
+    rows = catalog.responses()
+    by_student, ordered = concurrently(
+        spark, [lambda: splits.hold_out_students(rows), lambda: splits.split_by_position(rows, TRAIN_VALIDATION_TEST)]
+    )
+    placements = [
+        ("by_student", by_student),
+        ("ordered", ordered),
+        ("files", rows.withColumn("split", F.lit(TRAIN))),
+        ("files", catalog.responses("test_responses").withColumn("split", F.lit(TEST))),
+    ]
+    placed = [frame.select(F.lit(scheme).alias("scheme"), "student_id", "split") for scheme, frame in placements]
+    return splits.summarise_splits(reduce(DataFrame.union, placed), by=["scheme"])

@@ -2,7 +2,7 @@
 
 from formlens.plans.bayes_sql import CHOSEN_ALPHA, fitted_and_applied
 from formlens.plans.common_sql import ANSWERS, complete, report, with_student_split
-from formlens.plans.ingestion_sql import ACCEPTED_RECORDS
+from formlens.plans.preparation_sql import ACCEPTED_RECORDS
 
 UNSEEN_STUDENT_REPORT = f"""
     WITH accepted AS MATERIALIZED (SELECT row_number() OVER () AS row_id, * FROM ({ACCEPTED_RECORDS})),

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formlens.functions.literals import constant_array
+from formlens.functions.arrays import constant_array
 from formlens.runtime import shuffle_width
 
 # A quote opens only at the start of a field, and one that is never closed runs to the end of the file.

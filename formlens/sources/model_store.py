@@ -1,22 +1,36 @@
-"""Naive Bayes models as two JSON documents: the parameters, and a manifest that names the features."""
+"""Saving and loading models.
+
+A naive Bayes model is two JSON documents: the parameters, and a manifest that names the features. Feature lists and
+linear models have the layout of the ``model_features`` and ``model_weights`` tables. A random forest is an MLlib model
+with its feature list; each save adds a numbered folder under ``forest``, and loading takes the newest complete one.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.errors import ModelError
-from formlens.operators.features import OPTION, RATING, Feature
+from formlens.operators.features import OPTION, PRODUCT, RATING, TERM, Feature, FeatureSet
+from formlens.operators.forest import ForestModel
+from formlens.operators.linear import INTERCEPT, LinearModel
 from formlens.operators.naive_bayes import PRIOR, NaiveBayesModel
 from formlens.questionnaire import Questionnaire, option_prefix
-from formlens.runtime import collect_bounded, small_table
+from formlens.runtime import collect_bounded, concurrently, small_table
 from formlens.sources.catalog import SCHEMAS, Catalog
 from formlens.sources.folders import Folder, is_location
 
+
+# --- Naive Bayes ---
+
 log = logging.getLogger(__name__)
 
 MODEL_FILE = "model.json"
@@ -116,7 +130,7 @@ def _named_feature(idx: int, name: str, form: Questionnaire) -> Feature:
     raise ModelError(f"The manifest names a feature that is neither a rating nor an option: {name!r}")
 
 
-def _as_model(row: Row, form: Questionnaire) -> NaiveBayesModel:
+def _as_bayes(row: Row, form: Questionnaire) -> NaiveBayesModel:
     if row.reason:
         raise ModelError(f"Naive Bayes model {row.model_name!r} is unreadable: {row.reason}")
     saved = row.model
@@ -153,7 +167,7 @@ def load_bayes(catalog: Catalog, model: str) -> NaiveBayesModel:
     found = _read(documents)
     if not found:
         raise ModelError(f"There is no naive Bayes model named {model!r}")
-    return _as_model(found[0], catalog.form)
+    return _as_bayes(found[0], catalog.form)
 
 
 def load_readable_bayes(catalog: Catalog) -> dict[str, NaiveBayesModel]:
@@ -163,5 +177,131 @@ def load_readable_bayes(catalog: Catalog) -> dict[str, NaiveBayesModel]:
         if row.reason:
             log.warning("Leaving out the naive Bayes model %r: %s", row.model_name, row.reason)
         else:
-            models[row.model_name] = _as_model(row, catalog.form)
+            models[row.model_name] = _as_bayes(row, catalog.form)
     return models
+
+
+# --- Linear models ---
+
+FEATURES = "model_features"
+WEIGHTS = "model_weights"
+
+
+def feature_table(spark: SparkSession, features: FeatureSet, name: str) -> DataFrame:
+    return small_table(spark, [(name, *feature) for feature in features.features], SCHEMAS[FEATURES])
+
+
+def weight_table(spark: SparkSession, model: LinearModel, name: str) -> DataFrame:
+    rows = [(name, label, idx, weight) for label in model.classes for idx, weight in model.weights[label].items()]
+    return small_table(spark, rows, SCHEMAS[WEIGHTS])
+
+
+def save_features(features: FeatureSet, folder: Folder, name: str) -> None:
+    """Store a fitted feature list: its scaling, vocabularies and idf."""
+    folder.write_table(f"{FEATURES}.parquet", feature_table(folder.spark, features, name).coalesce(1))
+
+
+def save_linear(model: LinearModel, folder: Folder, name: str) -> None:
+    """Store a model's feature list and weights together."""
+    weights = weight_table(folder.spark, model, name).coalesce(1)
+    write_weights = partial(folder.write_table, f"{WEIGHTS}.parquet", weights)
+    concurrently(folder.spark, [partial(save_features, model.features, folder, name), write_weights])
+    folder.mark_complete()
+
+
+def _saved_rows(catalog: Catalog, table: str, models: Sequence[str]) -> dict[str, list[Row]]:
+    """The rows of each model, which is a name in the catalog's table or the location of its own."""
+    saved = defaultdict(list)
+    if names := [model for model in models if not is_location(model)]:
+        for row in collect_bounded(catalog.table(table).where(F.col("model_name").isin(names)), table):
+            saved[row.model_name].append(row)
+    for location in filter(is_location, models):
+        if Folder(catalog.spark, location).has(f"{table}.parquet"):
+            saved[location] = collect_bounded(Catalog(catalog.spark, location).table(table), table)
+    return saved
+
+
+def _as_features(model: str, rows: Sequence[Row]) -> FeatureSet:
+    if not rows:
+        raise ModelError(f"Model {model!r} has no feature list")
+    features = FeatureSet(tuple(sorted(Feature(*row[1:]) for row in rows)))
+    if unknown := {feature.kind for feature in features.features} - {RATING, OPTION, PRODUCT, TERM}:
+        raise ModelError(f"Model {model!r} has features of unknown kinds: {sorted(unknown)}")
+    plain = {feature.idx for feature in features.plain}
+    known = set(plain)
+    for product in features.products:
+        if product.left_idx not in known or product.right_idx not in plain:
+            raise ModelError(f"Model {model!r} has products of features that are not among its ratings and options")
+        known.add(product.idx)
+    if any(len({feature.term for feature in terms}) < len(terms) for terms in features.terms.values()):
+        raise ModelError(f"Model {model!r} has a term twice in one vocabulary")
+    return features
+
+
+def _as_linear(model: str, features: FeatureSet, rows: Sequence[Row], classes: Sequence[str]) -> LinearModel:
+    weights = {label: {} for label in classes}
+    positions = {INTERCEPT, *(feature.idx for feature in features.features)}
+    n_unexpected = 0
+    for _, label, idx, weight in rows:
+        if label not in weights or idx not in positions:
+            n_unexpected += 1
+        elif math.isfinite(weight):
+            weights[label][idx] = weight
+    n_missing = sum(len(positions) - len(found) for found in weights.values())
+    if n_missing or n_unexpected:
+        raise ModelError(
+            f"The weights of model {model!r} do not match its {len(features)} features and {len(classes)} classes: "
+            f"{n_missing} missing, {n_unexpected} unexpected"
+        )
+    return LinearModel(features, weights)
+
+
+def load_features(catalog: Catalog, model: str) -> FeatureSet:
+    return _as_features(model, _saved_rows(catalog, FEATURES, [model])[model])
+
+
+def load_weights(catalog: Catalog, model: str, features: FeatureSet) -> LinearModel:
+    """A model saved as weights alone, checked against the features that the caller will compute."""
+    return _as_linear(model, features, _saved_rows(catalog, WEIGHTS, [model])[model], catalog.form.classes)
+
+
+def load_linear_models(catalog: Catalog, models: Sequence[str]) -> dict[str, LinearModel]:
+    """Load models by name or location, and fail unless each one's weights match its feature list."""
+    features, weights = concurrently(
+        catalog.spark, [lambda: _saved_rows(catalog, FEATURES, models), lambda: _saved_rows(catalog, WEIGHTS, models)]
+    )
+    return {
+        model: _as_linear(model, _as_features(model, features[model]), weights[model], catalog.form.classes)
+        for model in models
+    }
+
+
+def load_linear(catalog: Catalog, model: str) -> LinearModel:
+    return load_linear_models(catalog, [model])[model]
+
+
+# --- Random forests ---
+
+VERSIONS = "forest"
+TREES = "trees"
+SETTINGS_FILE = "settings.json"
+
+
+def save_forest(model: ForestModel, folder: Folder) -> None:
+    version = (folder / VERSIONS).next_version()
+    model.trees.save((version / TREES).path)
+    save_features(model.features, version, "forest")
+    version.write_text(SETTINGS_FILE, json.dumps({"classes": model.classes, "min_split": model.min_split}))
+    version.mark_complete()
+    folder.mark_complete()
+
+
+def load_forest(catalog: Catalog, location: str) -> ForestModel:
+    version = (Folder(catalog.spark, location) / VERSIONS).newest_version()
+    if version is None:
+        raise ModelError(f"There is no forest in {location}")
+    settings = json.loads(version.read_text(SETTINGS_FILE))
+    if tuple(settings["classes"]) != catalog.form.classes:
+        raise ModelError(f"The forest in {location} was trained on the classes {settings['classes']}")
+    trees = RandomForestClassificationModel.load((version / TREES).path)
+    return ForestModel(load_features(catalog, version.location), catalog.form.classes, trees, settings["min_split"])

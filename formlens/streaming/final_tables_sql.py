@@ -13,8 +13,8 @@ from formlens.plans.common_sql import (
     predicted,
     rating,
 )
-from formlens.plans.ingestion_sql import ACCEPTED_RECORDS, HEADER_FIELDS, RECORDS
 from formlens.plans.prediction_sql import CURRENT_BAYES, SUBMISSIONS
+from formlens.plans.preparation_sql import ACCEPTED_RECORDS, HEADER_FIELDS, RECORDS
 
 
 def _with_day(rows: str) -> str:

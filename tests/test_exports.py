@@ -7,9 +7,8 @@ import pytest
 
 from formlens import Inputs
 from formlens.errors import InputError
-from formlens.plans.ingestion import export_header_check, ingest_survey_exports
 from formlens.plans.prediction import predict_naive_bayes, score_export_files
-from formlens.plans.splitting import split_by_student
+from formlens.plans.preparation import export_header_check, ingest_survey_exports, split_by_student
 from tests.support import FORM, export_table, with_tables
 
 # Cells made up for the tests, to be hard on a CSV parser.

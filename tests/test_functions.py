@@ -3,12 +3,19 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from formlens.functions.answers import class_index, comma_pieces, mentions, rating, rating_bucket, utc_day
-from formlens.functions.branching import Branching
-from formlens.functions.hashing import seeded_hash
-from formlens.functions.literals import constant_array
-from formlens.functions.scores import best_class, majority, softmax
-from formlens.functions.text import terms, tokens, word_count
+from formlens.functions.answers import (
+    class_index,
+    comma_pieces,
+    mentions,
+    rating,
+    rating_bucket,
+    seeded_hash,
+    terms,
+    tokens,
+    utc_day,
+    word_count,
+)
+from formlens.functions.arrays import Branching, best_class, constant_array, majority, softmax
 from formlens.runtime import small_table
 
 

@@ -6,9 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from formlens.operators.feature_fitting import fit_text_features
-from formlens.plans import bayes, encoding, evaluation, neighbours, prediction, preparation, text
-from formlens.sources.bayes_store import load_bayes
-from formlens.sources.linear_store import load_features
+from formlens.plans import bayes, encoding, evaluation, neighbours, prediction, preparation
+from formlens.sources.model_store import load_bayes, load_features
 from tests.support import FORM, read_report, with_tables
 
 
@@ -51,7 +50,7 @@ def test_a_rerun_replaces_the_predictions(spark, messy, tmp_path):
     ("job", "n_rows", "column", "values"),
     [
         (encoding.scaler_statistics, 26, "test_mean", {None}),
-        (text.vocabulary_coverage, 24, "coverage", {None}),
+        (encoding.vocabulary_coverage, 24, "coverage", {None}),
         (evaluation.confusion_matrices, 36, "share", {0}),
         (evaluation.evaluate_naive_bayes, 4, "support", {0}),
         (neighbours.knn_classify, 0, "rank", set()),

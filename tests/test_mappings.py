@@ -9,12 +9,11 @@ from formlens.operators.linear import LinearModel
 from formlens.operators.scoring import predict
 from formlens.operators.selection import sensitivity
 from formlens.operators.splits import NO_FOLD
-from formlens.plans.logistic import save_and_reload
-from formlens.plans.mappings import tune_feature_mapping
+from formlens.plans.logistic import save_and_reload, tune_feature_mapping
 from formlens.runtime import small_table
 from formlens.sources.catalog import Catalog
 from formlens.sources.folders import Folder
-from formlens.sources.linear_store import load_linear
+from formlens.sources.model_store import load_linear
 from tests import by_hand
 from tests.support import FORM, read_report, sample_table, with_tables
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from formlens.operators.scoring import predict_each
 from formlens.operators.sketches import frequent_terms
 from formlens.operators.vocabulary import TextSetting, count_terms, rank_terms
-from formlens.plans import encoding, exploration, preparation, splitting
-from formlens.sources.bayes_store import load_readable_bayes
-from formlens.sources.linear_store import load_linear_models
+from formlens.plans import encoding, preparation
+from formlens.sources.model_store import load_linear_models, load_readable_bayes
 from tests.support import FORM
 
 
@@ -25,7 +24,7 @@ def plan(capsys):
 
 @pytest.mark.parametrize(
     "job",
-    [preparation.impute_answers, splitting.approx_student_split, encoding.features_base, encoding.rating_polynomials],
+    [preparation.impute_answers, preparation.approx_student_split, encoding.features_base, encoding.rating_polynomials],
 )
 def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, data, plan, job):
     text = plan(job(spark, data))
@@ -60,9 +59,9 @@ def test_ranks_that_a_sketch_leaves_open_are_filled_without_shuffling_all_terms(
 def test_filters_and_column_choices_reach_the_scan(spark, data, catalog, plan):
     pushed = next(line for line in plan(catalog.complete()).splitlines() if line.startswith("PushedFilters"))
     assert "In(label" in pushed and "IsNotNull(t_verify)" in pushed
-    assert "t_use" not in plan(exploration.rating_summary(spark, data))
+    assert "t_use" not in plan(preparation.rating_summary(spark, data))
 
 
 def test_a_small_fold_table_is_broadcast(spark, data, plan):
-    text = plan(splitting.group_kfold(spark, data))
+    text = plan(preparation.group_kfold(spark, data))
     assert "BroadcastHashJoin" in text and "SinglePartition" not in text

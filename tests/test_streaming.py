@@ -8,18 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formlens import Inputs
-from formlens.sources.bayes_store import load_bayes
 from formlens.sources.catalog import Catalog
-from formlens.streaming import feeds, final_tables_sql, ingestion, monitoring, prediction, training
+from formlens.sources.model_store import load_bayes
+from formlens.streaming import final_tables_sql, jobs
+from formlens.streaming.jobs import run_stream
 from tests.support import OPTIONS, assert_same_rows, response, run_sql, write_rows
 
 JOBS = {
-    "stream_ingest_exports": (ingestion, "export_files", final_tables_sql.FILE_LEDGER),
-    "stream_predict": (prediction, "new_responses", final_tables_sql.SUBMISSION_PREDICTIONS),
-    "stream_upsert_predictions": (prediction, "new_responses", final_tables_sql.CURRENT_PREDICTIONS),
-    "stream_nb_parameters": (training, "responses", final_tables_sql.LATEST_PARAMETERS),
-    "stream_daily_metrics": (monitoring, "responses", final_tables_sql.DAILY_METRICS),
-    "stream_daily_ratings": (monitoring, "new_responses", final_tables_sql.DAILY_RATINGS),
+    "stream_ingest_exports": ("export_files", final_tables_sql.FILE_LEDGER),
+    "stream_predict": ("new_responses", final_tables_sql.SUBMISSION_PREDICTIONS),
+    "stream_upsert_predictions": ("new_responses", final_tables_sql.CURRENT_PREDICTIONS),
+    "stream_nb_parameters": ("responses", final_tables_sql.LATEST_PARAMETERS),
+    "stream_daily_metrics": ("responses", final_tables_sql.DAILY_METRICS),
+    "stream_daily_ratings": ("new_responses", final_tables_sql.DAILY_RATINGS),
 }
 
 
@@ -31,13 +32,13 @@ def stop_after_storing_batch_one(stream, handle, *arguments, **settings) -> None
         if batch_no == 1:
             raise RuntimeError("stopped for the test")
 
-    feeds.run_stream(stream, handle_and_stop, *arguments, **settings)
+    run_stream(stream, handle_and_stop, *arguments, **settings)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, messy, tmp_path, monkeypatch, name):
-    module, source, statement = JOBS[name]
-    job, landing, output = getattr(module, name), tmp_path / "landing", str(tmp_path / "out")
+    source, statement = JOBS[name]
+    job, landing, output = getattr(jobs, name), tmp_path / "landing", str(tmp_path / "out")
     inputs = Inputs(messy.folder, {source: str(landing)})
     whole = pq.read_table(Catalog(spark, messy).path(source))
     parts = [whole.take(list(range(start, len(whole), 3))) for start in range(3)]
@@ -45,7 +46,7 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, messy, tmp_path
     write_rows(landing / "0.parquet", parts[0])
     write_rows(landing / "1.parquet", parts[1])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(module, "run_stream", stop_after_storing_batch_one)
+        patch.setattr(jobs, "run_stream", stop_after_storing_batch_one)
         job(spark, inputs, output, files_per_batch=1)
     write_rows(landing / "2.parquet", parts[2])
     assert_same_rows(job(spark, inputs, output, files_per_batch=1).toArrow(), run_sql(statement, messy))
@@ -57,7 +58,7 @@ def test_every_batch_publishes_a_loadable_model_with_what_is_new(spark, data, ca
     sizes = []
     for number, rows in enumerate(batches):
         write_rows(tmp_path / "landing" / f"{number}.parquet", rows)
-        sizes.append(training.stream_nb_parameters(spark, inputs, str(tmp_path / "out")).count())
+        sizes.append(jobs.stream_nb_parameters(spark, inputs, str(tmp_path / "out")).count())
     first, second = (load_bayes(catalog, str(path)) for path in sorted((tmp_path / "out" / "models").iterdir()))
     assert sizes[0] == 0
     assert (first.classes, len(first.features)) == (["Avrel"], 6)
@@ -65,17 +66,17 @@ def test_every_batch_publishes_a_loadable_model_with_what_is_new(spark, data, ca
 
 
 def test_only_the_keys_of_deliveries_are_remembered_and_not_on_the_heap(spark, messy, tmp_path):
-    n_submissions = prediction.stream_predict(spark, messy, str(tmp_path)).count()
+    n_submissions = jobs.stream_predict(spark, messy, str(tmp_path)).count()
     offsets = (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     assert "RocksDBStateStoreProvider" in offsets
-    assert not any(spark.conf.get(name, None) for name in feeds.STATE_SETTINGS)
+    assert not any(spark.conf.get(name, None) for name in jobs.STATE_SETTINGS)
     state = spark.read.format("statestore").load(str(tmp_path / "checkpoint")).collect()
     assert len(state) == n_submissions and all(len(row.key) == 1 and not any(row.value) for row in state)
 
 
 def test_csv_files_can_be_streamed_from_a_folder(spark, data, tmp_path):
     (tmp_path / "export.csv").write_text("student_id,label\n1,Avrel\nnobody,Bemlo\n")
-    [entry] = ingestion.stream_ingest_exports(spark, Inputs(data, {"export_files": f"{tmp_path}/*.csv"})).collect()
+    [entry] = jobs.stream_ingest_exports(spark, Inputs(data, {"export_files": f"{tmp_path}/*.csv"})).collect()
     assert entry[1:] == ("loaded", 1, 1, 9)
 
 
@@ -83,7 +84,7 @@ def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, data, tmp_pa
     inputs, output = Inputs(data, {"new_responses": str(tmp_path / "landing")}), tmp_path / "out"
     (tmp_path / "landing").mkdir()
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(prediction.stream_predict, spark, inputs, str(output), every="200 milliseconds")
+        running = pool.submit(jobs.stream_predict, spark, inputs, str(output), every="200 milliseconds")
         try:
             for number in range(2):
                 staged = write_rows(tmp_path / f"{number}.parquet", [response(0), response(number + 1)])

@@ -5,12 +5,13 @@ import pytest
 
 from formlens import Inputs
 from formlens.errors import InputError, ModelError
-from formlens.plans import bayes, prediction, preparation, upkeep, upkeep_sql
+from formlens.plans import bayes, prediction, prediction_sql, preparation
 from tests.support import FORM, START, assert_same_rows, read_report, response, run_sql, sample_table, with_tables
 
 
 def test_retraining_matches_its_sql(spark, messy):
-    assert_same_rows(upkeep.retrain_and_rescore(spark, messy).toArrow(), run_sql(upkeep_sql.RESCORED_FEED, messy))
+    rescored = prediction.retrain_and_rescore(spark, messy)
+    assert_same_rows(rescored.toArrow(), run_sql(prediction_sql.RESCORED_FEED, messy))
 
 
 def test_a_rerun_learns_from_the_table_as_merged_since(spark, data, tmp_path):
@@ -24,7 +25,7 @@ def test_a_rerun_learns_from_the_table_as_merged_since(spark, data, tmp_path):
     for number, rows in enumerate([first, second]):
         inputs = with_tables(data, tmp_path / str(number), responses=rows, new_responses=[form(99, None, 1)] * 2)
         preparation.merge_latest_answers(spark, inputs, str(tmp_path / "merged"))
-        results += upkeep.retrain_and_rescore(spark, inputs, str(output), stored).collect()
+        results += prediction.retrain_and_rescore(spark, inputs, str(output), stored).collect()
     assert [(row.prediction, row.n_train) for row in results] == [("Avrel", 5), ("Bemlo", 4)]
     assert spark.read.parquet(str(output / "predictions")).collect() == results[1:]
 
@@ -35,8 +36,8 @@ def test_a_rerun_learns_from_the_table_as_merged_since(spark, data, tmp_path):
 
 
 def test_shortened_forms_match_their_sql_and_refusals_name_the_columns(spark, messy, tmp_path):
-    found = upkeep.score_shortened_forms(spark, messy, str(tmp_path))
-    assert_same_rows(found.toArrow(), run_sql(upkeep_sql.SHORTENED_FORM_ACCURACY, messy))
+    found = prediction.score_shortened_forms(spark, messy, str(tmp_path))
+    assert_same_rows(found.toArrow(), run_sql(prediction_sql.SHORTENED_FORM_ACCURACY, messy))
     refusals = [tuple(line.values()) for line in read_report(tmp_path / "refusals.csv")]
     assert len(refusals) == 4 * 4 + 2 * 4 and ("tfidf", "texts", "t_use t_subopt t_verify") in refusals
 

@@ -9,7 +9,7 @@ from pytest import approx
 
 from formlens import Inputs
 from formlens.operators.features import Feature
-from formlens.plans import encoding, evaluation, exploration, preparation, saved_models, splitting, trees
+from formlens.plans import encoding, evaluation, prediction, preparation, trees
 from tests.support import OPTIONS, read_report, response, sample_table, with_tables
 
 NUMERIC, PROGRAMS = OPTIONS[:2]
@@ -66,7 +66,7 @@ def keyed(result, n_keys: int) -> dict:
 
 
 def test_class_balance(spark, small):
-    assert keyed(exploration.class_balance(spark, small), 2) == {
+    assert keyed(preparation.class_balance(spark, small), 2) == {
         ("responses", "Avrel"): (4, 3, 4 / 8, True),
         ("responses", "Bemlo"): (1, 1, 1 / 8, True),
         ("responses", "Cindra"): (1, 1, 1 / 8, True),
@@ -78,36 +78,36 @@ def test_class_balance(spark, small):
 
 
 def test_rating_distributions_count_complete_rows_on_the_scale(spark, small):
-    found = keyed(exploration.rating_distributions(spark, small).drop("caption"), 2)
+    found = keyed(preparation.rating_distributions(spark, small).drop("caption"), 2)
     assert [found["r_academic", level][0] for level in range(1, 6)] == [1, 2, 0, 0, 2]
     assert [found["r_verify", level][0] for level in range(1, 6)] == [0, 0, 6, 0, 0]
 
 
 def test_rating_summary(spark, small):
-    found = keyed(exploration.rating_summary(spark, small), 2)
+    found = keyed(preparation.rating_summary(spark, small), 2)
     assert len(found) == 16 and found["r_academic", "all"] == (7, approx(28 / 7), 3, 2)
     assert found["r_subopt", "Avrel"] == (4, 2, 1.5, 1)
 
 
 def test_rating_correlations(spark, small):
-    found = keyed(exploration.rating_correlations(spark, small), 3)
+    found = keyed(preparation.rating_correlations(spark, small), 3)
     # The deviations from the means are (-1, 0, 0, 1) and (0, -1, -1, 2).
     assert found.pop(("Avrel", "r_academic", "r_subopt")) == (4, approx(2 / math.sqrt(2 * 6)))
     assert len(found) == 17 and set(found.values()) == {(4, None), (1, None)}
 
 
 def test_missing_profile(spark, small):
-    found = keyed(exploration.missing_profile(spark, small), 1)
+    found = keyed(preparation.missing_profile(spark, small), 1)
     assert (found.pop("r_academic"), found.pop("t_use")) == ((8, 0, 1, 1, 1), (8, 1, 0, 0, 1))
     assert list(found.values()) == [(8, 0, 0, 0, 0)] * 7
 
 
 def test_respondent_audit(spark, small):
-    assert keyed(exploration.respondent_audit(spark, small), 1) == {2: (2, 0, 0, 1, 1), 3: (1, 0, 0, 1, 0)}
+    assert keyed(preparation.respondent_audit(spark, small), 1) == {2: (2, 0, 0, 1, 1), 3: (1, 0, 0, 1, 0)}
 
 
 def test_discover_options(spark, small):
-    assert keyed(exploration.discover_options(spark, small), 2) == {
+    assert keyed(preparation.discover_options(spark, small), 2) == {
         ("best_tasks", NUMERIC): (7, 3, True),
         ("best_tasks", PROGRAMS): (1, 1, True),
         ("best_tasks", "my own"): (1, 1, False),
@@ -117,7 +117,7 @@ def test_discover_options(spark, small):
 
 
 def test_split_leakage_summary(spark, small):
-    found = keyed(splitting.split_leakage_summary(spark, small), 2)
+    found = keyed(preparation.split_leakage_summary(spark, small), 2)
     train, test = found.pop(("by_student", "train")), found.pop(("by_student", "test"))
     assert (train[0] + test[0], train[1:], test[1:]) == (8, (2, 0, 0), (1, 0, 0))
     assert found == {
@@ -159,7 +159,7 @@ def test_feature_information_gain(spark, small):
 def test_top_coefficients(spark, data, tmp_path):
     features = {"m": [Feature(idx, name, "term") for idx, name in enumerate("abcd")]}
     inputs = with_tables(data, tmp_path, **saved(data, features, {"m": {"Avrel": (99, 0, 2, -1, 2)}}))
-    assert keyed(saved_models.top_coefficients(spark, inputs, ["m"], k=2).drop("model_name", "label"), 2) == {
+    assert keyed(prediction.top_coefficients(spark, inputs, ["m"], k=2).drop("model_name", "label"), 2) == {
         ("highest", 1): (1, "b", 2),
         ("highest", 2): (3, "d", 2),
         ("lowest", 1): (2, "c", -1),
