@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formlens.operators import joins, neighbours
+from formlens.operators import joins
+from formlens.operators import neighbours as searches
 from formlens.operators.neighbours import CellIndex, nearest_rows, vote
 from formlens.plans import neighbours, neighbours_sql
 from formlens.runtime import small_table
@@ -29,8 +30,8 @@ def distances(query: np.ndarray, candidates: np.ndarray, metric: str) -> np.ndar
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     """Make small data take the paths of large data: buckets cut into tiles, and a shuffled lookup."""
-    monkeypatch.setattr(neighbours, "TILE_QUERIES", 40)
-    monkeypatch.setattr(neighbours, "TILE_CANDIDATES", 60)
+    monkeypatch.setattr(searches, "TILE_QUERIES", 40)
+    monkeypatch.setattr(searches, "TILE_CANDIDATES", 60)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
@@ -82,18 +83,18 @@ def test_a_query_visits_few_of_the_cells(spark):
 @pytest.fixture
 def compared(monkeypatch) -> list[int]:
     """Collects how many pairs of distinct vectors each step of a search brings together."""
-    counts, meetings, tiled = [], neighbours._meetings, neighbours.apply_to_tiles
+    counts, meetings, tiled = [], searches._meetings, searches.apply_to_tiles
 
     def counted_meetings(*arguments):
         counts.append(meetings(*arguments).count())
         return meetings(*arguments)
 
     def counted_tiles(queries, candidates, sizes, *rest):
-        counts.append(sum(n * sizes.get(bucket, 0) for bucket, n in neighbours.bucket_sizes(queries).items()))
+        counts.append(sum(n * sizes.get(bucket, 0) for bucket, n in searches.bucket_sizes(queries).items()))
         return tiled(queries, candidates, sizes, *rest)
 
-    monkeypatch.setattr(neighbours, "_meetings", counted_meetings)
-    monkeypatch.setattr("formlens.operators.neighbours.apply_to_tiles", counted_tiles)
+    monkeypatch.setattr(searches, "_meetings", counted_meetings)
+    monkeypatch.setattr(searches, "apply_to_tiles", counted_tiles)
     return counts
 
 
@@ -128,11 +129,11 @@ def test_approximate_neighbours_keep_their_guarantee_from_few_pairs(spark, large
 
 
 def test_block_search_in_a_crowded_lattice_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "DENSE_FROM", 0)
+    monkeypatch.setattr(searches, "DENSE_FROM", 0)
     vectors = np.random.default_rng(0).integers(0, 3, (900, 6)).astype(float)
     vectors[::3], vectors[1] = 0, 1e9
     queries, candidates = vectors[:60], vectors[60:]
-    found = neighbours.nearest_whole_rows(points(spark, queries), points(spark, candidates), 4, 6).collect()
+    found = searches.nearest_whole_rows(points(spark, queries), points(spark, candidates), 4, 6).collect()
     assert len(found) == len(queries)
     for row in found:
         nearest = np.argsort(distances(queries[row.row_id], candidates, "euclidean").round(9), kind="stable")[:4]
