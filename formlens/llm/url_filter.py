@@ -96,7 +96,8 @@ def personalised_pagerank(
 
     Each seed starts with one unit, and each step hands ``damping`` of what has just arrived at a host on to its
     targets in equal shares. The sum of all arrivals is personalised PageRank up to a common factor. Steps end
-    when the amount still on its way is below ``tolerance`` of what the seeds started with.
+    when all further ones together could add at most ``tolerance`` to the scores. That bound is in units of one
+    seed, as the scores are, so it holds for every host however many seeds there are.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
@@ -104,8 +105,8 @@ def personalised_pagerank(
     shares = checkpoint(links.groupBy("host").agg((damping / F.count("*")).alias("share")))
     links = checkpoint(_with_host_facts(links, shares, "target"))
     arrivals = [checkpoint(seeds.select("host", F.lit(1.0).alias("score")))]
-    started = moving = arrivals[0].count()
-    while moving > tolerance * started:
+    moving = arrivals[0].count()
+    while moving * damping / (1 - damping) > tolerance:
         handed_on = _with_host_facts(links, arrivals[-1], "target").dropna().groupBy(F.col("target").alias("host"))
         arrivals.append(checkpoint(handed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
         moving = arrivals[-1].agg(F.sum("score")).first()[0] or 0

@@ -62,6 +62,22 @@ def test_distrust_flows_against_links_and_trust_outweighs_it(spark):
     assert {row.host for row in judged.collect() if row.verdict == "block"} == {"bad", "farm", "feeder"}
 
 
+def test_seeds_that_nothing_links_to_change_no_score_and_no_verdict(spark):
+    edges = [("good", "blog"), ("blog", "news"), ("news", "bad"), ("farm", "bad"), ("feeder", "farm")]
+    links = small_table(spark, edges, "source string, target string")
+    unlinked = [(f"unlinked-{verdict}-{number}", verdict) for verdict in ("allow", "block") for number in range(3_000)]
+
+    def judged(more_seeds):
+        seeds = small_table(spark, [("good", "allow"), ("bad", "block"), *more_seeds], "host string, verdict string")
+        hosts = url_filter.judge_hosts(links, seeds).collect()
+        return {row.host: row for row in hosts if not row.host.startswith("unlinked")}
+
+    among_many = judged(unlinked)
+    assert {host for host, row in among_many.items() if row.verdict == "block"} == {"bad", "farm", "feeder"}
+    assert among_many["feeder"].distrust == pytest.approx(url_filter.DAMPING**2 / 2)
+    assert among_many == judged([])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_pagerank_solves_its_linear_system(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
