@@ -312,6 +312,7 @@ def nearest_rows(queries: DataFrame, candidates: DataFrame, k: int, metrics: Seq
 REACHES = (2, 3, 4, 5)
 
 # Among this many distinct candidates, most queries have neighbours at the squared distances 0 or 1 already.
+# These reaches settle a query only with its exact neighbours, so trying them first changes the cost, not the result.
 DENSE_FROM = 500_000
 DENSE_REACHES = (0, 1)
 
@@ -338,7 +339,7 @@ def _search_blocks(queries: DataFrame, points: DataFrame, k: int, n_dimensions:
     found = []
     for reach in (DENSE_REACHES if points.count() >= DENSE_FROM else ()) + REACHES:
         met = _meetings(queries, points, n_dimensions, reach).withColumn("squared", squared)
-        near = met.where(F.col("squared") <= reach + excess)
+        near = met.where(F.col("squared") <= (reach if reach in DENSE_REACHES else reach + excess))
         near = near.select("point", "metric", F.sqrt("squared").alias("distance"), F.inline("members")).distinct()
         nearest = top_per_group(near, ["point", "metric"], ["distance", "neighbour_id"], k)
         found.append(checkpoint(as_lists(nearest).where(F.size("neighbours") == k)))

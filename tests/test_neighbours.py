@@ -115,7 +115,11 @@ def test_exact_search_of_the_plain_features_compares_a_fraction_of_the_pairs(spa
     assert sum(compared) < 0.4 * len(squared) * len(ids)
 
 
-def test_approximate_neighbours_keep_their_guarantee_from_few_pairs(spark, larger, options, compared):
+@pytest.mark.parametrize("dense_from", [searches.DENSE_FROM, 0])
+def test_approximate_neighbours_keep_their_guarantee_from_few_pairs(
+    spark, larger, options, compared, monkeypatch, dense_from
+):
+    monkeypatch.setattr(searches, "DENSE_FROM", dense_from)
     squared, ids = squared_distances(larger, "new_responses", options)
     found = neighbours.approx_knn(spark, larger).collect()
     assert len({(row.row_id, row.neighbour_id) for row in found}) == len(found) == 3 * len(squared)
@@ -128,6 +132,16 @@ def test_approximate_neighbours_keep_their_guarantee_from_few_pairs(spark, large
     assert sum(compared) < 0.1 * len(squared) * len(ids)
 
 
+def test_approximate_neighbours_do_not_depend_on_the_first_reach(spark, monkeypatch):
+    # Three far rows differ from the query within one block, and three near ones across two blocks.
+    differences = [(0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 1), (1, 2), (2, 3)]
+    candidates = points(spark, [[place in places for place in range(9)] for places in differences])
+    for dense_from in (searches.DENSE_FROM, 0):
+        monkeypatch.setattr(searches, "DENSE_FROM", dense_from)
+        [found] = searches.nearest_whole_rows(points(spark, [[0] * 9]), candidates, 3, 9, slack=1).collect()
+        assert [neighbour.neighbour_id for neighbour in found.neighbours] == [3, 4, 5]
+
+
 def test_block_search_in_a_crowded_lattice_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(searches, "DENSE_FROM", 0)
     vectors = np.random.default_rng(0).integers(0, 3, (900, 6)).astype(float)
