@@ -1,4 +1,7 @@
-"""Applying classifiers to rows. Scoring never drops or shuffles a row, and works on streams as well."""
+"""Applying classifiers to rows.
+
+Scoring never drops a row. Except for a forest that is stopped early, it shuffles none and works on streams as well.
+"""
 
 from __future__ import annotations
 
