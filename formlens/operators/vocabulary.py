@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.functions.answers import terms, tokens, word_count
@@ -61,10 +61,17 @@ def with_terms(rows: DataFrame, text: str, ngram_max: int, name: str) -> DataFra
     return tokenised if ngram_max == 1 else tokenised.withColumn(name, terms(name, ngram_max))
 
 
+def _counter(known: Sequence[str]) -> CountVectorizerModel:
+    """As ``CountVectorizerModel.from_vocabulary``, which makes two calls to the JVM for every term."""
+    jvm = SparkSession.active()._jvm
+    vocabulary = jvm.java.util.regex.Pattern.compile("\0").split("\0".join(known), -1)
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+
+
 def with_term_counts(rows: DataFrame, text: str, known: Sequence[str], name: str) -> DataFrame:
     """Add a sparse vector that counts each of the ``known`` terms in a text."""
     ngram_max = max(term.count(" ") for term in known) + 1
-    counter = CountVectorizerModel.from_vocabulary(list(known), "_terms", name)
+    counter = _counter(known).setInputCol("_terms").setOutputCol(name)
     return counter.transform(with_terms(rows, text, ngram_max, "_terms")).drop("_terms")
 
 

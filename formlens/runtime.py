@@ -6,6 +6,7 @@ import atexit
 import functools
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,9 @@ MAX_PARALLEL_ACTIONS = 8
 
 T = TypeVar("T")
 
+_turns = threading.Semaphore(MAX_PARALLEL_ACTIONS)
+_this_thread = threading.local()
+
 
 @functools.cache
 def _local_scratch() -> str:
@@ -112,15 +116,36 @@ def settle(result: DataFrame, what: str = "a summary") -> DataFrame:
     return small_table(result.sparkSession, collect_bounded(result, what), result.schema)
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
-    """Run independent Spark actions a few at a time, and yield their results in order as they come.
+@contextmanager
+def _turn_lent() -> Iterator[None]:
+    """An action that waits for actions of its own lets them have its turn meanwhile."""
+    if not getattr(_this_thread, "has_turn", False):
+        yield
+        return
+    _turns.release()
+    try:
+        yield
+    finally:
+        _turns.acquire()
 
-    After a failure, or once the caller stops reading, no further action starts.
-    """
-    with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        yield from pool.map(lambda action: action(), [inheritable_thread_target(spark)(action) for action in actions])
 
+def concurrently(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_most: int = MAX_PARALLEL_ACTIONS
+) -> list[T]:
+    """Run independent Spark actions side by side, and return their results in order.
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """All results of ``side_by_side``."""
-    return list(side_by_side(spark, actions))
+    However calls are nested, only ``MAX_PARALLEL_ACTIONS`` run at once in all. After a failure no further one starts.
+    """
+    has_failed = threading.Event()
+
+    def take_turn(action: Callable[[], T]) -> T | None:
+        with _turns:
+            _this_thread.has_turn = True
+            try:
+                return None if has_failed.is_set() else action()
+            except BaseException:
+                has_failed.set()
+                raise
+
+    with _turn_lent(), ThreadPoolExecutor(at_most) as pool:
+        return list(pool.map(take_turn, [inheritable_thread_target(spark)(action) for action in actions]))
