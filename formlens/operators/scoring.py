@@ -1,6 +1,6 @@
 """Applying classifiers to rows.
 
-Scoring never drops a row. Except for a forest that is stopped early, it shuffles none and works on streams as well.
+Scoring never drops a row, shuffles none, and works on streams as well.
 """
 
 from __future__ import annotations

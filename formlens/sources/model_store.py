@@ -1,8 +1,9 @@
 """Saving and loading models.
 
 A naive Bayes model is two JSON documents: the parameters, and a manifest that names the features. Feature lists and
-linear models have the layout of the ``model_features`` and ``model_weights`` tables. A random forest is an MLlib model
-with its feature list; each save adds a numbered folder under ``forest``, and loading takes the newest complete one.
+linear models have the layout of the ``model_features`` and ``model_weights`` tables. A random forest is its feature
+list and one MLlib model per batch of trees; each save adds a numbered folder under ``forest``, and loading takes the
+newest complete one.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.errors import ModelError
 from formlens.operators.features import OPTION, PRODUCT, RATING, TERM, Feature, FeatureSet
-from formlens.operators.forest import ForestModel
+from formlens.operators.forest import ForestModel, TreeBatch
 from formlens.operators.linear import INTERCEPT, LinearModel
 from formlens.operators.naive_bayes import PRIOR, NaiveBayesModel
 from formlens.questionnaire import Questionnaire, option_prefix
@@ -289,9 +289,12 @@ SETTINGS_FILE = "settings.json"
 
 def save_forest(model: ForestModel, folder: Folder) -> None:
     version = (folder / VERSIONS).next_version()
-    model.trees.save((version / TREES).path)
+    for number, batch in enumerate(model.batches):
+        batch.load().save((version / TREES / str(number)).path)
     save_features(model.features, version, "forest")
-    version.write_text(SETTINGS_FILE, json.dumps({"classes": model.classes, "min_split": model.min_split}))
+    n_nodes = [batch.n_nodes for batch in model.batches]
+    settings = {"classes": model.classes, "min_split": model.min_split, "nodes_per_batch": n_nodes}
+    version.write_text(SETTINGS_FILE, json.dumps(settings))
     version.mark_complete()
     folder.mark_complete()
 
@@ -303,5 +306,6 @@ def load_forest(catalog: Catalog, location: str) -> ForestModel:
     settings = json.loads(version.read_text(SETTINGS_FILE))
     if tuple(settings["classes"]) != catalog.form.classes:
         raise ModelError(f"The forest in {location} was trained on the classes {settings['classes']}")
-    trees = RandomForestClassificationModel.load((version / TREES).path)
-    return ForestModel(load_features(catalog, version.location), catalog.form.classes, trees, settings["min_split"])
+    sizes = enumerate(settings["nodes_per_batch"])
+    batches = [TreeBatch((version / TREES / str(number)).path, n_nodes) for number, n_nodes in sizes]
+    return ForestModel(load_features(catalog, version.location), catalog.form.classes, batches, settings["min_split"])
