@@ -22,7 +22,7 @@ from formlens.plans.bayes import CHOSEN_ALPHA, fit_bayes
 from formlens.plans.preparation import merge_latest_answers
 from formlens.runtime import checkpoint, concurrently, small_table
 from formlens.sources.catalog import Catalog, Inputs, Source
-from formlens.sources.exports import parse_exports
+from formlens.sources.exports import REST_OF_UNCLOSED_QUOTE
 from formlens.sources.folders import Folder
 from formlens.sources.model_store import (
     FEATURES,
@@ -145,7 +145,8 @@ def score_export_files(
     """Classify each record of the raw exports with naive Bayes; ``file_id`` and ``record_no`` restore their order."""
     catalog = Catalog(spark, data)
     classifier = load_bayes(catalog, model)
-    records = parse_exports(catalog.export_files(), catalog.headers, catalog.markers).where(F.col("record_no") > 0)
+    is_record = (F.col("record_no") > 0) & ~F.col("defect").eqNullSafe(REST_OF_UNCLOSED_QUOTE)
+    records = catalog.export_lines().where(is_record)
     scored = predict(records, classifier).select(
         "file_id",
         "record_no",

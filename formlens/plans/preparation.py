@@ -7,18 +7,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formlens.errors import InputError
 from formlens.functions.answers import DEFAULT_SEED, corrupt_cells, is_class
 from formlens.operators import profiling, splits
 from formlens.operators.cleaning import KEPT, drop_incomplete, flag_corrupt_students, impute, is_complete, keep_classes
-from formlens.operators.ranking import latest_per_key
 from formlens.operators.splits import N_FOLDS, TEST, TEST_SHARE, TRAIN, TRAIN_VALIDATION_TEST, split_by_position
 from formlens.questionnaire import Questionnaire
 from formlens.runtime import concurrently
-from formlens.sources.batch_table import N_BUCKETS, KeyedTable
 from formlens.sources.catalog import Catalog, Source
 from formlens.sources.csv_tables import read_csv, write_csv
-from formlens.sources.exports import accepted_records, check_headers, parse_exports, validate_records
+from formlens.sources.export_splits import read_records
+from formlens.sources.exports import accepted_records, check_headers, header_records, parse_records, validate_records
 from formlens.sources.folders import Folder
+from formlens.sources.keyed_table import COMPACT_EVERY, LATEST, KeyedTable
 
 __all__ = [
     "approx_student_split",
@@ -30,6 +31,7 @@ __all__ = [
     "export_header_check",
     "group_kfold",
     "impute_answers",
+    "ingest_large_export",
     "ingest_survey_exports",
     "merge_latest_answers",
     "missing_profile",
@@ -46,9 +48,9 @@ __all__ = [
 # --- Loading raw CSV exports ---
 
 
-def validated_exports(catalog: Catalog, files: DataFrame) -> DataFrame:
-    """Every line of ``files`` with its outcome."""
-    return validate_records(parse_exports(files, catalog.headers, catalog.markers), catalog.form.answers)
+def validated_exports(catalog: Catalog) -> DataFrame:
+    """Every line of the exports with its outcome."""
+    return validate_records(catalog.export_lines(), catalog.form.answers)
 
 
 def ingest_survey_exports(spark: SparkSession, data: Source, output: str | None = None) -> DataFrame:
@@ -58,14 +60,33 @@ def ingest_survey_exports(spark: SparkSession, data: Source, output: str | None
     ``lines/outcome=quarantined``, which holds rejected files and records with their raw text and a reason.
     """
     catalog = Catalog(spark, data)
-    lines = validated_exports(catalog, catalog.export_files())
+    lines = validated_exports(catalog)
     return accepted_records(Folder.for_job(spark, output).write_table("lines", lines, partition_by=["outcome"]))
 
 
+def ingest_large_export(
+    spark: SparkSession, data: Source, output: str | None = None, export: str | None = None
+) -> DataFrame:
+    """Load the one CSV file ``export``, of any size, into a typed table whose ``record_no`` keeps the file's order.
+
+    Many tasks read the file, although its answers hold line breaks. ``output`` gets ``lines`` with the accepted and
+    the quarantined records, and ``header_check.csv``, which names the questions that the file lacks.
+    """
+    catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
+    if not (export and Folder(spark, export).is_file()):
+        raise InputError(f"The export must be the path of one CSV file, not {export!r}")
+    records = read_records(spark, export, F.lit(0).cast("bigint"))
+    validated = validate_records(parse_records(records, catalog.headers, catalog.markers), catalog.form.answers)
+    lines = folder.write_table("lines", validated, partition_by=["outcome"])
+    header = header_records(records).withColumnRenamed("record", "csv_text")
+    folder.write_report("header_check", check_headers(header, catalog.headers, catalog.form.answers).drop("file_id"))
+    return accepted_records(lines).drop("file_id")
+
+
 def export_header_check(spark: SparkSession, data: Source) -> DataFrame:
     """Say which questions each export lacks, and whether it can serve for training or only for scoring."""
     catalog = Catalog(spark, data)
-    return check_headers(catalog.export_files(), catalog.headers, catalog.form.answers)
+    return check_headers(catalog.export_beginnings(), catalog.headers, catalog.form.answers)
 
 
 # --- Cleaning and maintaining the training table ---
@@ -102,7 +123,9 @@ def impute_answers(spark: SparkSession, data: Source) -> DataFrame:
     return impute(catalog.responses(), catalog.form)
 
 
-def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder, n_buckets: int = N_BUCKETS) -> DataFrame:
+def merge_answers(
+    batch: DataFrame, form: Questionnaire, folder: Folder, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Merge one batch into the table ``current`` and return that table. Unknown labels go to ``quarantine``.
 
     Batches may come in any order and more than once: the latest form of a student and class always wins.
@@ -112,14 +135,14 @@ def merge_answers(batch: DataFrame, form: Questionnaire, folder: Folder, n_bucke
     rejected = batch.where(~is_class("label", form.classes)).withColumn(
         "reason", F.when(F.isnull("label"), "no_label").otherwise("unknown_label")
     )
-    current = KeyedTable(folder / "current", forms.schema, key, latest_per_key, n_buckets)
-    quarantine = KeyedTable(folder / "quarantine", rejected.schema, ["row_id"], latest_per_key, n_buckets)
+    current = KeyedTable(folder / "current", forms.schema, key, LATEST, compact_every)
+    quarantine = KeyedTable(folder / "quarantine", rejected.schema, ["row_id"], LATEST, compact_every)
     concurrently(folder.spark, [partial(current.commit, forms), partial(quarantine.commit, rejected)])
     return current.read()
 
 
 def merge_latest_answers(
-    spark: SparkSession, data: Source, output: str | None = None, n_batches: int = 2, n_buckets: int = N_BUCKETS
+    spark: SparkSession, data: Source, output: str | None = None, n_batches: int = 2, compact_every: int = COMPACT_EVERY
 ) -> DataFrame:
     """Keep one current form per student and class, merging the responses in batches in order of arrival.
 
@@ -130,7 +153,7 @@ def merge_latest_answers(
     ends = {f"batch {number}": number / n_batches for number in range(1, n_batches)}
     rows = split_by_position(catalog.responses(), ends, rest="last batch")
     for name in [*ends, "last batch"]:
-        current = merge_answers(rows.where(F.col("split") == name).drop("split"), catalog.form, folder, n_buckets)
+        current = merge_answers(rows.where(F.col("split") == name).drop("split"), catalog.form, folder, compact_every)
     return current
 
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from formlens import runtime
@@ -14,10 +14,11 @@ from formlens.operators.cleaning import drop_incomplete, keep_classes, require_c
 from formlens.operators.features import Feature, FeatureSet, plain_features
 from formlens.operators.ranking import with_position
 from formlens.questionnaire import Questionnaire
-from formlens.sources.batch_table import BatchTable
 from formlens.sources.csv_tables import read_csv
-from formlens.sources.exports import parse_exports
+from formlens.sources.export_splits import read_records
+from formlens.sources.exports import header_records, parse_exports, parse_records
 from formlens.sources.folders import Folder
+from formlens.sources.keyed_table import KeyedTable
 
 SCHEMAS = {
     "export_files": "file_id bigint, file_name string, exported_at timestamp, csv_text string",
@@ -68,7 +69,7 @@ class Catalog:
 
     def table(self, name: str) -> DataFrame:
         """A Parquet table, read with its declared schema if it has one, or a table that a job keeps up to date."""
-        kept = BatchTable.stored_in(Folder(self.spark, self.path(name))) if name in self.inputs.paths else None
+        kept = KeyedTable.stored_in(Folder(self.spark, self.path(name))) if name in self.inputs.paths else None
         if kept is not None:
             return kept
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
@@ -104,11 +105,19 @@ class Catalog:
         """The labelled responses that answer every question."""
         return drop_incomplete(self.labelled(name), self.form.answers)
 
-    def export_files(self) -> DataFrame:
-        """One row per raw export, from the table of files or from the CSV files themselves."""
+    def export_lines(self) -> DataFrame:
+        """The parsed lines of the raw exports, from the table of files or from CSV files of any size."""
         if self._is_csv("export_files"):
-            return _as_export_files(self.spark.read.text(self.path("export_files"), wholetext=True))
-        return self.table("export_files")
+            records = read_records(self.spark, self.path("export_files"), _file_id())
+            return parse_records(records, self.headers, self.markers)
+        return parse_exports(self.table("export_files"), self.headers, self.markers)
+
+    def export_beginnings(self) -> DataFrame:
+        """Each export's ``file_id`` with a ``csv_text`` that holds at least its header."""
+        if not self._is_csv("export_files"):
+            return self.table("export_files")
+        first = header_records(read_records(self.spark, self.path("export_files"), _file_id()))
+        return first.select("file_id", F.col("record").alias("csv_text"))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """``responses``, ``new_responses`` or ``export_files`` as a stream of the files that land there."""
@@ -170,8 +179,8 @@ class Catalog:
         rows = read_csv(self.spark, self.path(name), self.headers)
         if "row_id" in rows.columns:
             return rows
-        files = _as_export_files(self.spark.read.text(self.path(name), wholetext=True))
-        lines = parse_exports(files.withColumn("file_id", F.col("file_name")), self.headers, self.markers)
+        raw = read_records(self.spark, self.path(name), F.col("_metadata.file_path"))
+        lines = parse_records(raw, self.headers, self.markers)
         complaint = F.concat_ws(" ", F.lit("Malformed CSV record:"), "defect", "file_id", "record_no")
         records = lines.where(F.col("record_no") > 0).where(F.assert_true(F.isnull("defect"), complaint).isNull())
         numbered, _ = with_position(records, [F.col("file_id"), F.col("record_no")], "row_id")
@@ -181,9 +190,13 @@ class Catalog:
         return responses.drop("student_id")
 
 
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
 def _as_export_files(texts: DataFrame) -> DataFrame:
     return texts.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        _file_id().alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("value").alias("csv_text"),

@@ -2,7 +2,8 @@
 
 Spark's CSV reader applies one schema to all files and gives records no number, so it can neither match
 each file's own header nor say which record was bad. Here a file is one row, ``(file_id, csv_text)``,
-which is cut into records and fields by built-in regular expression functions.
+which is cut into records and fields by built-in regular expression functions. Files on storage, which may be
+too large for that, are cut into records by ``export_splits``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlens.functions.arrays import constant_array
+from formlens.operators.joins import attach
 from formlens.runtime import shuffle_width
 
 # A quote opens only at the start of a field, and one that is never closed runs to the end of the file.
@@ -23,6 +25,9 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _RECORD = rf"(?:{_BYTE_ORDER_MARK})?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _STUDENT_ID = r"\A[0-9]{1,18}\z"
 
+# A generous size for a file's id, which may be its path, and the places of its columns.
+FILE_ROW_BYTES = 512
+
 # What becomes of a line of an export.
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -32,6 +37,7 @@ HEADER = "header"
 EMPTY_FILE = "empty"
 NO_STUDENT_COLUMN = "no_student_id"
 UNCLOSED_QUOTE = "unclosed_quote"
+REST_OF_UNCLOSED_QUOTE = "rest_of_unclosed_quote"
 TOO_MANY_FIELDS = "too_many_fields"
 BAD_STUDENT_ID = "bad_student_id"
 
@@ -44,6 +50,11 @@ def _ends_inside_quotes(raw_fields: Column) -> Column:
     return F.element_at(raw_fields, -1).rlike(rf'\A"{_QUOTED_TEXT}\z')
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -74,6 +85,12 @@ def check_headers(files: DataFrame, headers: Mapping[str, str], answers: Sequenc
     return compared.withColumns({"missing": F.array_join("absent", ","), "status": status}).drop("absent")
 
 
+def _with_layout(rows: DataFrame, header: Column, headers: Mapping[str, str]) -> DataFrame:
+    """Add the ``places`` of the known columns in a header line, -1 for absent ones, and its ``width``."""
+    places = F.array(*[F.array_position("header", text).cast("int") - 1 for text in headers.values()])
+    return rows.withColumn("header", _header_fields(header)).withColumns({"places": places, "width": F.size("header")})
+
+
 def parse_exports(files: DataFrame, headers: Mapping[str, str], markers: Sequence[str]) -> DataFrame:
     """One row per line of each file, with a text column for each entry of ``headers``.
 
@@ -81,19 +98,40 @@ def parse_exports(files: DataFrame, headers: Mapping[str, str], markers: Sequenc
     raw line, ``defect`` says why it is not well-formed CSV, and ``has_student_column`` describes its file.
     Absent columns and cells equal to one of ``markers`` are null.
     """
-    places = F.array(*[F.array_position("header", text).cast("int") - 1 for text in headers.values()])
+    cut = files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("lines"))
     records = (
-        files.select("file_id", F.regexp_extract_all("csv_text", F.lit(_RECORD), 1).alias("lines"))
-        .withColumn("header", _header_fields(F.get("lines", 0)))
-        .withColumns({"places": places, "width": F.size("header")})
+        _with_layout(cut, F.get("lines", 0), headers)
         .select("file_id", "places", "width", F.posexplode_outer("lines").alias("record_no", "record"))
         # Only finding the line ends is bound to a file; the records of a huge one are parsed by all tasks.
         .repartition(shuffle_width(files.sparkSession), "file_id", "record_no")
     )
+    return _parse_fields(records, F.lit(False), headers, markers)
+
+
+def header_records(records: DataFrame) -> DataFrame:
+    """The one row of each file among raw records that has its header."""
+    return records.where((F.col("record_no") == 0) & ~F.col("continues"))
+
+
+def parse_records(records: DataFrame, headers: Mapping[str, str], markers: Sequence[str]) -> DataFrame:
+    """As ``parse_exports``, for files that ``export_splits.read_records`` has cut into records."""
+    first = header_records(records)
+    layouts = _with_layout(first, F.col("record"), headers).select("file_id", "places", "width")
+    placed = attach(records, layouts, "file_id", first.count() * FILE_ROW_BYTES, ["record_no"])
+    return _parse_fields(placed, F.col("continues"), headers, markers)
+
+
+def _parse_fields(
+    records: DataFrame, continues: Column, headers: Mapping[str, str], markers: Sequence[str]
+) -> DataFrame:
     fields = F.col("fields")
     cells = F.transform("places", lambda place: _unquoted(F.get(fields, place)))
     values = F.transform(cells, lambda cell: F.when((F.col("record_no") > 0) & ~cell.isin(*markers), cell))
-    defect = F.when(_ends_inside_quotes(fields), UNCLOSED_QUOTE).when(F.size(fields) > F.col("width"), TOO_MANY_FIELDS)
+    defect = (
+        F.when(continues, REST_OF_UNCLOSED_QUOTE)
+        .when(_ends_inside_quotes(fields), UNCLOSED_QUOTE)
+        .when(F.size(fields) > F.col("width"), TOO_MANY_FIELDS)
+    )
     return (
         records.withColumn("fields", _raw_fields(F.col("record")))
         .withColumns({"values": values, "defect": defect})

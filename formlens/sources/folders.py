@@ -39,6 +39,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, self.location + name)
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def location(self) -> str:
         """The path in a form that ``is_location`` recognises."""

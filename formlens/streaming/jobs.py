@@ -4,6 +4,9 @@ Each job keeps its progress in ``output/checkpoint``, so a run on the same ``out
 one stopped. By default a run ends when it has read all files that are there; with ``every``, such as
 '1 minute', it keeps looking for new ones.
 
+Tables that only grow are written by Spark's file sink. Tables with one row per key get each batch's winners
+appended, and are merged when they are read.
+
 There are no watermarks. A late row corrects its own day, and no ``row_id`` is forgotten, because a repeated
 delivery may come at any time.
 """
@@ -11,26 +14,25 @@ delivery may come at any time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from formlens.functions.answers import rating_bucket, utc_day
 from formlens.operators import naive_bayes
 from formlens.operators.cleaning import drop_incomplete, keep_classes
 from formlens.operators.metrics import macro_metrics
-from formlens.operators.ranking import latest_per_key
 from formlens.operators.scoring import predict, predict_with_confidence
 from formlens.plans.bayes import CHOSEN_ALPHA
 from formlens.plans.prediction import BASE_MODEL, BAYES_MODEL, TEXT_MODEL
-from formlens.plans.preparation import validated_exports
 from formlens.runtime import collect_bounded, small_table
-from formlens.sources.batch_table import N_BUCKETS, BatchTable, KeyedTable
 from formlens.sources.catalog import Catalog, Source
-from formlens.sources.exports import file_ledger
+from formlens.sources.exports import file_ledger, parse_exports, validate_records
 from formlens.sources.folders import Folder
+from formlens.sources.keyed_table import ANY, COMPACT_EVERY, LATEST, SUM, KeyedTable
 from formlens.sources.model_store import load_bayes, load_linear, save_bayes
 
 __all__ = [
@@ -43,6 +45,9 @@ __all__ = [
 ]
 
 
+Handler = Callable[[DataFrame, int], object]
+
+CHECKPOINT = "checkpoint"
 FILES_PER_BATCH = 1_000
 
 # State lives in RocksDB and not on the heap, and a batch stores only its changes.
@@ -67,22 +72,36 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def run_stream(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    folder: Folder,
-    every: str | None,
-    mode: str = "update",
-) -> None:
-    """Call ``handle(rows, batch_no)`` for each batch. After a stop, the last batch may be handled again."""
+def _run(spark: SparkSession, writers: Iterable[DataStreamWriter], every: str | None) -> None:
+    """Run queries of which each may read what the one before it writes.
+
+    They run to their end one after another or, with ``every``, side by side until one of them stops.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for writer in writers:
+            with _state_on_disk(spark):
+                queries.append(writer.trigger(**trigger).start())
+            running.callback(queries[-1].stop)
+            if not every:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(1) for query in queries):
+            continue
+
+
+def _appending(stream: DataFrame, table: Folder, progress: Folder) -> DataStreamWriter:
+    """Spark's file sink, whose log lets readers see each batch once and only when it is whole."""
+    return stream.writeStream.format("parquet").options(path=table.path, checkpointLocation=progress.path)
+
+
+def _handling(stream: DataFrame, handle: Handler, progress: Folder, mode: str = "update") -> DataStreamWriter:
+    return stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", progress.path)
+
+
+def run_stream(stream: DataFrame, handle: Handler, folder: Folder, every: str | None, mode: str = "update") -> None:
+    """Call ``handle(rows, batch_no)`` for each batch. After a stop, the last batch may be handled again."""
+    _run(stream.sparkSession, [_handling(stream, handle, folder / CHECKPOINT, mode)], every)
 
 
 # --- Ingesting exports as they land ---
@@ -97,19 +116,24 @@ def stream_ingest_exports(
 ) -> DataFrame:
     """Append accepted and quarantined records to ``lines``, and return the ``ledger`` of what each file gave.
 
-    The ledger is counted from the records as stored, so the two cannot disagree.
+    A second query counts the ledger from the records as stored, so the two cannot disagree.
     """
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     answers = catalog.form.answers
-    stream = validated_exports(catalog, catalog.stream("export_files", files_per_batch))
-    lines = BatchTable(folder / "lines", stream.schema, partition_by=["outcome"])
-    ledger = BatchTable(folder / "ledger", file_ledger(stream, answers).schema)
+    files = catalog.stream("export_files", files_per_batch)
+    lines = validate_records(parse_exports(files, catalog.headers, catalog.markers), answers)
+    ledger = KeyedTable(folder / "ledger", file_ledger(lines, answers).schema, ["file_id"], ANY)
+
+    def account(batch: DataFrame, batch_no: int) -> None:
+        ledger.commit(file_ledger(batch, answers), batch_no)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        lines.commit(batch, batch_no)
-        ledger.commit(file_ledger(lines.last_batch(), answers), batch_no)
+    def writers() -> Iterator[DataStreamWriter]:
+        yield _appending(lines, folder / "lines", folder / CHECKPOINT).partitionBy("outcome")
+        # Without a limit on its files, a batch takes whole batches of the sink, and so all lines of an export.
+        stored = spark.readStream.schema(lines.schema).parquet((folder / "lines").path)
+        yield _handling(stored, account, folder / f"ledger_{CHECKPOINT}")
 
-    run_stream(stream, store, folder, every)
+    _run(spark, writers(), every)
     return ledger.read()
 
 
@@ -129,9 +153,8 @@ def stream_predict(
     classifier = load_bayes(catalog, model)
     scored = predict(catalog.stream("new_responses", files_per_batch), classifier)
     stream = scored.select("row_id", "form_id", "student_id", "submitted_at", "prediction").dropDuplicates(["row_id"])
-    predictions = BatchTable(folder / "predictions", stream.schema)
-    run_stream(stream, predictions.commit, folder, every)
-    return predictions.read()
+    _run(spark, [_appending(stream, folder / "predictions", folder / CHECKPOINT)], every)
+    return spark.read.schema(stream.schema).parquet((folder / "predictions").path)
 
 
 def stream_upsert_predictions(
@@ -141,14 +164,14 @@ def stream_upsert_predictions(
     model: str = TEXT_MODEL,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
-    n_buckets: int = N_BUCKETS,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep the table ``current`` with a linear model's prediction for the latest version of each form."""
     catalog, folder = Catalog(spark, data), Folder.for_job(spark, output)
     classifier = load_linear(catalog, model)
     scored = predict_with_confidence(catalog.stream("new_responses", files_per_batch), classifier)
     stream = scored.select("form_id", "row_id", "submitted_at", "prediction", "confidence")
-    current = KeyedTable(folder / "current", stream.schema, ["form_id"], latest_per_key, n_buckets)
+    current = KeyedTable(folder / "current", stream.schema, ["form_id"], LATEST, compact_every)
     run_stream(stream, current.commit, folder, every)
     return current.read()
 
@@ -202,12 +225,8 @@ def _with_day(stream: DataFrame) -> DataFrame:
 
 def _keep_counts(stream: DataFrame, keys: Sequence[str], folder: Folder, every: str | None) -> DataFrame:
     """Add each batch's rows per key to the table ``daily_counts``, which has a few rows per day, and return it."""
-
-    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*by).agg(F.sum("n_rows").alias("n_rows"))
-
     ones = stream.select(*keys, F.lit(1).cast("bigint").alias("n_rows"))
-    counts = KeyedTable(folder / "daily_counts", ones.schema, keys, add_up, n_buckets=1)
+    counts = KeyedTable(folder / "daily_counts", ones.schema, keys, SUM)
     run_stream(ones, counts.commit, folder, every)
     return counts.read()
 

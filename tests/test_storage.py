@@ -1,19 +1,22 @@
 import random
+import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from formlens import runtime
 from formlens.errors import InputError
 from formlens.plans.preparation import merge_answers
-from formlens.runtime import collect_bounded, small_table
-from formlens.sources import batch_table
-from formlens.sources.batch_table import BatchTable, KeyedTable
+from formlens.runtime import collect_bounded, concurrently, small_table
+from formlens.sources import keyed_table
 from formlens.sources.csv_tables import read_csv, write_csv
 from formlens.sources.folders import Folder
+from formlens.sources.keyed_table import SUM, KeyedTable
 from tests.support import FORM, START, response, write_rows
 
 COUNTS = "key string, n bigint"
@@ -63,41 +66,74 @@ def test_a_bounded_collect_fails_rather_than_truncates(spark):
         collect_bounded(spark.range(6), "the range", limit=5)
 
 
-def counter(spark, folder: Folder) -> KeyedTable:
-    schema = small_table(spark, [], COUNTS).schema
-    return KeyedTable(folder, schema, ["key"], lambda rows, keys: rows.groupBy(*keys).agg(F.sum("n").alias("n")))
+def test_nested_actions_share_one_limit(spark):
+    running, seen = set(), []
+
+    def leaf(number: int) -> int:
+        running.add(number)
+        seen.append(len(running))
+        time.sleep(0.02)
+        running.remove(number)
+        return number
+
+    def branch(first: int) -> list[int]:
+        return concurrently(spark, [partial(leaf, first + offset) for offset in range(10)])
+
+    results = concurrently(spark, [partial(branch, first) for first in range(0, 100, 10)])
+    assert sum(results, []) == list(range(100))
+    assert 1 < max(seen) <= runtime.MAX_PARALLEL_ACTIONS
+
+
+def test_no_action_starts_after_a_failure(spark):
+    started = []
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, [lambda: 1 / 0, *[partial(started.append, number) for number in range(5)]], at_most=1)
+    assert started == []
+
+
+def counter(spark, folder: Folder, **settings) -> KeyedTable:
+    return KeyedTable(folder, small_table(spark, [], COUNTS).schema, ["key"], SUM, **settings)
+
+
+def data_files(folder: Folder) -> set[Path]:
+    return set(Path(folder.path).rglob("part-*"))
 
 
 def test_batches_count_once_across_restarts_and_replays(spark, folder):
     assert counter(spark, folder).read().collect() == []
     for batch_no in [0, 1, 1, 2, 2, 3, 4]:
         counter(spark, folder).commit(small_table(spark, [("a", 1), (str(batch_no % 2), 10)], COUNTS), batch_no)
-    assert sorted(BatchTable.stored_in(folder).collect()) == [("0", 30), ("1", 20), ("a", 5)]
+    assert sorted(KeyedTable.stored_in(folder).collect()) == [("0", 30), ("1", 20), ("a", 5)]
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, folder):
-    counter(spark, folder).commit(small_table(spark, [(str(key), 1) for key in range(200)], COUNTS))
-    table = counter(spark, folder)
-    before = set(table.read().inputFiles())
-    for _ in range(4):
-        table.commit(small_table(spark, [("7", 1)], COUNTS))
-    after = set(table.read().inputFiles())
-    assert len({Path(file).parent.name for file in before ^ after}) == 1 < len(before & after)
-    assert sorted(spark.read.parquet(*after).collect()) == sorted((str(key), 1 + 4 * (key == 7)) for key in range(200))
-    # The files of the earlier run all remain, and of this run's those of the last two versions.
-    left = {path.as_uri().replace("%3D", "=") for path in Path(folder.path).rglob("part-*")}
-    assert before <= left and len(left - before) == 2
-
-
-def test_appended_batches_are_compacted_and_read_back_with_their_partitions(spark, folder, monkeypatch):
-    monkeypatch.setattr(batch_table, "COMPACT_EVERY", 2)
-    batches = [[("a", number), ("b", number)] * (number != 1) for number in range(8)]
-    table = BatchTable(folder, small_table(spark, [], COUNTS).schema, partition_by=["key"])
-    for rows in batches:
-        table.commit(small_table(spark, rows, COUNTS))
-    assert sorted(BatchTable.stored_in(folder).collect()) == sorted(sum(batches, []))
-    assert sorted(table.last_batch().collect()) == batches[-1]
-    assert len({Path(file).parents[1] for file in table.read().inputFiles()}) == 4
+def test_a_small_batch_on_a_large_table_writes_only_its_own_winners(spark, folder, monkeypatch):
+    def ones(keys: range):
+        return small_table(spark, [(str(key), 1) for key in keys] + [(None, 1)], COUNTS)
+
+    counter(spark, folder).commit(ones(range(20_000)))
+    before, table = data_files(folder), counter(spark, folder)
+    batch = ones(range(19_950, 20_049))
+    table.commit(batch.union(batch))
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(folder) - before) == 100
+    assert before < data_files(folder)
+
+    expected = {(str(key), (key < 20_000) + 2 * (key >= 19_950)) for key in range(20_049)} | {(None, 3)}
+    assert "LeftAnti" in table.read()._jdf.queryExecution().executedPlan().toString()
+    for limit in (keyed_table.BROADCAST_BYTES, 0):
+        monkeypatch.setattr(keyed_table, "BROADCAST_BYTES", limit)
+        rows = table.read().collect()
+        assert len(rows) == len(expected) and set(rows) == expected
+
+
+def test_compaction_bounds_the_parts_and_spares_the_files_of_earlier_runs(spark, folder):
+    counter(spark, folder).commit(small_table(spark, [("a", 100)], COUNTS))
+    earlier, table = data_files(folder), counter(spark, folder, compact_every=2)
+    for number in range(6):
+        table.commit(small_table(spark, [("a", 1), (str(number), 1)] * (number != 1), COUNTS))
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert sorted(KeyedTable.stored_in(folder).collect()) == [*((key, 1) for key in "02345"), ("a", 105)]
+    # This run keeps the table and the three parts that it was last made of.
+    assert earlier <= data_files(folder) and len({file.parent for file in data_files(folder) - earlier}) == 4
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, folder):
@@ -117,5 +153,5 @@ def test_late_and_repeated_batches_never_replace_a_newer_form(spark, folder, tmp
     for number, batch in enumerate([newer, older, newer]):
         current = merge_answers(spark.read.parquet(write_rows(tmp_path / f"{number}.parquet", batch)), FORM, folder)
     assert sorted(current.select("row_id", "t_use").collect()) == [(5, None), (9, "some words")]
-    quarantined = BatchTable.stored_in(folder / "quarantine").select("row_id", "reason")
+    quarantined = KeyedTable.stored_in(folder / "quarantine").select("row_id", "reason")
     assert quarantined.collect() == [(6, "unknown_label")]

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from formlens import Inputs
 from formlens.sources.catalog import Catalog
+from formlens.sources.folders import Folder
+from formlens.sources.keyed_table import KeyedTable
 from formlens.sources.model_store import load_bayes
 from formlens.streaming import final_tables_sql, jobs
 from formlens.streaming.jobs import run_stream
-from tests.support import OPTIONS, assert_same_rows, response, run_sql, write_rows
+from tests.support import OPTIONS, assert_same_rows, export_table, response, run_sql, write_rows
 
 JOBS = {
     "stream_ingest_exports": ("export_files", final_tables_sql.FILE_LEDGER),
@@ -22,6 +25,7 @@ JOBS = {
     "stream_daily_metrics": ("responses", final_tables_sql.DAILY_METRICS),
     "stream_daily_ratings": ("new_responses", final_tables_sql.DAILY_RATINGS),
 }
+APPENDED_TABLES = {"stream_ingest_exports": "lines", "stream_predict": "predictions"}
 
 
 def stop_after_storing_batch_one(stream, handle, *arguments, **settings) -> None:
@@ -35,6 +39,14 @@ def stop_after_storing_batch_one(stream, handle, *arguments, **settings) -> None
     run_stream(stream, handle_and_stop, *arguments, **settings)
 
 
+def forget_the_last_commits(output: Path) -> None:
+    """Leave a file sink as a stop at that same moment would: with a batch that its query has not recorded."""
+    for commits in output.glob("*checkpoint/commits"):
+        last = max(commits.glob("[0-9]*"))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, messy, tmp_path, monkeypatch, name):
     source, statement = JOBS[name]
@@ -45,9 +57,14 @@ def test_a_restart_loses_nothing_and_counts_nothing_twice(spark, messy, tmp_path
 
     write_rows(landing / "0.parquet", parts[0])
     write_rows(landing / "1.parquet", parts[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(jobs, "run_stream", stop_after_storing_batch_one)
+    if name in APPENDED_TABLES:
         job(spark, inputs, output, files_per_batch=1)
+        assert (Path(output) / APPENDED_TABLES[name] / "_spark_metadata" / "1").exists()
+        forget_the_last_commits(Path(output))
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+            patch.setattr(jobs, "run_stream", stop_after_storing_batch_one)
+            job(spark, inputs, output, files_per_batch=1)
     write_rows(landing / "2.parquet", parts[2])
     assert_same_rows(job(spark, inputs, output, files_per_batch=1).toArrow(), run_sql(statement, messy))
 
@@ -80,6 +97,27 @@ def test_csv_files_can_be_streamed_from_a_folder(spark, data, tmp_path):
     assert entry[1:] == ("loaded", 1, 1, 9)
 
 
+def test_the_ledger_keeps_up_with_a_running_ingest(spark, data, tmp_path):
+    inputs, output = Inputs(data, {"export_files": str(tmp_path / "landing")}), Folder(spark, str(tmp_path / "out"))
+    write_rows(tmp_path / "landing" / "0.parquet", export_table(["student_id\n1\nnobody\n2\n"]))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.stream_ingest_exports, spark, inputs, output.path, every="200 milliseconds")
+        try:
+            deadline = time.monotonic() + 120
+            while KeyedTable.stored_in(output / "ledger") is None:
+                assert not running.done() and time.monotonic() < deadline
+                time.sleep(0.1)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert running.result().collect() == [(0, "loaded", 2, 1, 18)] and not spark.streams.active
+
+
+def test_appending_streams_without_input_give_empty_tables(spark, data, tmp_path):
+    inputs = Inputs(data, dict.fromkeys(["export_files", "new_responses"], str(tmp_path)))
+    assert [getattr(jobs, name)(spark, inputs).count() for name in APPENDED_TABLES] == [0, 0]
+
+
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, data, tmp_path):
     inputs, output = Inputs(data, {"new_responses": str(tmp_path / "landing")}), tmp_path / "out"
     (tmp_path / "landing").mkdir()
