@@ -56,23 +56,25 @@ def apply_to_tiles(
     candidates: DataFrame,
     candidate_sizes: Mapping[int, int],
     kernel: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
+    schema: StructType | str,
+    tile_shape: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Run ``kernel(queries, candidates)`` so that each query meets each candidate of its ``bucket`` once.
 
     Both sides of a crowded bucket are cut into slices by a hash of ``point``, and every two slices form
-    a tile. Candidates in buckets that no query visits are dropped before the shuffle.
+    a tile of about ``tile_shape``. Candidates in buckets that no query visits are dropped before the shuffle.
     """
+    tile_queries, tile_candidates = tile_shape or (TILE_QUERIES, TILE_CANDIDATES)
     query_sizes = bucket_sizes(queries)
 
     def tile_cost(bucket: int) -> int:
-        return min(query_sizes[bucket], TILE_QUERIES) * min(candidate_sizes[bucket], TILE_CANDIDATES)
+        return min(query_sizes[bucket], tile_queries) * min(candidate_sizes[bucket], tile_candidates)
 
     # Tiles are numbered from costly to cheap and dealt to the tasks in turn, which evens out their work.
     grids, n_tiles = {}, 0
     for bucket in sorted(query_sizes.keys() & candidate_sizes.keys(), key=tile_cost, reverse=True):
-        height = math.ceil(query_sizes[bucket] / TILE_QUERIES)
-        width = math.ceil(candidate_sizes[bucket] / TILE_CANDIDATES)
+        height = math.ceil(query_sizes[bucket] / tile_queries)
+        width = math.ceil(candidate_sizes[bucket] / tile_candidates)
         grids[bucket] = {"start": n_tiles, "height": height, "width": width}
         n_tiles += height * width
     per_bucket = map(grids.get, range(max(grids, default=0) + 1))
@@ -142,7 +144,7 @@ def _distinct_candidates(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _search(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
+def nearest_met(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
     """The ``k`` nearest rows that each query meets, with their ``rank``.
 
     A query comes with the ``radius`` and ``last_id`` of the k-th nearest row known so far, which others must beat.
@@ -171,14 +173,14 @@ def as_lists(nearest: DataFrame) -> DataFrame:
     return nearest.groupBy("point", "metric").agg(neighbours.alias("neighbours"))
 
 
-def _unbounded(queries: DataFrame) -> DataFrame:
+def unbounded(queries: DataFrame) -> DataFrame:
     return queries.withColumns({"radius": F.lit(math.inf), "last_id": F.lit(None).cast("bigint")})
 
 
 def search_everywhere(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """One tiled pass over all pairs of dense vectors: for few distinct ones, or where no index can prune."""
-    visits, candidates = (rows.withColumn("bucket", F.lit(0)) for rows in (_unbounded(queries), points))
-    return as_lists(_search(Meeting(visits, candidates, bucket_sizes(candidates)), nearest_dense, k))
+    visits, candidates = (rows.withColumn("bucket", F.lit(0)) for rows in (unbounded(queries), points))
+    return as_lists(nearest_met(Meeting(visits, candidates, bucket_sizes(candidates)), nearest_dense, k))
 
 
 def search_index(queries: DataFrame, points: DataFrame, k: int, build: Callable[[DataFrame], Index]) -> DataFrame:
@@ -187,13 +189,13 @@ def search_index(queries: DataFrame, points: DataFrame, k: int, build: Callable[
     The second visits only those buckets of the index that can hold anything within that radius.
     """
     index = build(points)
-    kth = _search(index.likely(_unbounded(queries)), index.kernel, k).where(F.col("rank") == k)
+    kth = nearest_met(index.likely(unbounded(queries)), index.kernel, k).where(F.col("rank") == k)
     radii = kth.select(
         "point", "metric", F.col("rounded").alias("radius"), F.col("neighbour_id").cast("bigint").alias("last_id")
     )
     bounded = queries.join(radii, ["point", "metric"], "left").fillna(math.inf, "radius")
     bounded = bounded.repartition(shuffle_width(queries.sparkSession), "point")
-    return as_lists(_search(index.within_radius(bounded), index.kernel, k))
+    return as_lists(nearest_met(index.within_radius(bounded), index.kernel, k))
 
 
 def with_neighbours(
@@ -367,22 +369,30 @@ def nearest_whole_rows(
 
 # --- TF-IDF vectors, with the terms as buckets ---
 
-# The first search pairs texts that share one of their rarest few terms.
-RAREST_TERMS = 4
+# The first search compares, whole, the texts that share one of their heaviest few terms. On a few percent of the pairs
+# it finds nearly the final similarities, on which all later pruning depends.
+HEAVIEST_QUERY_TERMS = 4
+HEAVIEST_CANDIDATE_TERMS = 2
 
 # A posting list gets one more band for each so many postings.
 BAND_SIZE = 100
-MAX_BANDS = 10
+MAX_BANDS = 20
 
 
-def _postings(points: DataFrame, n_terms: int | None = None) -> DataFrame:
-    """A row per vector and term, or per one of its ``n_terms`` rarest, with the tail and its ``length``."""
-    terms = F.col("vector.indices") if n_terms is None else F.slice("vector.indices", 1, n_terms)
+def _by_heaviest_terms(points: DataFrame, n_terms: int) -> DataFrame:
+    """A row per whole vector and one of its ``n_terms`` heaviest terms."""
+    heavy_first = F.sort_array(F.arrays_zip("values", "indices"), asc=False)["indices"]
+    whole = points.select("*", "vector.*", F.lit(1.0).alias("length")).drop("vector")
+    return whole.withColumn("bucket", F.explode(F.slice(heavy_first, 1, n_terms)))
+
+
+def _postings(points: DataFrame) -> DataFrame:
+    """A row per vector and term, with the tail from that term on and its ``length``."""
     others = [column for column in points.columns if column != "vector"]
     vector, first = F.col("vector"), F.col("start") + 1
     tail = [F.slice(vector[field], first, F.size(vector[field])).alias(field) for field in ("indices", "values")]
     return (
-        points.select("*", F.posexplode(terms).alias("start", "bucket"))
+        points.select("*", F.posexplode("vector.indices").alias("start", "bucket"))
         .select(*others, "bucket", *tail)
         .withColumn("length", euclidean_length("values"))
     )
@@ -397,8 +407,8 @@ class TermIndex:
         self._points = points
 
     def likely(self, queries: DataFrame) -> Meeting:
-        candidates = _postings(self._points, RAREST_TERMS)
-        return Meeting(_postings(queries, RAREST_TERMS), candidates, bucket_sizes(candidates))
+        candidates = _by_heaviest_terms(self._points, HEAVIEST_CANDIDATE_TERMS)
+        return Meeting(_by_heaviest_terms(queries, HEAVIEST_QUERY_TERMS), candidates, bucket_sizes(candidates))
 
     def within_radius(self, queries: DataFrame) -> Meeting:
         """The bands whose tails are long enough, with the query's own, to reach the similarity that it has to beat.
