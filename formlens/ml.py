@@ -1,11 +1,12 @@
-"""The feature sets as ``pyspark.ml`` stages, so that any MLlib classifier can be trained on responses.
+"""The feature sets and the library's own classifiers as ``pyspark.ml`` stages.
 
-For cross-validation grouped by student, give ``CrossValidator`` the ``foldCol`` that ``deal_folds`` adds.
+With them any MLlib classifier can be trained on responses, and ``operators.validation`` can compare all on equal folds.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
@@ -20,6 +21,8 @@ from formlens.functions.answers import mllib_label
 from formlens.operators.feature_fitting import Polynomial, fit_interaction_features, fit_text_features
 from formlens.operators.features import Feature, FeatureSet, plain_features
 from formlens.operators.metrics import macro_metrics
+from formlens.operators.neighbours import nearest_whole_rows, vote
+from formlens.operators.scoring import Classifier, predict
 from formlens.operators.splits import NO_FOLD
 from formlens.operators.vocabulary import TextSetting
 from formlens.questionnaire import Questionnaire
@@ -91,6 +94,52 @@ class ResponseEncoderModel(Model, HasFeaturesCol, DefaultParamsReadable, Default
         return encoded.select("*", mllib_label("label", self.getOrDefault(self.classes), LABEL_INDEX))
 
 
+class Learner(Estimator):
+    """An estimator made of a function from labelled responses to one of the library's classifiers."""
+
+    def __init__(self, learn: Callable[[DataFrame], Classifier]) -> None:
+        super().__init__()
+        self._learn = learn
+
+    def _fit(self, dataset: DataFrame) -> LearnerModel:
+        return LearnerModel(self._learn(dataset))
+
+
+class LearnerModel(Model):
+    """Adds the ``classes``, ``scores`` and ``prediction`` of its ``classifier``."""
+
+    def __init__(self, classifier: Classifier) -> None:
+        super().__init__()
+        self.classifier = classifier
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return predict(dataset, self.classifier)
+
+
+class NeighbourVote(Estimator):
+    """Classifies by the ``k`` exactly nearest training rows on unscaled ratings and options."""
+
+    def __init__(self, features: FeatureSet, k: int) -> None:
+        super().__init__()
+        self._features, self._k = features, k
+
+    def _fit(self, dataset: DataFrame) -> NeighbourVoteModel:
+        return NeighbourVoteModel(self._features, self._k, dataset)
+
+
+class NeighbourVoteModel(Model):
+    """Adds ``neighbours`` and ``prediction``. The model is the training rows, which stay a DataFrame."""
+
+    def __init__(self, features: FeatureSet, k: int, training: DataFrame) -> None:
+        super().__init__()
+        self._features, self._k, self._training = features, k, training
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        queries, candidates = (self._features.with_array(rows, "vector") for rows in (dataset, self._training))
+        voted = vote(nearest_whole_rows(queries, candidates, self._k, len(self._features)))
+        return voted.select(*dataset.columns, "neighbours", "prediction")
+
+
 class MacroEvaluator(Evaluator, HasLabelCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):
     """A plain mean over the classes that occur. MLlib's own evaluator weights them by their rows."""
 
