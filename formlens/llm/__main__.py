@@ -5,11 +5,14 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
+from formlens.llm.byte_pairs import byte_pair_digests
 from formlens.llm.exact_dedup import exact_duplicates
+from formlens.llm.hard_negatives import hard_negative_triplets
 from formlens.llm.html_text import page_texts
 from formlens.llm.language_model import language_model_scores
 from formlens.llm.near_dedup import near_duplicates
 from formlens.llm.packing import packed_pieces
+from formlens.llm.prefix_trie import conversation_prefixes
 from formlens.llm.repeats import repeated_passages
 from formlens.llm.segmentation import piece_segmentations
 from formlens.llm.top_k import nearest_embeddings
@@ -26,8 +29,11 @@ JOBS = (
     near_duplicates,
     repeated_passages,
     piece_segmentations,
+    byte_pair_digests,
     packed_pieces,
+    conversation_prefixes,
     nearest_embeddings,
+    hard_negative_triplets,
 )
 
 

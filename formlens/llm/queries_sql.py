@@ -100,3 +100,57 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY ALL
 """
+
+
+def trie_nodes_of(paths: str) -> str:
+    """The prefix trie of a relation with a ``conv_id`` and its ``turns``, each a list of role and text."""
+    return rf"""
+    WITH members AS MATERIALIZED (
+        SELECT conv_id AS member, depth, depth = len(turns) AS ends,
+            min(conv_id) OVER (PARTITION BY turns[:depth]) AS conv_id,
+            coalesce(len(regexp_extract_all(turns[depth][2], '[^\x20\x09-\x0D]+')), 0) AS n_words
+        FROM (SELECT *, unnest(range(len(turns) + 1)) AS depth FROM {paths})
+    ), nodes AS MATERIALIZED (
+        SELECT own.conv_id, own.depth, min(above.conv_id) AS parent_conv_id, count(*) AS n_convs,
+            bool_and(own.ends) AS is_leaf, (count(*) - 1) * min(own.n_words) AS saved,
+            sha256(coalesce(string_agg(own.member, ',' ORDER BY own.member) FILTER (own.ends), '')) AS ends_sha256
+        FROM members own LEFT JOIN members above ON above.member = own.member AND above.depth = own.depth - 1
+        GROUP BY own.conv_id, own.depth
+    ), subtrees AS (
+        SELECT top.conv_id, top.depth, count_if(below.depth = top.depth + 1)::BIGINT AS n_children,
+            count_if(below.is_leaf)::BIGINT AS n_leaves, sum(below.saved)::BIGINT AS saved_tokens
+        FROM nodes below JOIN members top ON top.member = below.conv_id AND top.depth <= below.depth
+        GROUP BY top.conv_id, top.depth
+    )
+    SELECT conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens, ends_sha256
+    FROM nodes JOIN subtrees USING (conv_id, depth)"""
+
+
+TRIE_NODES = trie_nodes_of("""(
+    SELECT conv_id, list([coalesce(role, ''), coalesce(text, '')] ORDER BY turn NULLS FIRST) AS turns
+    FROM conversations GROUP BY conv_id)""")
+
+
+def hard_negatives_of(embeddings: str) -> str:
+    """The triplets of every hundredth id of a relation of labelled embeddings, from the scores of all pairs."""
+    return f"""
+    WITH usable AS MATERIALIZED (
+        SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM {embeddings}
+        WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+    ), scored AS MATERIALIZED (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_positive,
+            list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+        FROM usable anchor, usable other WHERE anchor.vec_id % 100 = 0 AND anchor.vec_id <> other.vec_id
+    ), positives AS (
+        SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE is_positive
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+    )
+    SELECT anchor_id, positive_id,
+        row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+        vec_id AS negative_id, positive_score, score AS negative_score
+    FROM positives JOIN scored USING (anchor_id)
+    WHERE NOT is_positive AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+    QUALIFY rank <= 5"""
+
+
+HARD_NEGATIVE_TRIPLETS = hard_negatives_of("embeddings")

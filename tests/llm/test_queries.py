@@ -10,9 +10,11 @@ import pytest
 from formlens.llm import queries_sql
 from formlens.llm.__main__ import main
 from formlens.llm.exact_dedup import exact_duplicates
+from formlens.llm.hard_negatives import hard_negative_triplets
 from formlens.llm.language_model import language_model_scores
 from formlens.llm.near_dedup import near_duplicates
 from formlens.llm.packing import packed_pieces
+from formlens.llm.prefix_trie import conversation_prefixes
 from formlens.llm.repeats import repeated_passages
 from formlens.llm.segmentation import PieceCodec, piece_segmentations
 from formlens.llm.top_k import nearest_embeddings
@@ -28,6 +30,8 @@ STATED = [
     (exact_duplicates, queries_sql.EQUAL_TEXT_GROUPS),
     (near_duplicates, queries_sql.WORD_PAIR_COMPONENTS),
     (language_model_scores, queries_sql.ADD_ONE_SCORES),
+    (conversation_prefixes, queries_sql.TRIE_NODES),
+    (hard_negative_triplets, queries_sql.HARD_NEGATIVE_TRIPLETS),
 ]
 
 
