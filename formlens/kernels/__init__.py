@@ -1,6 +1,6 @@
 """NumPy routines that Spark tasks apply to one bounded block of rows.
 
-The modules import nothing else from the library and travel inside the task, so executors do not need
+The modules import nothing from the rest of the library and travel inside the task, so executors do not need
 the package installed.
 """
 

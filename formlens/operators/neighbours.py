@@ -7,10 +7,8 @@ into r + 2 blocks, the vectors therefore agree entirely in two of them (Manku et
 blocks finds all candidates within that reach. The reach grows only for the queries that have too few neighbours so
 far. The more candidates there are, the sooner a query is settled.
 
-For texts, terms are ordered from rare to common, and two texts are compared in the bucket of the rarest term that they
-share. All their other shared terms come later, so only the two tails from that term on are needed there,
-and the product of the tails' lengths bounds the similarity (as in L2AP, Anastasiu and Karypis, 2014). The
-tails at common terms are short, so those crowded buckets are seldom visited.
+Texts first meet the few that share one of their heaviest terms, which gives each query a similarity to beat. The
+candidates are then dealt whole into shards with posting lists of their own, which every query searches by MaxScore.
 """
 
 from __future__ import annotations
@@ -25,12 +23,14 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formlens.functions.arrays import Branching, constant_array, euclidean_length, majority, unit_length
-from formlens.kernels.distances import COSINE, TIE_WIDTH, cells_in_reach, dense, nearest_dense, nearest_sparse, power_of
+from formlens.functions.arrays import Branching, constant_array, majority, unit_length
+from formlens.kernels.distances import COSINE, cells_in_reach, dense, nearest_dense, power_of
+from formlens.kernels.postings import nearest_sparse
 from formlens.operators.features import FeatureSet, numbered
 from formlens.operators.joins import attach
 from formlens.operators.ranking import top_per_group
@@ -115,6 +115,7 @@ class Meeting:
     visits: DataFrame
     candidates: DataFrame
     candidate_sizes: Mapping[int, int]
+    tile_shape: tuple[int, int] | None = None
 
 
 class Index(Protocol):
@@ -155,6 +156,7 @@ def nearest_met(meeting: Meeting, kernel: Callable, k: int) -> DataFrame:
         meeting.candidate_sizes,
         lambda visits, candidates: kernel(visits, candidates, k),
         StructType.fromDDL(_PAIR).add(meeting.candidates.schema["members"]),
+        meeting.tile_shape,
     )
     # A pair that meets in several buckets counts once, with its lowest distance.
     met = (
@@ -374,66 +376,48 @@ def nearest_whole_rows(
 HEAVIEST_QUERY_TERMS = 4
 HEAVIEST_CANDIDATE_TERMS = 2
 
-# A posting list gets one more band for each so many postings.
-BAND_SIZE = 100
-MAX_BANDS = 20
+# Shards are made smaller than a tile, down to this many candidates, if that is needed to give every task one.
+MIN_SHARD_SIZE = 1_000
+
+
+def _unpacked(points: DataFrame) -> DataFrame:
+    return points.select("*", "vector.*").drop("vector").where(F.size("indices") > 0)
 
 
 def _by_heaviest_terms(points: DataFrame, n_terms: int) -> DataFrame:
     """A row per whole vector and one of its ``n_terms`` heaviest terms."""
     heavy_first = F.sort_array(F.arrays_zip("values", "indices"), asc=False)["indices"]
-    whole = points.select("*", "vector.*", F.lit(1.0).alias("length")).drop("vector")
-    return whole.withColumn("bucket", F.explode(F.slice(heavy_first, 1, n_terms)))
-
-
-def _postings(points: DataFrame) -> DataFrame:
-    """A row per vector and term, with the tail from that term on and its ``length``."""
-    others = [column for column in points.columns if column != "vector"]
-    vector, first = F.col("vector"), F.col("start") + 1
-    tail = [F.slice(vector[field], first, F.size(vector[field])).alias(field) for field in ("indices", "values")]
-    return (
-        points.select("*", F.posexplode("vector.indices").alias("start", "bucket"))
-        .select(*others, "bucket", *tail)
-        .withColumn("length", euclidean_length("values"))
-    )
+    return _unpacked(points).withColumn("bucket", F.explode(F.slice(heavy_first, 1, n_terms)))
 
 
 class TermIndex:
-    """Posting lists of unit vectors. The distance between two vectors is minus their dot product."""
+    """Shards of sparse unit vectors. The distance between two vectors is minus their dot product."""
 
-    kernel = staticmethod(nearest_sparse)
-
-    def __init__(self, points: DataFrame) -> None:
-        self._points = points
+    def __init__(self, points: DataFrame, counters: Mapping[str, Accumulator]) -> None:
+        self._points, self.kernel = points, partial(nearest_sparse, counters=counters)
 
     def likely(self, queries: DataFrame) -> Meeting:
         candidates = _by_heaviest_terms(self._points, HEAVIEST_CANDIDATE_TERMS)
         return Meeting(_by_heaviest_terms(queries, HEAVIEST_QUERY_TERMS), candidates, bucket_sizes(candidates))
 
     def within_radius(self, queries: DataFrame) -> Meeting:
-        """The bands whose tails are long enough, with the query's own, to reach the similarity that it has to beat.
-
-        A long posting list is cut into bands of equal width by the length of the tails. Bands that no query needs
-        are never shuffled.
-        """
-        sizes = bucket_sizes(_postings(self._points))
-        per_term = [min(MAX_BANDS, 1 + sizes.get(term, 0) // BAND_SIZE) for term in range(max(sizes, default=0) + 1)]
-        n_bands = F.get(constant_array(per_term, "int"), F.col("bucket"))
-
-        def band(length: Column) -> Column:
-            return (F.col("bucket") * MAX_BANDS + F.least(F.floor(length * n_bands), n_bands - 1)).cast("int")
+        """All shards. They are dealt by vector and not by term, so a term that every text has crowds none of them."""
+        visits, candidates = (_unpacked(rows).withColumn("bucket", F.lit(0)) for rows in (queries, self._points))
+        sizes = bucket_sizes(candidates)
+        per_task = max(MIN_SHARD_SIZE, math.ceil(sum(sizes.values()) / shuffle_width(queries.sparkSession)))
+        return Meeting(checkpoint(visits), candidates, sizes, (TILE_QUERIES, min(TILE_CANDIDATES, per_task)))
 
-        candidates = _postings(self._points).withColumn("bucket", band(F.col("length")))
-        to_beat = F.greatest(-F.col("radius") - 2 * TIE_WIDTH, F.lit(0.0))
-        visits = _postings(checkpoint(queries)).where(F.col("length") >= to_beat)
-        visits = visits.withColumn("bucket", F.explode(F.sequence(band(to_beat / F.col("length")), band(F.lit(1.0)))))
-        return Meeting(visits, candidates, bucket_sizes(candidates))
 
-
-def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureSet, k: int) -> DataFrame:
+def most_similar_rows(
+    queries: DataFrame,
+    candidates: DataFrame,
+    terms: FeatureSet,
+    k: int,
+    counters: Mapping[str, Accumulator] | None = None,
+) -> DataFrame:
     """``with_neighbours`` by the texts' term features. A neighbour's ``distance`` is minus its cosine similarity.
 
-    Rows that share no term are not neighbours.
+    Rows that share no term are not neighbours. ``counters`` get the kinds of ``postings.WORK`` that they name.
     """
     rarest_first = FeatureSet(numbered(sorted(terms.features, key=lambda feature: -feature.idf)))
 
@@ -443,5 +427,5 @@ def most_similar_rows(queries: DataFrame, candidates: DataFrame, terms: FeatureS
         vector = F.struct(F.col("entries.indices").alias("indices"), F.col("entries.values").alias("values"))
         return encoded.select(*rows.columns, vector.alias("vector"))
 
-    search = partial(search_index, build=TermIndex)
+    search = partial(search_index, build=partial(TermIndex, counters=counters or {}))
     return with_neighbours(with_unit_vector(queries), with_unit_vector(candidates), k, [COSINE], search)

@@ -1,10 +1,12 @@
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from formlens.kernels import postings
 from formlens.operators import joins
 from formlens.operators import neighbours as searches
 from formlens.operators.neighbours import CellIndex, nearest_rows, vote
@@ -154,10 +156,18 @@ def test_block_search_in_a_crowded_lattice_equals_brute_force(spark, monkeypatch
         assert [neighbour.neighbour_id for neighbour in row.neighbours] == nearest.tolist()
 
 
-def test_text_search_schedules_fewer_pairs_than_a_cross_join(spark, larger, compared):
+def test_text_neighbours_equal_those_of_a_join_on_all_terms(spark, larger):
     found = neighbours.knn_text_neighbours(spark, larger)
     assert_same_rows(found.toArrow(), run_sql(neighbours_sql.MOST_SIMILAR_TEXTS, larger))
-    assert sum(compared) < math.prod(len(sample_table(larger, name)) for name in ("responses", "test_responses"))
+
+
+def test_text_search_scores_under_a_third_of_the_pairs_at_all(spark, largest, monkeypatch):
+    counters = {name: spark.sparkContext.accumulator(0) for name in postings.WORK}
+    monkeypatch.setattr(neighbours, "most_similar_rows", partial(searches.most_similar_rows, counters=counters))
+    n_candidates, n_queries = (len(sample_table(largest, name)) for name in ("responses", "test_responses"))
+    assert neighbours.knn_text_neighbours(spark, largest).count() > 2.9 * n_queries
+    per_pair = {name: counter.value / (n_queries * n_candidates) for name, counter in counters.items()}
+    assert 0 < per_pair[postings.FULL_SCORES] < 0.01 and per_pair[postings.PARTIAL_SCORES] < 1 / 3, per_pair
 
 
 def test_text_neighbours_are_exact_when_posting_lists_are_cut_into_tiles(spark, data, tiny_tiles):
