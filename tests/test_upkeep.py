@@ -1,3 +1,4 @@
+import json
 from datetime import timedelta
 
 import pyarrow as pa
@@ -42,6 +43,45 @@ def test_shortened_forms_match_their_sql_and_refusals_name_the_columns(spark, me
     assert len(refusals) == 4 * 4 + 2 * 4 and ("tfidf", "texts", "t_use t_subopt t_verify") in refusals
 
 
+def test_the_cost_of_dropping_a_question_computed_by_hand(spark, data, options, tmp_path):
+    unscaled = {"model_name": "tiny", "center": 0.0, "spread": 1.0, "idf": 1.0, "left_idx": -1, "right_idx": -1}
+    read = [("rating", "r_academic", ""), ("option", "best_tasks", options[0])]
+    features = [
+        unscaled | {"idx": idx, "feature_name": question, "kind": kind, "question": question, "term": term}
+        for idx, (kind, question, term) in enumerate(read)
+    ]
+    # Avrel scores the rating, Bemlo 4 for the tick, and Cindra always 2.
+    weights = [
+        {"model_name": "tiny", "label": label, "idx": idx, "weight": weight}
+        for label, own in zip(FORM.classes, [(0, 1, 0), (0, 0, 4), (2, 0, 0)])
+        for idx, weight in enumerate(own, -1)
+    ]
+    # Naive Bayes expects the ratings 5, 3 and 1 of the classes, and says Avrel without a rating.
+    model = {
+        "alpha": 1.0,
+        "classes": list(FORM.classes),
+        "class_priors": dict(zip(FORM.classes, (0.5, 0.3, 0.2))),
+        "feature_likelihoods": {label: {} for label in FORM.classes},
+        "numerical_params": {label: {"0": {"mean": mean, "std": 0.5}} for label, mean in zip(FORM.classes, (5, 3, 1))},
+    }
+    manifest = {"feature_names": ["r_academic"], "feature_types": {"0": "numerical"}, "best_alpha": 1.0}
+    documents = [{"model_name": "current", "model_json": json.dumps(model), "manifest_json": json.dumps(manifest)}]
+    saved = {"model_features": features, "model_weights": weights, "nb_models": documents}
+    tables = {name: pa.Table.from_pylist(rows, sample_table(data, name).schema) for name, rows in saved.items()}
+    forms = [("Avrel", "5"), ("Bemlo", "3"), ("Cindra", "1"), ("Bemlo", None), ("Other", "5")]
+    held_out = [
+        response(row_id, label=label, r_academic=rating, best_tasks=options[0])
+        for row_id, (label, rating) in enumerate(forms)
+    ]
+
+    inputs = with_tables(data, tmp_path, test_responses=held_out, **tables)
+    found = {row[:2]: row[2:] for row in prediction.score_shortened_forms(spark, inputs, None, ["tiny"]).collect()}
+    assert found.pop(("tiny", "best_tasks")) == ("scored", 4, 2, 3, 0.5)
+    assert found.pop(("tiny", "r_academic")) == ("refused", 4, None, None, None)
+    assert found.pop(("current", "r_academic")) == ("scored", 4, 1, 2, 0.25)
+    assert list(found.values()) == [("scored", 4, 3, 0, 0.75)] * 19
+
+
 def test_a_feed_needs_only_the_columns_that_its_model_cannot_do_without(spark, data, tmp_path):
     feed = sample_table(data, "new_responses")
     shortened = feed.drop_columns([*FORM.texts, "best_tasks"])
