@@ -1,7 +1,10 @@
 """Extracting the main text of web pages from the distribution of text over their lines.
 
-Stripping the markup leaves one line per block, and blank lines where the layout changes or page furniture stood.
-The text in a window that slides over these lines surges where the article starts and dives where it ends.
+Stripping the markup leaves one line per block, and blank lines where the layout changes. The text in a window that
+slides over these lines surges where the article starts and dives where it ends, and what lies between is kept.
+
+Tags and class names are hints that shape this distribution. They take the weight from page furniture and set a whole
+story apart from its neighbours, but they are overruled where an element plainly holds the story.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +27,14 @@ WINDOW_LINES = 3
 # A window with this many characters is a surge. On a page without one, its fullest window is.
 SURGE_CHARS = 120
 
-# How closely a page has declared a place to be its content.
-IN_MAIN, IN_ARTICLE = 1, 2
+# A line of this length is a paragraph, and not a byline or a caption.
+PARAGRAPH_CHARS = 60
+
+# Text that the page declares to be its content weighs this many times its length.
+DECLARED_WEIGHT = 2
+
+# How clearly an element's tag or names say that it is page furniture.
+UNMARKED, DOUBTFUL, CLEAR = range(3)
 
 # HTML elements by the part they play in a page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,9 +44,11 @@ FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 FORMATTING = frozenset("b big code em font i s small strong u".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"blockquote", "p", "pre"}
-LAYOUT = FURNITURE | {"article", "center", "div", "main", "section", "table"}
-BLOCKS = PROSE | LAYOUT | frozenset(
-    "address body br caption dd details dl dt fieldset figcaption figure hgroup hr li ol summary td th tr ul".split()
+CONTENT = frozenset({"article", "main"})
+LAYOUT = frozenset({"center", "div", "form", "td"})
+BLOCKS = PROSE | FURNITURE | CONTENT | LAYOUT | frozenset(
+    "address body br caption dd details dl dt fieldset figcaption figure hgroup hr li ol section summary table th tr "
+    "ul".split()
 )
 
 # Elements whose end tag may be left out, and the start tags that end them.
@@ -50,6 +61,12 @@ FURNITURE_WORDS = frozenset(
     "newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
 
+# Words that leave no doubt about such a word in the same name: "share-links" is furniture, "share-prices" may not be.
+NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box button buttons container icons inner item left link links list main media outer page "
+    "panel posts primary reader right section site slot thread top unit user widget wrap wrapper".split()
+)
+
 # Class names that describe an element's state or topic, as in "has-sidebar" or "tag-social", and not what it is.
 DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,64 +82,77 @@ RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in RAW_
 LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(frozen=True)
-class Line:
-    """A block's text, or nothing. ``weight`` is what it adds to a window."""
+# --- Stripping the markup ---
 
-    text: str = ""
-    weight: int = 0
-    depth_in_content: int = 0
 
-
-@dataclass
+@dataclass(eq=False)
 class _Element:
-    """An open element, with what it and its ancestors say about the text inside."""
+    """An element with the blocks from ``first`` up to ``stop``, what they hold, and the part that it plays."""
 
     tag: str
+    parent: _Element | None = None
+    classes: str = ""
+    mark: int = UNMARKED
+    block: str = ""
     is_unseen: bool = False
-    furniture: str = ""
     is_link: bool = False
-    block: str = ""
-    depth_in_content: int = 0
+    in_article: bool = False
+    is_declared: bool = False
+    first: int = 0
+    stop: int = 0
+    n_chars: int = 0
+    n_paragraphs: int = 0
+    has_headline: bool = False
+    has_content_tag: bool = False
+    has_story: bool = False
+    is_story: bool = False
+    in_story: bool = False
+    furniture: str = ""
 
 
-def _marked_as_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", DESCRIPTIVE_NAME.sub("", names))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+@dataclass(frozen=True)
+class _Block:
+    text: str
+    element: _Element
+    is_links: bool
+
 
+def _mark(attributes: dict[str, str]) -> int:
+    mark = UNMARKED
+    for name in DESCRIPTIVE_NAME.sub("", " ".join(attributes.get(key, "") for key in ("class", "id", "role"))).split():
+        words = set(map(str.lower, re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)))
+        if words & FURNITURE_WORDS:
+            mark = max(mark, CLEAR if words - FURNITURE_WORDS <= NEUTRAL_WORDS else DOUBTFUL)
+    return mark
 
-def _child(parent: _Element, tag: str, attribute_text: str) -> _Element:
+
+def _child(parent: _Element, tag: str, attribute_text: str, first: int) -> _Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attribute_text)}
-    child = _Element(**{**vars(parent), "tag": tag})
-    child.is_link |= tag == "a" and "href" in attributes
-    child.is_unseen |= tag in UNSEEN
-    if tag in BLOCKS:
-        child.block = tag
-    if tag in ("main", "article"):
-        child.depth_in_content = max(parent.depth_in_content, IN_MAIN if tag == "main" else IN_ARTICLE)
-    # Some sites wrap the whole page in a form, and an article's own header holds its headline.
-    is_headline = tag in HEADINGS and parent.furniture == "header" and parent.depth_in_content == IN_ARTICLE
-    if tag == "main" or tag == "article" and parent.furniture == "form" or is_headline:
-        child.furniture = ""
-    if tag in FURNITURE and child.furniture in ("", "form"):
-        child.furniture = tag
+    child = _Element(tag, parent, attributes.get("class", ""), first=first)
+    child.block = tag if tag in BLOCKS else parent.block
+    child.is_link = parent.is_link or tag == "a" and "href" in attributes
+    child.is_unseen = parent.is_unseen or tag in UNSEEN
+    child.in_article, child.is_declared = parent.in_article or tag == "article", parent.is_declared or tag in CONTENT
     if attributes.keys() - {"href"} and tag not in ("html", "body", "main"):
+        child.mark = UNMARKED if tag in HEADINGS else _mark(attributes)
         child.is_unseen |= "hidden" in attributes or bool(HIDDEN_STYLE.search(attributes.get("style", "")))
-        if child.furniture in ("", "form") and _marked_as_furniture(attributes):
-            child.furniture = "marked"
+        child.is_unseen |= child.mark == CLEAR and tag in ("a", "span")
+    # An article within an article is a comment on it or a teaser.
+    if tag in FURNITURE or tag == "article" and parent.in_article:
+        child.mark = CLEAR
     return child
 
 
-class _LineReader:
-    """Strips the markup of a page. Missing and stray end tags are tolerated."""
+class _BlockReader:
+    """Lists the blocks of a page, and the elements that hold any, children first. Bad nesting is tolerated."""
 
     def __init__(self):
-        self._lines: list[Line] = []
+        self._blocks: list[_Block] = []
+        self._closed: list[_Element] = []
         self._open, self._n_open = [_Element("")], Counter()
         self._pieces, self._link_chars = [], 0
 
-    def read(self, html: str) -> list[Line]:
+    def read(self, html: str) -> tuple[list[_Block], list[_Element]]:
         position = 0
         while markup := MARKUP.search(html, position):
             self._add_text(html[position : markup.start()])
@@ -134,65 +164,170 @@ class _LineReader:
             elif tag:
                 self._start(tag, markup[3])
         self._add_text(html[position:])
-        self._end_line()
-        return self._lines
+        self._end_block()
+        while len(self._open) > 1:
+            self._close()
+        return self._blocks, self._closed
 
     def _start(self, tag: str, attribute_text: str) -> None:
         if tag in ENDED_BY.get(self._open[-1].block, ()):
             self._end(self._open[-1].block)
         if tag in BLOCKS:
-            self._end_line()
+            self._end_block()
         if tag not in VOID and not attribute_text.endswith("/"):
-            self._open.append(_child(self._open[-1], tag, attribute_text))
+            self._open.append(_child(self._open[-1], tag, attribute_text, len(self._blocks)))
             self._n_open[tag] += 1
-            self._mark_layout_change(self._open[-1], self._open[-2])
 
     def _end(self, tag: str) -> None:
         # Formatting that ends inside a later block does not end that block.
         while self._n_open[tag] and not (tag in FORMATTING and self._open[-1].tag in BLOCKS):
             if self._open[-1].tag in BLOCKS:
-                self._end_line()
-            element = self._open.pop()
-            self._n_open[element.tag] -= 1
-            self._mark_layout_change(element, self._open[-1])
-            if element.tag == tag:
+                self._end_block()
+            if self._close().tag == tag:
                 break
 
+    def _close(self) -> _Element:
+        element = self._open.pop()
+        self._n_open[element.tag] -= 1
+        element.stop = len(self._blocks)
+        if element.stop > element.first:
+            self._closed.append(element)
+        return element
+
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        if text and not (element.is_unseen or element.furniture):
+        if text and not element.is_unseen:
             self._pieces.append(unescape(LONG_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += element.is_link and len(self._pieces[-1].strip())
 
-    def _mark_layout_change(self, element: _Element, parent: _Element) -> None:
-        """Layout inside an article or inside what is left out anyway separates nothing."""
-        is_enclosed = parent.depth_in_content == IN_ARTICLE or parent.furniture or parent.is_unseen
-        if element.tag in LAYOUT and not is_enclosed:
-            self._lines += [Line()] * (2 if element.tag == "article" else 1)
-
-    def _end_line(self) -> None:
-        """A line that is mostly links weighs nothing, and outside prose it is an entry of a menu."""
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._open[-1]
-            is_links = 2 * self._link_chars > len(text) and element.block != "h1"
-            if is_links and element.block not in PROSE:
-                self._lines += [Line()] * (element.depth_in_content < IN_ARTICLE)
-            else:
-                weight = 0 if is_links and element.depth_in_content < IN_ARTICLE else len(text)
-                self._lines.append(Line(text, weight, element.depth_in_content))
+            self._blocks.append(_Block(text, element, 2 * self._link_chars > len(text) and element.block != "h1"))
         self._pieces, self._link_chars = [], 0
 
 
-def strip_markup(html: str) -> list[Line]:
-    """The page as lines. If it declares its content by <article> or <main>, what lies outside is blank."""
-    lines = _LineReader().read(html)
-    innermost = max((line.depth_in_content for line in lines if line.weight), default=0)
-    return [line if line.depth_in_content == innermost else Line() for line in lines]
+# --- Laying the blocks out as lines ---
+
+
+@dataclass(frozen=True)
+class Line:
+    """A block's text, or nothing. ``weight`` is what it adds to a window."""
+
+    text: str = ""
+    weight: int = 0
+    is_headline: bool = False
+
+
+class _Layout:
+    """Weighs the hints of a page. A story is declared content, or the smallest box with a headline and its text."""
+
+    def __init__(self, blocks: list[_Block], elements: list[_Element], window: int):
+        self._blocks, self._window, self._blanks_before = blocks, window, [0] * (len(blocks) + 1)
+        headings = Counter(block.element.block for block in blocks if block.element.block in HEADINGS)
+        highest = min(headings, default="h1")
+        self._headline_tag = highest if headings[highest] == 1 else "h1"
+        self._is_titled = self._headline_tag in headings
+
+        prose = [block for block in blocks if not block.is_links]
+        self._n_chars = sum(len(block.text) for block in prose)
+        for block in prose:
+            block.element.n_chars += len(block.text)
+            block.element.n_paragraphs += len(block.text) >= PARAGRAPH_CHARS and block.element.block not in HEADINGS
+            block.element.has_headline |= block.element.block == self._headline_tag
+        self._n_alike = Counter((one.parent, one.tag, one.classes) for one in elements if one.classes)
+        for element in elements:
+            self._judge(element)
+        for element in reversed(elements):
+            self._place(element)
+
+    def _n_signs_of_content(self, element: _Element) -> int:
+        return element.has_headline + element.has_content_tag + (2 * element.n_chars > self._n_chars)
+
+    def _judge(self, element: _Element) -> None:
+        """Say from what it holds whether an element is furniture or a story, and pass that on to its parent."""
+        parent, has_several = element.parent, element.stop - element.first > 1
+        element.has_content_tag |= element.tag in CONTENT
+        is_text = element.n_paragraphs or element.is_declared and element.tag not in LAYOUT
+        if self._n_signs_of_content(element) < element.mark and not (element.mark == DOUBTFUL and is_text):
+            element.furniture = element.tag
+        elif element.tag in CONTENT:
+            element.is_story = True
+        elif element.tag in LAYOUT and element.has_headline and not (element.in_article or element.has_story):
+            is_whole = element.n_paragraphs > 1 or has_several and 2 * element.n_chars > self._n_chars
+            element.is_story = is_whole and self._n_alike[parent, element.tag, element.classes] < 2
+        if not element.furniture:
+            parent.n_chars += element.n_chars
+            parent.n_paragraphs += element.n_paragraphs
+            parent.has_content_tag |= element.has_content_tag
+            parent.has_story |= element.has_story or element.is_story
+        parent.has_headline |= element.has_headline and (element.is_declared or not element.furniture)
+
+    def _place(self, element: _Element) -> None:
+        """Put blank lines around an element: a window's worth if it stands apart, and one if it is a mere box."""
+        parent, n_signs = element.parent, self._n_signs_of_content(element)
+        is_own_heading = element.tag in HEADINGS and (element.has_headline or parent.furniture == "header")
+        element.furniture = "" if is_own_heading and element.is_declared else parent.furniture or element.furniture
+        element.in_story = parent.in_story or element.is_story and not element.furniture
+        if element.furniture:
+            return
+        is_suspect = element.mark == CLEAR and not element.has_headline
+        is_suspect |= element.mark == DOUBTFUL and not (n_signs or element.in_story)
+        is_box = element.tag in LAYOUT and element.stop - element.first > 1 and not element.in_story
+        before = after = self._window if element.is_story or is_suspect else int(is_box)
+        # Most of the page's text, declared as its content, goes on from a headline that stands before it.
+        if self._is_titled and n_signs == 2 and not (element.has_headline or is_suspect):
+            before = 0
+        self._blanks_before[element.first] += before
+        self._blanks_before[element.stop] += after
+
+    def _is_furniture(self, place: int) -> bool:
+        """Outside prose, a block that is mostly links is an entry of a menu."""
+        block = self._blocks[place]
+        return bool(block.element.furniture) or block.is_links and block.element.block not in PROSE
+
+    def _is_inset(self, first: int, stop: int) -> bool:
+        """Whether these blocks only interrupt a text: they are inside a story, or between paragraphs of one box."""
+        around = self._blocks[max(first - 1, 0) : first] + self._blocks[stop : stop + 1]
+        is_between_prose = sum(block.element.block in PROSE for block in around) == 2
+        is_inside = all(block.element.in_story for block in self._blocks[first:stop])
+        return is_inside or is_between_prose and not any(self._blanks_before[first : stop + 1])
+
+    def _line(self, block: _Block) -> Line:
+        element = block.element
+        weight = 0 if block.is_links and not element.in_story else len(block.text)
+        is_headline = element.block == self._headline_tag
+        # An article is an article however short it is.
+        if element.block == "h1" and element.in_article:
+            weight = max(weight, SURGE_CHARS)
+        return Line(block.text, weight * (DECLARED_WEIGHT if element.is_declared else 1), is_headline)
+
+    def lines(self) -> Iterator[Line]:
+        """Furniture that interrupts a text is stripped like markup. Any other weighs nothing and stands apart."""
+        for is_furniture, run in groupby(range(len(self._blocks)), self._is_furniture):
+            places = list(run)
+            is_apart = is_furniture and not self._is_inset(places[0], places[-1] + 1)
+            yield from [Line()] * (self._window * is_apart)
+            for place in places:
+                yield from [Line()] * min(self._blanks_before[place], self._window)
+                if is_apart:
+                    yield Line(self._blocks[place].text)
+                elif not is_furniture:
+                    yield self._line(self._blocks[place])
+
+
+def strip_markup(html: str, window: int = WINDOW_LINES) -> list[Line]:
+    """The page as lines. What does not belong together is at least ``window`` weightless lines apart."""
+    return list(_Layout(*_BlockReader().read(html), window).lines())
+
+
+# --- Finding the article ---
 
 
 def surges_and_dives(weights: list[int], window: int, surge: int) -> Iterator[tuple[int, int]]:
     """The (start, stop) lines of each stretch that rises from an empty window to a surge and dives to the next."""
-    sums = [sum(weights[start : start + window]) for start in range(len(weights))]
+    running = list(accumulate([0, *weights, *[0] * window]))
+    sums = [running[start + window] - running[start] for start in range(len(weights))]
     surge = min(surge, max(sums, default=0))
     for has_text, stretch in groupby(range(len(sums)), key=lambda start: sums[start] > 0):
         starts = list(stretch)
@@ -201,9 +336,14 @@ def surges_and_dives(weights: list[int], window: int, surge: int) -> Iterator[tu
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
-    lines = strip_markup(html)
-    bounds = surges_and_dives([line.weight for line in lines], window, surge)
-    return "\n".join(line.text for start, stop in bounds for line in lines[start:stop] if line.text)
+    """All text from one surge to its dive: the heaviest such stretch with a headline, or else the heaviest of all."""
+
+    def merit(stretch: list[Line]) -> tuple[bool, int]:
+        return any(line.is_headline for line in stretch), sum(line.weight for line in stretch if not line.is_headline)
+
+    lines = strip_markup(html, window)
+    stretches = [lines[start:stop] for start, stop in surges_and_dives([line.weight for line in lines], window, surge)]
+    return "\n".join(line.text for line in max(stretches, key=merit, default=()) if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:

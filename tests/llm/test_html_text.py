@@ -1,14 +1,20 @@
+import random
+import re
+from html import escape, unescape
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formlens.llm.html_text import extract_main_text, main_text, surges_and_dives
+from formlens.llm import html_text
+from formlens.llm.html_text import extract_main_text, main_text, page_texts, surges_and_dives
 from formlens.runtime import small_table
 from tests.llm.support import prose, with_clashing_columns
 
 # The pages here are made up for the tests.
 FIRST, SECOND, CHATTER = prose(40, 1), prose(30, 2), prose(80, 3)
-BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>{SECOND}</p><p>End.</p>"
+PARTS = ["<h1>Title</h1>", f"<p>{FIRST}</p>", "<h2>Part</h2>", f"<p>{SECOND}</p>", "<p>End.</p>"]
+BODY, LEAD, REST = "".join(PARTS), "".join(PARTS[:2]), "".join(PARTS[2:])
 TEXT = f"Title\n{FIRST}\nPart\n{SECOND}\nEnd."
 MENU = "<ul>" + "<li><a href='/x'>A section of the site</a>" * 12 + "</ul>"
 HEAD = "<!DOCTYPE html><head><title>Site</title><style>p{}</style><script>x='</p><p>no'</script></head>"
@@ -29,6 +35,21 @@ LAYOUTS = {
     "broken off": f"<nav>{MENU}</nav></div></span><article>{BODY}<p",
     "article's header": f"<article><header>{BODY.replace('</h1>', '</h1>by someone</header>')}</article>",
     "advert inside": f"<div>{BODY.replace('<h2>', '<div class=ad>Buy</div><h2>')}</div>",
+    "advert inside, without any box": BODY.replace("<h2>", f"<aside>{MENU}{CHATTER}</aside><h2>"),
+    "wrapper named after the sidebar": f"<div class=content-sidebar-wrap><article>{BODY}</article>{MENU}</div>",
+    "wrapper with a clear name": f"<div class=sidebar-right><div>{BODY}</div></div>",
+    "article open to comments": f"<article class='post comments-open'>{BODY}</article>",
+    "section on a social topic": f"<article>{LEAD}<section id=social-impact>{REST}</section></article>",
+    "only the teaser is declared": f"<div>{BODY}</div><article><h1>Read next</h1></article>",
+    "a section for each block": f"<main>{''.join(f'<section><div>{part}</div></section>' for part in PARTS)}</main>",
+    "boxes around each block": MENU + "".join(f"<div><div><div>{part}</div></div></div>" for part in PARTS),
+    "unmarked comment": f"<div>{BODY}</div><div><p>{CHATTER * 3}</p></div>",
+    "unmarked comment in the content": f"<main><div>{BODY}</div><div>{CHATTER * 3}</div></main>",
+    "comment list in the article": f"<article>{BODY}<ol class=comment-list><li>{CHATTER * 3}</ol></article>",
+    "headline before the article": f"<div>{PARTS[0]}</div><article>{''.join(PARTS[1:])}</article>",
+    "rows of a grid": f"<div><div class=row>{''.join(PARTS[:4])}</div><div class=row>{PARTS[4]}</div></div>",
+    "notice with an unusual name": f"<div class=cookie-law-info>{SECOND}</div>{BODY}",
+    "site name as a headline": f"<div><header><h1>Site</h1></header>{BODY}<footer>c</footer></div>",
 }
 
 
@@ -56,6 +77,45 @@ def test_text_is_kept_from_the_rise_before_a_surge_to_the_dive():
     assert list(surges_and_dives(weights, window=3, surge=50)) == [(4, 10), (17, 18)]
 
 
+def plain_line_blocks(html, window=3, surge=120):
+    """The method on the lines of the source, which suffices where each tag of the layout has a line to itself."""
+    lines = [unescape(re.sub(r"<a .*?</a>|<.*?>", "", line)) for line in html.split("\n")]
+    sums = [sum(map(len, lines[start : start + window])) for start in range(len(lines))]
+    start = stop = next(place for place, total in enumerate(sums) if total >= surge)
+    while start and sums[start - 1]:
+        start -= 1
+    while stop < len(sums) and sums[stop]:
+        stop += 1
+    return "\n".join(filter(None, lines[start:stop]))
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_generated_layouts_without_hints_agree_with_plain_line_blocks(seed):
+    draw = random.Random(seed)
+
+    def box(lines):
+        depth = draw.randint(2, 4)
+        return ["<div>"] * depth + lines + ["</div>"] * depth
+
+    def clutter():
+        entry = draw.choice(["<div>{}</div>", "<p>{}</p>", "<li><a href=/x>{}</a></li>"])
+        return box([entry.format(prose(2, draw.random())) for _ in range(draw.randint(2, 9))])
+
+    blocks = [prose(3, seed), *(f"{prose(n_words, seed)} <&>" for n_words in draw.sample([1, 4, 12, 40, 90], 4))]
+    tags = [draw.choice(["h1", "h2", "p"]), *draw.choices(["p", "div", "blockquote"], k=4)]
+    boxes = [clutter() for _ in range(draw.randint(1, 5))]
+    boxes.insert(draw.randint(0, len(boxes)), box([f"<{tag}>{escape(one)}</{tag}>" for tag, one in zip(tags, blocks)]))
+    html = "\n".join(line for lines in boxes for line in lines)
+    assert main_text(html) == main_text(html.replace("\n", "")) == plain_line_blocks(html) == "\n".join(blocks)
+
+
+def test_the_sample_pages_owe_their_text_to_the_surges_and_dives(spark, data, monkeypatch):
+    found = dict(page_texts(spark, data).select("page_id", "text").collect())
+    monkeypatch.setattr(html_text, "surges_and_dives", lambda weights, *_: [(0, len(weights))])
+    for page_id, whole in page_texts(spark, data).select("page_id", "text").collect():
+        assert found[page_id] in whole and found[page_id] != whole
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(fragments):
