@@ -3,6 +3,9 @@
 Documents that share a band and whose packed signatures are alike form candidate clusters. Only their texts are
 then shuffled, by cluster and not by pair, and links are confirmed on the full sets of shingles. In both steps, tasks
 get tiles of bounded size, test only members that they have not yet connected, and return a spanning forest.
+
+Pages of one template are all alike by their signatures, though few may be linked. Such a cluster is divided again by
+its members' rarest shingles (Xiao et al., 2008), which loses no link and leaves hardly a pair to compare.
 """
 
 from __future__ import annotations
@@ -11,11 +14,12 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formlens.llm.arrays import (
@@ -25,6 +29,7 @@ from formlens.llm.arrays import (
     list_array,
     mix,
     offsets_of,
+    owners,
     ranges,
     raw_bytes,
     run_bounds,
@@ -35,7 +40,7 @@ from formlens.llm.arrays import (
 from formlens.llm.parcels import PARCELS, pack_sightings, slots_with_shared_keys
 from formlens.llm.tables import bucket_count, join_by_id, one_row_per_id
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
-from formlens.runtime import checkpoint, shuffle_width, spread
+from formlens.runtime import checkpoint, shuffle_width, small_table, spread
 
 
 # --- Shingles and their signatures ---
@@ -86,6 +91,12 @@ class MinHash:
     def n_bytes(self) -> int:
         return self.n_hashes * self.bits // 8
 
+    @property
+    def overlap_share(self) -> tuple[int, int]:
+        """Two sets reach the threshold if their intersection is this fraction of the sum of their sizes, or more."""
+        threshold = Fraction(self.threshold).limit_denominator(10**9)
+        return (threshold / (1 + threshold)).as_integer_ratio()
+
     @property
     def band_size(self) -> int:
         """The most minima per band that keep the miss rate."""
@@ -226,6 +237,9 @@ TILE = ("group", "first_block", "second_block")
 # Given a table of members, returns the test: which of the pairs of rows (left, right) are linked?
 TestMaker = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given the members of the large groups that still have several components, and the test, returns further edges.
+Settler = Callable[[DataFrame, TestMaker], DataFrame]
+
 
 def _tile_bounds(members: pa.Table) -> np.ndarray:
     return run_bounds(*(column(members, name) for name in TILE))
@@ -306,17 +320,28 @@ def _members(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("group", F.explode("groups")).drop("groups")
 
 
-def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
-    """(node, component) as ``connected_components`` gives it, had every pair within every group been tested.
+def _compare_in_tiles(members: DataFrame, make_test: TestMaker) -> DataFrame:
+    """Test the members outside their group's main component against all others."""
+    return _forests(_block_pairs(members), make_test)
+
+
+def _join_untested(members: DataFrame, _: TestMaker) -> DataFrame:
+    """Join each group whole, where the edges are only candidates that will be confirmed."""
+    return members.select(F.col("component").alias("node"), F.col("main").alias("other"))
 
-    ``nodes`` has one row per node: its ``groups``, an integer ``weight`` and what the test reads. The first pass is
-    linear, and settles small groups and large groups of like members. The second tests the members that remain
-    outside their group's main component against all others, so no link is lost to the split.
+
+def link_within_groups(nodes: DataFrame, make_test: TestMaker, settle: Settler) -> DataFrame:
+    """(node, component) as ``connected_components`` gives it, with every linked pair of every group connected.
+
+    ``nodes`` has one row per node: its ``groups``, an integer ``weight``, what the test reads, and perhaps the
+    ``component`` that it is known to be in, which then stands for it. The first pass is linear, and decides small
+    groups and large groups of like members. ``settle`` gets the others, so no link is lost to the split.
     """
-    nodes = checkpoint(nodes).withColumn("component", F.col("node"))
+    nodes = checkpoint(nodes if "component" in nodes.columns else nodes.withColumn("component", F.col("node")))
     members = _members(nodes)
     n_parts = F.ceil(F.sum("weight") / PART_WEIGHT).alias("n_parts")
-    groups = members.groupBy("group").agg(n_parts, F.min("node").alias("leader"))
+    namesake = F.max(F.when(F.col("node") == F.col("group"), F.col("node")))
+    groups = members.groupBy("group").agg(n_parts, F.coalesce(namesake, F.min("node")).alias("leader"))
     large = checkpoint(groups.where(F.col("n_parts") > 1))
     n_large = large.count()
     sized = attach(members, large, "group", n_large * NARROW_ROW_BYTES, ["node"])
@@ -330,7 +355,7 @@ def link_within_groups(nodes: DataFrame, make_test: TestMaker) -> DataFrame:
         return components
     remaining = attach(members, undecided, "group", 2 * n_undecided * NARROW_ROW_BYTES, ["node"])
     remaining = remaining.where(F.col("n_other") > 0)
-    return connected_components(_forests(_block_pairs(remaining), make_test).union(components))
+    return connected_components(components.toDF("node", "other").union(settle(remaining, make_test)))
 
 
 # --- From documents to components ---
@@ -340,6 +365,7 @@ THRESHOLD = 0.8
 
 SKETCHED_BYTES = 2 * 2**20
 BAND_KEYS_PER_BUCKET = 500_000
+SHINGLES_COMPARED_AT_ONCE = 2**18
 
 # In a tile, a text weighs one unit, and one more for each so many bytes.
 BYTES_PER_WEIGHT = 4_096
@@ -404,27 +430,46 @@ def _candidate_clusters(sketches: DataFrame, scheme: MinHash) -> DataFrame:
     marked = marked.withColumn("node", F.coalesce("first_id", "doc_id"))
 
     banded = _shared_bands(marked.where(F.col("node") == F.col("doc_id")), scheme)
-    clusters = link_within_groups(banded, _estimate_test(scheme))
+    clusters = link_within_groups(banded, _estimate_test(scheme), _join_untested)
     with_roots = clusters.union(clusters.select("component", "component").distinct())
     placed = attach(marked, with_roots, "node", 2 * clusters.count() * NARROW_ROW_BYTES, ["doc_id"])
     return placed.select("doc_id", F.coalesce("component", "first_id").alias("cluster"), "signature").dropna()
 
 
+class _FullSets:
+    """The sets of some texts, of which only the shingles that several have are kept, since no other can be shared."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self._held = (owners(self.sizes) << 32 | numbers)[counts[numbers] > 1]
+        self.n_shareable = np.bincount(self._held >> 32, minlength=len(sets))
+        self._offsets = offsets_of(self.n_shareable)
+
+    def n_shared(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The size of each pair's intersection."""
+        found = np.zeros(len(left), np.int64)
+        for first, last in stretches(self.n_shareable[right], SHINGLES_COMPARED_AT_ONCE):
+            a, b = left[first:last], right[first:last]
+            pair = owners(self.n_shareable[b])
+            wanted = self._held[ranges(self._offsets[b], self.n_shareable[b])] + ((a - b) << 32)[pair]
+            is_held = self._held.take(self._held.searchsorted(wanted), mode="clip") == wanted
+            found[first:last] = np.bincount(pair[is_held], minlength=len(a))
+        return found
+
+
 def _exact_test(scheme: MinHash, n_words: int) -> TestMaker:
     """Compares the full sets of the pairs whose estimate is high enough."""
-    make_estimate_test = _estimate_test(scheme)
-    numerator, denominator = Fraction(str(scheme.threshold)).as_integer_ratio()
-
-    def is_similar(a: np.ndarray, b: np.ndarray) -> bool:
-        n_shared = int(np.count_nonzero(a.take(a.searchsorted(b), mode="clip") == b))
-        return denominator * n_shared >= numerator * (len(a) + len(b) - n_shared)
+    make_estimate_test, (numerator, denominator) = _estimate_test(scheme), scheme.overlap_share
 
     def make(members: pa.Table):
-        are_alike, sets = make_estimate_test(members), shingle_sets(members["text"].combine_chunks(), n_words)
+        are_alike = make_estimate_test(members)
+        sets = _FullSets(shingle_sets(members["text"].combine_chunks(), n_words))
 
         def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            passed = are_alike(left, right)
-            passed[passed] = [is_similar(sets[a], sets[b]) for a, b in zip(left[passed], right[passed])]
+            n_needed = -(-numerator * (sets.sizes[left] + sets.sizes[right]) // denominator)
+            passed = are_alike(left, right) & (np.minimum(sets.n_shareable[left], sets.n_shareable[right]) >= n_needed)
+            passed[passed] = sets.n_shared(left[passed], right[passed]) >= n_needed[passed]
             return passed
 
         return are_linked
@@ -432,6 +477,57 @@ def _exact_test(scheme: MinHash, n_words: int) -> TestMaker:
     return make
 
 
+def _with_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The rows whose ``shingle`` has a row of ``facts``, however many they are."""
+    facts = checkpoint(facts)
+    return attach(rows, facts, "shingle", facts.count() * NARROW_ROW_BYTES, ["node"]).dropna()
+
+
+def _prefixes(members: DataFrame, scheme: MinHash, n_words: int) -> DataFrame:
+    """Each member's shingles that can be the rarest that it shares with a linked member of its group.
+
+    The two then share at most that shingle and the commoner ones, so the other's size is at most ``reach``.
+    """
+    numerator, denominator = scheme.overlap_share
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sized(batches, SHINGLED_BYTES):
+            sets = shingle_sets(batch["text"], n_words)
+            sizes = np.array([len(shingles) for shingles in sets])
+            in_group = extend_hash(np.repeat(column(batch, "group"), sizes).view(np.uint64), np.concatenate(sets))
+            shingles = list_array(in_group.view(np.int64), offsets_of(sizes))
+            yield batch.select(["node", "component"]).append_column("shingles", shingles)
+
+    texts = members.select("node", "component", "group", "text")
+    sets = texts.mapInArrow(listed, "node long, component long, shingles array<long>")
+    postings = sets.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = _with_facts(postings, postings.groupBy("shingle").count().where(F.col("count") > 1))
+    n_left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
+    reach = F.call_function("div", denominator * F.col("n_left"), F.lit(numerator)) - F.col("size")
+    placed = shared.withColumn("n_left", n_left).withColumn("reach", reach)
+    return placed.where(F.col("reach") >= F.col("n_left")).select("node", "component", "size", "shingle", "reach")
+
+
+def _compare_by_rare_shingles(members: DataFrame, make_test: TestMaker, scheme: MinHash, n_words: int) -> DataFrame:
+    """Compare only those members that share a shingle of their prefixes, and each have room for the other's size.
+
+    Such a list is named after its smallest member, which is the likeliest to be linked with the others. Lists of one
+    name are compared as one, so that a text is not shuffled for every shingle.
+    """
+    members = checkpoint(members)
+    prefixes = checkpoint(_prefixes(members, scheme, n_words))
+    limits = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
+    fitting = _with_facts(prefixes, limits.where(F.col("smallest") <= F.col("farthest")))
+    fitting = fitting.where((F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest")))
+    is_mixed = F.min("component") != F.max("component")
+    names = fitting.groupBy("shingle").agg(F.when(is_mixed, F.min_by("node", F.struct("size", "node"))).alias("name"))
+    groups = checkpoint(_with_facts(fitting, names.dropna()).groupBy("node").agg(F.collect_set("name").alias("groups")))
+    if groups.isEmpty():
+        return small_table(members.sparkSession, [], EDGES)
+    nodes = members.select("node", "component", "weight", "signature", "text").join(groups, "node")
+    return link_within_groups(nodes, make_test, _compare_in_tiles).toDF("node", "other")
+
+
 def find_near_duplicates(
     docs: DataFrame, n_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, **settings: float
 ) -> DataFrame:
@@ -457,7 +553,8 @@ def find_near_duplicates(
     nodes = members.select(
         F.col("doc_id").alias("node"), F.array("cluster").alias("groups"), weight.alias("weight"), "signature", "text"
     )
-    components = link_within_groups(nodes, _exact_test(scheme, n_words)).toDF("doc_id", "component_id")
+    settle = partial(_compare_by_rare_shingles, scheme=scheme, n_words=n_words)
+    components = link_within_groups(nodes, _exact_test(scheme, n_words), settle).toDF("doc_id", "component_id")
 
     component_id = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(

@@ -48,6 +48,43 @@ def test_components_equal_brute_force(spark, monkeypatch, n_words):
     assert by_id(find_near_duplicates(documents(spark, rows), n_words)) == brute_force(one_text_per_id(rows), n_words)
 
 
+def templated(n_own_words, seed, n_choices=10**9):
+    """A page of one template, with words of its own at the end."""
+    draw = random.Random(seed)
+    return " ".join([*(f"t{n}" for n in range(104)), *(f"w{draw.randrange(n_choices)}" for _ in range(n_own_words))])
+
+
+def test_links_among_pages_of_one_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_WEIGHT", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 25)
+    distinct = [templated(20 + n % 9, n) for n in range(200)]
+    twins = [f"{text} and more" for text in distinct[::20]]
+    rows = list(enumerate([*distinct, *twins, templated(4, 0), *(templated(24, n, 9) for n in range(150))]))
+    expected = brute_force(dict(rows), 2)
+    assert 50 < len({component for _, component, _ in expected.values()}) < 200
+    assert by_id(find_near_duplicates(documents(spark, rows), 2)) == expected
+
+
+def test_pages_of_one_template_take_a_few_comparisons_each(spark, monkeypatch):
+    n_tests, exact_test, n_pages = spark.sparkContext.accumulator(0), near_dedup._exact_test, 20_000
+
+    def counted_test(*arguments):
+        make_test = exact_test(*arguments)
+
+        def make(members):
+            are_linked = make_test(members)
+            return lambda left, right: n_tests.add(len(left)) or are_linked(left, right)
+
+        return make
+
+    monkeypatch.setattr(near_dedup, "_exact_test", counted_test)
+    # Any two pages have the similarity 100 / 136, except for the last ten, which extend the first ten.
+    pages = [templated(18, n) for n in range(n_pages)] + [templated(25, n) for n in range(10)]
+    dropped = find_near_duplicates(documents(spark, enumerate(pages))).where("NOT kept")
+    assert by_id(dropped) == {n_pages + n: (125, n, False) for n in range(10)}
+    assert n_tests.value < near_dedup.PART_WEIGHT * n_pages
+
+
 def test_tiles_that_span_batches(spark, tiny_batches):
     rows = list(enumerate(corpus()[380:440]))
     assert by_id(find_near_duplicates(documents(spark, rows))) == brute_force(dict(rows), 5)
