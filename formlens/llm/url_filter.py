@@ -9,18 +9,25 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
-from formlens.runtime import checkpoint, concurrently
+from formlens.runtime import cached, checkpoint, concurrently, scratch_folder, shuffle_width
+from formlens.sources.folders import Folder
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
 TOLERANCE = 1e-3
 
+# A host with more targets is a hub, whose links are dealt into parts of about this size.
+TARGETS_PER_PART = 1_000
+
+# So many steps of a walk form one plan, after which the scores are stored and their growth is measured.
+STEPS_PER_ROUND = 6
+
 # Scores are in units of one seed. A host needs this much distrust to be blocked.
 MIN_DISTRUST = 0.1
 
@@ -89,6 +96,26 @@ def _with_host_facts(rows: DataFrame, facts: DataFrame, row_key: str) -> DataFra
     return attach(rows, facts, "host", n_bytes or 0, [row_key])
 
 
+def _link_lists(links: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """host, part, its ``targets`` and the ``share`` of the host's score that each gets, laid out for a merge join."""
+    part = F.coalesce(F.pmod(F.xxhash64("target"), "n_parts"), F.lit(0))
+    dealt = _with_host_facts(links, hubs, "target").withColumn("part", part)
+    share = damping / F.coalesce(F.max("n_targets"), F.count("*"))
+    parts = dealt.repartition(shuffle_width(links.sparkSession), "host", "part").groupBy("host", "part")
+    lists = parts.agg(F.collect_list("target").alias("targets"), share.alias("share"))
+    return lists.sortWithinPartitions("host", "part")
+
+
+def _step(scores: DataFrame, start: DataFrame, lists: DataFrame) -> DataFrame:
+    """The scores of a walk that is one step longer. A hub's ``n_parts`` travels with its score, so no link moves."""
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("n_parts", F.lit(1)) - 1))
+    senders = scores.where(F.isnotnull("score")).select("host", part.alias("part"), "score")
+    sent = lists.join(senders.hint("merge"), ["host", "part"])
+    arriving = sent.select(F.explode("targets").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+    by_host = start.unionByName(arriving, allowMissingColumns=True).groupBy("host")
+    return by_host.agg(F.sum("score").alias("score"), F.max("n_parts").alias("n_parts"))
+
+
 def personalised_pagerank(
     links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -98,19 +125,32 @@ def personalised_pagerank(
     targets in equal shares. The sum of all arrivals is personalised PageRank up to a common factor. Steps end
     when all further ones together could add at most ``tolerance`` to the scores. That bound is in units of one
     seed, as the scores are, so it holds for every host however many seeds there are.
+
+    The links are shuffled once and stay where they are. Only the scores move, and only their latest total is kept.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     links = links.select(F.col("source").alias("host"), "target")
-    shares = checkpoint(links.groupBy("host").agg((damping / F.count("*")).alias("share")))
-    links = checkpoint(_with_host_facts(links, shares, "target"))
-    arrivals = [checkpoint(seeds.select("host", F.lit(1.0).alias("score")))]
-    moving = arrivals[0].count()
-    while moving * damping / (1 - damping) > tolerance:
-        handed_on = _with_host_facts(links, arrivals[-1], "target").dropna().groupBy(F.col("target").alias("host"))
-        arrivals.append(checkpoint(handed_on.agg(F.sum(F.col("score") * F.col("share")).alias("score"))))
-        moving = arrivals[-1].agg(F.sum("score")).first()[0] or 0
-    return reduce(DataFrame.union, arrivals).groupBy("host").agg(F.sum("score").alias("score"))
+    degrees = links.groupBy("host").agg(F.count("*").alias("n_targets"))
+    n_parts = F.ceil(F.col("n_targets") / TARGETS_PER_PART)
+    hubs = checkpoint(degrees.withColumn("n_parts", n_parts).where(F.col("n_parts") > 1))
+    units = seeds.select("host", F.lit(1.0).alias("score"))
+    folder = Folder(links.sparkSession, scratch_folder(links.sparkSession))
+    start = units.unionByName(hubs.drop("n_targets"), allowMissingColumns=True)
+    scores = start = folder.write_table("start", start.hint("rebalance"))
+
+    with cached(_link_lists(links, hubs, damping)) as lists:
+        total, n_rounds, decay = units.count(), 0, damping**STEPS_PER_ROUND
+        to_come = total * damping / (1 - damping) if lists.count() else 0
+        while to_come > tolerance:
+            for _ in range(STEPS_PER_ROUND):
+                scores = _step(scores, start, lists)
+            scores = folder.write_table(f"round_{n_rounds + 1}", scores)
+            (folder / f"round_{n_rounds}").remove()
+            n_rounds += 1
+            before, total = total, scores.agg(F.sum("score")).first()[0]
+            to_come = (total - before) * decay / (1 - decay)
+    return scores.select("host", "score").dropna()
 
 
 def judge_hosts(

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from formlens.llm import url_filter
 from formlens.llm.url_filter import URL_RULES
 from formlens.operators import joins
-from formlens.runtime import small_table
+from formlens.runtime import cached, small_table
 from tests.llm.support import by_id, plan_of, with_clashing_columns
 
 # All hosts and pages here are made up for the tests.
@@ -78,10 +79,11 @@ def test_seeds_that_nothing_links_to_change_no_score_and_no_verdict(spark):
     assert among_many == judged([])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
-def test_pagerank_solves_its_linear_system(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, damping", [(joins.BROADCAST_BYTES, 0.3), (-1, url_filter.DAMPING)])
+def test_pagerank_solves_its_linear_system(spark, monkeypatch, broadcast_bytes, damping):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    draw, n, damping = random.Random(0), 30, 0.3
+    monkeypatch.setattr(url_filter, "TARGETS_PER_PART", 4)
+    draw, n = random.Random(0), 30
     edges = {(draw.choice([0, draw.randrange(n - 3)]), draw.randrange(n)) for _ in range(120)}
     matrix = np.zeros((n, n))
     matrix[tuple(zip(*edges))] = 1
@@ -92,3 +94,15 @@ def test_pagerank_solves_its_linear_system(spark, monkeypatch, broadcast_bytes):
     seeds = small_table(spark, [("0",), ("1",)], "host string")
     scores = by_id(url_filter.personalised_pagerank(links, seeds, damping, tolerance=0.005))
     assert sum(abs(scores.get(str(host), (0,))[0] - exact[host]) for host in range(n)) < 0.005
+
+
+def test_a_hub_is_split_and_a_step_shuffles_scores_only(spark):
+    links = small_table(spark, [("hub", str(n)) for n in range(300)], "host string, target string")
+    hubs = small_table(spark, [("hub", 300, 10)], "host string, n_targets long, n_parts long")
+    start = small_table(spark, [("hub", 1.0, 10)], "host string, score double, n_parts long")
+    with cached(url_filter._link_lists(links, hubs, 0.6)) as lists:
+        assert max(len(row.targets) for row in lists.collect()) < 60
+        scores = url_filter._step(start, start, lists)
+        shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\), ENSURE_REQUIREMENTS", plan_of(scores))
+        assert [re.sub(r"#\w+", "", keys) for keys in shuffled_by] == ["host", "host, part"]
+        assert sorted(row.score for row in scores.collect()) == pytest.approx([0.002] * 300 + [1.0])
