@@ -7,6 +7,9 @@ add-one baseline.
 In a filter (Talbot and Osborne, 2007), a count is quantised to the level 1 + floor(log2 count), and its key is
 inserted once for each level up to that. Probing level after level until one is absent gives the level back, or
 rarely a higher one. All bits of one probe lie in one 64-bit word, so a probe costs one access to memory.
+
+A model that is too large to broadcast stays in its shards. Its most frequent n-grams, which every batch of texts would
+ask the same few shards about, are still broadcast, and only the probes for the rare ones travel.
 """
 
 from __future__ import annotations
@@ -15,15 +18,17 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import count
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formlens.llm.arrays import BATCH_BYTES, extend_hash, offsets_of, owners, ranges, sized, word_hashes
-from formlens.llm.parcels import PARCELS, bucket_of, pack, records_of, unpack
+from formlens.llm.arrays import BATCH_BYTES, column, extend_hash, offsets_of, owners, ranges, sized, word_hashes
+from formlens.llm.parcels import PARCELS, Route, bucket_of, records_of, unpack
 from formlens.llm.tables import bucket_count, text_bytes
 from formlens.runtime import checkpoint, spread
 
@@ -85,6 +90,10 @@ NOVELTY = 30.0
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 MAX_BROADCAST_BYTES = 192 * 2**20
 
+# Of a larger model, at most so many n-grams are broadcast. Each shard nominates its share of them, or this minimum.
+MAX_FREQUENT = 1_000_000
+MIN_NOMINATED = 16
+
 # Counting and scoring need some thirty times the size of their texts, in a process that also holds a model.
 COUNTED_BYTES = 4 * 2**20
 SCORED_BYTES = 2**20
@@ -94,8 +103,11 @@ BOUNDARY = 0
 
 COUNTED = np.dtype([("key", "<u8"), ("is_word", "?"), ("count", "<u4")])
 QUESTION = np.dtype([("key", "<u8"), ("is_word", "?"), ("batch", "<i4"), ("place", "<i4")])
-ANSWER = np.dtype([("place", "<i4"), ("level", "i1"), ("count", "<i8")])
-SHARDS = "bucket int, order int, n_tokens long, n_words long, filter binary, words binary, counts binary"
+ANSWER = np.dtype([("batch", "<i4"), ("place", "<i4"), ("level", "i1"), ("count", "<i8")])
+SHARDS = (
+    "bucket int, order int, n_tokens long, n_words long, filter binary, words binary, counts binary, "
+    "frequent array<struct<key: long, level: byte, count: long>>"
+)
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -128,6 +140,38 @@ class Ngrams:
         return np.bincount(places, minlength=len(self.keys))
 
 
+def _totals(counted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, whether each is a word, and its summed count."""
+    keys, number = np.unique(counted["key"], return_inverse=True)
+    return keys, np.bincount(number, counted["is_word"]) > 0, np.bincount(number, counted["count"]).astype(np.int64)
+
+
+def _summed(counted: np.ndarray) -> np.ndarray:
+    """One record per key, or as many as it takes to hold its count."""
+    (keys, is_word, counts), most = _totals(counted), np.iinfo(COUNTED["count"]).max
+    n_records = -(-counts // most)
+    own = owners(n_records)
+    shares = np.minimum(counts[own] - most * ranges(0, n_records), most)
+    return records_of(COUNTED, key=keys[own], is_word=is_word[own], count=shares)
+
+
+class _Frequent(NamedTuple):
+    """What the shards would answer for some sorted ``keys``."""
+
+    keys: np.ndarray
+    levels: np.ndarray
+    counts: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levels and counts as from a store. The level of a key that is not listed here is 0."""
+        levels, counts = np.zeros(len(keys), np.int8), np.zeros(len(keys), np.int64)
+        place = self.keys.searchsorted(keys)
+        listed = np.flatnonzero(place < len(self.keys))
+        listed = listed[self.keys[place[listed]] == keys[listed]]
+        levels[listed], counts[listed] = self.levels[place[listed]], self.counts[place[listed]]
+        return levels, counts
+
+
 class _Store(NamedTuple):
     """Consecutive shards in memory. Their word lists together are sorted, and end with a stop."""
 
@@ -148,6 +192,10 @@ class _Store(NamedTuple):
             words[own], counts[own] = np.frombuffer(shard["words"], "<u8"), np.frombuffer(shard["counts"], "<i8")
         return cls(filters, np.array(offsets), words, counts)
 
+    @classmethod
+    def of_one(cls, shard: Mapping) -> _Store:
+        return cls.of([shard], len(shard["filter"]), shard["n_words"], shard["n_tokens"])
+
     def look_up(self, keys: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The keys' levels in the filters, and the exact counts of those that are words."""
         shard = bucket_of(keys, len(self.filter_offsets) - 1)
@@ -205,39 +253,43 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, order: int = ORDER) -> LanguageModel:
         """Count the n-grams up to ``order`` tokens of every row of ``docs`` (doc_id, text), repeats included.
 
-        A batch sends each n-gram once with its count, so frequent ones overload no shard. Null texts are empty.
-        Without rows, the model knows no token and gives each the probability 1.
+        A batch sends each n-gram once with its count, and among many shards relays sum these again, so frequent ones
+        overload no shard. Null texts are empty. Without rows, the model knows no token and gives each probability 1.
         """
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         n_shards = bucket_count(spark, order * text_bytes(texts), TEXT_BYTES_PER_SHARD)
+        to_shards = Route(COUNTED, n_shards, lambda counted: bucket_of(counted["key"], n_shards), _summed)
+        n_nominated = max(MIN_NOMINATED, MAX_FREQUENT // n_shards)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in sized(batches, COUNTED_BYTES):
+            for sender, batch in enumerate(sized(batches, COUNTED_BYTES), TaskContext.get().partitionId()):
                 ngrams = Ngrams(batch["text"], order)
                 counted = records_of(COUNTED, key=ngrams.keys, is_word=ngrams.is_word, count=ngrams.counts())
-                yield pack(counted, bucket_of(ngrams.keys, n_shards))
+                yield to_shards.send(counted, sender)
 
         def build(parcels: pa.Table) -> pa.Table:
-            counted = unpack(parcels, COUNTED)
-            keys, number = np.unique(counted["key"], return_inverse=True)
-            counts = np.bincount(number, counted["count"]).astype(np.int64)
-            is_word = np.bincount(number, counted["is_word"]) > 0
+            keys, is_word, counts = _totals(unpack(parcels, COUNTED))
             stored = {"filter": build_filter(keys, counts), "words": keys[is_word], "counts": counts[is_word]}
+            shard = {name: values.tobytes() for name, values in stored.items()}
+            shard |= {"n_tokens": int(counts[is_word].sum()), "n_words": int(is_word.sum())}
+            repeated = np.flatnonzero(counts > 1)
+            top = np.sort(repeated[np.argsort(-counts[repeated], kind="stable")[:n_nominated]])
+            answers = keys[top].view(np.int64), *_Store.of_one(shard).look_up(keys[top], is_word[top])
+            frequent = pa.StructArray.from_arrays(answers, ["key", "level", "count"])
             return pa.table(
                 {
                     "bucket": parcels["bucket"][:1],
                     "order": pa.array([order], pa.int32()),
-                    "n_tokens": [counts[is_word].sum()],
-                    "n_words": [is_word.sum()],
-                    **{name: [values.tobytes()] for name, values in stored.items()},
+                    **{name: [value] for name, value in shard.items()},
+                    "frequent": pa.ListArray.from_arrays([0, len(top)], frequent),
                 }
             )
 
         every_shard = spark.range(n_shards, numPartitions=1).select(F.col("id").cast("int"), F.lit(b""))
-        parcels = texts.select("text").mapInArrow(count, PARCELS).union(every_shard)
+        parcels = to_shards.deliver(texts.select("text").mapInArrow(count, PARCELS)).union(every_shard)
         return cls._of(checkpoint(parcels.groupBy("bucket").applyInArrow(build, SHARDS)))
 
     @classmethod
@@ -265,7 +317,7 @@ class LanguageModel:
 
         ``score`` is the text's log10 probability under the interpolated model in the filters, and ``base_score`` that
         under exact add-one word counts. A model up to ``max_broadcast_bytes`` is broadcast, and nothing is shuffled.
-        A larger one stays in its shards and the probes travel to it, with the same results.
+        Of a larger one only the frequent n-grams are, and the other probes travel to its shards, with the same results.
 
         A null or empty text is one token. Repeated rows and rows without an id are scored like any other, long texts
         are scored whole, and no rows give no rows.
@@ -281,7 +333,7 @@ class LanguageModel:
         # Fetching a few shards at a time keeps the whole model out of the JVM's heap.
         n_fetches = math.ceil(self.n_bytes / (2 * BATCH_BYTES))
         fetch = F.floor(F.col("bucket") * n_fetches / self.n_shards).cast("int")
-        in_order = self.shards.repartitionById(n_fetches, fetch).sortWithinPartitions("bucket")
+        in_order = self.shards.drop("frequent").repartitionById(n_fetches, fetch).sortWithinPartitions("bucket")
         store = _Store.of(in_order.toLocalIterator(), self.n_filter_bytes, self.n_words, self.n_tokens)
         arrays, order = texts.sparkSession.sparkContext.broadcast(tuple(store)), self.order
 
@@ -293,34 +345,46 @@ class LanguageModel:
 
         return texts.mapInArrow(score, SCORES)
 
+    def _frequent(self) -> _Frequent:
+        """The nominated n-grams of as many of the highest levels as fit into ``MAX_FREQUENT``."""
+        nominated = self.shards.select(F.inline("frequent"))
+        sizes = dict(nominated.groupBy("level").count().collect())
+        levels = [level for level in sizes if sum(sizes[other] for other in sizes if other >= level) <= MAX_FREQUENT]
+        chosen = nominated.where(F.col("level").isin(levels)).toArrow()
+        keys, levels, counts = column(chosen, "key").view(np.uint64), column(chosen, "level"), column(chosen, "count")
+        order = np.argsort(keys)
+        return _Frequent(keys[order], levels[order], counts[order])
+
     def _score_by_asking_shards(self, texts: DataFrame, smoothing: _Smoothing) -> DataFrame:
         order, n_shards = self.order, self.n_shards
+        frequent = texts.sparkSession.sparkContext.broadcast(tuple(self._frequent()))
         n_batches = bucket_count(texts.sparkSession, text_bytes(texts), SCORED_BYTES)
         numbered = texts.withColumn("batch", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(n_batches)))
         batches = checkpoint(numbered).groupBy("batch")
+        to_shards = Route(QUESTION, n_shards, lambda questions: bucket_of(questions["key"], n_shards))
+        to_batches = Route(ANSWER, n_batches, itemgetter("batch"))
 
         def ask(batch: pa.Table) -> pa.Table:
-            ngrams = Ngrams(batch["text"].combine_chunks(), order)
-            asked = {"batch": batch["batch"][0].as_py(), "place": np.arange(len(ngrams.keys))}
-            questions = records_of(QUESTION, key=ngrams.keys, is_word=ngrams.is_word, **asked)
-            return pa.table(pack(questions, bucket_of(ngrams.keys, n_shards)))
+            ngrams, number = Ngrams(batch["text"].combine_chunks(), order), batch["batch"][0].as_py()
+            rare = np.flatnonzero(_Frequent(*frequent.value).look_up(ngrams.keys)[0] == 0)
+            asked = {"key": ngrams.keys[rare], "is_word": ngrams.is_word[rare], "batch": number, "place": rare}
+            return pa.table(to_shards.send(records_of(QUESTION, **asked), number))
 
         def answer(shard: pa.Table, parcels: pa.Table) -> pa.Table:
             questions, [own] = unpack(parcels, QUESTION), shard.to_pylist()
-            store = _Store.of([own], len(own["filter"]), own["n_words"], own["n_tokens"])
-            levels, counts = store.look_up(questions["key"], questions["is_word"])
-            answers = records_of(ANSWER, place=questions["place"], level=levels, count=counts)
-            return pa.table(pack(answers, questions["batch"]))
+            levels, counts = _Store.of_one(own).look_up(questions["key"], questions["is_word"])
+            answers = records_of(ANSWER, batch=questions["batch"], place=questions["place"], level=levels, count=counts)
+            return pa.table(to_batches.send(answers, own["bucket"]))
 
         def score(batch: pa.Table, parcels: pa.Table) -> pa.Table:
-            answers = unpack(parcels, ANSWER)
-            answers = answers[np.argsort(answers["place"])]
             doc_ids, ngrams = batch["doc_id"].combine_chunks(), Ngrams(batch["text"].combine_chunks(), order)
-            return pa.table(smoothing.scores(doc_ids, ngrams, answers["level"], answers["count"]))
+            (levels, counts), answers = _Frequent(*frequent.value).look_up(ngrams.keys), unpack(parcels, ANSWER)
+            levels[answers["place"]], counts[answers["place"]] = answers["level"], answers["count"]
+            return pa.table(smoothing.scores(doc_ids, ngrams, levels, counts))
 
-        questions = batches.applyInArrow(ask, PARCELS).groupBy("bucket")
-        answers = self.shards.groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCELS)
-        return batches.cogroup(answers.groupBy("bucket")).applyInArrow(score, SCORES)
+        questions = to_shards.deliver(batches.applyInArrow(ask, PARCELS)).groupBy("bucket")
+        answers = self.shards.drop("frequent").groupBy("bucket").cogroup(questions).applyInArrow(answer, PARCELS)
+        return batches.cogroup(to_batches.deliver(answers).groupBy("bucket")).applyInArrow(score, SCORES)
 
 
 # --- The job ---

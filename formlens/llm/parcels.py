@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +16,9 @@ from formlens.llm.arrays import extend_hash, list_array, run_bounds
 
 PARCELS = "bucket int, parcel binary"
 
+# A batch that has records for more buckets than this sends them through relays.
+MAX_DIRECT_BUCKETS = 1_024
+
 # A key seen at a numbered slot of a document; ``repeated`` if its own batch has shown that it occurs again.
 SIGHTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("slot", "<i4"), ("repeated", "?")])
 
@@ -48,6 +54,37 @@ def unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(np.concatenate(grids, axis=1).T).reshape(-1).view(layout)
 
 
+@dataclass(frozen=True)
+class Route:
+    """Takes records of one ``layout`` to the bucket that ``destination`` gives each.
+
+    A parcel for every sender and bucket would soon hold a single record. Among many buckets, each of the square root
+    of their number of lanes therefore has a relay for each stretch of as many buckets. A relay gets about as much as a
+    bucket does, may ``combine`` its records, and packs them anew.
+    """
+
+    layout: np.dtype
+    n_buckets: int
+    destination: Callable[[np.ndarray], np.ndarray]
+    combine: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+    @property
+    def n_lanes(self) -> int:
+        return 1 if self.n_buckets <= MAX_DIRECT_BUCKETS else math.isqrt(self.n_buckets)
+
+    def send(self, records: np.ndarray, sender: int) -> pa.RecordBatch:
+        return pack(records, self.destination(records) // self.n_lanes * self.n_lanes + sender % self.n_lanes)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """What was sent, as parcels for the buckets themselves."""
+
+        def relay(arrived: pa.Table) -> pa.Table:
+            records = self.combine(unpack(arrived, self.layout))
+            return pa.table(pack(records, self.destination(records)))
+
+        return parcels if self.n_lanes == 1 else parcels.groupBy("bucket").applyInArrow(relay, PARCELS)
+
+
 def _mark_repeated(sightings: np.ndarray) -> np.ndarray:
     """Mark the sightings whose key is there more than once. Returns the places of all but one per key."""
     order = np.argsort(sightings["key"])

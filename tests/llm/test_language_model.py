@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from formlens.llm import language_model
+from formlens.llm import language_model, parcels
 from formlens.llm.arrays import mix
 from formlens.llm.language_model import NOVELTY, LanguageModel
 from tests.llm.support import by_id, documents, prose, with_odd_rows, words
@@ -47,8 +47,10 @@ def test_filter_never_underestimates_and_rarely_overestimates():
     assert excess.min() == 0 and (excess > 0).mean() < 0.02
 
 
-@pytest.mark.parametrize("order, max_broadcast_bytes", [(1, 2**30), (3, 2**30), (3, 0)])
-def test_scores_equal_brute_force_without_false_positives(spark, monkeypatch, order, max_broadcast_bytes):
+@pytest.mark.parametrize("order, max_broadcast_bytes, n_direct", [(1, 1e9, 99), (3, 1e9, 99), (3, 0, 99), (2, 0, 1)])
+def test_scores_equal_brute_force_without_false_positives(spark, monkeypatch, order, max_broadcast_bytes, n_direct):
+    monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", n_direct)
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", 150)
     monkeypatch.setattr(language_model, "BITS_PER_ENTRY", 2_048)
     rows = with_odd_rows(["The same LINE" if n % 3 == 0 else prose(n, n) for n in range(60)] + [prose(50, 1) * 600])
     training = [row for row in rows if row[0] is None or row[0] % 5]
@@ -61,6 +63,30 @@ def test_scores_equal_brute_force_without_false_positives(spark, monkeypatch, or
         assert tuple(ours) == pytest.approx(exact)
 
 
+def test_shards_are_not_asked_about_frequent_ngrams_and_the_scores_are_the_same(spark, monkeypatch):
+    docs = documents(spark, [(n, f"the same old line {n}") for n in range(400)])
+    model, n_questions, unpack = LanguageModel.fit(docs), spark.sparkContext.accumulator(0), parcels.unpack
+
+    def counting(arrived, layout):
+        n_questions.add(len(unpack(arrived, layout)) * ("key" in layout.names))
+        return unpack(arrived, layout)
+
+    monkeypatch.setattr(language_model, "unpack", counting)
+    assert by_id(model.score(docs, max_broadcast_bytes=0)) == by_id(model.score(docs))
+    # Each text has one word and two word pairs of its own.
+    assert n_questions.value == 3 * 400
+
+
+def test_a_relay_sums_counts_beyond_the_width_of_a_record():
+    counted = parcels.records_of(language_model.COUNTED, key=np.array([7, 5, 7, 7, 5]), count=[2**31, 1, 2**31, 9, 2])
+    assert language_model._summed(counted).tolist() == [(5, False, 3), (7, False, 2**32 - 1), (7, False, 10)]
+
+
+def test_a_batch_sends_few_parcels_however_many_shards_there_are():
+    route = parcels.Route(language_model.COUNTED, 10**6, lambda counted: parcels.bucket_of(counted["key"], 10**6))
+    assert len(route.send(parcels.records_of(language_model.COUNTED, key=mix(np.arange(200_000))), 3)) == 1_000
+
+
 def test_stored_model_prefers_unseen_fluent_text_to_its_shuffle(spark, tmp_path):
     vocabulary, draw = sorted(set(words(60, 0))), random.Random(0)
 
