@@ -2,7 +2,8 @@
 
 The piece lattice is searched by Viterbi forwards, then by A* backwards (Nagata, 1994). No piece reaches from one word
 into the next, so a text's lattice is a chain of the lattices of its words, and each distinct word of a batch is
-solved once. Scores are integers, which makes sums and ties exact.
+solved once. Text without spaces is cut likewise, wherever no piece reaches across. Scores are integers, which makes
+sums and ties exact.
 """
 
 from __future__ import annotations
@@ -49,6 +50,9 @@ NO_ALTERNATIVE = 2**62
 # A lattice takes some two hundred times the size of its words.
 LATTICE_BYTES = 2**17
 
+# A longer word is searched for places at which it can be cut.
+LONG_WORD_BYTES = 64
+
 
 class Vocabulary(NamedTuple):
     """The pieces as the bytes that they decode to, and a trie of those that can match a text."""
@@ -125,6 +129,32 @@ def _matches(vocabulary: Vocabulary, data: np.ndarray, word_end: np.ndarray) ->
     yield unknown, np.ones(len(unknown), np.int32), vocabulary.byte_ids[data[unknown]]
 
 
+def _uncrossed(vocabulary: Vocabulary, data: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+    """For words laid end to end, whether every segmentation has a border before each byte."""
+    is_border, longest = data & 0xC0 != 0x80, pc.max(pc.binary_length(vocabulary.spellings)).as_py()
+    for start in range(0, len(data), LATTICE_BYTES):
+        stop = min(start + LATTICE_BYTES + longest, len(data))
+        while data[start] & 0xC0 == 0x80:
+            start -= 1
+        places = np.arange(start, stop)
+        word_end, reach = np.minimum(word_ends[word_ends.searchsorted(places, "right")], stop), places.copy()
+        for first, length, _ in _matches(vocabulary, data[start:stop], word_end - start):
+            reach[first] = np.maximum(reach[first], places[first] + length)
+        is_border[start + 1 : stop] &= np.maximum.accumulate(reach)[:-1] <= places[1:]
+    return is_border
+
+
+def word_starts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For texts laid end to end, the bytes before which their lattices fall apart: spaces, and places in long words."""
+    is_space = data == ord(" ")
+    is_cut = np.append(is_space & ~np.roll(is_space, 1), True)
+    is_cut[offsets] = True
+    lengths, is_cut = np.diff(np.flatnonzero(is_cut)), is_cut[:-1]
+    in_long_word = np.repeat(lengths > LONG_WORD_BYTES, lengths)
+    is_cut[in_long_word] = _uncrossed(vocabulary, data[in_long_word], lengths[lengths > LONG_WORD_BYTES].cumsum())
+    return is_cut
+
+
 class Lattice:
     """The lattices of distinct words in valid UTF-8, after the forward pass.
 
@@ -221,8 +251,7 @@ def _segmentations(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> Iter
     is confined to the chain of those.
     """
     data, offsets = raw_bytes(texts)
-    is_space = data == ord(" ")
-    distinct, numbers, word_offsets = distinct_cells(data, offsets, is_space & ~np.roll(is_space, 1))
+    distinct, numbers, word_offsets = distinct_cells(data, offsets, word_starts(vocabulary, data, offsets))
     best_ids, n_ids, scores, margins = best_paths(vocabulary, distinct)
     by_text, id_offsets = np.split(numbers, word_offsets[1:-1]), offsets_of(n_ids)
 
@@ -286,7 +315,8 @@ class PieceCodec:
         ``round_trip`` says whether that gave the text back.
 
         A null or empty text has one segmentation, without ids. Repeated rows and rows without an id are encoded like
-        any other, long texts are encoded whole, and no rows give no rows.
+        any other, long texts are encoded whole, and no rows give no rows. Only a stretch in which pieces overlap
+        throughout, such as one letter repeated, is a single lattice of two hundred times its size.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")

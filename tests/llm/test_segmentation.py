@@ -1,11 +1,14 @@
 import functools
 import heapq
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from formlens.llm import segmentation
 from formlens.llm.segmentation import MODEL, SCORE_UNIT, PieceCodec, Vocabulary
 from formlens.llm.tokenizing import read_model
 from formlens.runtime import small_table
@@ -24,8 +27,11 @@ def processor():
     return SentencePieceProcessor(model_proto=read_model(MODEL))
 
 
-@pytest.mark.parametrize("n_best", [1, 7])
-def test_scores_are_the_best_of_all_segmentations(spark, codec, n_best):
+@pytest.mark.parametrize("n_best, cut_all_words", [(1, False), (7, False), (7, True)])
+def test_scores_are_the_best_of_all_segmentations(spark, codec, monkeypatch, n_best, cut_all_words):
+    if cut_all_words:
+        monkeypatch.setattr(segmentation, "LONG_WORD_BYTES", 1)
+        monkeypatch.setattr(segmentation, "LATTICE_BYTES", 37)
     vocabulary, draw = Vocabulary.of(read_model(MODEL)), random.Random(0)
     pieces = {vocabulary.spellings[n].as_py().decode(): vocabulary.scores[n] for n in vocabulary.trie_pieces if n >= 0}
 
@@ -55,6 +61,19 @@ def test_every_segmentation_decodes_to_its_text(spark, codec, processor):
     assert all(row.round_trip and processor.decode(row.ids) == row.text for row in found)
 
 
+def test_ten_megabytes_without_a_space_are_encoded_in_bounded_memory():
+    vocabulary, text = Vocabulary.of(read_model(MODEL)), prose(1_800_000, 3).replace(" ", "")
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    tracemalloc.start()
+    try:
+        [found] = segmentation._segment(batch, vocabulary, n_best=2, verify=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found["round_trip"].to_pylist() == [True, True]
+    assert batch.nbytes > 9.5e6 and peak < 40 * batch.nbytes
+
+
 def test_decoding_reads_the_librarys_ids_and_survives_odd_ones(spark, codec, processor):
     text = "Hello,  wörld 𠮷\n"
     odd = [(None, ""), ([], ""), ([None, -1, 0, 2**40], ""), ([258], "\N{REPLACEMENT CHARACTER}")]
