@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ SAFETY = 1 + 1e-9
 
 
 def _vertical(rows: pa.Table, n_dimensions: int) -> np.ndarray:
-    """The vectors as columns of a matrix, shorter ones filled up with zeros."""
-    vectors = rows["embedding"].combine_chunks()
+    """The first components of the vectors as columns of a matrix, shorter ones filled up with zeros."""
+    vectors = pc.list_slice(rows["embedding"].combine_chunks(), 0, n_dimensions)
     matrix = np.zeros((len(vectors), n_dimensions))
     matrix[np.arange(n_dimensions) < np.asarray(vectors.value_lengths())[:, None]] = vectors.flatten()
     return matrix.T
@@ -73,7 +75,8 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int, skip_ow
     nothing = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
     results = [nothing]
     if len(query_ids) and len(vec_ids):
-        longest = max(column(rows, "n_dimensions").max(initial=1) for rows in (query_rows, candidate_rows))
+        # Components that only one side has add to no score.
+        longest = min(column(rows, "n_dimensions").max(initial=1) for rows in (query_rows, candidate_rows))
         n_dimensions = math.ceil(longest / N_DIMENSION_BLOCKS) * N_DIMENSION_BLOCKS
         queries, candidates = _vertical(query_rows, n_dimensions), _vertical(candidate_rows, n_dimensions)
         heavy_first = np.argsort(-np.square(queries).sum(axis=1) * np.square(candidates).sum(axis=1))
@@ -99,6 +102,12 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int, skip_ow
     return pa.table(list(map(np.concatenate, zip(*results))), ["query_id", "vec_id", "score"])
 
 
+def _by_length(rows: pa.Table) -> list[pa.Table]:
+    """Vectors whose lengths are within a factor of two, so that a very long one does not make the others grow."""
+    magnitude = np.frexp(np.maximum(column(rows, "n_dimensions"), N_DIMENSION_BLOCKS))[1]
+    return [rows.filter(magnitude == own) for own in np.unique(magnitude)] or [rows]
+
+
 def is_finite_vector(vector: Column | str) -> Column:
     """False for a null vector and for one that holds null, NaN or an infinity."""
     return F.coalesce(F.forall(vector, lambda value: F.abs(value) < math.inf), F.lit(False))
@@ -118,7 +127,8 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip
     blocks by the hash of their ids, so equal vectors crowd no task, and each pair of blocks is one tile.
 
     Rows without an id and vectors that are null or hold null or non-finite values take no part. Of rows that share
-    an id the greatest vector counts. Shorter vectors count as filled up with zeros. An empty side gives no rows.
+    an id the greatest vector counts. Shorter vectors count as filled up with zeros, but take no more memory beside a
+    very long one. An empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -135,7 +145,8 @@ def top_k_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip
         return dealt.repartition(shuffle_width(spark), *tile).sortWithinPartitions(*tile, "vec_id").groupBy(*tile)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_tile(query_rows, candidate_rows, k, skip_own_id)
+        parts = product(_by_length(query_rows), _by_length(candidate_rows))
+        return pa.concat_tables(_search_tile(*sides, k, skip_own_id) for sides in parts)
 
     found = (
         tiled(queries, "query_block", n_query_blocks, "candidate_block", n_candidate_blocks)

@@ -41,6 +41,13 @@ def test_odd_vectors_take_no_part_and_short_ones_are_filled_up(spark):
     assert search(spark, usable + odd, usable + odd, 10) == brute_force(usable, usable, 10)
 
 
+def test_one_very_long_vector_among_many_short_ones(spark):
+    draw = np.random.default_rng(2)
+    rows = list(enumerate(draw.integers(-6, 7, (20_000, 9)).astype(float).tolist()))
+    rows[0] = (0, draw.integers(-9, 10, 1_000_000).astype(float).tolist())
+    assert search(spark, rows[:3], rows, 4) == brute_force(rows[:3], rows, 4)
+
+
 def test_own_id_may_be_allowed_and_an_empty_side_gives_nothing(spark):
     rows = [(1, [2.0]), (2, [1.0])]
     assert search(spark, rows[:1], rows, 1, skip_own_id=False) == [(1, 1, 1, 4.0)]
