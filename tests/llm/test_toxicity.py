@@ -1,7 +1,11 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from formlens.llm import toxicity
+from formlens.llm.arrays import GOLDEN, mix
 from formlens.llm.toxicity import THRESHOLD, ToxicityModel, training_sample
 from formlens.runtime import small_table
 from tests.llm.support import by_id, documents, prose, with_clashing_columns, with_odd_rows, words
@@ -64,3 +68,54 @@ def test_saved_model_scores_alike(spark, model, tmp_path):
     docs = documents(spark, [(1, abusive(30, 1, INSULTS)), (2, prose(30, 2))])
     model.save(spark, str(tmp_path / "model"))
     assert by_id(ToxicityModel.load(spark, str(tmp_path / "model")).score(docs)) == by_id(model.score(docs))
+
+
+def dense_bags(texts, subwords):
+    """[text, subword]: the share of a text's character n-grams that fall into each of these buckets."""
+
+    def bucket(ngram):
+        value = 0
+        for code in mix(np.array(list(map(ord, ngram)))).tolist():
+            value = (value * GOLDEN + code) % 2**64
+        return value >> 64 - toxicity.BUCKET_BITS
+
+    bags = []
+    for text in texts:
+        spaced = [f" {word} " for word in text.lower().split()]
+        found = [bucket(word[at : at + n]) for word in spaced for n in range(3, 7) for at in range(len(word) - n + 1)]
+        bags.append([found.count(subword) / max(1, len(found)) for subword in subwords])
+    return np.array(bags)
+
+
+def dense_probabilities(bags, embeddings, weights, biases):
+    odds = np.exp(bags @ embeddings @ weights + biases)
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def test_scores_and_gradients_equal_those_of_a_dense_network(monkeypatch):
+    steps, step = [], toxicity._Adam.step
+
+    def recorded_step(optimiser, gradient):
+        steps.append((optimiser._values.copy(), gradient))
+        step(optimiser, gradient)
+
+    monkeypatch.setattr(toxicity._Adam, "step", recorded_step)
+    monkeypatch.setattr(toxicity, "N_STEPS", 3)
+    monkeypatch.setattr(toxicity, "PART_BYTES", 2_000)
+    texts = [abusive(8, n, INSULTS) if n % 3 == 0 else prose(10, n) for n in range(150)] + [""]
+    is_toxic = np.array([any(insult in text for insult in INSULTS) for text in texts])
+    classifier = toxicity.SubwordClassifier.fit(pa.chunked_array([texts]), is_toxic)
+    bags = dense_bags(texts, classifier.subwords)
+    assert len(classifier.subwords) > 20
+    expected = dense_probabilities(bags, *classifier[1:])[:, 1]
+    assert classifier.probabilities(pa.array(texts)) == pytest.approx(expected, abs=1e-6)
+
+    def loss(*parameters):
+        probabilities = dense_probabilities(bags, *parameters)
+        return -(np.log(probabilities[is_toxic, 1]).mean() + np.log(probabilities[~is_toxic, 0]).mean()) / 2
+
+    parameters, gradients = zip(*steps[-3:])
+    for values, gradient in zip(parameters, gradients):
+        direction = 1e-6 * np.random.default_rng(0).normal(size=values.shape)
+        up, down = (loss(*[own + sign * direction if own is values else own for own in parameters]) for sign in (1, -1))
+        assert (gradient * direction).sum() == pytest.approx((up - down) / 2, rel=1e-4, abs=0)
