@@ -5,7 +5,8 @@ every candidate that it comes across in full. The values at the current depth bo
 seen. Once that threshold is strictly below the k-th score of each window of scores that it is looking for, nothing
 unseen can enter a window or tie in it.
 
-One search finds each anchor's positives. A second serves the windows below all of them at once.
+One search finds each anchor's positives. A second serves the windows below all of them at once. Copies with one label
+tie in every search, so only those with the few smallest ids are listed, however many there are.
 """
 
 from __future__ import annotations
@@ -98,15 +99,23 @@ def _matrix(rows: pa.Table, n_dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _score_type(anchors: np.ndarray, candidates: np.ndarray) -> type:
+    """32 bits, which halve what random access reads, if no sum of products can leave them."""
+    longest = int(np.abs(anchors).sum(axis=1).max(initial=1))
+    return np.int32 if longest * int(np.abs(candidates).max(initial=1)) < 2**31 else np.int64
+
+
 def _search_tile(anchors: pa.Table, candidates: pa.Table, n_dimensions: int, k: int, same_label: bool) -> pa.Table:
     """For each anchor and each of its ``windows``, the tile's best ``k`` others with its label, or with another."""
     found = [np.zeros((len(_FOUND), 0), np.int64)]
     if len(anchors) and len(candidates):
         candidates = candidates.sort_by("point")
-        lists, vec_ids = SortedLists(_matrix(candidates, n_dimensions)), column(candidates, "point")
+        asking, listed = _matrix(anchors, n_dimensions), _matrix(candidates, n_dimensions)
+        score_type = _score_type(asking, listed)
+        lists, vec_ids = SortedLists(listed.astype(score_type, copy=False)), column(candidates, "point")
         known = pc.unique(candidates["label"])
         labels, wanted = (np.asarray(pc.index_in(rows["label"], known).fill_null(-1)) for rows in (candidates, anchors))
-        asked = column(anchors, "point"), _matrix(anchors, n_dimensions), wanted, anchors["windows"].to_pylist()
+        asked = column(anchors, "point"), asking.astype(score_type), wanted, anchors["windows"].to_pylist()
         for anchor_id, anchor, label, windows in zip(*asked):
             is_eligible = ((labels == label) == same_label) & (vec_ids != anchor_id)
             for window, (members, scores) in enumerate(lists.best_in_windows(anchor, is_eligible, windows, k)):
@@ -140,6 +149,13 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, steps: int) -> DataFram
     return usable.select(F.col("vec_id").alias("point"), "label", "is_anchor", vector.alias("vector"))
 
 
+def _first_copies(vectors: DataFrame, n_copies: int) -> DataFrame:
+    """Of the rows with one label and vector, those with the smallest ids. Tasks drop the others before the shuffle."""
+    # Leading with a digest spares the sort from comparing whole vectors.
+    keyed = vectors.withColumn("digest", F.xxhash64("vector"))
+    return top_per_group(keyed, ["digest", "label", "vector"], ["point"], n_copies).select("point", "label", "vector")
+
+
 def mine_hard_negatives(
     embeddings: DataFrame,
     is_anchor: Column | None = None,
@@ -168,11 +184,13 @@ def mine_hard_negatives(
     n_dimensions = max(1, min((row.size for row in longest), default=0))
     vectors = vectors.withColumn("vector", F.slice("vector", 1, n_dimensions))
     anchors = vectors.where(F.col("is_anchor"))
+    # An anchor may itself be one of the first copies, and is not its own positive.
+    candidates = checkpoint(_first_copies(vectors, max(n_positives + 1, n_negatives)))
 
     any_score = F.array(F.array(F.lit(-SCORE_LIMIT), F.lit(SCORE_LIMIT)))
     positive = F.struct(F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
     positives = checkpoint(
-        _search(anchors.withColumn("windows", any_score), vectors, n_dimensions, n_positives, same_label=True)
+        _search(anchors.withColumn("windows", any_score), candidates, n_dimensions, n_positives, same_label=True)
         .where(F.col("score") >= 0)
         .groupBy("anchor_id")
         .agg(F.sort_array(F.collect_list(positive)).alias("positives"))
@@ -185,7 +203,7 @@ def mine_hard_negatives(
     asking = anchors.join(positives, F.col("point") == F.col("anchor_id"))
     asking = asking.select(*anchors.columns, F.transform("positives", window).alias("windows"))
     return (
-        _search(checkpoint(asking), vectors, n_dimensions, n_negatives, same_label=False)
+        _search(checkpoint(asking), candidates, n_dimensions, n_negatives, same_label=False)
         .join(positives, "anchor_id")
         .withColumn("positive", F.col("positives")[F.col("window").cast("int")])
         .withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})

@@ -76,6 +76,28 @@ def test_tiles_a_crowded_label_and_copies_give_the_brute_force_result(spark, mon
     assert sorted(found.collect()) == brute_force(rows, 4, 3, 4, (50, 95))
 
 
+def test_large_groups_of_copies_are_listed_a_few_times_and_all_serve_as_anchors(spark, monkeypatch):
+    listed, search = [], hard_negatives._search
+
+    def counted(anchors, candidates, *arguments, **options):
+        listed.append(candidates.count())
+        return search(anchors, candidates, *arguments, **options)
+
+    monkeypatch.setattr(hard_negatives, "_search", counted)
+    rows = [(number, [0.5, 0.25 - number % 3 / 100], number % 2) for number in range(240)]
+    assert sorted(mine_hard_negatives(embeddings(spark, rows)).collect()) == brute_force(rows)
+    assert listed == [3 * 2 * (hard_negatives.N_POSITIVES + 1)] * 2
+
+
+@pytest.mark.parametrize(("value", "score_type"), [(2**15 - 1, np.int32), (2**15, np.int64)])
+def test_scores_are_narrow_only_if_they_cannot_overflow(value, score_type):
+    vectors = np.array([[value, -value], [-value, value]])
+    assert hard_negatives._score_type(vectors, vectors) is score_type
+    vectors = vectors.astype(score_type)
+    [(_, scores)] = SortedLists(vectors).best_in_windows(vectors[0], np.ones(2, bool), [ANY_SCORE], 2)
+    assert scores.tolist() == [2 * value**2, -2 * value**2]
+
+
 def test_both_ends_of_the_window_count_and_a_negative_positive_has_none(spark):
     scores = {1: (100, 0), 2: (-10, 0), 3: (101, 1), 4: (100, 1), 5: (80, 1), 6: (79, 1), 7: (-9, 1), 8: (100, 2)}
     rows = [(0, [1 / 256], 0), *((vec_id, [score / 256], label) for vec_id, (score, label) in scores.items())]
