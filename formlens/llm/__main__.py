@@ -12,7 +12,7 @@ from formlens.llm.html_text import page_texts
 from formlens.llm.language_model import language_model_scores
 from formlens.llm.near_dedup import near_duplicates
 from formlens.llm.packing import packed_pieces
-from formlens.llm.prefix_trie import conversation_prefixes
+from formlens.llm.prefix_trie import conversation_prefixes, conversation_tree
 from formlens.llm.repeats import repeated_passages
 from formlens.llm.segmentation import piece_segmentations
 from formlens.llm.top_k import nearest_embeddings
@@ -32,6 +32,7 @@ JOBS = (
     byte_pair_digests,
     packed_pieces,
     conversation_prefixes,
+    conversation_tree,
     nearest_embeddings,
     hard_negative_triplets,
 )

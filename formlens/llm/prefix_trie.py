@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from formlens.llm.arrays import column, offsets_of, owners, ranges, raw_bytes
 from formlens.operators.joins import NARROW_ROW_BYTES, attach
-from formlens.operators.ranking import ROW_NUMBER_BITS
+from formlens.operators.ranking import ROW_NUMBER_BITS, with_position
 from formlens.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -206,15 +206,20 @@ def _merge_forests(rows: DataFrame, n_bits: int, is_whole: bool) -> DataFrame:
     return checkpoint(neighbours.applyInArrow(merge, from_arrow_schema(_ROWS)))
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each ``conv_id`` with its ``path``. The texts stay where they are read."""
+def _steps(turns: DataFrame) -> DataFrame:
+    """Each turn's conv_id, role and text, and the ``step`` by which it is ordered and known in a path."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.left(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), F.lit(32))
     packed = F.unhex(F.concat(digest, F.lpad(F.hex(F.regexp_count(text, F.lit(WORD))), 8, "0")))
-    conv_id = F.col("conv_id").cast("long")
-    steps = turns.select(conv_id, F.struct("turn", packed.alias("packed")).alias("step"))
+    step = F.struct("turn", packed.alias("packed"))
+    return turns.select(F.col("conv_id").cast("long"), role.alias("role"), text.alias("text"), step.alias("step"))
+
+
+def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each ``conv_id`` with its ``path``. The texts stay where they are read."""
+    steps = _steps(turns).select("conv_id", "step")
     if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
+        steps = steps.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
     in_order = F.sort_array(F.collect_list("step"))["packed"].cast("array<string>")
     path = F.array_join(in_order, "").cast("binary")
     return steps.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(path.alias("path"))
@@ -263,7 +268,22 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     return PrefixTrie(rows.where(F.col("kind") == NODE).select(*NODE_COLUMNS), ends)
 
 
-# --- The job ---
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add to the nodes of a trie of ``turns`` the ``role`` and ``text`` of their last turn, which the root has null.
+
+    Every shared beginning is then stored once, and a conversation is read back by following the parents from the node
+    at which it ends. Odd rows count as in ``build_prefix_trie``. Turns are numbered in sorted ranges, so the texts of
+    a long conversation spread over many tasks.
+    """
+    order = F.col("conv_id"), F.col("step")
+    numbered, _ = with_position(_steps(turns).where(F.isnotnull("conv_id")), order, "position")
+    starts = checkpoint(numbered.groupBy("conv_id").agg(F.min("position").alias("start")))
+    numbered = attach(numbered, starts, "conv_id", NARROW_ROW_BYTES * starts.count(), ["position"])
+    spoken = numbered.select("conv_id", (F.col("position") - F.col("start") + 1).alias("depth"), "role", "text")
+    return nodes.drop("role", "text").join(spoken.hint("merge"), ["conv_id", "depth"], "left")
+
+
+# --- The jobs ---
 
 
 def _hash_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,3 +317,9 @@ def nodes_with_end_digests(trie: PrefixTrie) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, data: str) -> DataFrame:
     """The prefix trie of the conversations, with each node's members, leaves and the words that sharing it saves."""
     return nodes_with_end_digests(build_prefix_trie(spark.read.parquet(f"{data}/conversations.parquet")))
+
+
+def conversation_tree(spark: SparkSession, data: str) -> DataFrame:
+    """The conversations as one tree of turns with their texts, in which every shared beginning occurs once."""
+    turns = spark.read.parquet(f"{data}/conversations.parquet")
+    return with_last_turns(build_prefix_trie(turns).nodes, turns)

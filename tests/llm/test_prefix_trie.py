@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formlens.llm import prefix_trie
-from formlens.llm.prefix_trie import build_prefix_trie, nodes_with_end_digests
+from formlens.llm.prefix_trie import build_prefix_trie, nodes_with_end_digests, with_last_turns
 from formlens.runtime import small_table
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 
@@ -35,12 +35,15 @@ def brute_force(conversations: dict[int, list[tuple]]) -> list[tuple]:
     return sorted(nodes)
 
 
-def trie_of(spark, conversations: dict[int, list[tuple]]):
+def turns_of(spark, conversations: dict[int, list[tuple]]):
     rows = [(conv_id, 3 * n - 4, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
     random.Random(0).shuffle(rows)
     turns = with_clashing_columns(small_table(spark, rows, TURNS).repartition(3))
-    turns = turns.withColumns(dict.fromkeys(["path", "depth", "first", "kind", "step"], F.lit("extra")))
-    return build_prefix_trie(turns, small_table(spark, zip(conversations), "conv_id long"))
+    return turns.withColumns(dict.fromkeys(["path", "depth", "first", "kind", "step", "position"], F.lit("extra")))
+
+
+def trie_of(spark, conversations: dict[int, list[tuple]]):
+    return build_prefix_trie(turns_of(spark, conversations), small_table(spark, zip(conversations), "conv_id long"))
 
 
 def nodes_of(trie) -> list[tuple]:
@@ -91,6 +94,25 @@ def test_odd_texts_and_very_long_turns_and_conversations(spark):
     assert nodes_of(trie_of(spark, conversations)) == brute_force(conversations)
 
 
+def test_conversations_are_read_back_from_the_nodes_and_their_texts(spark, many_partitions):
+    draw, sayings = random.Random(0), [*SAYINGS, (None, None), ("user", ODD_TEXTS[-1])]
+    conversations = {conv_id: draw.choices(sayings, k=draw.randint(0, 5)) for conv_id in range(-5, 60)}
+    conversations[60] = draw.choices(sayings, k=150)
+    repeated = small_table(spark, [(61, 0, *SAYINGS[0])] * 2 + [(None, 0, *SAYINGS[1])], TURNS)
+    turns = turns_of(spark, conversations).unionByName(repeated, allowMissingColumns=True)
+    conversations[61] = [SAYINGS[0]] * 2
+    trie = build_prefix_trie(turns, small_table(spark, zip(conversations), "conv_id long"))
+    nodes = {(node.conv_id, node.depth): node for node in with_last_turns(trie.nodes, turns).collect()}
+
+    def path_to(conv_id: int, depth: int) -> list[tuple]:
+        node = nodes[conv_id, depth]
+        return [*path_to(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    restored = {member: path_to(end.conv_id, end.depth) for end in trie.ends.collect() for member in end.conv_ids}
+    assert restored == {key: [(role or "", text or "") for role, text in own] for key, own in conversations.items()}
+    assert nodes[-5, 0].text is None and len(nodes) < sum(map(len, conversations.values()))
+
+
 def test_null_turns_come_first_repeats_count_and_ties_have_one_order(spark):
     hello, reply, count = SAYINGS[:3]
     rows = [(1, 0, *reply), (1, None, *hello), (1, 0, *reply), (None, 0, *count)]
