@@ -5,7 +5,11 @@ Equal vectors are searched once, so a group of copies costs no more than one row
 Two vectors of whole numbers at a squared distance of at most r differ in at most r places. If the places are dealt
 into r + 2 blocks, the vectors therefore agree entirely in two of them (Manku et al., 2007), and a join on every two
 blocks finds all candidates within that reach. The reach grows only for the queries that have too few neighbours so
-far. The more candidates there are, the sooner a query is settled.
+far.
+
+Such a join meets a fixed share of all pairs. Among many candidates, a query therefore lists the vectors around it,
+nearest first, and is joined only on those that a Bloom filter of the candidates lets through. The more candidates
+there are, the sooner it is settled.
 
 Texts first meet the few that share one of their heaviest terms, which gives each query a similarity to beat. The
 candidates are then dealt whole into shards with posting lists of their own, which every query searches by MaxScore.
@@ -30,6 +34,7 @@ from pyspark.sql.types import StructType
 
 from formlens.functions.arrays import Branching, constant_array, majority, unit_length
 from formlens.kernels.distances import COSINE, cells_in_reach, dense, nearest_dense, power_of
+from formlens.kernels.lattice import SEGMENT_BYTES, Lattice, filter_segment
 from formlens.kernels.postings import nearest_sparse
 from formlens.operators.features import FeatureSet, numbered
 from formlens.operators.joins import attach
@@ -310,15 +315,23 @@ def nearest_rows(queries: DataFrame, candidates: DataFrame, k: int, metrics: Seq
     return with_neighbours(queries, candidates, k, metrics, partial(search_index, build=index))
 
 
-# --- Vectors of whole numbers, by equi-joins on blocks ---
+# --- Vectors of whole numbers, by equi-joins on the vectors around a query or on blocks ---
 
 # Beyond the last reach, two blocks say too little about a vector, and the few remaining queries meet all candidates.
 REACHES = (2, 3, 4, 5)
 
-# Among this many distinct candidates, most queries have neighbours at the squared distances 0 or 1 already.
-# These reaches settle a query only with its exact neighbours, so trying them first changes the cost, not the result.
-DENSE_FROM = 500_000
-DENSE_REACHES = (0, 1)
+# Up to this many distinct candidates, the pairs that share two blocks are few enough to join.
+MAX_JOINED_POINTS = 20_000
+
+# From this many on, queries first look up the vectors around them: up to a squared distance, and only in shells that
+# are smaller than the candidates and a fixed bound. That settles a query with its exact neighbours or not at all.
+DENSE_FROM = 20_000
+DENSE_REACH = 6
+MAX_SHELL_SIZE = 200_000
+
+# A filter that has outgrown its limit lets more absent vectors through. That changes the cost, not the result.
+FILTER_BYTES_PER_POINT = 6
+MAX_FILTER_BYTES = 128 * 2**20
 
 
 def _with_keys(points: DataFrame, n_dimensions: int, reach: int) -> DataFrame:
@@ -336,15 +349,46 @@ def _meetings(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: i
     return _with_keys(queries, n_dimensions, reach).join(candidates, "key")
 
 
-def _search_blocks(queries: DataFrame, points: DataFrame, k: int, n_dimensions: int, excess: int) -> DataFrame:
-    """A query is settled once it has met ``k`` rows whose squared distance is at most ``excess`` beyond the reach."""
+def _in_blocks(queries: DataFrame, points: DataFrame, n_dimensions: int, reach: int, excess: int) -> DataFrame:
+    """The pairs that share a key and whose ``squared`` distance is at most ``excess`` beyond the reach."""
     gaps = [F.col("vector")[place] - F.col("other")[place] for place in range(n_dimensions)]
-    squared = reduce(add, [gap * gap for gap in gaps])
-    found = []
-    for reach in (DENSE_REACHES if points.count() >= DENSE_FROM else ()) + REACHES:
-        met = _meetings(queries, points, n_dimensions, reach).withColumn("squared", squared)
-        near = met.where(F.col("squared") <= (reach if reach in DENSE_REACHES else reach + excess))
-        near = near.select("point", "metric", F.sqrt("squared").alias("distance"), F.inline("members")).distinct()
+    met = _meetings(queries, points, n_dimensions, reach)
+    return met.withColumn("squared", reduce(add, [gap * gap for gap in gaps])).where(F.col("squared") <= reach + excess)
+
+
+def _around(queries: DataFrame, points: DataFrame, n_points: int, n_dimensions: int, k: int) -> DataFrame:
+    """Each query with all candidates up to some ``squared`` distance, which is meant to hold ``k`` of them."""
+    vectors, values = queries.select("vector").union(points.select("vector")), F.col("vector")
+    bounds = [F.array(*[end(values[place]) for place in range(n_dimensions)]) for end in (F.min, F.max)]
+    lattice = Lattice(*vectors.agg(*bounds).first(), DENSE_REACH, min(MAX_SHELL_SIZE, n_points))
+
+    n_segments = math.ceil(min(MAX_FILTER_BYTES, n_points * FILTER_BYTES_PER_POINT) / SEGMENT_BYTES)
+    schema = f"{points.select('members').schema.toNullable().toDDL()}, key bigint, check bigint, segment bigint"
+    keyed = points.select("vector", "members").mapInArrow(partial(lattice.keyed, n_segments=n_segments), schema)
+    keyed, bloom = checkpoint(keyed), np.zeros((n_segments, SEGMENT_BYTES), np.uint8)
+    by_segment = keyed.select("segment", "key").groupBy("segment")
+    for segment, bits in by_segment.applyInArrow(filter_segment, "segment bigint, bits binary").collect():
+        bloom[segment] = np.frombuffer(bits, np.uint8)
+    shared = queries.sparkSession.sparkContext.broadcast(bloom)
+
+    probes = queries.repartition(shuffle_width(queries.sparkSession), "point").mapInArrow(
+        lambda batches: lattice.probes(batches, shared.value, k),
+        "point string, metric string, key bigint, check bigint, squared bigint",
+    )
+    return probes.join(keyed.hint("merge"), ["key", "check"])
+
+
+def _search_whole(queries: DataFrame, points: DataFrame, k: int, n_dimensions: int, excess: int) -> DataFrame:
+    """Each search settles the queries for which it finds ``k`` rows, and leaves the others to the next."""
+    n_points, searches, found = points.count(), [], []
+    if n_points >= max(1, DENSE_FROM):
+        searches.append(partial(_around, n_points=n_points, k=k))
+    if n_points <= MAX_JOINED_POINTS:
+        searches += [partial(_in_blocks, reach=reach, excess=excess) for reach in REACHES]
+    for search in searches:
+        near = search(queries, points, n_dimensions=n_dimensions)
+        near = near.select("point", "metric", F.sqrt("squared").alias("distance"), F.inline("members"))
+        near = near.repartition("point", "metric").distinct()
         nearest = top_per_group(near, ["point", "metric"], ["distance", "neighbour_id"], k)
         found.append(checkpoint(as_lists(nearest).where(F.size("neighbours") == k)))
         queries = checkpoint(queries.join(found[-1], "point", "left_anti"))
@@ -360,12 +404,12 @@ def nearest_whole_rows(
 ) -> DataFrame:
     """``with_neighbours`` by Euclidean distance, for vectors of ``n_dimensions`` whole numbers.
 
-    Without ``slack`` the result is exact. With it, queries are settled sooner: ties may go to any row, and a
+    Without ``slack`` the result is exact. With it, queries may be settled sooner: ties may go to any row, and a
     neighbour's squared distance may exceed that of the true one of its rank by up to ``slack``.
     """
     if slack is not None and slack < 0:
         raise ValueError(f"The slack must not be negative, but is {slack}")
-    search = partial(_search_blocks, n_dimensions=n_dimensions, excess=0 if slack is None else slack + 1)
+    search = partial(_search_whole, n_dimensions=n_dimensions, excess=0 if slack is None else slack + 1)
     return with_neighbours(queries, candidates, k, [EUCLIDEAN], search)
 
 
