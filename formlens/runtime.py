@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import functools
+import math
 import re
 import tempfile
 import threading
@@ -16,6 +17,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_PARALLEL_ACTIONS = 8
 
+# Up to this many rows cost next to nothing to deal out, however often a job reads them.
+MAX_SPREAD_ROWS = 100_000
+
 T = TypeVar("T")
 
 _turns = threading.Semaphore(MAX_PARALLEL_ACTIONS)
@@ -86,9 +91,19 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits over all cores. A large scan is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    """Deal a scan with too few splits over all cores. A large scan is returned as it is.
+
+    Spark cuts tables of up to 128 MB a core into one split per core, but leaves splits empty if row groups are few.
+    Only the rows per split tell these cases apart, and dealing them out would be repeated by every action.
+    """
+    cores, n_splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if n_splits > cores:
+        return scan
+    if 2 * n_splits >= cores:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(sizes) > MAX_SPREAD_ROWS and max(sizes) <= 2 * math.ceil(sum(sizes) / cores):
+            return scan
+    return scan.repartition(cores)
 
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
