@@ -25,6 +25,11 @@ _FIT = ("classifier", "setting", "fold", "n_train")
 _COUNTS = "classifier string, setting int, fold int, n_train bigint, label string, prediction string, n_rows bigint"
 
 
+def _is_in(fold: int) -> Column:
+    """A number would be written into the generated code, which every fold would then have to compile anew."""
+    return F.array_contains(constant_array([fold], "int"), F.col("fold"))
+
+
 @dataclass(frozen=True)
 class Candidate:
     """An estimator, which may be a ``Pipeline`` that prepares its own features, and the settings to try it with.
@@ -38,7 +43,7 @@ class Candidate:
     trains_on: Column | None = None
 
     def is_training_row(self, held_out: int) -> Column:
-        in_other_fold = F.col("fold") != held_out
+        in_other_fold = ~_is_in(held_out)
         return in_other_fold if self.trains_on is None else in_other_fold & self.trains_on
 
 
@@ -68,12 +73,12 @@ def cross_validate(
     named = {name: one if isinstance(one, Candidate) else Candidate(one) for name, one in candidates.items()}
     dealt, folds = checkpoint(deal_folds(keep_classes(rows, classes).drop("fold"), n_folds)), range(n_folds)
     conditions = [[one.is_training_row(fold) for fold in folds] for one in named.values()]
-    conditions.append([F.col("fold") == fold for fold in folds])
+    conditions.append(list(map(_is_in, folds)))
     *n_training, n_held_out = dealt.agg(*[F.array(*map(F.count_if, per_fold)) for per_fold in conditions]).first()
 
     def validate_next(name: str, fold: int, n_train: int, models: Iterator[tuple[int, Transformer]]) -> list[tuple]:
         setting, model = next(models)
-        held_out = dealt.where(F.col("fold") == fold).drop("fold")
+        held_out = dealt.where(_is_in(fold)).drop("fold")
         counts = _confusion(name, model, held_out, n_held_out[fold], classes)
         return [(name, setting, fold, n_train, *count) for count in counts]
 
